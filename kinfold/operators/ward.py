@@ -1,0 +1,256 @@
+"""Exact Ward clustering as a sequence of Spark passes.
+
+Merging one pair at a time would take one job per point. Instead, every pass
+
+1. sorts the live clusters by the cost of their next merge and cuts them into blocks, which puts
+   mutual neighbors, and everything that is about to merge, side by side;
+2. finds each cluster's nearest neighbor outside its block;
+3. lets one task per block apply all merges that no outside cluster can interfere with, often
+   thousands (``functions.linkage.merge_block``);
+4. retires the clusters that are too far from all others to merge below the height limit.
+
+No task holds more than two blocks, and the result is the tree that one-at-a-time merging gives.
+A *tree* is a table ``(left_id, right_id, height, n)`` with one row per merge. A cluster's id is
+its smallest member, ``left_id < right_id``, and ``MERGE_ORDER`` sorts the merges as they happen.
+"""
+
+from __future__ import annotations
+
+import logging
+import math
+from dataclasses import dataclass
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kinfold.functions.arrays import matrix, slices, table, values
+from kinfold.functions.distances import CACHED_ROWS, squared_distances
+from kinfold.functions.linkage import BlockOutcome, merge_block, rounded, rounded_column, ward_cost
+from kinfold.functions.vectors import NOISE, squared_gap
+from kinfold.operators.copies import Copies, collapse_copies
+from kinfold.operators.joins import lookup
+from kinfold.operators.ordering import top_per_group, with_position
+from kinfold.operators.products import SparseVectors, both_ways, describe_ends, pair_products
+from kinfold.runtime import checkpoint
+
+log = logging.getLogger(__name__)
+
+# The cost matrix of a block this large takes 128 MB.
+BLOCK_CLUSTERS = 4096
+MERGE_ORDER = ("height", "left_id", "right_id")
+
+_OUTCOME = "id bigint, root bigint, partner bigint, cost double, n bigint, live boolean"
+
+
+def ward_tree(points: DataFrame, count: int, max_height: float = math.inf) -> DataFrame:
+    """The merges below ``max_height`` of ``count`` points ``(id, vec)``."""
+    if count <= BLOCK_CLUSTERS:
+        return weighted_ward_tree(points.withColumn("n", F.lit(1).cast("bigint")), count, max_height)
+    copies = collapse_copies(points)
+    merges = weighted_ward_tree(copies.originals, copies.count, max_height)
+    return checkpoint(merges.unionByName(_merges_of_copies(copies).filter(F.col("height") < max_height)))
+
+
+def weighted_ward_tree(clusters: DataFrame, count: int, max_height: float = math.inf) -> DataFrame:
+    """The merges of ``count`` clusters ``(id, n, vec)``, each given by its size and centroid."""
+    return _merge_in_passes(_Centroids(), clusters.select("id", "n", "vec", F.lit(0.0).alias("cost")), count, max_height)
+
+
+def sparse_ward_tree(vectors: SparseVectors, max_height: float = math.inf) -> DataFrame:
+    """The merges below ``max_height`` of sparse vectors.
+
+    After their dot products are known the entries are not read again, and a pass takes time in
+    proportion to the pairs of clusters that overlap.
+    """
+    clusters = vectors.items.select("id", F.lit(1).cast("bigint").alias("n"), "square", F.col("square").alias("cost"))
+    products = pair_products(vectors).select("a", "b", "dot")
+    if vectors.n_items > BLOCK_CLUSTERS:
+        products = checkpoint(products)
+    return _merge_in_passes(_Products(products), clusters, vectors.n_items, max_height)
+
+
+def merge_blocks_apart(blocks: DataFrame, max_height: float) -> DataFrame:
+    """Ward-merge clusters ``(block, id, n, vec)`` as if each block were alone.
+
+    Gives one row per input with ``root``, the id it ends up under. Rows that are their own root
+    carry the ``n`` and ``vec`` of the merged cluster.
+    """
+    return _Centroids().merge_inside(_alone(blocks), _cost_limit(max_height)).select("id", "root", "n", "vec")
+
+
+def _merge_in_passes(space: _Centroids | _Products, clusters: DataFrame, count: int, max_height: float) -> DataFrame:
+    limit = _cost_limit(max_height)
+    clusters = clusters.withColumn("partner", F.col("id"))
+    next_merge = ["cost", F.least("id", "partner"), F.greatest("id", "partner"), "id"]
+    outcomes, idle_passes = [], 0
+    while count > BLOCK_CLUSTERS:
+        blocks = with_position(clusters, next_merge).withColumn("block", F.expr(f"position DIV {BLOCK_CLUSTERS}"))
+        outcome = checkpoint(space.merge_blocks(blocks.drop("position", "cost", "partner"), count, limit))
+        outcomes.append(outcome)
+        space = space.contracted(outcome.filter("live").select("id", "root"), count)
+        clusters = outcome.filter("live AND id = root").drop("root", "live")
+        before, count = count, clusters.count()
+        log.info("Ward pass %d leaves %d of %d clusters live", len(outcomes), count, before)
+        # A pass without merges learns every nearest neighbor exactly, so the next one cannot be idle too.
+        idle_passes = idle_passes + 1 if count == before else 0
+        if idle_passes > 2:
+            raise ValueError("Ward merging is stuck; vectors must be finite, and sparse entries positive")
+    outcomes.append(checkpoint(space.merge_inside(_alone(clusters.withColumn("block", F.lit(0))), limit)))
+    merges = reduce(DataFrame.unionByName, outcomes).filter("id != root")
+    return merges.selectExpr("partner AS left_id", "id AS right_id", "sqrt(cost) AS height", "n")
+
+
+class _Centroids:
+    """Clusters of dense vectors, each carrying its centroid as ``vec``."""
+
+    def merge_blocks(self, blocks: DataFrame, count: int, limit: float) -> DataFrame:
+        others = F.array_remove(F.sequence(F.lit(0).cast("bigint"), F.lit((count - 1) // BLOCK_CLUSTERS)), F.col("block"))
+        tiles = blocks.withColumn("other", F.explode(others)).groupBy(
+            F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+        )
+        offers = tiles.applyInArrow(_nearest_across_tile, "id bigint, cost double, partner bigint")
+        return self.merge_inside(_with_outside(blocks, offers, count, limit), limit)
+
+    def merge_inside(self, blocks: DataFrame, limit: float) -> DataFrame:
+        def merge(block):
+            block = block.sort_by("id")
+            sizes, centroids = values(block, "n"), matrix(block)
+            costs = _costs(sizes, sizes, squared_distances(centroids, centroids))
+            outcome = _merge(block, np.minimum(costs, costs.T), limit)
+            # Averaging offsets from the root keeps the centroid of copies exactly equal to them.
+            shift = np.zeros_like(centroids)
+            np.add.at(shift, outcome.root, sizes[:, None] * (centroids - centroids[outcome.root]))
+            return _outcome_rows(block, outcome, limit, vec=centroids + shift / outcome.size[:, None])
+
+        return blocks.groupBy("block").applyInArrow(merge, f"{_OUTCOME}, vec array<double>")
+
+    def contracted(self, roots: DataFrame, count: int) -> _Centroids:
+        return self
+
+
+@dataclass(frozen=True)
+class _Products:
+    """Clusters of sparse vectors, known by the dot products ``(a, b, dot)`` between their sums.
+
+    Each cluster carries the squared length of its sum as ``square``.
+    """
+
+    products: DataFrame
+
+    def merge_blocks(self, blocks: DataFrame, count: int, limit: float) -> DataFrame:
+        pairs = describe_ends(self.products, blocks, count)
+        n_a, n_b = F.col("n_a").cast("double"), F.col("n_b").cast("double")
+        scale = F.col("square_a") / (n_a * n_a) + F.col("square_b") / (n_b * n_b)
+        cost = ward_cost(n_a, n_b, squared_gap(scale, F.col("dot") / (n_a * n_b)))
+        crossing = pairs.filter((F.col("block_a") != F.col("block_b")) & (cost < limit))
+        offers = both_ways(crossing.select("a", "b", rounded_column(cost).alias("cost"))).toDF("id", "partner", "cost")
+        inside = pairs.filter("block_a = block_b").select(F.col("block_a").alias("block"), "a", "b", "dot")
+        bounded = _with_outside(blocks, offers.unionByName(_offers_without_overlap(blocks)), count, limit)
+        return self._merge(bounded, inside, limit)
+
+    def merge_inside(self, blocks: DataFrame, limit: float) -> DataFrame:
+        return self._merge(blocks, self.products.withColumn("block", F.lit(0)), limit)
+
+    def contracted(self, roots: DataFrame, count: int) -> _Products:
+        moved = describe_ends(self.products, roots, count).filter("root_a != root_b")
+        ends = F.least("root_a", "root_b").alias("a"), F.greatest("root_a", "root_b").alias("b")
+        return _Products(checkpoint(moved.groupBy(*ends).agg(F.sum("dot").alias("dot"))))
+
+    @staticmethod
+    def _merge(blocks: DataFrame, products: DataFrame, limit: float) -> DataFrame:
+        def merge(block, pairs):
+            block = block.sort_by("id")
+            ids, sizes, squares = values(block, "id"), values(block, "n").astype(float), values(block, "square")
+            a, b = (np.searchsorted(ids, values(pairs, end)) for end in ("a", "b"))
+            dots, lengths = values(pairs, "dot"), squares / (sizes * sizes)
+            gaps = lengths[:, None] + lengths
+            gap = gaps[a, b] - 2 * (dots / (sizes[a] * sizes[b]))
+            gaps[a, b] = gaps[b, a] = np.where(gap > NOISE * gaps[a, b], gap, 0.0)
+            outcome = _merge(block, _costs(sizes, sizes, gaps), limit)
+            inner = np.where(outcome.root[a] == outcome.root[b], 2 * dots, 0.0)
+            square = np.bincount(outcome.root, squares, len(ids)) + np.bincount(outcome.root[a], inner, len(ids))
+            return _outcome_rows(block, outcome, limit, square=square)
+
+        both = blocks.groupBy("block").cogroup(products.groupBy("block"))
+        return both.applyInArrow(merge, f"{_OUTCOME}, square double")
+
+
+def _offers_without_overlap(blocks: DataFrame) -> DataFrame:
+    """Each cluster's cheapest partner in another block, were all dot products 0.
+
+    Among clusters of one size that is the shortest, so two per size, from different blocks, are
+    all the candidates. Distinct sizes add up to at most the number of points, which bounds the
+    candidates by ``2 * sqrt(2 * points)``.
+    """
+    lengths = blocks.select("id", "n", "block", (F.col("square") / F.pow("n", 2)).alias("length"))
+    order = [rounded_column(F.col("length")), "id"]
+    shortest = top_per_group(top_per_group(lengths, ["n", "block"], order, 1), ["n"], order, 2).toArrow().sort_by("id")
+    ids, sizes, block, length = (values(shortest, name) for name in lengths.columns)
+
+    def offer(batches):
+        for batch in batches:
+            for piece in slices(batch.num_rows, CACHED_ROWS):
+                own_id, own_size, own_block, own_length = (column.to_numpy()[piece, None] for column in batch.columns)
+                costs = np.where(own_block == block, np.inf, ward_cost(own_size, sizes, own_length + length))
+                yield from _cheapest(own_id[:, 0], ids, rounded(costs)).to_batches()
+
+    return lengths.mapInArrow(offer, "id bigint, cost double, partner bigint")
+
+
+def _nearest_across_tile(tile):
+    tile = tile.sort_by("id")
+    is_low = values(tile, "block") < values(tile, "other")
+    low, high = tile.filter(is_low), tile.filter(~is_low)
+    costs = rounded(_costs(values(low, "n"), values(high, "n"), squared_distances(matrix(low), matrix(high))))
+    low_ids, high_ids = values(low, "id"), values(high, "id")
+    return pa.concat_tables([_cheapest(low_ids, high_ids, costs), _cheapest(high_ids, low_ids, costs.T)])
+
+
+def _cheapest(ids: np.ndarray, partners: np.ndarray, costs: np.ndarray) -> pa.Table:
+    lowest = costs.min(axis=1)
+    return table({"id": ids, "cost": lowest, "partner": partners[(costs == lowest[:, None]).argmax(axis=1)]})
+
+
+def _costs(row_sizes: np.ndarray, column_sizes: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+    """Turn a matrix of squared centroid distances into merge costs, in place."""
+    for strip in slices(len(gaps), CACHED_ROWS):
+        gaps[strip] = ward_cost(row_sizes[strip, None], column_sizes, gaps[strip])
+    return gaps
+
+
+def _with_outside(blocks: DataFrame, offers: DataFrame, count: int, limit: float) -> DataFrame:
+    best = offers.groupBy("id").agg(F.min(F.struct("cost", "partner")).alias("best"))
+    outside = best.select("id", F.col("best.cost").alias("outside_cost"), F.col("best.partner").alias("outside_id"))
+    # Offers at or above the limit may have been left out, so nothing beyond the limit is known.
+    return lookup(blocks, outside, "id", rows=count).withColumn("outside_cost", F.least("outside_cost", F.lit(limit)))
+
+
+def _alone(blocks: DataFrame) -> DataFrame:
+    return blocks.withColumns({"outside_cost": F.lit(math.inf), "outside_id": F.col("id")})
+
+
+def _cost_limit(max_height: float) -> float:
+    return float(rounded(max(max_height, 0) ** 2))
+
+
+def _merge(block: pa.Table, costs: np.ndarray, limit: float) -> BlockOutcome:
+    ids, sizes, outside_cost, outside_id = (values(block, name) for name in ("id", "n", "outside_cost", "outside_id"))
+    return merge_block(ids, sizes, costs, outside_cost, outside_id, limit)
+
+
+def _outcome_rows(block: pa.Table, outcome: BlockOutcome, limit: float, **payload: np.ndarray) -> pa.Table:
+    ids = values(block, "id")
+    merge = {"partner": outcome.partner, "cost": outcome.cost, "n": outcome.size}
+    return table({"id": ids, "root": ids[outcome.root]} | merge | {"live": outcome.cost[outcome.root] < limit} | payload)
+
+
+def _merges_of_copies(copies: Copies) -> DataFrame:
+    """Copies join their original at height 0, in order of id."""
+    placed = with_position(copies.members.filter("id != original"), ["original", "id"])
+    starts = placed.groupBy("original").agg(F.min("position").alias("start"))
+    return lookup(placed, starts, "original", rows=copies.count).selectExpr(
+        "original AS left_id", "id AS right_id", "0D AS height", "position - start + 2 AS n"
+    )
