@@ -6,12 +6,12 @@ The points are first summarized as a fixed number of *micro-clusters*; only thos
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import add
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinfold.functions.arrays import matrix
@@ -19,6 +19,7 @@ from kinfold.functions.distances import squared_norms
 from kinfold.operators.assignment import Metric, SeedModel
 from kinfold.operators.batches import map_vectors, small_frame
 from kinfold.operators.cuts import NestedCuts, cut_at_counts, dense_ranks
+from kinfold.operators.joins import lookup
 from kinfold.operators.moments import Moments
 from kinfold.operators.scaling import Scaler
 from kinfold.operators.ward import weighted_ward_tree
@@ -28,22 +29,53 @@ MICRO_PASSES = 3
 MICRO_CLUSTERS_PER_MEAN = 32
 
 
-def sample_vectors(points: DataFrame, n: int, seed: int) -> np.ndarray:
-    """``n`` distinct vectors, or all if there are fewer, whatever the order of the rows."""
-    drawn = points.select("vec", F.xxhash64(F.lit(seed), "vec").alias("lot"))
-    lots = drawn.select("lot").distinct().orderBy("lot").take(n)
-    chosen = drawn.filter(F.col("lot") <= lots[-1].lot if lots else F.lit(False))
-    return matrix(chosen.dropDuplicates(["lot"]).toArrow().sort_by("lot"))
+@dataclass(frozen=True)
+class MicroClusters:
+    """``model`` assigns raw points to micro-clusters, and ``parts`` are the moments of their z-scores."""
+
+    model: SeedModel
+    parts: list[Moments]
+
+    @staticmethod
+    def fit(points: DataFrame, scaler: Scaler, size: int, seed: int) -> MicroClusters:
+        """Summarize the points in ``size`` micro-clusters, or one per distinct vector if there are fewer.
+
+        Half of the centers are drawn evenly, the rest in proportion to the squared distance from
+        those (Bahmani et al., 2012), so that rare but far-out points get centers of their own.
+        """
+        drawn = points.select("vec", F.xxhash64(F.lit(seed), "vec").alias("lot"))
+        even = _draw(drawn, drawn.select("lot", F.lit(1.0).alias("distance")), (size + 1) // 2, scaler)
+        model = SeedModel(Metric.euclidean(scaler), even, threshold=None)
+        model = replace(model, seeds=np.vstack([even, _draw(drawn, model.assign(drawn), size // 2, scaler)]))
+        parts = model.member_moments(points)
+        for _ in range(MICRO_PASSES - 1 if len(model.seeds) == size else 0):
+            model = model.moved_to(parts)
+            parts = model.member_moments(points)
+        return MicroClusters(model, parts)
+
+    @property
+    def count(self) -> int:
+        """The number of micro-clusters that have members."""
+        return sum(part.n > 0 for part in self.parts)
+
+    def cut(self, spark: SparkSession, ks: Iterable[int]) -> tuple[np.ndarray, dict[int, list[int]]]:
+        """Each micro-cluster's leaf (-1 if it is empty), and the leaves' Ward clusters for each ``k``."""
+        rows = [(place, part.n, part.mean) for place, part in enumerate(self.parts) if part.n]
+        summaries = small_frame(spark, rows, "id bigint, n bigint, vec array<double>")
+        cuts = cut_at_counts(weighted_ward_tree(summaries, len(rows)), summaries, len(rows), ks)
+        leaves = np.full(len(self.parts), -1, dtype=np.int32)
+        for place, leaf in cuts.labels.collect():
+            leaves[place] = leaf
+        return leaves, cuts.clusters
 
 
 def coarse_cuts(points: DataFrame, scaler: Scaler, ks: Iterable[int], micro_clusters: int, seed: int) -> NestedCuts:
     """Nested cuts of raw points, in the z-scores of ``scaler``. Exact if all distinct vectors become micro-clusters."""
-    model, _, leaf_of_seed, clusters = _cut_micro_clusters(points, scaler, lambda _: ks, micro_clusters, seed)
-    labels = checkpoint(map_vectors(points, lambda rows: {"leaf": leaf_of_seed[model.labels(rows)]}, "leaf int"))
+    micro = MicroClusters.fit(points, scaler, micro_clusters, seed)
+    model, (leaves, clusters) = micro.model, micro.cut(points.sparkSession, ks)
+    labels = checkpoint(map_vectors(points, lambda rows: {"leaf": leaves[model.labels(rows)]}, "leaf int"))
     first = _smallest_ids(labels, "leaf")
-    numbered = {
-        k: dense_ranks([first[np.equal(of_leaf, cluster)].min() for cluster in of_leaf]) for k, of_leaf in clusters.items()
-    }
+    numbered = {k: dense_ranks([first[np.equal(of_leaf, c)].min() for c in of_leaf]) for k, of_leaf in clusters.items()}
     return NestedCuts(labels, numbered)
 
 
@@ -56,12 +88,11 @@ def k_means(
     ``tolerance`` of the points is nearer to another cluster's mean. Returns
     ``(id, cluster, distance)``, with the distance to the mean of the cluster, and those means.
     """
-    micro, parts, leaf_of_seed, _ = _cut_micro_clusters(
-        points, scaler, lambda count: [min(k, max(count, 1))], MICRO_CLUSTERS_PER_MEAN * k, seed
-    )
-    leaves = np.unique(leaf_of_seed[leaf_of_seed >= 0])
-    starts = [reduce(add, (parts[place] for place in np.flatnonzero(leaf_of_seed == leaf))).mean for leaf in leaves]
-    model = replace(micro, seeds=np.array(starts))
+    micro = MicroClusters.fit(points, scaler, MICRO_CLUSTERS_PER_MEAN * k, seed)
+    k = min(k, micro.count)
+    leaves, _ = micro.cut(points.sparkSession, [k] if k else [])
+    starts = [reduce(add, (micro.parts[place] for place in np.flatnonzero(leaves == leaf))).mean for leaf in range(k)]
+    model = replace(micro.model, seeds=np.array(starts))
     members = model.member_moments(points)
     for _ in range(max_passes):
         moved = _revive(model.moved_to(members), members, points)
@@ -81,24 +112,13 @@ def k_means(
     return labelled.select("id", cluster, "distance"), replace(model, seeds=means[first.argsort()])
 
 
-def _cut_micro_clusters(
-    points: DataFrame, scaler: Scaler, choose_ks, size: int, seed: int
-) -> tuple[SeedModel, list[Moments], np.ndarray, dict[int, list[int]]]:
-    """The model that assigns micro-clusters, their moments, their leaves (-1 if empty), and the cuts of the leaves."""
-    drawn = sample_vectors(points, size, seed).reshape(-1, len(scaler.mean))
-    model = SeedModel(Metric.euclidean(scaler), scaler.scores(drawn), threshold=None)
-    parts = model.member_moments(points)
-    for _ in range(MICRO_PASSES - 1 if len(drawn) == size else 0):
-        model = model.moved_to(parts)
-        parts = model.member_moments(points)
-
-    rows = [(place, part.n, part.mean) for place, part in enumerate(parts) if part.n]
-    micro = small_frame(points.sparkSession, rows, "id bigint, n bigint, vec array<double>")
-    cuts = cut_at_counts(weighted_ward_tree(micro, len(rows)), micro, len(rows), choose_ks(len(rows)))
-    leaf_of_seed = np.full(len(parts), -1, dtype=np.int32)
-    for place, leaf in cuts.labels.collect():
-        leaf_of_seed[place] = leaf
-    return model, parts, leaf_of_seed, cuts.clusters
+def _draw(vectors: DataFrame, distances: DataFrame, n: int, scaler: Scaler) -> np.ndarray:
+    """The z-scores of up to ``n`` distinct vectors, drawn by their ``lot`` with weight ``distance`` squared."""
+    chance = (F.pmod("lot", F.lit(1 << 52)) + 0.5) / (1 << 52)
+    entrants = distances.filter("distance > 0").select("lot", "distance").distinct()
+    winners = entrants.orderBy(-F.log(chance) / F.pow("distance", 2), "lot").limit(n).select("lot")
+    rows = lookup(vectors, winners, "lot", "semi", rows=n).dropDuplicates(["lot"]).toArrow().sort_by("lot")
+    return scaler.scores(matrix(rows).reshape(-1, len(scaler.mean)))
 
 
 def _revive(model: SeedModel, members: list[Moments], points: DataFrame) -> SeedModel:

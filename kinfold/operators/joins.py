@@ -110,10 +110,12 @@ def reduce_tiles(
     """
     left_cells, right_cells, keys = _grid(left, right, on)
     left_columns, right_columns = left.frame.columns, right.frame.columns
-    nothing = to_arrow_schema(T.StructType.fromDDL(schema)).empty_table()
+    result = to_arrow_schema(T.StructType.fromDDL(schema))
 
     def reduce_tile(a, b):
-        return reducer(a.select(left_columns), b.select(right_columns)) if a.num_rows and b.num_rows else nothing
+        if not a.num_rows or not b.num_rows:
+            return result.empty_table()
+        return reducer(a.select(left_columns), b.select(right_columns)).cast(result)
 
     return left_cells.groupBy(*keys).cogroup(right_cells.groupBy(*keys)).applyInArrow(reduce_tile, schema)
 
