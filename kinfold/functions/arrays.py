@@ -7,13 +7,21 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 Rows = pa.Table | pa.RecordBatch
 
 
 def values(rows: Rows, name: str) -> np.ndarray:
-    """A scalar column as an array."""
-    return rows[name].to_numpy(zero_copy_only=False)
+    """The values of a column; those of a column of arrays are strung together."""
+    column = pc.list_flatten(rows[name]) if pa.types.is_list(rows[name].type) else rows[name]
+    return column.to_numpy(zero_copy_only=False)
+
+
+def codes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order of appearance, and each key's place among them."""
+    encoded = pa.array(keys).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
 
 
 def matrix(rows: Rows, name: str = "vec") -> np.ndarray:
@@ -46,7 +54,7 @@ def slices(length: int, step: int) -> Iterator[slice]:
     return (slice(start, min(start + step, length)) for start in range(0, length, step))
 
 
-def matches(first: np.ndarray, last: np.ndarray, step: int = 1 << 18) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def matches(first: np.ndarray, last: np.ndarray, step: int = 1 << 15) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Index arrays ``(i, j)`` for every ``first[i] <= j < last[i]``, about ``step`` at a time."""
     counts = last - first
     ends = np.cumsum(counts)

@@ -10,7 +10,8 @@ import numpy as np
 
 from kinfold.functions.arrays import slices
 
-CACHED_ROWS = 256
+# Element-wise steps take this many rows at a time, so that their temporary arrays stay in the CPU cache.
+CACHED_ROWS = 64
 
 
 def squared_norms(rows: np.ndarray) -> np.ndarray:
@@ -60,6 +61,21 @@ def nearest_center(rows: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, n
     return exact.argmin(axis=1).astype(np.int32), np.sqrt(exact.min(axis=1))
 
 
+def closest_rows(a: np.ndarray, b: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each row of ``a``, ``n`` closest rows of ``b`` as ``(rows, columns, distances)``.
+
+    They are chosen in single precision, which may confuse near ties, and then measured exactly.
+    """
+    n, origin = min(n, len(b)), b.mean(axis=0)
+    others = (b - origin).astype(np.float32)
+    half_squares, columns = squared_norms(others) / 2, np.empty((len(a), n), dtype=np.intp)
+    for strip in slices(len(a), 8 * CACHED_ROWS):
+        rough = half_squares - (a[strip] - origin).astype(np.float32) @ others.T
+        columns[strip] = np.argpartition(rough, n - 1, axis=1)[:, :n]
+    rows, columns = np.repeat(np.arange(len(a)), n), columns.ravel()
+    return rows, columns, np.sqrt(paired_squared_distances(a, b, rows, columns))
+
+
 def _distinct_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows in order of appearance, and each row's place among them."""
     seen: dict[bytes, int] = {}

@@ -25,13 +25,8 @@ def is_finite(value: Column) -> Column:
 
 def all_finite(vector: Column | str) -> Column:
     """Whether a vector is free of nulls, NaN and infinities. Never null."""
-    return F.coalesce(F.forall(vector, is_finite), F.lit(False))
-
-
-def euclidean(a: Column | str, b: Column | str) -> Column:
-    """The distance between two vectors."""
-    squares = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    # Unlike a lambda, these two are compiled. The second is null if it meets a null and no match.
+    return F.coalesce((F.array_max(vector) < INFINITY) & ~F.array_contains(vector, -INFINITY), F.lit(False))
 
 
 def squared_gap(squares: Column, dot: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinfold.functions.arrays import Rows, matrix, slices, table, values
-from kinfold.functions.distances import CACHED_ROWS, nearest_center, spreads, squared_distances
+from kinfold.functions.distances import nearest_center, spreads, squared_distances
 from kinfold.operators.batches import map_vectors, small_frame
 from kinfold.operators.joins import Side, reduce_tiles
 from kinfold.operators.moments import Moments, gather_moments
@@ -233,7 +233,7 @@ class LabelledSeeds:
 
         def reduce_batches(batches):
             for batch in batches:
-                for piece in slices(batch.num_rows, 4 * CACHED_ROWS):
+                for piece in slices(batch.num_rows, TILE_POINTS):
                     yield from reducer(batch[piece], seeds).to_batches()
 
         return points.mapInArrow(reduce_batches, schema)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from itertools import islice
 from typing import Any
 
 import pyarrow as pa
@@ -11,28 +12,50 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from kinfold.functions.arrays import matrix, table
+from kinfold.functions.arrays import matrix, table, values
+
+PARCEL_ROWS = 500_000
 
 
 def map_vectors(frame: DataFrame, compute: Callable[..., Mapping[str, Any]], schema: str, *using: str) -> DataFrame:
     """Replace ``vec`` by the columns of ``schema``, without a shuffle; other columns pass through.
 
-    ``compute`` gets a batch of vectors as a matrix, then the columns named in ``using`` as arrays,
-    and returns one value per row for each new column.
+    ``compute`` gets a batch of vectors as a matrix, then the columns named in ``using``, and returns
+    one value per row for each new column. Vector columns in ``using`` are used up like ``vec``.
     """
-    kept = [field for field in frame.schema if field.name != "vec"]
+    used = [name for name in ("vec", *using) if isinstance(frame.schema[name].dataType, T.ArrayType)]
+    kept = [field for field in frame.schema if field.name not in used]
     result = T.StructType(kept + T.StructType.fromDDL(schema).fields)
     kept_names, names = [field.name for field in kept], result.names
 
     def compute_batches(batches):
         for batch in batches:
             if batch.num_rows:
-                computed = compute(matrix(batch), *(batch[name].to_numpy() for name in using))
+                computed = compute(*((matrix if name in used else values)(batch, name) for name in ("vec", *using)))
                 yield from table({name: batch[name] for name in kept_names} | computed).select(names).to_batches()
 
     return frame.mapInArrow(compute_batches, result)
 
 
+def parcels(frame: DataFrame, *packed: str) -> DataFrame:
+    """Within each partition, gather the ``packed`` columns into parallel arrays per value of the other columns.
+
+    Narrow rows are several times cheaper to shuffle and to hand to a task this way. No array is
+    longer than about ``PARCEL_ROWS``, and ``functions.arrays.values`` strings them together again.
+    """
+    keys = [field for field in frame.schema if field.name not in packed]
+    result = T.StructType(keys + [T.StructField(name, T.ArrayType(frame.schema[name].dataType)) for name in packed])
+    key_names, names = [field.name for field in keys], result.names
+
+    def pack(batches):
+        while (first := next(batches, None)) is not None:
+            rows = pa.Table.from_batches([first, *islice(batches, PARCEL_ROWS // max(first.num_rows, 1))])
+            gathered = rows.group_by(key_names, use_threads=False).aggregate([(name, "list") for name in packed])
+            yield from gathered.rename_columns(names).to_batches()
+
+    return frame.mapInArrow(pack, result)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A one-partition DataFrame of model-sized ``rows``, whose values may be NumPy scalars and arrays."""
     struct = T.StructType.fromDDL(schema)

@@ -31,4 +31,4 @@ def collapse_copies(points: DataFrame) -> Copies:
     groups = checkpoint(marked.groupBy("high", "low").agg(*totals))
     count = groups.count()
     members = lookup(marked.drop("vec"), groups.select("high", "low", "original"), ["high", "low"], rows=count)
-    return Copies(groups.select(F.col("original").alias("id"), "n", "vec"), members.select("id", "original"), count)
+    return Copies(groups.select(F.col("original").alias("id"), "n", "vec"), checkpoint(members.select("id", "original")), count)

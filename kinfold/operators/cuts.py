@@ -14,7 +14,7 @@ from kinfold.functions.linkage import follow
 from kinfold.operators.joins import lookup
 from kinfold.operators.ordering import with_position
 from kinfold.operators.ward import MERGE_ORDER
-from kinfold.runtime import checkpoint
+from kinfold.runtime import checkpoint, scratch_table
 
 # A forest of up to this many links (16 MB of ids) is resolved in a task, a larger one by joins.
 TASK_LINKS = 1_000_000
@@ -40,7 +40,7 @@ def find_roots(links: DataFrame, count: int) -> DataFrame:
     while not links.filter("moved").isEmpty():
         above = links.selectExpr("forest", "id AS parent", "parent AS grandparent")
         jumped = lookup(links, above, ["forest", "parent"], rows=rows)
-        links = checkpoint(jumped.selectExpr("forest", "id", "grandparent AS parent", "grandparent != parent AS moved"))
+        links = scratch_table(jumped.selectExpr("forest", "id", "grandparent AS parent", "grandparent != parent AS moved"))
     return links.selectExpr("forest", "id", "parent AS root")
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.functions.arrays import matrix, table, values
-from kinfold.functions.distances import squared_distances
-from kinfold.functions.vectors import density, euclidean, fingerprint, squared_gap
+from kinfold.functions.distances import squared_distances, squared_norms
+from kinfold.functions.vectors import density, fingerprint, squared_gap
+from kinfold.operators.batches import map_vectors
 from kinfold.operators.joins import Side, lookup, reduce_tiles
 from kinfold.operators.moments import group_moments
 from kinfold.operators.ordering import with_position
@@ -35,20 +36,13 @@ def group_extents(members: DataFrame, accuracy: float = 1.0) -> DataFrame:
     """
     if not 0 < accuracy <= 1:
         raise ValueError("accuracy must be above 0 and at most 1")
-    centroids = checkpoint(group_moments(members, "group").select("group", "mean"))
-    placed = checkpoint(lookup(members, centroids, "group").select("group", "id", "vec", euclidean("vec", "mean").alias("reach")))
-    outermost = F.max_by(F.struct("id", "vec", "reach"), F.struct("reach", "id")).alias("outermost")
-    rims = checkpoint(placed.groupBy("group").agg(outermost))
-    first_pair = F.struct(
-        euclidean("vec", "outermost.vec").alias("diameter"),
-        F.least("id", "outermost.id").alias("a"),
-        F.greatest("id", "outermost.id").alias("b"),
-    )
-    first = checkpoint(
-        lookup(placed, rims, "group")
-        .groupBy("group")
-        .agg(F.count("*").alias("n"), F.max("reach").alias("radius"), F.max(first_pair).alias("pair"))
-    )
+    centroids = checkpoint(group_moments(members, "group").selectExpr("group", "mean AS mark"))
+    placed = checkpoint(map_vectors(lookup(members, centroids, "group"), _reach, "vec array<double>, reach double", "mark"))
+    outermost = F.max_by(F.struct("id", "vec"), F.struct("reach", "id")).alias("rim")
+    rims = checkpoint(placed.groupBy("group").agg(outermost).selectExpr("group", "rim.id AS rim_id", "rim.vec AS mark"))
+    across = map_vectors(lookup(placed.withColumnRenamed("reach", "radius"), rims, "group"), _reach, "reach double", "mark")
+    first_pair = F.expr("max(struct(reach AS diameter, least(id, rim_id) AS a, greatest(id, rim_id) AS b)) AS pair")
+    first = checkpoint(across.groupBy("group").agg(F.count("*").alias("n"), F.max("radius").alias("radius"), first_pair))
     bounds = first.select("group", "radius", (F.col("pair.diameter") / accuracy).alias("to_beat"))
     rivals = _rival_pairs(lookup(placed, bounds, "group").filter("reach + radius > to_beat"))
     best = first.unionByName(rivals, allowMissingColumns=True).groupBy("group")
@@ -57,6 +51,10 @@ def group_extents(members: DataFrame, accuracy: float = 1.0) -> DataFrame:
     )
 
 
+def _reach(rows: np.ndarray, marks: np.ndarray) -> dict[str, np.ndarray]:
+    return {"vec": rows, "reach": np.sqrt(squared_norms(rows - marks))}
+
+
 def _rival_pairs(candidates: DataFrame) -> DataFrame:
     """The farthest ``pair`` of each tile, where every shell meets the members that might lie far enough from it."""
     distinct = candidates.groupBy("group", fingerprint("vec")).agg(F.min_by(F.struct(*candidates.columns), "id").alias("row"))

@@ -38,7 +38,7 @@ def fit_biases(matrix: RatingMatrix, iterations: int, damping: float) -> Biases:
     def solve(key: str, other: str, given: DataFrame | None) -> DataFrame:
         left = centered.withColumn("bias", F.lit(0.0))
         if given is not None:
-            left = lookup(centered, given.drop("n"), other, rows=rows[other], hot=hot[other])
+            left = lookup(centered, given.drop("n"), other, "left", rows=rows[other], hot=hot[other])
         bias = F.sum(F.col("residual") - F.col("bias")) / (F.count("*") + damping)
         return left.groupBy(key).agg(F.count("*").alias("n"), bias.alias("bias"))
 

@@ -1,6 +1,6 @@
 """Approximate nearest neighbors of all points, with a measured recall.
 
-Points are sorted into cells around randomly drawn leaders, level by level for very large tables.
+Points are sorted into cells around fitted centers, the leaders, level by level for very large tables.
 A point *lives* in its nearest cell and *visits* its few nearest; it is compared only with the
 residents of the cells it visits. How many cells to visit is not guessed: the true neighbors of a
 small sample are found by one scan, and each level keeps just enough visits to reach most of them.
@@ -16,18 +16,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.functions.arrays import Rows, best_per_row, matrix, table, values
-from kinfold.functions.distances import squared_distances
+from kinfold.functions.arrays import Rows, matrix, table, values
+from kinfold.functions.distances import closest_rows, nearest_center
 from kinfold.operators.copies import collapse_copies
 from kinfold.operators.joins import Side, lookup, reduce_tiles
 from kinfold.operators.ordering import top_per_group
-from kinfold.runtime import checkpoint
+from kinfold.runtime import checkpoint, scratch_table
 
 log = logging.getLogger(__name__)
 
 CELL_POINTS = 1024
-LEADERS_PER_CELL = 512
-TILE_POINTS = 2048
+LEADERS_PER_CELL = 256
+SAMPLE_PER_LEADER = 128
+LEADER_PASSES = 4
+TILE_POINTS = 4096
 SAMPLE_POINTS = 256
 
 _MATCHES = "id bigint, neighbor_id bigint, distance double"
@@ -61,7 +63,7 @@ def _search(points: DataFrame, count: int, n: int, recall: float, seed: int) ->
         width = _visits_needed(visits, leaders, truth, recall ** (level / levels))
         log.info("neighbor search level %d: every point visits %d cells", level, width)
         chosen = _closest(visits, leaders, width).selectExpr("id", "neighbor_id AS cell", "rank")
-        visits = lookup(points, checkpoint(chosen), "id", rows=count * width)
+        visits = lookup(points, scratch_table(chosen), "id", rows=count * width)
 
     found = checkpoint(_closest(visits, visits.filter("rank = 1"), n))
     short = checkpoint(found.groupBy("id").count().filter(F.col("count") < min(n, count)).select("id"))
@@ -80,19 +82,31 @@ def _closest(visitors: DataFrame, residents: DataFrame, n: int) -> DataFrame:
 
 
 def _closest_in_tile(visitors: Rows, residents: Rows, n: int) -> pa.Table:
-    residents = residents.sort_by("id")
-    squares = squared_distances(matrix(visitors), matrix(residents))
-    row, column = np.nonzero(best_per_row(n, -squares))
-    ids = {"id": values(visitors, "id")[row], "neighbor_id": values(residents, "id")[column]}
-    return table(ids | {"distance": np.sqrt(squares[row, column])})
+    row, column, distance = closest_rows(matrix(visitors), matrix(residents), n)
+    return table({"id": values(visitors, "id")[row], "neighbor_id": values(residents, "id")[column], "distance": distance})
 
 
 def _leaders(residents: DataFrame, seed: int) -> DataFrame:
-    """One random resident for about every ``CELL_POINTS`` of each cell."""
-    drawn = top_per_group(residents.select("cell", "id"), ["cell"], [F.xxhash64(F.lit(seed), "id"), "id"], LEADERS_PER_CELL)
-    sized = drawn.join(residents.groupBy("cell").count().hint("merge"), "cell")
-    chosen = checkpoint(sized.filter((F.col("rank") - 1) * CELL_POINTS < F.col("count")).select("id"))
-    return checkpoint(lookup(residents, chosen, "id", "semi"))
+    """``(cell, id, vec)``: one center for about every ``CELL_POINTS`` of a cell, fitted on a sample of it.
+
+    The centers are averages because in many dimensions a single short vector is close to everything.
+    """
+    cell_points, most = CELL_POINTS, LEADERS_PER_CELL
+
+    def fit(sample):
+        sample = sample.sort_by([("lot", "ascending"), ("id", "ascending")])
+        rows, drawn = matrix(sample), sample[: min(math.ceil(sample["count"][0].as_py() / cell_points), most)]
+        centers = matrix(drawn).copy()
+        for _ in range(LEADER_PASSES):
+            nearest, _ = nearest_center(rows, centers)
+            for center in np.unique(nearest):
+                centers[center] = rows[nearest == center].mean(axis=0)
+        return table({"cell": drawn["cell"], "id": drawn["id"], "vec": centers})
+
+    sized = lookup(residents, checkpoint(residents.groupBy("cell").count()), "cell")
+    drawn = sized.withColumn("lot", F.pmod(F.xxhash64(F.lit(seed), "id"), "count"))
+    wanted = SAMPLE_PER_LEADER * F.least(F.ceil(F.col("count") / cell_points), F.lit(most))
+    return checkpoint(drawn.filter(F.col("lot") < wanted).groupBy("cell").applyInArrow(fit, "cell bigint, id bigint, vec array<double>"))
 
 
 def _true_neighbors_of_sample(points: DataFrame, n: int, seed: int) -> DataFrame:

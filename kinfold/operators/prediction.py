@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.operators.joins import Side, grid_join, lookup
+from kinfold.operators.joins import Side, fits_broadcast, grid_join, lookup
 from kinfold.operators.products import pair_products
 from kinfold.operators.ratings import PAIR, RatingMatrix
 from kinfold.runtime import checkpoint
@@ -68,18 +68,20 @@ class RatingModel:
         users = matrix.users.select("user_id")
         return RatingModel(movies, users, history, products, matrix.n_movies, matrix.n_users, products.count())
 
-    def neighbors(self, requests: DataFrame) -> DataFrame:
-        """One row per request and neighbor, for distinct ``requests`` with ``user_id`` and ``movie_id``.
+    def neighbors(self, requests: DataFrame, rows: int) -> DataFrame:
+        """One row per request and neighbor, for at most ``rows`` distinct ``requests`` with ``user_id`` and ``movie_id``.
 
         Adds the movie's ``cluster`` and ``norm``, the columns of ``history``, and ``dot``, which is 0
         without common raters.
         """
-        targets = lookup(requests, self.movies.drop("row_mean"), "movie_id", rows=self.n_movies)
-        pairs = grid_join(
-            Side(targets.filter("user_id IS NOT NULL"), requests.columns, ROWS_PER_USER_BLOCK),
-            Side(self.history, ["neighbor_id"], ROWS_PER_USER_BLOCK),
-            ["user_id", "cluster"],
-        ).withColumns({"a": F.least("movie_id", "neighbor_id"), "b": F.greatest("movie_id", "neighbor_id")})
+        scope = ["user_id", "cluster"]
+        targets = lookup(requests.dropna(subset="user_id"), self.movies.drop("row_mean"), "movie_id", rows=self.n_movies)
+        if fits_broadcast(targets, rows):
+            pairs = self.history.join(F.broadcast(targets), scope)
+        else:
+            sides = Side(targets, requests.columns, ROWS_PER_USER_BLOCK), Side(self.history, ["neighbor_id"], ROWS_PER_USER_BLOCK)
+            pairs = grid_join(*sides, scope)
+        pairs = pairs.withColumns({"a": F.least("movie_id", "neighbor_id"), "b": F.greatest("movie_id", "neighbor_id")})
         weighted = lookup(pairs, self.products, ["a", "b"], "left", rows=self.n_products)
         return weighted.withColumn("dot", F.coalesce("dot", F.lit(0.0))).drop("a", "b")
 
@@ -98,7 +100,7 @@ class RatingModel:
             for place, weight in enumerate(weights.values())
             for name, factor in (("weight", "1"), ("weighted", "neighbor_rating"))
         ]
-        estimates = self.neighbors(requests.select(*PAIR).distinct()).groupBy(*PAIR).agg(*sums)
+        estimates = self.neighbors(requests.select(*PAIR).distinct(), n_requests).groupBy(*PAIR).agg(*sums)
         known = lookup(requests, self.movies.select("movie_id", "row_mean"), "movie_id", "left", rows=self.n_movies)
         known = lookup(known, self.users.withColumn("is_known", F.lit(True)), "user_id", "left", rows=self.n_users)
         answers = F.array(*(_answer(variant, place) for place, variant in enumerate(weights)))

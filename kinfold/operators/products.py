@@ -1,28 +1,33 @@
 """Dot products between sparse vectors, as a tiled matrix multiplication.
 
 A self-join on the shared dimension would write one row for every two entries of a user. Here the
-vectors are dealt into blocks and one task multiplies two blocks, emitting only finished sums. A
-very active user is thereby spread over all tiles, and the tiles of a very popular item are split
-further by user.
+vectors are dealt into blocks and one task multiplies two blocks, emitting only sums. A very active
+user is thereby spread over all tiles, and the tiles of a very popular item are split further by user.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from kinfold.functions.arrays import matches, table, values
+from kinfold.functions.arrays import codes, matches, slices, table, values
+from kinfold.operators.batches import parcels
 from kinfold.operators.joins import lookup
-from kinfold.runtime import checkpoint
+from kinfold.runtime import checkpoint, heavy_groups
 
-BLOCK_ITEMS = 2048
+BLOCK_ITEMS = 8192
 BLOCK_ENTRIES = 2_000_000
 # Up to this many blocks, copying an entry to all of them is cheaper than finding those that need it.
 FEW_BLOCKS = 4
+SUMS_AT_ONCE = 1 << 21
+
+_ENTRY = ("id", "dim", "value")
 
 TileFilter = Callable[[np.ndarray], np.ndarray]
 
@@ -32,99 +37,57 @@ class SparseVectors:
     """Vectors in long form.
 
     ``entries`` are ``(id, dim, value)`` with positive values. ``items`` has one row
-    ``(id, n_entries, square)`` per vector, empty ones included, where ``square`` is its squared
-    length. There are at most ``n_items`` of them.
+    ``(id, n_entries, square)`` for each of the ``n_items`` vectors, empty ones included, where
+    ``square`` is its squared length.
     """
 
     entries: DataFrame
     items: DataFrame
     n_items: int
 
+    @staticmethod
+    def of(entries: DataFrame, n_items: int) -> SparseVectors:
+        """The ``n_items`` vectors of ``entries``, among which there may be zeros."""
+        totals = F.expr("count_if(value != 0) AS n_entries"), F.expr("sum(value * value) AS square")
+        return SparseVectors(entries.filter("value != 0"), checkpoint(entries.groupBy("id").agg(*totals)), n_items)
+
 
 def pair_products(vectors: SparseVectors, groups: DataFrame | None = None, keep: TileFilter | None = None) -> DataFrame:
     """``(a, b, dot, n_common)`` for all ids ``a < b`` whose vectors share a dimension.
 
     With ``groups`` ``(id, group)``, only ids of one group are paired. ``keep`` marks the entries
-    worth emitting in a matrix of finished dot products. It only saves work: tiles that were split
+    worth emitting in a matrix of finished dot products. It only saves work: thin and split tiles
     are emitted whole, so the caller still applies its own condition.
     """
-    layout = checkpoint(_layout(vectors, groups))
-    last_block, most_shards = layout.agg(F.max("home.block"), F.max("home.shards")).first()
-    placed = lookup(vectors.entries, layout, "id")
+    entries, is_split = _route(vectors, groups)
 
-    if not last_block:
-        routed = placed.withColumn("partner", F.col("home"))
-    else:
-        scope, source = (["group"], layout) if last_block < FEW_BLOCKS else (["group", "dim"], placed)
-        partners = checkpoint(source.groupBy(*scope).agg(F.collect_set("home").alias("partners")))
-        routed = lookup(placed, partners, scope).withColumn("partner", F.explode("partners"))
-
-    shards = F.greatest("home.shards", "partner.shards")
-    tiles = routed.select(
-        "group",
-        F.least("home.block", "partner.block").alias("low"),
-        F.greatest("home.block", "partner.block").alias("high"),
-        F.when(shards > 1, F.pmod(F.xxhash64("dim"), shards)).alias("shard"),
-        (F.col("home.block") <= F.col("partner.block")).alias("in_low"),
-        "id",
-        "dim",
-        "value",
-    )
-
-    def multiply(key, entries):
-        _, low, high, shard = (part.as_py() for part in key)
-        return _multiply_tile(entries, low == high, keep if shard is None else None)
-
-    schema = "a bigint, b bigint, dot double, n_common bigint"
-    products = tiles.groupBy("group", "low", "high", "shard").applyInArrow(multiply, schema)
-    if (most_shards or 1) == 1:
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sums in _multiply_tile(batches, keep):
+            yield from table(sums).to_batches()
+
+    products = entries.applyInArrow(multiply, "a bigint, b bigint, dot double, n_common bigint")
+    if not is_split:
         return products
     return products.groupBy("a", "b").agg(F.sum("dot").alias("dot"), F.sum("n_common").alias("n_common"))
 
 
-def _layout(vectors: SparseVectors, groups: DataFrame | None) -> DataFrame:
-    """``(id, group, home)``: each vector's block in its group, and how many tasks that block's entries need."""
-    items, rows = vectors.items.filter("n_entries > 0"), vectors.n_items
-    if groups is None:
-        sized = items.withColumns({"group": F.lit(0), "size": F.lit(rows)})
-    else:
-        grouped = lookup(items, groups, "id", rows=rows)
-        sizes = grouped.groupBy("group").agg(F.count("*").alias("size")).filter("size > 1")
-        sized = lookup(grouped, sizes, "group", rows=rows)
-    # Groups of a few blocks get smaller ones, to keep more cores busy.
-    full_blocks = F.col("size") / BLOCK_ITEMS
-    blocks = F.ceil(F.greatest(full_blocks, F.least(2 * full_blocks, F.lit(FEW_BLOCKS))))
-    dealt = sized.withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
-    loads = dealt.groupBy("group", "block").agg(F.ceil(F.sum("n_entries") / BLOCK_ENTRIES).alias("shards"))
-    loaded = lookup(dealt, loads, ["group", "block"], rows=rows)
-    return loaded.select("id", "group", F.struct("block", "shards").alias("home"))
-
-
-def _multiply_tile(entries, same_block: bool, keep: TileFilter | None):
-    entries = entries.sort_by([("dim", "ascending"), ("id", "ascending")])
-    in_low = values(entries, "in_low")
-    sides = entries.filter(in_low), entries.filter(in_low if same_block else ~in_low)
-    (row_ids, row), (column_ids, column) = (np.unique(values(side, "id"), return_inverse=True) for side in sides)
-    row_dim, column_dim = (values(side, "dim") for side in sides)
-    row_value, column_value = (values(side, "value") for side in sides)
-
-    first = np.arange(1, len(row) + 1) if same_block else np.searchsorted(column_dim, row_dim, side="left")
-    dots = np.zeros((len(row_ids), len(column_ids)))
-    common = np.zeros(dots.size, dtype=np.int64)
-    for i, j in matches(first, np.searchsorted(column_dim, row_dim, side="right")):
-        cell = row[i] * len(column_ids) + column[j]
-        np.add.at(dots.ravel(), cell, row_value[i] * column_value[j])
-        np.add.at(common, cell, 1)
-
-    cell = np.flatnonzero(common if keep is None else (common > 0) & keep(dots).ravel())
-    a, b = row_ids[cell // len(column_ids)], column_ids[cell % len(column_ids)]
-    return table({"a": np.minimum(a, b), "b": np.maximum(a, b), "dot": dots.ravel()[cell], "n_common": common[cell]})
+def product_parcels(vectors: SparseVectors) -> DataFrame:
+    """``pair_products`` as rows of parallel arrays ``(a, b, dot)``, which are far cheaper to pass to another task.
+
+    The product of a pair may come in several parts, to be added up.
+    """
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sums in _multiply_tile(batches, None):
+            yield from table({name: sums[name][None] for name in ("a", "b", "dot")}).to_batches()
+
+    return _route(vectors, None)[0].applyInArrow(multiply, "a array<bigint>, b array<bigint>, dot array<double>")
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
     """Every pair once as ``(a, b)`` and once as ``(b, a)``, with its other columns."""
-    ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    return pairs.select(F.inline(ends), *(name for name in pairs.columns if name not in ("a", "b")))
+    others = (name for name in pairs.columns if name not in ("a", "b"))
+    return pairs.selectExpr("stack(2, a, b, b, a) AS (a, b)", *others)
 
 
 def describe_ends(pairs: DataFrame, items: DataFrame, rows: int) -> DataFrame:
@@ -133,3 +96,90 @@ def describe_ends(pairs: DataFrame, items: DataFrame, rows: int) -> DataFrame:
         renamed = items.toDF(*(end if name == "id" else f"{name}_{end}" for name in items.columns))
         pairs = lookup(pairs, renamed, end, rows=rows)
     return pairs
+
+
+def _route(vectors: SparseVectors, groups: DataFrame | None) -> tuple[GroupedData, bool]:
+    """The entries grouped by the tasks that need them, and whether any tile is split over several tasks."""
+    layout = checkpoint(_layout(vectors, groups))
+    last_block, most_shards = layout.selectExpr("coalesce(max(block), 0)", "coalesce(max(shards), 1)").first()
+    placed = lookup(vectors.entries, layout, "id", rows=vectors.n_items)
+    placed = placed.withColumn("lot", F.pmod(F.xxhash64("dim"), F.lit(most_shards)))
+
+    def copy_to_tiles(rows: DataFrame, blocks: DataFrame, scope: list[str]) -> DataFrame:
+        home = F.struct("block", "shards")
+        if last_block:
+            partners = checkpoint(blocks.groupBy(*scope).agg(F.collect_set(home).alias("partners")))
+            rows = lookup(rows, partners, scope)
+        return rows.withColumn("partner", F.explode("partners") if last_block else home).selectExpr(
+            "shiftleft(least(block, partner.block), 32) + greatest(block, partner.block) AS tile",
+            "group",
+            "lot % nullif(greatest(shards, partner.shards), 1) AS shard",
+            "tinyint(sign(block - partner.block)) AS side",
+            *_ENTRY,
+        )
+
+    if last_block < FEW_BLOCKS:
+        tiles = copy_to_tiles(parcels(placed, *_ENTRY), layout, ["group"])
+    else:
+        tiles = parcels(copy_to_tiles(placed, placed, ["group", "dim"]), *_ENTRY)
+    n_tiles = (last_block + 1) * (last_block + 2) // 2 * most_shards
+    return heavy_groups(tiles, ["tile", "group", "shard"], n_tiles), most_shards > 1
+
+
+def _layout(vectors: SparseVectors, groups: DataFrame | None) -> DataFrame:
+    """``(id, group, block, shards)``: each vector's block in its group, and how many tasks its entries need."""
+    items, rows = vectors.items.filter("n_entries > 0"), vectors.n_items
+    if groups is None:
+        sized = items.withColumns({"group": F.lit(0), "size": F.lit(rows)})
+    else:
+        grouped = lookup(items, groups, "id", rows=rows, hot=())
+        sizes = grouped.groupBy("group").agg(F.count("*").alias("size")).filter("size > 1")
+        sized = lookup(grouped, sizes, "group", rows=rows)
+    # Groups of a few blocks get smaller ones, to keep more cores busy.
+    full_blocks = F.col("size") / BLOCK_ITEMS
+    blocks = F.ceil(F.greatest(full_blocks, F.least(8 * full_blocks, F.lit(FEW_BLOCKS))))
+    dealt = sized.withColumn("block", F.pmod(F.xxhash64("id"), blocks))
+    # As powers of two, the shards of a lighter block are unions of those of a heavier one.
+    doublings = F.greatest(F.ceil(F.log2(F.sum("n_entries") / BLOCK_ENTRIES)), F.lit(0))
+    loads = dealt.groupBy("group", "block").agg(F.pow(2, doublings).cast("bigint").alias("shards"))
+    return lookup(dealt, loads, ["group", "block"], rows=rows).select("id", "group", "block", "shards")
+
+
+def _multiply_tile(batches: Iterator[pa.RecordBatch], keep: TileFilter | None) -> Iterator[dict[str, np.ndarray]]:
+    """Multiply the lower block (``side`` -1) by the higher (1), or one block by itself (0), a strip at a time."""
+    entries = pa.Table.from_batches(batches)
+    keep = keep if entries["shard"].null_count else None
+    side = np.repeat(values(entries, "side"), pc.list_value_length(entries["id"]))
+    ids, value = values(entries, "id"), values(entries, "value")
+    dims, dim = codes(values(entries, "dim"))
+    low, high = side <= 0, side >= 0
+    (row_ids, row), (column_ids, column) = codes(ids[low]), codes(ids[high])
+
+    by_dim = np.argsort(dim[high] * len(column_ids) + column)
+    column, column_value = column[by_dim], value[high][by_dim]
+    bounds = np.cumsum(np.bincount(dim[high] + 1, minlength=len(dims) + 1))
+    first, last = bounds[dim[low]], bounds[dim[low] + 1]
+    if not side.any():
+        first[by_dim] = np.arange(1, len(by_dim) + 1)
+    by_row = np.argsort(row)
+    row, row_value, first, last = (array[by_row] for array in (row, value[low], first, last))
+
+    width = max(len(column_ids), 1)
+    height = min(len(row_ids), max(SUMS_AT_ONCE // width, 1))
+    dots, common = np.zeros(height * width), np.zeros(height * width, dtype=np.int64)
+    for strip in slices(len(row_ids), height):
+        part = slice(*np.searchsorted(row, [strip.start, strip.stop]))
+        row_start = (row[part] - strip.start) * width
+        # A nearly empty strip notes the cells it fills instead of searching for them.
+        is_thin, filled = 32 * (last[part] - first[part]).sum() < len(dots), [row[:0]]
+        for i, j in matches(first[part], last[part]):
+            cell = row_start[i] + column[j]
+            np.add.at(dots, cell, row_value[part][i] * column_value[j])
+            np.add.at(common, cell, 1)
+            if is_thin:
+                filled.append(cell)
+        filled = np.unique(np.concatenate(filled)) if is_thin else np.flatnonzero(common > 0)
+        cell = filled if is_thin or keep is None else filled[keep(dots.reshape(height, width)).take(filled)]
+        a, b = row_ids[strip][cell // width], column_ids[cell % width]
+        yield {"a": np.minimum(a, b), "b": np.maximum(a, b), "dot": dots[cell], "n_common": common[cell]}
+        dots[filled], common[filled] = 0, 0

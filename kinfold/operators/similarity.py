@@ -24,8 +24,13 @@ def most_similar(vectors: SparseVectors, n: int) -> DataFrame:
     Cosines that agree to nine decimals are ordered by id. A tile emits only its own best matches.
     """
 
+    def bar(cosines: np.ndarray) -> np.ndarray:
+        # The n-th largest maximum of a few stretches is a quick lower bound on the n-th largest value.
+        stretches = np.array_split(cosines, min(4 * n, cosines.shape[1]), axis=1)
+        return nth_largest(np.column_stack([stretch.max(axis=1) for stretch in stretches]), n) - _TIE_MARGIN
+
     def best_in_tile(cosines: np.ndarray) -> np.ndarray:
-        return cosines >= np.minimum(nth_largest(cosines, n), nth_largest(cosines.T, n).T) - _TIE_MARGIN
+        return (cosines >= bar(cosines)) | (cosines >= bar(cosines.T).T)
 
     pairs = both_ways(pair_products(_unit_length(vectors), keep=best_in_tile))
     best = top_per_group(pairs.withColumn("score", nine_decimals("dot")), ["a"], [F.desc("score"), "b"], n)

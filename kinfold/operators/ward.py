@@ -23,6 +23,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,11 +31,12 @@ from kinfold.functions.arrays import matrix, slices, table, values
 from kinfold.functions.distances import CACHED_ROWS, squared_distances
 from kinfold.functions.linkage import BlockOutcome, merge_block, rounded, rounded_column, ward_cost
 from kinfold.functions.vectors import NOISE, squared_gap
+from kinfold.operators.batches import parcels
 from kinfold.operators.copies import Copies, collapse_copies
 from kinfold.operators.joins import lookup
 from kinfold.operators.ordering import top_per_group, with_position
-from kinfold.operators.products import SparseVectors, both_ways, describe_ends, pair_products
-from kinfold.runtime import checkpoint
+from kinfold.operators.products import SparseVectors, both_ways, describe_ends, pair_products, product_parcels
+from kinfold.runtime import checkpoint, heavy_groups, scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +44,7 @@ log = logging.getLogger(__name__)
 BLOCK_CLUSTERS = 4096
 MERGE_ORDER = ("height", "left_id", "right_id")
 
+_OFFERS = "id bigint, cost double, partner bigint"
 _OUTCOME = "id bigint, root bigint, partner bigint, cost double, n bigint, live boolean"
 
 
@@ -65,11 +68,14 @@ def sparse_ward_tree(vectors: SparseVectors, max_height: float = math.inf) -> Da
     After their dot products are known the entries are not read again, and a pass takes time in
     proportion to the pairs of clusters that overlap.
     """
-    clusters = vectors.items.select("id", F.lit(1).cast("bigint").alias("n"), "square", F.col("square").alias("cost"))
-    products = pair_products(vectors).select("a", "b", "dot")
+    if vectors.n_items > BLOCK_CLUSTERS and max_height < math.inf:
+        vectors = _within_reach(vectors, max_height)
     if vectors.n_items > BLOCK_CLUSTERS:
-        products = checkpoint(products)
-    return _merge_in_passes(_Products(products), clusters, vectors.n_items, max_height)
+        space = _Products(scratch_table(pair_products(vectors).select("a", "b", "dot")))
+    else:
+        space = _Products(product_parcels(vectors), is_packed=True)
+    clusters = vectors.items.selectExpr("id", "1L AS n", "square", "square AS cost")
+    return _merge_in_passes(space, clusters, vectors.n_items, max_height)
 
 
 def merge_blocks_apart(blocks: DataFrame, max_height: float) -> DataFrame:
@@ -81,6 +87,29 @@ def merge_blocks_apart(blocks: DataFrame, max_height: float) -> DataFrame:
     return _Centroids().merge_inside(_alone(blocks), _cost_limit(max_height)).select("id", "root", "n", "vec")
 
 
+def _within_reach(vectors: SparseVectors, height: float) -> SparseVectors:
+    """Leave out vectors that provably have no other within ``height``, and so never merge.
+
+    The distance over some dimensions is a lower bound on the whole. The sparsely filled ones give
+    that bound in about linear time, and it rules out the long vectors, which cost most to multiply.
+    """
+    fills = checkpoint(vectors.entries.groupBy("dim").count())
+    usual, n_dims = fills.agg(F.avg("count"), F.count("*")).first()
+    crowded = fills.filter(F.col("count") > 2 * (usual or 0))
+    masked = lookup(vectors.entries, crowded, "dim", "left", rows=n_dims // 2)
+    masked = masked.selectExpr("id", "dim", "if(count IS NULL, value, 0D) AS value")
+    thin = SparseVectors.of(masked.union(vectors.items.selectExpr("id", "NULL", "0D")), vectors.n_items)
+
+    reach = height**2 * (1 + 1e-9)
+    pairs = describe_ends(pair_products(thin), thin.items, thin.n_items)
+    overlapping = pairs.filter(F.expr("square_a + square_b - 2 * dot") < reach).selectExpr("explode(array(a, b)) AS id")
+    short = thin.items.filter(F.col("square") < reach - (thin.items.agg(F.min("square")).first()[0] or 0))
+    near = checkpoint(overlapping.union(short.select("id")).distinct())
+    count = near.count()
+    entries, items = (lookup(part, near, "id", "semi", rows=count) for part in (vectors.entries, vectors.items))
+    return SparseVectors(entries, checkpoint(items), count)
+
+
 def _merge_in_passes(space: _Centroids | _Products, clusters: DataFrame, count: int, max_height: float) -> DataFrame:
     limit = _cost_limit(max_height)
     clusters = clusters.withColumn("partner", F.col("id"))
@@ -88,7 +117,7 @@ def _merge_in_passes(space: _Centroids | _Products, clusters: DataFrame, count:
     outcomes, idle_passes = [], 0
     while count > BLOCK_CLUSTERS:
         blocks = with_position(clusters, next_merge).withColumn("block", F.expr(f"position DIV {BLOCK_CLUSTERS}"))
-        outcome = checkpoint(space.merge_blocks(blocks.drop("position", "cost", "partner"), count, limit))
+        outcome = scratch_table(space.merge_blocks(blocks.drop("position", "cost", "partner"), count, limit))
         outcomes.append(outcome)
         space = space.contracted(outcome.filter("live").select("id", "root"), count)
         clusters = outcome.filter("live AND id = root").drop("root", "live")
@@ -107,14 +136,13 @@ class _Centroids:
     """Clusters of dense vectors, each carrying its centroid as ``vec``."""
 
     def merge_blocks(self, blocks: DataFrame, count: int, limit: float) -> DataFrame:
-        others = F.array_remove(F.sequence(F.lit(0).cast("bigint"), F.lit((count - 1) // BLOCK_CLUSTERS)), F.col("block"))
-        tiles = blocks.withColumn("other", F.explode(others)).groupBy(
-            F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-        )
-        offers = tiles.applyInArrow(_nearest_across_tile, "id bigint, cost double, partner bigint")
-        return self.merge_inside(_with_outside(blocks, offers, count, limit), limit)
+        n_blocks = math.ceil(count / BLOCK_CLUSTERS)
+        copies = blocks.withColumn("other", F.expr(f"explode(array_remove(sequence(0L, {n_blocks - 1}), block))"))
+        tiles = copies.withColumn("tile", F.least("block", "other") * n_blocks + F.greatest("block", "other"))
+        offers = heavy_groups(tiles, ["tile"], math.comb(n_blocks, 2)).applyInArrow(_nearest_across_tile, _OFFERS)
+        return self.merge_inside(_with_outside(blocks, offers, count, limit), limit, n_blocks)
 
-    def merge_inside(self, blocks: DataFrame, limit: float) -> DataFrame:
+    def merge_inside(self, blocks: DataFrame, limit: float, n_blocks: int = 1) -> DataFrame:
         def merge(block):
             block = block.sort_by("id")
             sizes, centroids = values(block, "n"), matrix(block)
@@ -125,7 +153,7 @@ class _Centroids:
             np.add.at(shift, outcome.root, sizes[:, None] * (centroids - centroids[outcome.root]))
             return _outcome_rows(block, outcome, limit, vec=centroids + shift / outcome.size[:, None])
 
-        return blocks.groupBy("block").applyInArrow(merge, f"{_OUTCOME}, vec array<double>")
+        return heavy_groups(blocks, ["block"], n_blocks).applyInArrow(merge, f"{_OUTCOME}, vec array<double>")
 
     def contracted(self, roots: DataFrame, count: int) -> _Centroids:
         return self
@@ -135,46 +163,56 @@ class _Centroids:
 class _Products:
     """Clusters of sparse vectors, known by the dot products ``(a, b, dot)`` between their sums.
 
-    Each cluster carries the squared length of its sum as ``square``.
+    Each cluster carries the squared length of its sum as ``square``. Products that only go to the
+    last pass may come packed in parcels.
     """
 
     products: DataFrame
+    is_packed: bool = False
 
     def merge_blocks(self, blocks: DataFrame, count: int, limit: float) -> DataFrame:
-        pairs = describe_ends(self.products, blocks, count)
+        fallback = checkpoint(_offers_without_overlap(blocks))
+        bars = fallback.select("id", (F.least("cost", F.lit(limit)) * (1 + 1e-9)).alias("bar"))
+        pairs = describe_ends(self.products, lookup(blocks, bars, "id", rows=count, hot=()), count)
         n_a, n_b = F.col("n_a").cast("double"), F.col("n_b").cast("double")
         scale = F.col("square_a") / (n_a * n_a) + F.col("square_b") / (n_b * n_b)
         cost = ward_cost(n_a, n_b, squared_gap(scale, F.col("dot") / (n_a * n_b)))
-        crossing = pairs.filter((F.col("block_a") != F.col("block_b")) & (cost < limit))
-        offers = both_ways(crossing.select("a", "b", rounded_column(cost).alias("cost"))).toDF("id", "partner", "cost")
-        inside = pairs.filter("block_a = block_b").select(F.col("block_a").alias("block"), "a", "b", "dot")
-        bounded = _with_outside(blocks, offers.unionByName(_offers_without_overlap(blocks)), count, limit)
+        crossing = pairs.withColumn("cost", cost).filter("block_a != block_b AND cost <= greatest(bar_a, bar_b)")
+        offers = both_ways(crossing.select("a", "b", rounded_column(F.col("cost")).alias("cost")))
+        bounded = _with_outside(blocks, offers.toDF("id", "partner", "cost").unionByName(fallback), count, limit)
+        inside = pairs.filter("block_a = block_b").selectExpr("block_a AS block", "a", "b", "dot")
         return self._merge(bounded, inside, limit)
 
     def merge_inside(self, blocks: DataFrame, limit: float) -> DataFrame:
         return self._merge(blocks, self.products.withColumn("block", F.lit(0)), limit)
 
     def contracted(self, roots: DataFrame, count: int) -> _Products:
-        moved = describe_ends(self.products, roots, count).filter("root_a != root_b")
+        grown = roots.groupBy("root").agg((F.count("*") > 1).alias("grew"))
+        moved = describe_ends(self.products, lookup(roots, grown, "root", rows=count), count).filter("root_a != root_b")
         ends = F.least("root_a", "root_b").alias("a"), F.greatest("root_a", "root_b").alias("b")
-        return _Products(checkpoint(moved.groupBy(*ends).agg(F.sum("dot").alias("dot"))))
+        summed = moved.filter("grew_a OR grew_b").groupBy(*ends).agg(F.sum("dot").alias("dot"))
+        unchanged = moved.filter("NOT (grew_a OR grew_b)").select("a", "b", "dot")
+        return _Products(scratch_table(summed.union(unchanged)))
 
-    @staticmethod
-    def _merge(blocks: DataFrame, products: DataFrame, limit: float) -> DataFrame:
+    def _merge(self, blocks: DataFrame, products: DataFrame, limit: float) -> DataFrame:
         def merge(block, pairs):
             block = block.sort_by("id")
             ids, sizes, squares = values(block, "id"), values(block, "n").astype(float), values(block, "square")
-            a, b = (np.searchsorted(ids, values(pairs, end)) for end in ("a", "b"))
-            dots, lengths = values(pairs, "dot"), squares / (sizes * sizes)
-            gaps = lengths[:, None] + lengths
-            gap = gaps[a, b] - 2 * (dots / (sizes[a] * sizes[b]))
-            gaps[a, b] = gaps[b, a] = np.where(gap > NOISE * gaps[a, b], gap, 0.0)
+            a, b = (pc.index_in(values(pairs, end), pa.array(ids)).to_numpy().astype(np.intp) for end in ("a", "b"))
+            dots, gaps = values(pairs, "dot"), np.zeros((len(ids), len(ids)))
+            np.add.at(gaps.ravel(), a * len(ids) + b, dots)
+            gaps, lengths = gaps + gaps.T, squares / (sizes * sizes)
+            for strip in slices(len(ids), CACHED_ROWS):
+                scale = lengths[strip, None] + lengths
+                gap = scale - 2 * (gaps[strip] / (sizes[strip, None] * sizes))
+                gaps[strip] = np.where(gap > NOISE * scale, gap, 0.0)
             outcome = _merge(block, _costs(sizes, sizes, gaps), limit)
-            inner = np.where(outcome.root[a] == outcome.root[b], 2 * dots, 0.0)
-            square = np.bincount(outcome.root, squares, len(ids)) + np.bincount(outcome.root[a], inner, len(ids))
+            inner = outcome.root[a] == outcome.root[b]
+            square = np.bincount(outcome.root, squares + 2 * np.bincount(a[inner], dots[inner], len(ids)), len(ids))
             return _outcome_rows(block, outcome, limit, square=square)
 
-        both = blocks.groupBy("block").cogroup(products.groupBy("block"))
+        packed = products if self.is_packed else parcels(products, "a", "b", "dot")
+        both = blocks.groupBy("block").cogroup(packed.groupBy("block"))
         return both.applyInArrow(merge, f"{_OUTCOME}, square double")
 
 
@@ -197,7 +235,7 @@ def _offers_without_overlap(blocks: DataFrame) -> DataFrame:
                 costs = np.where(own_block == block, np.inf, ward_cost(own_size, sizes, own_length + length))
                 yield from _cheapest(own_id[:, 0], ids, rounded(costs)).to_batches()
 
-    return lengths.mapInArrow(offer, "id bigint, cost double, partner bigint")
+    return lengths.mapInArrow(offer, _OFFERS)
 
 
 def _nearest_across_tile(tile):

@@ -66,9 +66,10 @@ def request_neighbors(spark: SparkSession, data: Data, output: str | None = None
     """
     run = Run(spark, data, output)
     fitted, requests = concurrently(spark, lambda: _fit_genres(run), lambda: checkpoint(_requests(run)))
-    neighbors = checkpoint(fitted.neighbors(requests).drop(*PAIR, "cluster"))
+    n_requests = requests.count()
+    neighbors = checkpoint(fitted.neighbors(requests, n_requests).drop(*PAIR, "cluster"))
     joint = neighbors.groupBy("request_id").agg(F.expr("sqrt(sum(neighbor_norm * neighbor_norm)) AS joint_norm"))
-    explained = lookup(neighbors, joint, "request_id", rows=requests.count()).selectExpr(
+    explained = lookup(neighbors, joint, "request_id", rows=n_requests).selectExpr(
         "request_id",
         "neighbor_id",
         "neighbor_rating AS rating",

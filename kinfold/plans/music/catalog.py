@@ -168,9 +168,10 @@ class Catalog:
         return per_feature(frame, self.features, *vectors)
 
     def _value_counts(self) -> DataFrame:
+        suspect = F.when(all_finite("vec"), F.array()).otherwise(F.col("vec")).alias("vec")
         n_null = F.size(F.filter("vec", F.isnull))
         n_non_finite = F.size(F.filter("vec", lambda value: ~is_finite(value)))
-        return self.vectors.select("id", n_null.alias("n_null"), n_non_finite.alias("n_non_finite"))
+        return self.vectors.select("id", suspect).select("id", n_null.alias("n_null"), n_non_finite.alias("n_non_finite"))
 
     def _saved_seeds(self, sweep: str, k: int) -> np.ndarray:
         rows = Table(self.run.spark, f"{sweep}/sweep").read().filter(F.col("k") == k).toArrow()

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,6 +37,17 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def scratch_table(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """``checkpoint`` by way of Parquet files, which also gives the optimizer their true size.
+
+    A checkpoint inherits the size estimate of its plan. In a loop of joins these estimates multiply
+    until planning stalls, so the state of such a loop goes through here.
+    """
+    spark, folder = frame.sparkSession, scratch_folder(frame.sparkSession)
+    frame.write.parquet(folder, partitionBy=list(partition_by) or None)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 def spread_small_scan(scan: DataFrame, key: str) -> DataFrame:
     """Prepare a file scan for several passes.
 
@@ -49,6 +60,16 @@ def spread_small_scan(scan: DataFrame, key: str) -> DataFrame:
     return checkpoint(scan.repartition(cores, key))
 
 
+def heavy_groups(frame: DataFrame, keys: Sequence[str], count: int) -> GroupedData:
+    """Group for a function that runs long on each of about ``count`` groups.
+
+    Spark packs groups into tasks by their bytes, which would leave cores idle; this keeps them apart.
+    """
+    spark = frame.sparkSession
+    usual = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return (frame.repartition(min(max(4 * count, usual), 8 * usual), *keys) if count > 1 else frame).groupBy(*keys)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 8) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(at_once) as pool:
