@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from typing import Any
 
 import numpy as np
@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 Rows = pa.Table | pa.RecordBatch
+Columns = dict[str, np.ndarray]
 
 
 def values(rows: Rows, name: str) -> np.ndarray:
@@ -18,12 +19,6 @@ def values(rows: Rows, name: str) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)
 
 
-def codes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in order of appearance, and each key's place among them."""
-    encoded = pa.array(keys).dictionary_encode()
-    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
-
-
 def matrix(rows: Rows, name: str = "vec") -> np.ndarray:
     """A column of equally long vectors as a matrix with one row each."""
     column = rows[name]
@@ -41,11 +36,35 @@ def table(columns: Mapping[str, Any]) -> pa.Table:
     return pa.table({name: _column(column) for name, column in columns.items()})
 
 
-def _column(column: Any) -> Any:
-    if not isinstance(column, np.ndarray) or column.ndim == 1:
-        return column
-    offsets = np.arange(len(column) + 1, dtype=np.int32) * column.shape[1]
-    return pa.ListArray.from_arrays(offsets, column.ravel())
+def gathered(rows: pa.Table, packed: Sequence[str]) -> pa.Table:
+    """One row per value of the other columns, followed by the ``packed`` columns as parallel arrays."""
+    keys = [name for name in rows.column_names if name not in packed]
+    lists = rows.group_by(keys, use_threads=False).aggregate([(name, "list") for name in packed])
+    return lists.rename_columns([*keys, *packed])
+
+
+def pick(columns: Columns, chosen: np.ndarray) -> Columns:
+    """The rows that a mask or an index array chooses."""
+    return {name: column[chosen] for name, column in columns.items()}
+
+
+def concatenated(parts: Sequence[Columns]) -> Columns:
+    """The rows of all parts, of which there is at least one."""
+    return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+
+
+def codes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, and each key's place among them. Only those are sorted."""
+    encoded = pa.array(keys).dictionary_encode()
+    distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return distinct, places[encoded.indices.to_numpy()]
+
+
+def run_starts(*keys: np.ndarray) -> np.ndarray:
+    """Mark the rows whose keys differ from those of the row before."""
+    starts = np.ones(len(keys[0]), dtype=bool)
+    starts[1:] = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
+    return starts
 
 
 def slices(length: int, step: int) -> Iterator[slice]:
@@ -68,18 +87,8 @@ def matches(first: np.ndarray, last: np.ndarray, step: int = 1 << 15) -> Iterato
         start = stop
 
 
-def nth_largest(scores: np.ndarray, n: int) -> np.ndarray:
-    """The ``n``-th largest value of every row, as a column; minus infinity if rows are shorter."""
-    if scores.shape[1] < n:
-        return np.full((len(scores), 1), -np.inf)
-    return np.partition(scores, -n, axis=1)[:, [-n]]
-
-
-def best_per_row(n: int, *criteria: np.ndarray) -> np.ndarray:
-    """Mark the ``n`` best entries of every row: highest by each criterion in turn, then leftmost."""
-    above, level = np.zeros(criteria[0].shape, dtype=bool), np.ones(criteria[0].shape, dtype=bool)
-    for criterion in criteria:
-        scores = np.where(above, np.inf, np.where(level, criterion, -np.inf))
-        bar = nth_largest(scores, n)
-        above, level = above | (scores > bar), level & (scores == bar)
-    return above | (level & (level.cumsum(axis=1) <= n - above.sum(axis=1, keepdims=True)))
+def _column(column: Any) -> Any:
+    if not isinstance(column, np.ndarray) or column.ndim == 1:
+        return column
+    offsets = np.arange(len(column) + 1, dtype=np.int32) * column.shape[1]
+    return pa.ListArray.from_arrays(offsets, column.ravel())

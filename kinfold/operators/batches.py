@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from kinfold.functions.arrays import matrix, table, values
+from kinfold.functions.arrays import gathered, matrix, table, values
 
 PARCEL_ROWS = 500_000
 
@@ -45,13 +45,11 @@ def parcels(frame: DataFrame, *packed: str) -> DataFrame:
     """
     keys = [field for field in frame.schema if field.name not in packed]
     result = T.StructType(keys + [T.StructField(name, T.ArrayType(frame.schema[name].dataType)) for name in packed])
-    key_names, names = [field.name for field in keys], result.names
 
     def pack(batches):
         while (first := next(batches, None)) is not None:
             rows = pa.Table.from_batches([first, *islice(batches, PARCEL_ROWS // max(first.num_rows, 1))])
-            gathered = rows.group_by(key_names, use_threads=False).aggregate([(name, "list") for name in packed])
-            yield from gathered.rename_columns(names).to_batches()
+            yield from gathered(rows, packed).to_batches()
 
     return frame.mapInArrow(pack, result)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kinfold.functions.vectors import fingerprint
 from kinfold.operators.joins import lookup
-from kinfold.runtime import checkpoint
+from kinfold.runtime import checkpoint, checkpoint_and_count
 
 
 @dataclass(frozen=True)
@@ -28,7 +28,6 @@ def collapse_copies(points: DataFrame) -> Copies:
     """Group points by vector. Copies are combined in each partition before the shuffle."""
     marked = points.select("id", "vec", fingerprint("vec").alias("mark")).select("id", "vec", "mark.*")
     totals = F.min("id").alias("original"), F.count("*").alias("n"), F.first("vec").alias("vec")
-    groups = checkpoint(marked.groupBy("high", "low").agg(*totals))
-    count = groups.count()
+    groups, count = checkpoint_and_count(marked.groupBy("high", "low").agg(*totals))
     members = lookup(marked.drop("vec"), groups.select("high", "low", "original"), ["high", "low"], rows=count)
-    return Copies(groups.select(F.col("original").alias("id"), "n", "vec"), checkpoint(members.select("id", "original")), count)
+    return Copies(groups.selectExpr("original AS id", "n", "vec"), checkpoint(members.select("id", "original")), count)

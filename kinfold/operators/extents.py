@@ -1,23 +1,31 @@
-"""Radius, diameter and density of given clusters, without measuring every pair of members."""
+"""Radius, diameter and density of given clusters, without measuring every pair of members.
+
+A first pair, the *rim* member that lies farthest out and the one farthest from it, takes linear
+time. Its length then rules out all but a few members as ends of a longer pair, and only those
+*rivals* are compared with each other, in tiles.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.functions.arrays import matrix, table, values
+from kinfold.functions.arrays import Columns, codes, matrix, table, values
 from kinfold.functions.distances import squared_distances, squared_norms
+from kinfold.functions.sparse import squared_gaps
 from kinfold.functions.vectors import density, fingerprint, squared_gap
 from kinfold.operators.batches import map_vectors
 from kinfold.operators.joins import Side, lookup, reduce_tiles
 from kinfold.operators.moments import group_moments
-from kinfold.operators.ordering import with_position
-from kinfold.operators.products import SparseVectors, both_ways, describe_ends, pair_products
-from kinfold.runtime import checkpoint, concurrently
+from kinfold.operators.products import SparseVectors, entries_fingerprint, reduce_products
+from kinfold.runtime import checkpoint, checkpoint_and_count
 
 TILE_POINTS = 2048
-# Members are sorted into this many shells by their distance from the centroid.
+# Dense rivals are sorted into this many shells by their distance from the centroid.
 SHELLS = 16
 
 
@@ -30,83 +38,121 @@ def group_extents(members: DataFrame, accuracy: float = 1.0) -> DataFrame:
     """``(group, n, radius, a, b, diameter)`` of points ``(group, id, vec)``.
 
     ``diameter`` is the distance between the members ``a <= b`` and is guaranteed to be at least
-    ``accuracy`` times the largest in the group. A first pair, the outermost member and the one
-    farthest from it, takes two linear passes. By the triangle inequality, only members whose
-    distances from the centroid add up to more can beat it, and only those are compared.
+    ``accuracy`` times the largest in the group. By the triangle inequality, only members whose
+    distances from the centroid, their *reach*, add up to more than the first pair can beat it.
     """
     if not 0 < accuracy <= 1:
         raise ValueError("accuracy must be above 0 and at most 1")
-    centroids = checkpoint(group_moments(members, "group").selectExpr("group", "mean AS mark"))
-    placed = checkpoint(map_vectors(lookup(members, centroids, "group"), _reach, "vec array<double>, reach double", "mark"))
-    outermost = F.max_by(F.struct("id", "vec"), F.struct("reach", "id")).alias("rim")
-    rims = checkpoint(placed.groupBy("group").agg(outermost).selectExpr("group", "rim.id AS rim_id", "rim.vec AS mark"))
-    across = map_vectors(lookup(placed.withColumnRenamed("reach", "radius"), rims, "group"), _reach, "reach double", "mark")
-    first_pair = F.expr("max(struct(reach AS diameter, least(id, rim_id) AS a, greatest(id, rim_id) AS b)) AS pair")
-    first = checkpoint(across.groupBy("group").agg(F.count("*").alias("n"), F.max("radius").alias("radius"), first_pair))
+    centroids = group_moments(members, "group").selectExpr("group", "mean AS mark")
+    placed = checkpoint(_distances_to_marks(members, centroids, "reach"))
+    rims = placed.groupBy("group").agg(F.expr("max(struct(reach, id)).id AS id"))
+    rims = lookup(placed, rims.select("id"), "id", "semi", hot=()).selectExpr("group", "id AS rim", "vec AS mark")
+    first = checkpoint(
+        _distances_to_marks(placed, rims, "diameter", keep_vectors=False)
+        .groupBy("group")
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr("max(reach) AS radius"),
+            F.expr("max(struct(diameter, least(id, rim) AS a, greatest(id, rim) AS b)) AS pair"),
+        )
+    )
     bounds = first.select("group", "radius", (F.col("pair.diameter") / accuracy).alias("to_beat"))
-    rivals = _rival_pairs(lookup(placed, bounds, "group").filter("reach + radius > to_beat"))
-    best = first.unionByName(rivals, allowMissingColumns=True).groupBy("group")
-    return best.agg(*(F.max(name).alias(name) for name in ("n", "radius", "pair"))).select(
-        "group", "n", "radius", "pair.a", "pair.b", "pair.diameter"
+    rivals = lookup(placed, bounds, "group").filter("reach + radius > to_beat")
+    found = first.unionByName(_farthest_dense_pairs(rivals), allowMissingColumns=True)
+    best = found.groupBy("group").agg(*(F.max(name).alias(name) for name in ("n", "radius", "pair")))
+    return best.select("group", "n", "radius", "pair.a", "pair.b", "pair.diameter")
+
+
+def sparse_group_extents(vectors: SparseVectors) -> DataFrame:
+    """``(group, n, radius, diameter)`` of the groups of sparse vectors.
+
+    The rim is the longest member. Entries are positive, so two other members can only be farther
+    apart than the first pair if their squared lengths add up to more than its squared distance.
+    """
+    members = checkpoint(_against_mean_and_rim(vectors))
+    first = checkpoint(
+        members.groupBy("group", "n").agg(
+            # The members' mean product with the centroid is the centroid's squared length.
+            F.expr("sqrt(greatest(max(square - 2 * dot_mean) + avg(dot_mean), 0)) AS radius"),
+            F.max(squared_gap(F.expr("square + rim_square"), F.col("dot_rim"))).alias("gap"),
+            F.expr("max(square) FILTER (WHERE id != rim) AS second_square"),
+        )
     )
+    rivals = lookup(members, first.drop("n"), "group", rows=vectors.n_items)
+    rivals = rivals.filter("id != rim AND gap > 0 AND square + second_square > gap").dropDuplicates(["group", "mark"])
+    rivals, n_rivals = checkpoint_and_count(rivals.select("id", "group", "n_entries", "square"))
+    found = first.unionByName(_farthest_sparse_pairs(vectors.entries, rivals, n_rivals), allowMissingColumns=True)
+    best = found.groupBy("group").agg(*(F.max(name).alias(name) for name in ("n", "radius", "gap")))
+    return best.selectExpr("group", "n", "least(radius, sqrt(gap)) AS radius", "sqrt(gap) AS diameter")
 
 
-def _reach(rows: np.ndarray, marks: np.ndarray) -> dict[str, np.ndarray]:
-    return {"vec": rows, "reach": np.sqrt(squared_norms(rows - marks))}
+def _distances_to_marks(members: DataFrame, marks: DataFrame, name: str, *, keep_vectors: bool = True) -> DataFrame:
+    """Add, under ``name``, each member's distance to the vector ``mark`` of its group."""
 
+    def measure(rows: np.ndarray, mark: np.ndarray) -> Columns:
+        return {name: np.sqrt(squared_norms(rows - mark)), "vec": rows}
 
-def _rival_pairs(candidates: DataFrame) -> DataFrame:
+    schema = f"{name} double, vec array<double>" if keep_vectors else f"{name} double"
+    return map_vectors(lookup(members, marks, "group"), measure, schema, "mark")
+
+
+def _farthest_dense_pairs(rivals: DataFrame) -> DataFrame:
     """The farthest ``pair`` of each tile, where every shell meets the members that might lie far enough from it."""
-    distinct = candidates.groupBy("group", fingerprint("vec")).agg(F.min_by(F.struct(*candidates.columns), "id").alias("row"))
-    candidates = checkpoint(distinct.select("row.*"))
-    outer = candidates.filter("2 * reach > to_beat").withColumn("shell", F.expr(f"int({SHELLS} * reach / radius)"))
-    shells = checkpoint(outer.groupBy("group", "shell").agg(F.max("reach").alias("edge")))
-    inner = lookup(candidates, shells, "group").filter("reach <= edge AND reach + edge > to_beat")
+    original = F.min_by(F.struct(*rivals.columns), "id").alias("original")
+    rivals = checkpoint(rivals.groupBy("group", fingerprint("vec")).agg(original).select("original.*"))
+    outer = rivals.filter("2 * reach > to_beat").withColumn("shell", F.expr(f"int({SHELLS} * reach / radius)"))
+    shells = outer.groupBy("group", "shell").agg(F.max("reach").alias("edge"))
+    inner = lookup(rivals, shells, "group").filter("reach <= edge AND reach + edge > to_beat")
 
-    def farthest(left, right):
+    def farthest(left: pa.Table, right: pa.Table) -> pa.Table:
         squares = squared_distances(matrix(left), matrix(right))
         row, column = np.unravel_index(squares.argmax(), squares.shape)
         a, b = sorted((values(left, "id")[row], values(right, "id")[column]))
         return table({"group": left["group"][:1], "diameter": [np.sqrt(squares[row, column])], "a": [a], "b": [b]})
 
     sides = (Side(side.select("group", "shell", "id", "vec"), ["id"], TILE_POINTS) for side in (outer, inner))
-    schema = f"group {candidates.schema['group'].dataType.simpleString()}, diameter double, a bigint, b bigint"
+    schema = f"{rivals.select('group').schema.toDDL()}, diameter double, a bigint, b bigint"
     pairs = reduce_tiles(*sides, ["group", "shell"], farthest, schema)
     return pairs.select("group", F.struct("diameter", "a", "b").alias("pair"))
 
 
-def sparse_group_extents(vectors: SparseVectors, groups: DataFrame) -> DataFrame:
-    """``(group, n, radius, diameter)`` of sparse vectors in ``groups`` ``(id, group)``, from dot products alone.
-
-    Of the members that a vector does not overlap with, the longest is the farthest. With members
-    ranked by length, that one is either first or directly follows one that does overlap, so probing
-    those places keeps the work in proportion to the overlapping pairs.
-    """
+def _against_mean_and_rim(vectors: SparseVectors) -> DataFrame:
+    """The items with their group's ``n``, ``rim`` and ``rim_square``, their products with both, and a ``mark``."""
     rows = vectors.n_items
-    members = lookup(vectors.items, groups, "id", rows=rows).select("id", "group", "square")
-    members, products = concurrently(
-        groups.sparkSession,
-        lambda: with_position(members, ["group", F.desc("square"), "id"], "rank"),
-        lambda: checkpoint(pair_products(vectors, groups).select("a", "b", "dot")),
+    groups = vectors.items.groupBy("group").agg(
+        F.expr("count(*) AS n"), F.expr("max(struct(square, id)).id AS rim"), F.expr("max(square) AS rim_square")
     )
-    products = both_ways(products).union(members.select("id", "id", "square"))
-
-    row_sums = products.groupBy(F.col("a").alias("id")).agg(F.sum("dot").alias("row_sum"))
-    summed = checkpoint(lookup(members, row_sums, "id", rows=rows))
-    totals = summed.groupBy("group").agg(
-        F.count("*").alias("n"), F.sum("row_sum").alias("total"), F.min("rank").alias("first_rank")
+    members = checkpoint(lookup(vectors.items, groups, "group", rows=rows))
+    entries = lookup(vectors.entries, members.filter("n > 1").select("id", "group", "n", "rim"), "id", rows=rows)
+    columns = entries.groupBy("group", "dim").agg(
+        F.expr("sum(value / n) AS mean"), F.expr("sum(if(id = rim, value, 0)) AS rim_value")
     )
-    centered = lookup(summed, totals, "group", rows=rows)
-    to_centroid = squared_gap(F.col("square") + F.col("total") / F.pow("n", 2), F.col("row_sum") / F.col("n"))
-    radii = centered.groupBy("group", "n").agg(F.sqrt(F.max(to_centroid)).alias("radius"))
-
-    ranked = describe_ends(products, members.select("id", "rank"), rows)
-    probes = ranked.selectExpr("rank_a AS a", "stack(2, rank_b, dot, rank_b + 1, 0D) AS (b, dot)").union(
-        centered.selectExpr("rank", "first_rank", "0D")
+    products = (
+        lookup(entries, columns, ["group", "dim"])
+        .groupBy("id")
+        .agg(
+            F.expr("sum(value * mean) AS dot_mean"),
+            F.expr("sum(value * rim_value) AS dot_rim"),
+            entries_fingerprint().alias("mark"),
+        )
     )
-    by_rank = members.selectExpr("rank AS id", "group", "square")
-    pairs = describe_ends(probes.groupBy("a", "b").agg(F.sum("dot").alias("dot")), by_rank, rows)
-    between = squared_gap(F.col("square_a") + F.col("square_b"), F.col("dot"))
-    diameters = pairs.filter("group_a = group_b").groupBy(F.col("group_a").alias("group"))
-    extents = radii.join(diameters.agg(F.sqrt(F.max(between)).alias("diameter")).hint("merge"), "group")
-    return extents.withColumn("radius", F.least("radius", "diameter"))
+    # A member without products is empty or alone, and in both cases they equal its square.
+    defaults = {name: F.coalesce(name, "square") for name in ("dot_mean", "dot_rim")}
+    return members.join(products, "id", "left").withColumns(defaults)
+
+
+def _farthest_sparse_pairs(entries: DataFrame, rivals: DataFrame, count: int) -> DataFrame:
+    """``(group, gap)``: the largest squared distance between the rivals of a group in each batch of pairs."""
+
+    def farthest(batches: Iterator[Columns]) -> Iterator[Columns]:
+        for pairs in batches:
+            gaps = squared_gaps(pairs["square_a"] + pairs["square_b"], pairs["dot"])
+            groups, group = codes(pairs["group_a"])
+            widest = np.zeros(len(groups))
+            np.maximum.at(widest, group, gaps * (pairs["a"] != pairs["b"]))
+            yield {"group": groups, "gap": widest}
+
+    # A shared entry of value 0 changes no product, but makes rivals meet that have no dimension in common.
+    padded = entries.unionByName(rivals.selectExpr("id", "0L AS dim", "0D AS value"))
+    vectors = SparseVectors(padded, rivals.withColumn("n_entries", F.col("n_entries") + 1), count)
+    return reduce_products(vectors, farthest, "group bigint, gap double", ["group", "square"])

@@ -33,7 +33,7 @@ def fit_biases(matrix: RatingMatrix, iterations: int, damping: float) -> Biases:
     mean = matrix.movies.agg(F.try_divide(F.sum("total"), F.sum("n_rated"))).first()[0]
     centered = matrix.rated.select(*PAIR, (F.col("rating") - F.lit(mean).cast("double")).alias("residual"))
     rows = {"movie_id": matrix.n_movies, "user_id": matrix.n_users}
-    hot = {key: None if fits_broadcast(centered, rows[key]) else hot_keys(centered, [key]) for key in PAIR}
+    hot = {key: None if fits_broadcast(rows[key], columns=2) else hot_keys(centered, [key]) for key in PAIR}
 
     def solve(key: str, other: str, given: DataFrame | None) -> DataFrame:
         left = centered.withColumn("bias", F.lit(0.0))
@@ -74,20 +74,20 @@ class FactorModel:
         movies, users = concurrently(
             spark,
             lambda: with_position(biases.movies, ["movie_id"], "id"),
-            lambda: with_position(biases.users, ["user_id"], "id"),
+            lambda: with_position(checkpoint(biases.users), ["user_id"], "id"),
+        )
+        of_movie = movies.selectExpr("movie_id", "id AS item", "bias AS movie_bias")
+        of_user = users.selectExpr("user_id", "id AS user", "bias AS user_bias")
+        cells = lookup(matrix.rated, of_movie, "movie_id", rows=matrix.n_movies)
+        cells = lookup(cells, of_user, "user_id", rows=matrix.n_users)
+        residual = (F.expr("rating - movie_bias - user_bias") - biases.mean).alias("rating")
+        als = ALS(rank=rank, maxIter=iterations, regParam=regularization, seed=seed)
+        fitted = als.setNumBlocks(spark.sparkContext.defaultParallelism).fit(cells.select("user", "item", residual))
+        return FactorModel(
+            biases.mean,
+            movies.join(fitted.itemFactors, "id").selectExpr("movie_id", "bias", "features AS factors"),
+            users.join(fitted.userFactors, "id").selectExpr("user_id", "bias", "features AS factors"),
         )
-        cells = lookup(matrix.rated, movies.selectExpr("movie_id", "id AS item", "bias"), "movie_id", rows=matrix.n_movies)
-        cells = lookup(cells, users.selectExpr("user_id", "id AS user", "bias AS own"), "user_id", rows=matrix.n_users)
-        residuals = cells.select("user", "item", (F.expr("rating - bias - own") - biases.mean).alias("rating"))
-        blocks = spark.sparkContext.defaultParallelism
-        als = ALS(
-            rank=rank, maxIter=iterations, regParam=regularization, seed=seed, numUserBlocks=blocks, numItemBlocks=blocks
-        ).fit(residuals)
-
-        def attach(side: DataFrame, factors: DataFrame, key: str) -> DataFrame:
-            return side.join(factors.hint("merge"), "id").select(key, "bias", F.col("features").alias("factors"))
-
-        return FactorModel(biases.mean, attach(movies, als.itemFactors, "movie_id"), attach(users, als.userFactors, "user_id"))
 
     def predict(self, requests: DataFrame) -> DataFrame:
         """Add ``prediction``, the nearest half star, which is the best guess under absolute error."""

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from kinfold.runtime import checkpoint
+from kinfold.runtime import checkpoint_and_count, checkpoint_with
 
 BROADCAST_BYTES = 64 << 20
 # A key is hot from this share of the rows on, so there are never more than 1 / HOT_SHARE of them.
 HOT_SHARE = 0.001
+HOT_KEY_SAMPLE = 0.01
 HOT_KEY_SALTS = 256
 
 
@@ -36,9 +37,12 @@ def lookup(
     hot keys: pass an earlier result of ``hot_keys``, or ``()`` if the facts are unique by key.
     """
     on = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table, rows):
+    table, size = _sized(table, rows)
+    if size <= BROADCAST_BYTES:
         return facts.join(F.broadcast(table), on, how)
-    salts = F.when(F.xxhash64(*on).isin(hot_keys(facts, on) if hot is None else list(hot)), HOT_KEY_SALTS).otherwise(1)
+    is_hot = F.xxhash64(*on).isin(hot_keys(facts, on) if hot is None else list(hot))
+    salts = F.when(is_hot, HOT_KEY_SALTS).otherwise(1)
+    # The salt depends on the row alone, so a task that is run again sends its rows to the same places.
     scalars = [field.name for field in facts.schema if isinstance(field.dataType, T.AtomicType)]
     salted = facts.withColumn("_salt", F.pmod(F.hash(*on, *scalars), salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -47,23 +51,33 @@ def lookup(
 
 def hot_keys(facts: DataFrame, on: Sequence[str]) -> list[int]:
     """Hashes of the keys that hold ``HOT_SHARE`` of a sample. They steer salting and never a result."""
-    counts = facts.select(F.xxhash64(*on).alias("key")).sample(0.01, seed=0).groupBy("key").count()
-    counts = checkpoint(counts)
-    sampled = counts.agg(F.sum("count")).first()[0] or 0
-    return [row.key for row in counts.filter(F.col("count") > max(sampled * HOT_SHARE, 1)).collect()]
+    sample = facts.select(F.xxhash64(*on).alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
+    counts, figures = checkpoint_with(sample.groupBy("key").count(), sampled=F.sum("count"))
+    least = max((figures["sampled"] or 0) * HOT_SHARE, 1)
+    return [row.key for row in counts.filter(F.col("count") > least).collect()]
 
 
-def fits_broadcast(table: DataFrame, rows: int | None = None) -> bool:
-    """Whether a table takes at most ``BROADCAST_BYTES``, worked out from ``rows`` if possible and else measured."""
-    fixed = 8 * (len(table.columns) + 1)
+def fits_broadcast(rows: int, columns: int) -> bool:
+    """Whether ``lookup`` would broadcast a table of that many rows and fixed-width columns."""
+    return rows * _row_bytes(columns) <= BROADCAST_BYTES
+
+
+def _row_bytes(columns: int) -> int:
+    return 8 * (columns + 1)
+
+
+def _sized(table: DataFrame, rows: int | None) -> tuple[DataFrame, int]:
+    """The table and a bound on its bytes. One that has to be measured is checkpointed on the way."""
+    fixed = _row_bytes(len(table.columns))
     varying = [
         _varying_bytes(F.col(field.name), field.dataType)
         for field in table.schema
         if isinstance(field.dataType, T.StringType | T.ArrayType | T.StructType)
     ]
     if rows is not None and not varying:
-        return rows * fixed <= BROADCAST_BYTES
-    return (table.agg(F.sum(sum(varying, F.lit(fixed).cast("bigint")))).first()[0] or 0) <= BROADCAST_BYTES
+        return table, rows * fixed
+    table, figures = checkpoint_with(table, size=F.sum(sum(varying, F.lit(fixed).cast("bigint"))))
+    return table, figures["size"] or 0
 
 
 def _varying_bytes(column: Column, data_type: T.DataType) -> Column:
@@ -129,8 +143,7 @@ def _grid(left: Side, right: Side, on: Sequence[str]) -> tuple[DataFrame, DataFr
     keys = left.frame.select(*on, F.lit(True).alias("_is_left")).union(right.frame.select(*on, F.lit(False)))
     shapes = keys.groupBy(*on).agg(blocks(left, True).alias("_rows"), blocks(right, False).alias("_columns"))
     if on:
-        large = checkpoint(shapes.filter("_rows > 1 OR _columns > 1"))
-        n_large = large.count()
+        large, n_large = checkpoint_and_count(shapes.filter("_rows > 1 OR _columns > 1"))
     single = {"_rows": 1, "_columns": 1} if on else shapes.first().asDict()
 
     def cells(side: Side, own: str, other: str) -> DataFrame:

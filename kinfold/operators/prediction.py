@@ -10,101 +10,132 @@ each weighted by how similar that *neighbor* is to the movie. The fallbacks, in
 ``unknown_user``    the user is null or not in the matrix       the movie's row mean
 ``zero_weight``     no neighbor has any weight                  the movie's row mean
 ==================  ==========================================  ======================
+
+No table of movie pairs is kept: the task that multiplies two blocks of movies also sums up the
+neighbors of the requests for them (``operators.products``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.operators.joins import Side, fits_broadcast, grid_join, lookup
-from kinfold.operators.products import pair_products
-from kinfold.operators.ratings import PAIR, RatingMatrix
-from kinfold.runtime import checkpoint
+from kinfold.functions.arrays import Columns, run_starts
+from kinfold.functions.sparse import cosines
+from kinfold.operators.joins import lookup
+from kinfold.operators.products import SparseVectors, reduce_neighbors
+from kinfold.operators.ratings import PAIR, RatingMatrix, as_entries
+from kinfold.runtime import checkpoint, checkpoint_and_count
+
+
+@dataclass(frozen=True)
+class Weighting:
+    """``weigh`` gives the weights of a batch of neighbors from their ``dot`` and the movie columns in ``traits``."""
+
+    weigh: Callable[[Columns], np.ndarray]
+    traits: tuple[str, ...] = ()
 
-# A user with more requests or ratings than this in one cluster is shared among tasks.
-ROWS_PER_USER_BLOCK = 1024
+    @staticmethod
+    def within(column: str) -> Weighting:
+        """The dot product for neighbors that agree with the movie in ``column``, and 0 for the rest."""
+        return Weighting(lambda pairs: pairs["dot"] * (pairs[f"{column}_a"] == pairs[f"{column}_b"]), (column,))
 
-# A neighbor's weight, as SQL over the columns of ``RatingModel.neighbors``.
-WEIGHTS = {
-    "dot": "dot",
-    "cosine": "coalesce(try_divide(dot, norm * neighbor_norm), 0D)",
-    "equal": "1D",
+
+WEIGHTINGS = {
+    "dot": Weighting(lambda pairs: pairs["dot"]),
+    "cosine": Weighting(cosines, ("square",)),
+    "equal": Weighting(lambda pairs: np.ones_like(pairs["dot"])),
 }
 
 
 @dataclass(frozen=True)
 class RatingModel:
-    """Everything needed to answer requests, as four tables.
+    """Everything needed to answer requests, as three tables.
 
-    - ``movies``: ``(movie_id, cluster, row_mean, norm)``
+    - ``cells``: ``(user_id, movie_id, rating)``, the nonzero cells of the matrix
+    - ``movies``: ``(movie_id, cluster, n_rated, square, row_mean)``, with ``square`` the row's squared length
     - ``users``: ``(user_id)``
-    - ``history``: ``(user_id, cluster, neighbor_id, neighbor_rating, neighbor_norm)``, the nonzero cells
-    - ``products``: ``(a, b, dot)``, the nonzero dot products of movies ``a <= b`` of one cluster
     """
 
+    cells: DataFrame
     movies: DataFrame
     users: DataFrame
-    history: DataFrame
-    products: DataFrame
     n_movies: int
     n_users: int
-    n_products: int
 
     @staticmethod
     def fit(matrix: RatingMatrix, clusters: DataFrame) -> RatingModel:
-        """Prepare ``matrix`` for prediction within ``clusters`` ``(movie_id, cluster)``."""
-        movies = lookup(matrix.movie_means(), clusters, "movie_id", rows=matrix.n_movies)
-        movies = checkpoint(movies.select("movie_id", "cluster", "row_mean", "norm"))
-        history = lookup(matrix.rated, movies, "movie_id", rows=matrix.n_movies).selectExpr(
-            "user_id", "cluster", "movie_id AS neighbor_id", "rating AS neighbor_rating", "norm AS neighbor_norm"
+        """Prepare ``matrix`` for prediction within ``clusters`` ``(movie_id, cluster)``, whose other columns stay."""
+        rows = matrix.movies.select("movie_id", "n_rated", "square", matrix.row_mean)
+        movies = checkpoint(lookup(rows, clusters, "movie_id", rows=matrix.n_movies, hot=()))
+        return RatingModel(matrix.rated, movies, matrix.users.select("user_id"), matrix.n_movies, matrix.n_users)
+
+    @property
+    def vectors(self) -> SparseVectors:
+        """The movies' rows, grouped by cluster."""
+        items = self.movies.withColumnsRenamed({"movie_id": "id", "cluster": "group", "n_rated": "n_entries"})
+        return SparseVectors(as_entries(self.cells), items, self.n_movies)
+
+    def neighbors(self, requests: DataFrame) -> DataFrame:
+        """``(user_id, movie_id, neighbor_id, rating, dot, norm, neighbor_norm)`` for each pair among ``requests``."""
+        schema = "dim bigint, a bigint, b bigint, value double, dot double, square_a double, square_b double"
+        return reduce_neighbors(self.vectors, _probes(requests), iter, schema, ["square"]).selectExpr(
+            "dim AS user_id",
+            "a AS movie_id",
+            "b AS neighbor_id",
+            "value AS rating",
+            "dot",
+            "sqrt(square_a) AS norm",
+            "sqrt(square_b) AS neighbor_norm",
         )
-        between = pair_products(matrix.vectors(), movies.selectExpr("movie_id AS id", "cluster AS group"))
-        own = matrix.movies.filter("n_rated > 0").select("movie_id", "movie_id", "square")
-        products = checkpoint(between.select("a", "b", "dot").union(own))
-        users = matrix.users.select("user_id")
-        return RatingModel(movies, users, history, products, matrix.n_movies, matrix.n_users, products.count())
-
-    def neighbors(self, requests: DataFrame, rows: int) -> DataFrame:
-        """One row per request and neighbor, for at most ``rows`` distinct ``requests`` with ``user_id`` and ``movie_id``.
-
-        Adds the movie's ``cluster`` and ``norm``, the columns of ``history``, and ``dot``, which is 0
-        without common raters.
-        """
-        scope = ["user_id", "cluster"]
-        targets = lookup(requests.dropna(subset="user_id"), self.movies.drop("row_mean"), "movie_id", rows=self.n_movies)
-        if fits_broadcast(targets, rows):
-            pairs = self.history.join(F.broadcast(targets), scope)
-        else:
-            sides = Side(targets, requests.columns, ROWS_PER_USER_BLOCK), Side(self.history, ["neighbor_id"], ROWS_PER_USER_BLOCK)
-            pairs = grid_join(*sides, scope)
-        pairs = pairs.withColumns({"a": F.least("movie_id", "neighbor_id"), "b": F.greatest("movie_id", "neighbor_id")})
-        weighted = lookup(pairs, self.products, ["a", "b"], "left", rows=self.n_products)
-        return weighted.withColumn("dot", F.coalesce("dot", F.lit(0.0))).drop("a", "b")
 
     def predict(self, requests: DataFrame, weighting: str = "dot") -> DataFrame:
         """Add ``prediction``, ``reason`` and the total ``weight`` to rows with ``user_id`` and ``movie_id``."""
-        if weighting not in WEIGHTS:
-            raise ValueError(f"weighting must be one of {sorted(WEIGHTS)}, not {weighting!r}")
-        return self.predict_variants(requests, {weighting: WEIGHTS[weighting]}).drop("variant")
+        if weighting not in WEIGHTINGS:
+            raise ValueError(f"weighting must be one of {sorted(WEIGHTINGS)}, not {weighting!r}")
+        return self.predict_variants(requests, {weighting: WEIGHTINGS[weighting]}).drop("variant")
 
-    def predict_variants(self, requests: DataFrame, weights: Mapping[str | int, str]) -> DataFrame:
+    def predict_variants(self, requests: DataFrame, weightings: Mapping[str | int, Weighting]) -> DataFrame:
         """``predict`` under several weightings in one pass; each row comes once per ``variant``."""
-        requests = checkpoint(requests)
-        n_requests = requests.count()
-        sums = [
-            F.expr(f"sum(({weight}) * {factor}) AS {name}_{place}")
-            for place, weight in enumerate(weights.values())
-            for name, factor in (("weight", "1"), ("weighted", "neighbor_rating"))
-        ]
-        estimates = self.neighbors(requests.select(*PAIR).distinct(), n_requests).groupBy(*PAIR).agg(*sums)
+        requests, n_requests = checkpoint_and_count(requests)
         known = lookup(requests, self.movies.select("movie_id", "row_mean"), "movie_id", "left", rows=self.n_movies)
         known = lookup(known, self.users.withColumn("is_known", F.lit(True)), "user_id", "left", rows=self.n_users)
-        answers = F.array(*(_answer(variant, place) for place, variant in enumerate(weights)))
-        return lookup(known, estimates, PAIR, "left", rows=n_requests).select(*requests.columns, F.inline(answers))
+        summed = lookup(known, self._sums(requests, list(weightings.values())), PAIR, "left", rows=n_requests)
+        variants = [(F.lit(name), f"weight_{place}", f"weighted_{place}") for place, name in enumerate(weightings)]
+        stacked = F.stack(F.lit(len(variants)), *(column for variant in variants for column in variant))
+        return summed.select("*", stacked.alias("variant", "weight", "weighted")).selectExpr(
+            *requests.columns,
+            "variant",
+            "coalesce(try_divide(weighted, weight), row_mean, 0D) AS prediction",
+            """CASE WHEN row_mean IS NULL THEN 'unknown_item'
+                    WHEN is_known IS NULL THEN 'unknown_user'
+                    WHEN weight > 0 THEN 'weighted'
+                    ELSE 'zero_weight' END AS reason""",
+            "coalesce(weight, 0D) AS weight",
+        )
+
+    def _sums(self, requests: DataFrame, weightings: Sequence[Weighting]) -> DataFrame:
+        """For each requested pair with neighbors and each weighting: the sums of weights and of weighted ratings."""
+
+        def add_up(batches: Iterator[Columns]) -> Iterator[Columns]:
+            for pairs in batches:
+                starts = np.flatnonzero(run_starts(pairs["dim"], pairs["a"]))
+                sums = {"user_id": pairs["dim"][starts], "movie_id": pairs["a"][starts]}
+                for place, weighting in enumerate(weightings):
+                    weights = weighting.weigh(pairs)
+                    sums[f"weight_{place}"] = np.add.reduceat(weights, starts)
+                    sums[f"weighted_{place}"] = np.add.reduceat(weights * pairs["value"], starts)
+                yield sums
+
+        names = [f"{kind}_{place}" for place in range(len(weightings)) for kind in ("weight", "weighted")]
+        schema = ", ".join(["user_id bigint, movie_id bigint", *(f"{name} double" for name in names)])
+        traits = sorted({name for weighting in weightings for name in weighting.traits})
+        parts = reduce_neighbors(self.vectors, _probes(requests), add_up, schema, traits)
+        return parts.groupBy(*PAIR).agg(*(F.sum(name).alias(name) for name in names))
 
 
 def with_errors(predictions: DataFrame) -> DataFrame:
@@ -112,15 +143,5 @@ def with_errors(predictions: DataFrame) -> DataFrame:
     return predictions.withColumn("abs_error", F.abs(F.col("prediction") - F.col("rating")))
 
 
-def _answer(variant: str | int, place: int) -> Column:
-    weight = F.coalesce(f"weight_{place}", F.lit(0.0))
-    reason = (
-        F.when(F.isnull("row_mean"), "unknown_item")
-        .when(F.isnull("is_known"), "unknown_user")
-        .when(weight == 0, "zero_weight")
-        .otherwise("weighted")
-    )
-    prediction = F.coalesce(F.try_divide(f"weighted_{place}", weight), "row_mean", F.lit(0.0))
-    return F.struct(
-        F.lit(variant).alias("variant"), prediction.alias("prediction"), reason.alias("reason"), weight.alias("weight")
-    )
+def _probes(requests: DataFrame) -> DataFrame:
+    return requests.selectExpr("movie_id AS id", "user_id AS dim").dropna().distinct()

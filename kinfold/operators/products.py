@@ -1,44 +1,55 @@
 """Dot products between sparse vectors, as a tiled matrix multiplication.
 
-A self-join on the shared dimension would write one row for every two entries of a user. Here the
-vectors are dealt into blocks and one task multiplies two blocks, emitting only sums. A very active
-user is thereby spread over all tiles, and the tiles of a very popular item are split further by user.
+A self-join on the shared dimension would write a row for every two ratings of a user. Here the
+vectors are dealt into blocks, one task multiplies two blocks, a *tile*, and a *reducer* boils the
+products down in that same task. A very active user is thereby spread over all tiles.
+
+A *heavy* vector, such as a hit movie, can have more entries than a task should read. Heavy vectors
+get blocks of their own, whose tiles are split by dimension into *shards*. Only the products of
+those tiles go through a shuffle, where the shards' sums are added up before the reducer sees them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from kinfold.functions.arrays import codes, matches, slices, table, values
+from kinfold.functions.arrays import Columns, table, values
+from kinfold.functions.sparse import Tile
 from kinfold.operators.batches import parcels
 from kinfold.operators.joins import lookup
-from kinfold.runtime import checkpoint, heavy_groups
+from kinfold.runtime import checkpoint, checkpoint_and_count, checkpoint_with, heavy_groups
 
 BLOCK_ITEMS = 8192
-BLOCK_ENTRIES = 2_000_000
+BLOCK_ENTRIES = 1_500_000
+# A vector with more than this share of BLOCK_ENTRIES is heavy. Groups with less of a block share their tiles.
+SMALL_SHARE = 1 / 16
 # Up to this many blocks, copying an entry to all of them is cheaper than finding those that need it.
-FEW_BLOCKS = 4
-SUMS_AT_ONCE = 1 << 21
+FEW_BLOCKS = 8
 
-_ENTRY = ("id", "dim", "value")
+Reducer = Callable[[Iterator[Columns]], Iterable[Columns | pa.Table]]
+"""Turns some batches of pairs into batches of result rows. Which pairs it gets together is left open."""
 
-TileFilter = Callable[[np.ndarray], np.ndarray]
+_PRODUCTS = "a bigint, b bigint, dot double, n_common bigint"
+_TILE_KEY = ("bin", "low", "high", "shard")
 
 
 @dataclass(frozen=True)
 class SparseVectors:
     """Vectors in long form.
 
-    ``entries`` are ``(id, dim, value)`` with positive values. ``items`` has one row
-    ``(id, n_entries, square)`` for each of the ``n_items`` vectors, empty ones included, where
-    ``square`` is its squared length.
+    ``entries`` are ``(id, dim, value)`` with positive values. ``items`` has a row
+    ``(id, group, n_entries, square)`` for each vector, empty ones included, and at most ``n_items``
+    rows; entries of other ids are ignored. ``square`` is the squared length. Only vectors of one
+    ``group`` are ever paired.
     """
 
     entries: DataFrame
@@ -46,42 +57,63 @@ class SparseVectors:
     n_items: int
 
     @staticmethod
-    def of(entries: DataFrame, n_items: int) -> SparseVectors:
-        """The ``n_items`` vectors of ``entries``, among which there may be zeros."""
+    def of(entries: DataFrame) -> SparseVectors:
+        """The vectors of ``entries``, among which there may be zeros, as one group."""
         totals = F.expr("count_if(value != 0) AS n_entries"), F.expr("sum(value * value) AS square")
-        return SparseVectors(entries.filter("value != 0"), checkpoint(entries.groupBy("id").agg(*totals)), n_items)
+        items, n_items = checkpoint_and_count(entries.groupBy("id").agg(*totals).selectExpr("*", "0L AS group"))
+        return SparseVectors(entries.filter("value != 0"), items, n_items)
 
+    def in_groups(self, groups: DataFrame) -> SparseVectors:
+        """The same vectors in ``groups`` ``(id, group)``."""
+        items = lookup(self.items.drop("group"), groups, "id", rows=self.n_items, hot=())
+        return replace(self, items=checkpoint(items))
 
-def pair_products(vectors: SparseVectors, groups: DataFrame | None = None, keep: TileFilter | None = None) -> DataFrame:
-    """``(a, b, dot, n_common)`` for all ids ``a < b`` whose vectors share a dimension.
 
-    With ``groups`` ``(id, group)``, only ids of one group are paired. ``keep`` marks the entries
-    worth emitting in a matrix of finished dot products. It only saves work: thin and split tiles
-    are emitted whole, so the caller still applies its own condition.
-    """
-    entries, is_split = _route(vectors, groups)
+def entries_fingerprint() -> Column:
+    """An aggregate of a vector's entries: 128 bits on which copies agree."""
+    return F.expr("array(bit_xor(xxhash64(dim, value)), bit_xor(xxhash64(1, value, dim)))")
 
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for sums in _multiply_tile(batches, keep):
-            yield from table(sums).to_batches()
 
-    products = entries.applyInArrow(multiply, "a bigint, b bigint, dot double, n_common bigint")
-    if not is_split:
-        return products
-    return products.groupBy("a", "b").agg(F.sum("dot").alias("dot"), F.sum("n_common").alias("n_common"))
+def reduce_products(vectors: SparseVectors, reducer: Reducer, schema: str, traits: Sequence[str] = ()) -> DataFrame:
+    """Apply ``reducer`` to the pairs ``(a, b, dot, n_common)`` of all ids ``a < b`` that share a dimension.
 
+    Each column of the items that is named in ``traits`` comes along as ``<trait>_a`` and ``<trait>_b``.
+    """
+    whole, split = _tiles(vectors, traits, F.lit(True))
+    reduced = _reduce_in_tiles(whole, Tile.products, reducer, schema, traits)
+    if split is None:
+        return reduced
+    return reduced.union(_reduce_rows(_summed_products(split), vectors, reducer, schema, traits))
 
-def product_parcels(vectors: SparseVectors) -> DataFrame:
-    """``pair_products`` as rows of parallel arrays ``(a, b, dot)``, which are far cheaper to pass to another task.
 
-    The product of a pair may come in several parts, to be added up.
-    """
+def pair_products(vectors: SparseVectors) -> DataFrame:
+    """The pairs of ``reduce_products`` themselves, for the jobs whose subject they are."""
+    return reduce_products(vectors, iter, _PRODUCTS)
+
 
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for sums in _multiply_tile(batches, None):
-            yield from table({name: sums[name][None] for name in ("a", "b", "dot")}).to_batches()
+def reduce_neighbors(
+    vectors: SparseVectors, probes: DataFrame, reducer: Reducer, schema: str, traits: Sequence[str] = ()
+) -> DataFrame:
+    """Apply ``reducer`` to the neighbors of distinct ``probes`` ``(id, dim)``, such as requests for a movie by a user.
 
-    return _route(vectors, None)[0].applyInArrow(multiply, "a array<bigint>, b array<bigint>, dot array<double>")
+    A neighbor ``(a, dim, b, value, dot)`` is a vector ``b`` in the group of the probed ``a`` that has
+    a ``value`` at ``dim``; it may be ``a`` itself. Only the rows of probed vectors are multiplied.
+    """
+    probes, n_probes = checkpoint_and_count(probes)
+    items = lookup(vectors.items, probes.groupBy("id").count(), "id", "left", rows=n_probes, hot=())
+    items = items.withColumn("n_entries", F.expr("n_entries + coalesce(count, 0)"))
+    entries = vectors.entries.unionByName(probes.withColumn("value", F.lit(0.0)))
+    whole, split = _tiles(SparseVectors(entries, items, vectors.n_items), traits, F.isnotnull("count"))
+
+    own = lookup(vectors.entries, probes, ["id", "dim"], "semi", rows=n_probes, hot=())
+    own = lookup(own, vectors.items.select("id", "square"), "id", rows=vectors.n_items)
+    remaining = own.selectExpr("id AS a", "id AS b", "dim", "value", "square AS dot")
+    if split is not None:
+        listed = _reduce_in_tiles(split, Tile.neighbors, iter, "a bigint, b bigint, dim bigint, value double")
+        dots = both_ways(_summed_products(split).drop("n_common"))
+        remaining = remaining.unionByName(lookup(listed, dots, ["a", "b"], "left").fillna({"dot": 0.0}))
+    reduced = _reduce_in_tiles(whole, Tile.neighbors, reducer, schema, traits)
+    return reduced.union(_reduce_rows(remaining, vectors, reducer, schema, traits))
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
@@ -90,96 +122,116 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("stack(2, a, b, b, a) AS (a, b)", *others)
 
 
-def describe_ends(pairs: DataFrame, items: DataFrame, rows: int) -> DataFrame:
-    """Add every column ``x`` of ``items`` to the pairs as ``x_a`` and ``x_b``; pairs of other ids are dropped."""
-    for end in ("a", "b"):
-        renamed = items.toDF(*(end if name == "id" else f"{name}_{end}" for name in items.columns))
-        pairs = lookup(pairs, renamed, end, rows=rows)
-    return pairs
-
+def _layout(vectors: SparseVectors, is_wanted: Column) -> DataFrame:
+    """Add each vector's ``block`` and its group's shape. Groups of one, or without a wanted vector, are left out.
 
-def _route(vectors: SparseVectors, groups: DataFrame | None) -> tuple[GroupedData, bool]:
-    """The entries grouped by the tasks that need them, and whether any tile is split over several tasks."""
-    layout = checkpoint(_layout(vectors, groups))
-    last_block, most_shards = layout.selectExpr("coalesce(max(block), 0)", "coalesce(max(shards), 1)").first()
+    Of a group's ``blocks``, those from ``light_blocks`` on hold the heavy vectors and have ``shards``.
+    ``load`` is the number of full blocks that its other vectors amount to.
+    """
+    items = vectors.items.filter("n_entries > 0")
+    items = items.withColumn("is_heavy", F.col("n_entries") > SMALL_SHARE * BLOCK_ENTRIES)
+    totals = items.groupBy("group").agg(
+        F.bool_or(is_wanted).alias("is_wanted"),
+        F.expr("count(*) AS size"),
+        F.expr(f"count_if(NOT is_heavy) / {BLOCK_ITEMS} AS item_load"),
+        F.expr(f"sum(if(is_heavy, 0, n_entries)) / {BLOCK_ENTRIES} AS entry_load"),
+        F.expr(f"ceil(count_if(is_heavy) / {BLOCK_ITEMS}) AS heavy_blocks"),
+        F.expr(f"sum(if(is_heavy, n_entries, 0)) / {BLOCK_ENTRIES} AS heavy_load"),
+        F.expr(f"max(n_entries) / {BLOCK_ENTRIES} AS heaviest"),
+    )
+    loads = totals.filter("is_wanted AND size > 1").withColumn("load", F.greatest("item_load", "entry_load"))
+    shapes = loads.selectExpr(
+        "group",
+        "size",
+        "load",
+        # A group of under four blocks gets smaller ones, to keep more cores busy.
+        "ceil(greatest(load, least(8 * load, 4))) AS light_blocks",
+        "light_blocks + heavy_blocks AS blocks",
+        "ceil(greatest(try_divide(heavy_load, heavy_blocks), heaviest)) AS shards",
+    )
+    block = "if(is_heavy, light_blocks + pmod(xxhash64(id), blocks - light_blocks), pmod(xxhash64(id), light_blocks))"
+    return lookup(items, shapes, "group", rows=vectors.n_items).withColumn("block", F.expr(block))
+
+
+def _tiles(vectors: SparseVectors, traits: Sequence[str], is_wanted: Column) -> tuple[GroupedData, GroupedData | None]:
+    """The entries grouped by task: those of whole tiles, and those of split tiles if there are any."""
+    place, shape = ("group", "block"), ("light_blocks", "blocks", "shards")
+    payload = tuple(dict.fromkeys(("group", "id", "dim", "value", *traits)))
+    layout, figures = checkpoint_with(
+        _layout(vectors, is_wanted), load=F.expr("sum(load / size)"), blocks=F.max("blocks"), shards=F.max("shards")
+    )
+    load, most_blocks, most_shards = (figure or 1 for figure in figures.values())
+    n_bins = math.ceil(8 * load)
+    layout = layout.selectExpr(
+        *dict.fromkeys(("id", *place, *shape, *traits)),
+        f"if(load < {SMALL_SHARE} AND blocks = light_blocks, pmod(xxhash64(group), {n_bins}), xxhash64(group)) AS bin",
+    )
     placed = lookup(vectors.entries, layout, "id", rows=vectors.n_items)
-    placed = placed.withColumn("lot", F.pmod(F.xxhash64("dim"), F.lit(most_shards)))
-
-    def copy_to_tiles(rows: DataFrame, blocks: DataFrame, scope: list[str]) -> DataFrame:
-        home = F.struct("block", "shards")
-        if last_block:
-            partners = checkpoint(blocks.groupBy(*scope).agg(F.collect_set(home).alias("partners")))
-            rows = lookup(rows, partners, scope)
-        return rows.withColumn("partner", F.explode("partners") if last_block else home).selectExpr(
-            "shiftleft(least(block, partner.block), 32) + greatest(block, partner.block) AS tile",
-            "group",
-            "lot % nullif(greatest(shards, partner.shards), 1) AS shard",
-            "tinyint(sign(block - partner.block)) AS side",
-            *_ENTRY,
+    placed = placed.withColumn("lot", F.expr("pmod(xxhash64(dim), nullif(shards, 1))"))
+
+    def copy_to_tiles(rows: DataFrame, partners: str) -> DataFrame:
+        return rows.withColumn("partner", F.explode(F.expr(partners))).selectExpr(
+            "bin",
+            "least(block, partner) AS low",
+            "greatest(block, partner) AS high",
+            "if(greatest(block, partner) >= light_blocks, lot, NULL) AS shard",
+            "tinyint(sign(block - partner)) AS side",
+            *payload,
         )
 
-    if last_block < FEW_BLOCKS:
-        tiles = copy_to_tiles(parcels(placed, *_ENTRY), layout, ["group"])
+    if most_blocks <= FEW_BLOCKS:
+        tiles = copy_to_tiles(parcels(placed, *payload), "sequence(0, blocks - 1)")
     else:
-        tiles = parcels(copy_to_tiles(placed, placed, ["group", "dim"]), *_ENTRY)
-    n_tiles = (last_block + 1) * (last_block + 2) // 2 * most_shards
-    return heavy_groups(tiles, ["tile", "group", "shard"], n_tiles), most_shards > 1
+        filled = placed.groupBy("group", "dim").agg(F.collect_set("block").alias("filled_blocks"))
+        tiles = parcels(copy_to_tiles(lookup(placed, filled, ["group", "dim"]), "filled_blocks"), *payload)
+    n_tiles = n_bins * most_blocks * most_shards
+    whole, split = (heavy_groups(tiles.filter(test("shard")), _TILE_KEY, n_tiles) for test in (F.isnull, F.isnotnull))
+    return whole, split if most_shards > 1 else None
 
 
-def _layout(vectors: SparseVectors, groups: DataFrame | None) -> DataFrame:
-    """``(id, group, block, shards)``: each vector's block in its group, and how many tasks its entries need."""
-    items, rows = vectors.items.filter("n_entries > 0"), vectors.n_items
-    if groups is None:
-        sized = items.withColumns({"group": F.lit(0), "size": F.lit(rows)})
-    else:
-        grouped = lookup(items, groups, "id", rows=rows, hot=())
-        sizes = grouped.groupBy("group").agg(F.count("*").alias("size")).filter("size > 1")
-        sized = lookup(grouped, sizes, "group", rows=rows)
-    # Groups of a few blocks get smaller ones, to keep more cores busy.
-    full_blocks = F.col("size") / BLOCK_ITEMS
-    blocks = F.ceil(F.greatest(full_blocks, F.least(8 * full_blocks, F.lit(FEW_BLOCKS))))
-    dealt = sized.withColumn("block", F.pmod(F.xxhash64("id"), blocks))
-    # As powers of two, the shards of a lighter block are unions of those of a heavier one.
-    doublings = F.greatest(F.ceil(F.log2(F.sum("n_entries") / BLOCK_ENTRIES)), F.lit(0))
-    loads = dealt.groupBy("group", "block").agg(F.pow(2, doublings).cast("bigint").alias("shards"))
-    return lookup(dealt, loads, ["group", "block"], rows=rows).select("id", "group", "block", "shards")
-
-
-def _multiply_tile(batches: Iterator[pa.RecordBatch], keep: TileFilter | None) -> Iterator[dict[str, np.ndarray]]:
-    """Multiply the lower block (``side`` -1) by the higher (1), or one block by itself (0), a strip at a time."""
-    entries = pa.Table.from_batches(batches)
-    keep = keep if entries["shard"].null_count else None
-    side = np.repeat(values(entries, "side"), pc.list_value_length(entries["id"]))
-    ids, value = values(entries, "id"), values(entries, "value")
-    dims, dim = codes(values(entries, "dim"))
-    low, high = side <= 0, side >= 0
-    (row_ids, row), (column_ids, column) = codes(ids[low]), codes(ids[high])
-
-    by_dim = np.argsort(dim[high] * len(column_ids) + column)
-    column, column_value = column[by_dim], value[high][by_dim]
-    bounds = np.cumsum(np.bincount(dim[high] + 1, minlength=len(dims) + 1))
-    first, last = bounds[dim[low]], bounds[dim[low] + 1]
-    if not side.any():
-        first[by_dim] = np.arange(1, len(by_dim) + 1)
-    by_row = np.argsort(row)
-    row, row_value, first, last = (array[by_row] for array in (row, value[low], first, last))
-
-    width = max(len(column_ids), 1)
-    height = min(len(row_ids), max(SUMS_AT_ONCE // width, 1))
-    dots, common = np.zeros(height * width), np.zeros(height * width, dtype=np.int64)
-    for strip in slices(len(row_ids), height):
-        part = slice(*np.searchsorted(row, [strip.start, strip.stop]))
-        row_start = (row[part] - strip.start) * width
-        # A nearly empty strip notes the cells it fills instead of searching for them.
-        is_thin, filled = 32 * (last[part] - first[part]).sum() < len(dots), [row[:0]]
-        for i, j in matches(first[part], last[part]):
-            cell = row_start[i] + column[j]
-            np.add.at(dots, cell, row_value[part][i] * column_value[j])
-            np.add.at(common, cell, 1)
-            if is_thin:
-                filled.append(cell)
-        filled = np.unique(np.concatenate(filled)) if is_thin else np.flatnonzero(common > 0)
-        cell = filled if is_thin or keep is None else filled[keep(dots.reshape(height, width)).take(filled)]
-        a, b = row_ids[strip][cell // width], column_ids[cell % width]
-        yield {"a": np.minimum(a, b), "b": np.maximum(a, b), "dot": dots[cell], "n_common": common[cell]}
-        dots[filled], common[filled] = 0, 0
+def _summed_products(shards: GroupedData) -> DataFrame:
+    parts = _reduce_in_tiles(shards, Tile.products, iter, _PRODUCTS)
+    return parts.groupBy("a", "b").agg(F.sum("dot").alias("dot"), F.sum("n_common").alias("n_common"))
+
+
+def _reduce_in_tiles(
+    tiles: GroupedData,
+    pairs_of: Callable[[Tile], Iterator[Columns]],
+    reducer: Reducer,
+    schema: str,
+    traits: Sequence[str] = (),
+) -> DataFrame:
+    reduce_pairs = _as_arrow(reducer, schema)
+
+    def unpack(packed: pa.Table) -> Tile:
+        entries = {name: values(packed, name) for name in ("group", "id", "dim", "value", *traits)}
+        return Tile(entries | {"side": np.repeat(values(packed, "side"), pc.list_value_length(packed["id"]))}, traits)
+
+    def reduce_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return reduce_pairs(pairs_of(unpack(pa.Table.from_batches(batches))))
+
+    return tiles.applyInArrow(reduce_tile, schema)
+
+
+def _reduce_rows(
+    pairs: DataFrame, vectors: SparseVectors, reducer: Reducer, schema: str, traits: Sequence[str]
+) -> DataFrame:
+    """Reduce pairs that are rows of a DataFrame, partition by partition."""
+    for end in ("a", "b") if traits else ():
+        described = vectors.items.selectExpr(f"id AS {end}", *(f"{name} AS {name}_{end}" for name in traits))
+        pairs = lookup(pairs, described, end, rows=vectors.n_items)
+    reduce_pairs, names = _as_arrow(reducer, schema), pairs.columns
+    return pairs.mapInArrow(
+        lambda batches: reduce_pairs({name: values(batch, name) for name in names} for batch in batches), schema
+    )
+
+
+def _as_arrow(reducer: Reducer, schema: str) -> Callable[[Iterable[Columns]], Iterator[pa.RecordBatch]]:
+    """A reducer that skips empty batches and gives the columns of ``schema`` as Arrow batches."""
+    names = T.StructType.fromDDL(schema).names
+
+    def reduce_pairs(batches: Iterable[Columns]) -> Iterator[pa.RecordBatch]:
+        for rows in reducer(pairs for pairs in batches if len(pairs["a"])):
+            yield from table({name: rows[name] for name in names}).to_batches()
+
+    return reduce_pairs

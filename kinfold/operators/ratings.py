@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kinfold.operators.joins import lookup
 from kinfold.operators.products import SparseVectors
-from kinfold.runtime import checkpoint, concurrently
+from kinfold.runtime import checkpoint, checkpoint_and_count, concurrently
 
 PAIR = ("user_id", "movie_id")
 
@@ -28,12 +28,18 @@ def current_ratings(events: DataFrame) -> DataFrame:
 
 def rating_changes(stored: DataFrame, events: DataFrame) -> DataFrame:
     """The events that change a table of current ratings, one per pair, with ``old_rating``, null for a new pair."""
-    incoming = checkpoint(current_ratings(events))
-    affected = lookup(stored, incoming.select(*PAIR), PAIR, "semi").select(*PAIR, recency().alias("old"))
-    changes = incoming.join(affected.hint("merge"), list(PAIR), "left").filter(F.isnull("old") | (recency() > F.col("old")))
+    incoming, count = checkpoint_and_count(current_ratings(events))
+    affected = lookup(stored, incoming.select(*PAIR), PAIR, "semi", rows=count, hot=())
+    compared = incoming.join(affected.select(*PAIR, recency().alias("old")), list(PAIR), "left")
+    changes = compared.filter(F.isnull("old") | (recency() > F.col("old")))
     return changes.select(*incoming.columns, F.col("old.rating").alias("old_rating"))
 
 
+def as_entries(cells: DataFrame) -> DataFrame:
+    """Cells as the entries of one sparse vector per movie."""
+    return cells.selectExpr("movie_id AS id", "user_id AS dim", "rating AS value")
+
+
 @dataclass(frozen=True)
 class RatingMatrix:
     """``cells`` with both axes. Ids that only have zero ratings belong to the axes too.
@@ -54,7 +60,7 @@ class RatingMatrix:
         cells = checkpoint(cells.select(*PAIR, "rating"))
 
         def axis(key: str) -> tuple[DataFrame, int]:
-            lines = checkpoint(
+            return checkpoint_and_count(
                 cells.groupBy(key).agg(
                     F.expr("count_if(rating != 0) AS n_rated"),
                     F.expr("sum(rating) AS total"),
@@ -62,7 +68,6 @@ class RatingMatrix:
                     F.expr("min(rating) = max(rating) AS is_even"),
                 )
             )
-            return lines, lines.count()
 
         (movies, n_movies), (users, n_users) = concurrently(
             cells.sparkSession, lambda: axis("movie_id"), lambda: axis("user_id")
@@ -79,12 +84,17 @@ class RatingMatrix:
         """The nonzero cells."""
         return self.cells.filter("rating != 0")
 
+    @property
+    def row_mean(self) -> Column:
+        """A column for ``movies``: the mean over all users, zeros included."""
+        return F.try_divide("total", F.lit(self.n_users)).alias("row_mean")
+
     def movie_means(self) -> DataFrame:
-        """``(movie_id, n_raters, row_mean, rater_mean, norm)``; ``row_mean`` is over all users, zeros included."""
+        """``(movie_id, n_raters, row_mean, rater_mean, norm)``."""
         return self.movies.select(
             "movie_id",
             F.col("n_rated").alias("n_raters"),
-            F.try_divide("total", F.lit(self.n_users)).alias("row_mean"),
+            self.row_mean,
             F.try_divide("total", "n_rated").alias("rater_mean"),
             F.sqrt("square").alias("norm"),
         )
@@ -97,9 +107,9 @@ class RatingMatrix:
         return self.users.select("user_id", F.try_divide(total, n).alias("mean"), factor.alias("factor"))
 
     def vectors(self) -> SparseVectors:
-        """The movies' rows."""
-        entries = self.rated.selectExpr("movie_id AS id", "user_id AS dim", "rating AS value")
-        return SparseVectors(entries, self.movies.selectExpr("movie_id AS id", "n_rated AS n_entries", "square"), self.n_movies)
+        """The movies' rows, as one group."""
+        items = self.movies.selectExpr("movie_id AS id", "0L AS group", "n_rated AS n_entries", "square")
+        return SparseVectors(as_entries(self.rated), items, self.n_movies)
 
     @cached_property
     def scaled_vectors(self) -> SparseVectors:
@@ -107,7 +117,5 @@ class RatingMatrix:
 
         Subtracting the column means as well would fill the matrix and change no distance.
         """
-        scaled = lookup(self.cells, self.user_scales(), "user_id", rows=self.n_users)
-        entries = scaled.selectExpr("movie_id AS id", "user_id AS dim", "rating * factor AS value")
-        items = entries.groupBy("id").agg(F.expr("count_if(value != 0) AS n_entries"), F.expr("sum(value * value) AS square"))
-        return SparseVectors(entries.filter("value != 0"), checkpoint(items), self.n_movies)
+        scaled = lookup(self.cells, self.user_scales().drop("mean"), "user_id", rows=self.n_users)
+        return SparseVectors.of(checkpoint(as_entries(scaled.withColumn("rating", F.expr("rating * factor")))))

@@ -7,11 +7,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.functions.arrays import best_per_row, matches, slices, table, values
+from kinfold.functions.arrays import matches, slices, table, values
+from kinfold.functions.ranking import best_per_row
 from kinfold.operators.joins import Side, lookup, reduce_tiles
 from kinfold.operators.ordering import top_per_group
 from kinfold.operators.prediction import RatingModel
-from kinfold.operators.products import both_ways
+from kinfold.operators.products import both_ways, reduce_products
+from kinfold.runtime import checkpoint
 
 TILE_RATINGS = 20_000
 TILE_PRODUCTS = 200_000
@@ -25,10 +27,10 @@ def recommend(model: RatingModel, n: int) -> DataFrame:
     product of two sparse matrices per cluster, tiled by user and by candidate movie, and a tile
     emits only its ``n`` best candidates for each user.
     """
-    products = both_ways(model.products.filter("a != b")).toDF("movie_id", "neighbor_id", "dot")
-    products = lookup(products, model.movies.select("movie_id", "cluster"), "movie_id", rows=model.n_movies)
-    linked = products.select("neighbor_id").distinct()
-    history = lookup(model.history.drop("neighbor_norm"), linked, "neighbor_id", "semi", rows=model.n_movies)
+    pairs = reduce_products(model.vectors, iter, "a bigint, b bigint, dot double, group_a bigint", ["group"])
+    products = both_ways(checkpoint(pairs)).toDF("movie_id", "neighbor_id", "dot", "cluster")
+    linked = products.select("movie_id", "cluster").distinct()
+    history = checkpoint(lookup(model.cells, linked, "movie_id", rows=model.n_movies))
     candidates = reduce_tiles(
         Side(history, ["user_id"], TILE_RATINGS),
         Side(products, ["movie_id"], TILE_PRODUCTS),
@@ -44,7 +46,7 @@ def _best_in_tile(history: pa.Table, products: pa.Table, n: int) -> pa.Table:
     history, products = history.sort_by("user_id"), products.sort_by("neighbor_id")
     users, user = np.unique(values(history, "user_id"), return_inverse=True)
     movies, movie = np.unique(values(products, "movie_id"), return_inverse=True)
-    rated, rating, dot = values(history, "neighbor_id"), values(history, "neighbor_rating"), values(products, "dot")
+    rated, rating, dot = values(history, "movie_id"), values(history, "rating"), values(products, "dot")
     first, last = (np.searchsorted(values(products, "neighbor_id"), rated, side=side) for side in ("left", "right"))
     own_column = np.minimum(np.searchsorted(movies, rated), len(movies) - 1)
 

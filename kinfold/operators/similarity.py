@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.functions.arrays import nth_largest
-from kinfold.functions.vectors import nine_decimals
-from kinfold.operators.joins import lookup
+from kinfold.functions.arrays import Columns, pick
+from kinfold.functions.ranking import best_partners
+from kinfold.functions.sparse import cosines
 from kinfold.operators.ordering import top_per_group
-from kinfold.operators.products import SparseVectors, both_ways, pair_products
-
-# Cosines closer than this may still tie at nine decimals.
-_TIE_MARGIN = 2e-9
+from kinfold.operators.products import SparseVectors, reduce_products
 
 
 def most_similar(vectors: SparseVectors, n: int) -> DataFrame:
@@ -23,33 +20,24 @@ def most_similar(vectors: SparseVectors, n: int) -> DataFrame:
 
     Cosines that agree to nine decimals are ordered by id. A tile emits only its own best matches.
     """
-
-    def bar(cosines: np.ndarray) -> np.ndarray:
-        # The n-th largest maximum of a few stretches is a quick lower bound on the n-th largest value.
-        stretches = np.array_split(cosines, min(4 * n, cosines.shape[1]), axis=1)
-        return nth_largest(np.column_stack([stretch.max(axis=1) for stretch in stretches]), n) - _TIE_MARGIN
-
-    def best_in_tile(cosines: np.ndarray) -> np.ndarray:
-        return (cosines >= bar(cosines)) | (cosines >= bar(cosines.T).T)
-
-    pairs = both_ways(pair_products(_unit_length(vectors), keep=best_in_tile))
-    best = top_per_group(pairs.withColumn("score", nine_decimals("dot")), ["a"], [F.desc("score"), "b"], n)
-    return best.selectExpr("a AS id", "rank", "b AS neighbor_id", "least(dot, 1D) AS cosine", "n_common")
+    schema = "a bigint, b bigint, score double, cosine double, n_common bigint"
+    candidates = reduce_products(vectors, lambda batches: best_partners(map(_scored, batches), n), schema, ["square"])
+    best = top_per_group(candidates, ["a"], [F.desc("score"), "b"], n)
+    return best.selectExpr("a AS id", "rank", "b AS neighbor_id", "cosine", "n_common")
 
 
 def similar_pairs(vectors: SparseVectors, min_cosine: float) -> DataFrame:
     """``(a, b, cosine)`` for all ``a < b`` with at least a positive ``min_cosine``."""
     if min_cosine <= 0:
         raise ValueError("the smallest cosine must be above 0")
-    bar = min_cosine - 1e-12
-    pairs = pair_products(_unit_length(vectors), keep=lambda cosines: cosines >= bar)
-    return pairs.filter(F.col("dot") >= bar).selectExpr("a", "b", "least(dot, 1D) AS cosine")
-
-
-def _unit_length(vectors: SparseVectors) -> SparseVectors:
-    entries = lookup(vectors.entries, vectors.items, "id", rows=vectors.n_items)
-    return replace(
-        vectors,
-        entries=entries.selectExpr("id", "dim", "value / sqrt(square) AS value"),
-        items=vectors.items.withColumn("square", F.signum("square")),
-    )
+
+    def close_enough(batches: Iterator[Columns]) -> Iterator[Columns]:
+        for pairs in map(_scored, batches):
+            yield pick(pairs, pairs["cosine"] >= min_cosine - 1e-12)
+
+    return reduce_products(vectors, close_enough, "a bigint, b bigint, cosine double", ["square"])
+
+
+def _scored(pairs: Columns) -> Columns:
+    cosine = np.minimum(cosines(pairs), 1.0)
+    return {name: pairs[name] for name in ("a", "b", "n_common")} | {"cosine": cosine, "score": np.rint(cosine * 1e9)}

@@ -16,7 +16,7 @@ from kinfold.operators.prediction import RatingModel
 from kinfold.operators.ratings import RatingMatrix
 from kinfold.plans.movies.models import HEIGHT, save_model, ward_cuts
 from kinfold.plans.run import Run
-from kinfold.runtime import checkpoint, concurrently
+from kinfold.runtime import concurrently
 from kinfold.sources.inputs import Data
 
 
@@ -27,11 +27,11 @@ def movie_clusters(spark: SparkSession, data: Data, output: str | None = None, *
     """
     run = Run(spark, data, output)
     matrix = RatingMatrix.from_events(run.inputs.read("ratings"))
-    labels = ward_cuts(matrix, [height]).withColumnRenamed("id", "movie_id")
+    labels = ward_cuts(matrix, [height])
     clusters, _ = concurrently(
         spark,
-        lambda: run.publish("movie_clusters", number_clusters(labels, matrix.n_movies).select("movie_id", "cluster", "cluster_size")),
-        lambda: save_model(run, RatingModel.fit(matrix, labels.selectExpr("movie_id", "root AS cluster"))),
+        lambda: run.publish("movie_clusters", _numbered(labels, matrix)),
+        lambda: save_model(run, RatingModel.fit(matrix, labels.selectExpr("id AS movie_id", "root AS cluster"))),
     )
     return clusters
 
@@ -40,7 +40,7 @@ def movie_cluster_genres(spark: SparkSession, data: Data, output: str | None = N
     """Describe each movie cluster by its ranked genres. A movie counts once for each of its genres."""
     run = Run(spark, data, output)
     matrix = RatingMatrix.from_events(run.inputs.read("ratings"))
-    clusters = number_clusters(ward_cuts(matrix, [height]), matrix.n_movies).selectExpr("id AS movie_id", "cluster")
+    clusters = _numbered(ward_cuts(matrix, [height]), matrix).drop("cluster_size")
     genre = F.explode(F.array_remove(F.array_distinct(F.split("genres", r"\|")), "")).alias("genre")
     members = lookup(run.inputs.read("movies"), clusters, "movie_id", rows=matrix.n_movies, hot=())
     return run.result("cluster_genres", ranked_label_counts(members.select("cluster", genre), "genre"))
@@ -50,6 +50,11 @@ def movie_cluster_extents(spark: SparkSession, data: Data, output: str | None =
     """Measure the exact radius, diameter and densities of each movie cluster in the z-scored space."""
     run = Run(spark, data, output)
     matrix = RatingMatrix.from_events(run.inputs.read("ratings"))
-    groups = checkpoint(number_clusters(ward_cuts(matrix, [height]), matrix.n_movies).selectExpr("id", "cluster AS group"))
-    extents = with_densities(sparse_group_extents(matrix.scaled_vectors, groups))
-    return run.result("cluster_extents", extents.withColumnRenamed("group", "cluster"))
+    groups = _numbered(ward_cuts(matrix, [height]), matrix).selectExpr("movie_id AS id", "bigint(cluster) AS group")
+    extents = sparse_group_extents(matrix.scaled_vectors.in_groups(groups))
+    measures = extents.selectExpr("int(group) AS cluster", "n", "radius", "diameter")
+    return run.result("cluster_extents", with_densities(measures))
+
+
+def _numbered(labels: DataFrame, matrix: RatingMatrix) -> DataFrame:
+    return number_clusters(labels, matrix.n_movies).selectExpr("id AS movie_id", "cluster", "cluster_size")

@@ -17,13 +17,13 @@ from kinfold.operators.ratings import PAIR, RatingMatrix, current_ratings
 from kinfold.operators.sampling import hold_out
 from kinfold.operators.ward import sparse_ward_tree
 from kinfold.plans.run import Run
-from kinfold.runtime import checkpoint, concurrently
+from kinfold.runtime import concurrently
 from kinfold.sources.tables import Table
 
 HEIGHT = 200.0
 TEST_SHARE = 0.1
 
-_MODEL_TABLES = ("movies", "users", "history", "products")
+_MODEL_TABLES = ("cells", "movies", "users")
 
 
 def ward_cuts(matrix: RatingMatrix, heights: Sequence[float]) -> DataFrame:
@@ -40,8 +40,8 @@ def ward_model(matrix: RatingMatrix, height: float) -> RatingModel:
 def genre_clusters(movies: DataFrame) -> DataFrame:
     """``(movie_id, cluster)`` for the listed movies that have a main genre, one cluster per genre."""
     listed = movies.select("movie_id", "main_genre").dropna()
-    genres = checkpoint(listed.groupBy("main_genre").agg(F.min("movie_id").alias("cluster")))
-    return checkpoint(lookup(listed, genres, "main_genre").select("movie_id", "cluster"))
+    genres = listed.groupBy("main_genre").agg(F.min("movie_id").alias("cluster"))
+    return lookup(listed, genres, "main_genre").select("movie_id", "cluster")
 
 
 def with_cluster(rows: DataFrame, clusters: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def save_model(run: Run, model: RatingModel) -> RatingModel:
     Its ``summary`` comes last and names the versions of the other tables, so a stopped save is never loaded.
     """
     saved = run.publish_all({f"model/{name}": getattr(model, name) for name in _MODEL_TABLES})
-    sizes = {"n_movies": model.n_movies, "n_users": model.n_users, "n_products": model.n_products}
+    sizes = {"n_movies": model.n_movies, "n_users": model.n_users}
     run.report("model/summary", **sizes, **{name: run.table(f"model/{name}").version for name in _MODEL_TABLES})
     return RatingModel(*saved, **sizes)
 
@@ -83,4 +83,4 @@ def load_model(spark: SparkSession, folder: str) -> RatingModel:
     """The model that ``save_model`` stored in an output folder."""
     summary = Table(spark, f"{folder}/model/summary").read().first()
     tables = (Table(spark, f"{folder}/model/{name}").read(summary[name]) for name in _MODEL_TABLES)
-    return RatingModel(*tables, summary.n_movies, summary.n_users, summary.n_products)
+    return RatingModel(*tables, summary.n_movies, summary.n_users)

@@ -10,15 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinfold.operators.batches import small_frame
-from kinfold.operators.joins import lookup
+from kinfold.operators.joins import Side, grid_join, lookup
 from kinfold.operators.prediction import RatingModel
 from kinfold.operators.ratings import PAIR, RatingMatrix, current_ratings
 from kinfold.operators.recommendation import recommend
 from kinfold.plans.movies.models import HEIGHT, distinct_requests, genre_model, load_model, save_model, ward_model
 from kinfold.plans.run import Run
-from kinfold.runtime import checkpoint, concurrently
+from kinfold.runtime import checkpoint, checkpoint_and_count, concurrently
 from kinfold.sources.inputs import Data
 
+# A user and movie with more requests or neighbors than this are explained by several tasks.
+ROWS_PER_TASK = 1024
+
 
 def predict_one_rating(
     spark: SparkSession,
@@ -65,14 +68,17 @@ def request_neighbors(spark: SparkSession, data: Data, output: str | None = None
     by the target's length and by the length of all the request's neighbors taken together.
     """
     run = Run(spark, data, output)
-    fitted, requests = concurrently(spark, lambda: _fit_genres(run), lambda: checkpoint(_requests(run)))
-    n_requests = requests.count()
-    neighbors = checkpoint(fitted.neighbors(requests, n_requests).drop(*PAIR, "cluster"))
-    joint = neighbors.groupBy("request_id").agg(F.expr("sqrt(sum(neighbor_norm * neighbor_norm)) AS joint_norm"))
-    explained = lookup(neighbors, joint, "request_id", rows=n_requests).selectExpr(
+    fitted, (requests, n_requests) = concurrently(
+        spark, lambda: _fit_genres(run), lambda: checkpoint_and_count(_requests(run))
+    )
+    neighbors = checkpoint(fitted.neighbors(requests))
+    joint = neighbors.groupBy(*PAIR).agg(F.expr("sqrt(sum(neighbor_norm * neighbor_norm)) AS joint_norm"))
+    asked = checkpoint(lookup(requests, joint, PAIR, rows=n_requests))
+    sides = Side(asked, ["request_id"], ROWS_PER_TASK), Side(neighbors, ["neighbor_id"], ROWS_PER_TASK)
+    explained = grid_join(*sides, PAIR).selectExpr(
         "request_id",
         "neighbor_id",
-        "neighbor_rating AS rating",
+        "rating",
         "dot",
         "try_divide(dot, norm * joint_norm) AS similarity",
         "try_divide(dot, norm * neighbor_norm) AS cosine",
@@ -83,7 +89,7 @@ def request_neighbors(spark: SparkSession, data: Data, output: str | None = None
 def requester_histories(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Fetch the current nonzero ratings of every user who asks for a prediction."""
     run = Run(spark, data, output)
-    users = checkpoint(run.inputs.read("rating_requests").select("user_id").dropna().distinct())
+    users = run.inputs.read("rating_requests").select("user_id").dropna().distinct()
     histories = current_ratings(lookup(run.inputs.read("ratings"), users, "user_id", "semi"))
     return run.result("requester_histories", histories.filter("rating != 0"))
 
@@ -91,16 +97,11 @@ def requester_histories(spark: SparkSession, data: Data, output: str | None = No
 def cold_start_requests(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """List the requests whose movie (``unknown_item``) or else user (``unknown_user``) has no rating row at all."""
     run = Run(spark, data, output)
-    ratings = run.inputs.read("ratings")
-    movies, users = concurrently(
-        spark,
-        lambda: checkpoint(ratings.selectExpr("movie_id", "true AS has_movie").distinct()),
-        lambda: checkpoint(ratings.selectExpr("user_id", "true AS has_user").distinct()),
-    )
-    requests = _requests(run)
-    reason = F.when(F.isnull("has_movie"), "unknown_item").when(F.isnull("has_user"), "unknown_user")
-    checked = lookup(lookup(requests, movies, "movie_id", "left"), users, "user_id", "left")
-    return run.result("cold_start_requests", checked.select(*requests.columns, reason.alias("reason")).dropna(subset="reason"))
+    ratings, requests = run.inputs.read("ratings"), _requests(run)
+    checked = lookup(requests, ratings.selectExpr("movie_id", "true AS has_movie").distinct(), "movie_id", "left")
+    checked = lookup(checked, ratings.selectExpr("user_id", "true AS has_user").distinct(), "user_id", "left")
+    reason = F.when(F.isnull("has_movie"), "unknown_item").when(F.isnull("has_user"), "unknown_user").alias("reason")
+    return run.result("cold_start_requests", checked.select(*requests.columns, reason).dropna(subset="reason"))
 
 
 def recommend_movies(

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from kinfold.functions.times import utc_midnight
 from kinfold.operators.joins import lookup
 from kinfold.operators.products import SparseVectors, pair_products
-from kinfold.operators.ratings import PAIR, RatingMatrix, current_ratings
+from kinfold.operators.ratings import PAIR, RatingMatrix, as_entries, current_ratings
 from kinfold.operators.similarity import most_similar, similar_pairs
 from kinfold.plans.movies.models import genre_clusters, with_cluster
 from kinfold.plans.run import Run
-from kinfold.runtime import checkpoint, concurrently
+from kinfold.runtime import checkpoint, checkpoint_and_count, concurrently
 from kinfold.sources.inputs import Data
 from kinfold.sources.tables import Table
 
@@ -78,7 +78,7 @@ def _edits(old: DataFrame, new: DataFrame) -> DataFrame:
 def _apply(products: Table, old: DataFrame, edits: DataFrame) -> DataFrame:
     """Replace the contribution of the edited users to the stored products; return what that changes."""
     scope = ["user_id", "cluster"]
-    before = checkpoint(lookup(old, checkpoint(edits.select(*scope).distinct()), scope, "semi"))
+    before = checkpoint(lookup(old, edits.select(*scope).distinct(), scope, "semi"))
     signed = before.withColumn("sign", F.lit(1)).unionByName(edits)
     after = signed.groupBy(*old.columns).agg(F.sum("sign").alias("sign")).filter("sign > 0")
     lost, gained = concurrently(old.sparkSession, lambda: _products(before), lambda: _products(checkpoint(after)))
@@ -105,7 +105,7 @@ def _apply(products: Table, old: DataFrame, edits: DataFrame) -> DataFrame:
 def _products(cells: DataFrame) -> DataFrame:
     """``(movie_a, movie_b, product, n_common)`` within each cluster, a movie with itself included."""
     movies = cells.groupBy(F.col("movie_id").alias("id"), F.col("cluster").alias("group"))
-    items = checkpoint(movies.agg(F.expr("count(*) AS n_entries"), F.expr("sum(rating * rating) AS square")))
-    entries = cells.selectExpr("movie_id AS id", "user_id AS dim", "rating AS value")
-    between = pair_products(SparseVectors(entries, items.drop("group"), items.count()), items.select("id", "group"))
+    totals = F.expr("count(*) AS n_entries"), F.expr("sum(rating * rating) AS square")
+    items, n_items = checkpoint_and_count(movies.agg(*totals))
+    between = pair_products(SparseVectors(as_entries(cells), items, n_items))
     return between.union(items.select("id", "id", "square", "n_entries")).toDF(*_MOVIE_PAIR, "product", "n_common")

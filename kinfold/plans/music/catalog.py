@@ -21,7 +21,7 @@ from kinfold.operators.assignment import LabelledSeeds, Metric, SeedModel
 from kinfold.operators.batches import per_feature
 from kinfold.operators.cuts import NestedCuts, cut_at_counts
 from kinfold.operators.joins import lookup
-from kinfold.operators.moments import group_moments, total_moments
+from kinfold.operators.moments import Moments, group_moments, total_moments
 from kinfold.operators.scaling import Covariance, Scaler
 from kinfold.operators.sweep import Sweep
 from kinfold.operators.ward import ward_tree

@@ -9,7 +9,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,6 +38,19 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def checkpoint_with(frame: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``checkpoint``, together with some aggregates of the rows that are taken in the same pass."""
+    observation = Observation()
+    saved = checkpoint(frame.observe(observation, *(figure.alias(name) for name, figure in figures.items())))
+    return saved, observation.get
+
+
+def checkpoint_and_count(frame: DataFrame) -> tuple[DataFrame, int]:
+    """``checkpoint``, together with the number of rows."""
+    saved, figures = checkpoint_with(frame, rows=F.count("*"))
+    return saved, figures["rows"]
+
+
 def scratch_table(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """``checkpoint`` by way of Parquet files, which also gives the optimizer their true size.
 

@@ -2,13 +2,36 @@ import os
 
 import pytest
 
-from kinfold.operators import assignment, cuts, extents, joins, moments, nearest, prediction, products, recommendation
-from kinfold.operators import sampling, sweep, ward
 from kinfold.session import build_session
 from tests import made_up
 from tests.brute_force.movies import Movies
 from tests.brute_force.music import Music
 
+TINY_LIMITS = {
+    "operators.assignment.SHIPPED_SEEDS": 3,
+    "operators.assignment.TILE_POINTS": 40,
+    "operators.cuts.TASK_LINKS": 5,
+    "operators.extents.TILE_POINTS": 3,
+    "operators.joins.BROADCAST_BYTES": 256,
+    "operators.joins.HOT_KEY_SALTS": 3,
+    "operators.joins.HOT_KEY_SAMPLE": 0.5,
+    "operators.moments.FLAT_MERGE_CORES": 0,
+    "operators.nearest.CELL_POINTS": 8,
+    "operators.nearest.LEADERS_PER_CELL": 4,
+    "operators.nearest.TILE_POINTS": 30,
+    "operators.products.BLOCK_ITEMS": 8,
+    "operators.products.BLOCK_ENTRIES": 40,
+    "operators.products.FEW_BLOCKS": 4,
+    "operators.recommendation.TILE_RATINGS": 30,
+    "operators.recommendation.TILE_PRODUCTS": 30,
+    "operators.sampling.COPIES_PER_TASK": 7,
+    "operators.sampling.DIGITS_PER_STEP": 1,
+    "operators.sampling.SORTED_ROWS": 2,
+    "operators.sweep.TILE_POINTS": 16,
+    "operators.ward.passes.BLOCK_CLUSTERS": 24,
+    "plans.movies.prediction.ROWS_PER_TASK": 3,
+}
+
 
 class BruteForce(Music, Movies):
     """The expected result of every job on the tables in one folder."""
@@ -43,26 +66,5 @@ def empty(tmp_path_factory):
 @pytest.fixture
 def tiny_limits(monkeypatch):
     """Shrink the size limits, so that small tables are cut into blocks, tiles and passes like huge ones."""
-    for module, name, value in [
-        (assignment, "SHIPPED_SEEDS", 3),
-        (assignment, "TILE_POINTS", 40),
-        (cuts, "TASK_LINKS", 5),
-        (extents, "TILE_POINTS", 3),
-        (joins, "BROADCAST_BYTES", 256),
-        (joins, "HOT_KEY_SALTS", 3),
-        (moments, "FLAT_MERGE_CORES", 0),
-        (nearest, "CELL_POINTS", 8),
-        (nearest, "LEADERS_PER_CELL", 4),
-        (nearest, "TILE_POINTS", 30),
-        (prediction, "ROWS_PER_USER_BLOCK", 3),
-        (products, "BLOCK_ITEMS", 8),
-        (products, "BLOCK_ENTRIES", 40),
-        (recommendation, "TILE_RATINGS", 30),
-        (recommendation, "TILE_PRODUCTS", 30),
-        (sampling, "COPIES_PER_TASK", 7),
-        (sampling, "DIGITS_PER_STEP", 1),
-        (sampling, "SORTED_ROWS", 2),
-        (sweep, "TILE_POINTS", 16),
-        (ward, "BLOCK_CLUSTERS", 24),
-    ]:
-        monkeypatch.setattr(module, name, value)
+    for name, value in TINY_LIMITS.items():
+        monkeypatch.setattr(f"kinfold.{name}", value)
