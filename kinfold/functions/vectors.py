@@ -18,6 +18,11 @@ def pack(columns: Sequence[str]) -> Column:
     return F.expr(f"array({quoted})").cast("array<double>")
 
 
+def int_at(numbers: Sequence[int], place: Column | str) -> Column:
+    """The entry of a short list of integers at a place from 0."""
+    return F.get(F.expr(f"array({', '.join(map(str, numbers))})").cast("array<int>"), place)
+
+
 def is_finite(value: Column) -> Column:
     """False for infinities and for NaN, which Spark orders above them; null for null."""
     return F.abs(value) < INFINITY

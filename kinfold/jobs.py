@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame
 
 from kinfold.plans.deliveries import loading, merging
 from kinfold.plans.movies import clusters, evaluation, matrix, prediction, similarity
+from kinfold.plans.movies import diagnostics as movie_diagnostics
 from kinfold.plans.movies import learning as movie_learning
 from kinfold.plans.music import assignment, genres, hierarchy, preparation
+from kinfold.plans.music import diagnostics as music_diagnostics
 from kinfold.plans.music import learning as music_learning
 from kinfold.streaming import ratings, tracks
 
 _MODULES = (
-    *(preparation, hierarchy, assignment, genres, music_learning),
-    *(matrix, clusters, prediction, evaluation, similarity, movie_learning),
+    *(preparation, hierarchy, assignment, music_diagnostics, genres, music_learning),
+    *(matrix, clusters, prediction, evaluation, movie_diagnostics, similarity, movie_learning),
     *(loading, merging, ratings, tracks),
 )
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from kinfold.functions.arrays import Rows, matrix, slices, table, values
 from kinfold.functions.distances import nearest_center, spreads, squared_distances
 from kinfold.operators.batches import map_vectors, small_frame
-from kinfold.operators.joins import Side, reduce_tiles
+from kinfold.operators.grid import Side, reduce_tiles
 from kinfold.operators.moments import Moments, gather_moments
 from kinfold.operators.scaling import Covariance, Scaler
 

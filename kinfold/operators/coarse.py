@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from kinfold.functions.arrays import matrix
 from kinfold.functions.distances import squared_norms
+from kinfold.functions.vectors import int_at
 from kinfold.operators.assignment import Metric, SeedModel
 from kinfold.operators.batches import map_vectors, small_frame
 from kinfold.operators.cuts import NestedCuts, cut_at_counts, dense_ranks
@@ -108,7 +109,7 @@ def k_means(
 
     labelled = checkpoint(map_vectors(points, label, "label int, distance double"))
     first = _smallest_ids(labelled, "label")
-    cluster = F.get(F.lit(dense_ranks(first)).cast("array<int>"), "label").alias("cluster")
+    cluster = int_at(dense_ranks(first), "label").alias("cluster")
     return labelled.select("id", cluster, "distance"), replace(model, seeds=means[first.argsort()])
 
 

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from kinfold.functions.arrays import table, values
 from kinfold.functions.linkage import follow
+from kinfold.functions.vectors import int_at
 from kinfold.operators.joins import lookup
 from kinfold.operators.ordering import with_position
 from kinfold.operators.ward import MERGE_ORDER
-from kinfold.runtime import checkpoint, scratch_table
+from kinfold.runtime import checkpoint, checkpoint_and_count, scratch_table
 
 # A forest of up to this many links (16 MB of ids) is resolved in a task, a larger one by joins.
 TASK_LINKS = 1_000_000
@@ -35,12 +36,12 @@ def find_roots(links: DataFrame, count: int) -> DataFrame:
 
         return checkpoint(links.groupBy("forest").applyInArrow(resolve, "forest int, id bigint, root bigint"))
 
-    links = checkpoint(links.withColumn("moved", F.lit(True)))
-    rows = links.count()
+    links, rows = checkpoint_and_count(links.withColumn("moved", F.lit(True)))
     while not links.filter("moved").isEmpty():
         above = links.selectExpr("forest", "id AS parent", "parent AS grandparent")
         jumped = lookup(links, above, ["forest", "parent"], rows=rows)
-        links = scratch_table(jumped.selectExpr("forest", "id", "grandparent AS parent", "grandparent != parent AS moved"))
+        moved = "grandparent != parent AS moved"
+        links = scratch_table(jumped.selectExpr("forest", "id", moved, "grandparent AS parent"))
     return links.selectExpr("forest", "id", "parent AS root")
 
 
@@ -77,7 +78,7 @@ class NestedCuts:
     def each_cut(self, **leaves: str) -> Column:
         """Expand a row to one per cut, with ``k`` and, under each keyword, the cluster of that leaf column."""
         cuts = [
-            F.struct(F.lit(k).alias("k"), *(F.get(_ints(of_leaf), leaf).alias(name) for name, leaf in leaves.items()))
+            F.struct(F.lit(k).alias("k"), *(int_at(of_leaf, leaf).alias(name) for name, leaf in leaves.items()))
             for k, of_leaf in self.clusters.items()
         ]
         fields = ", ".join(f"{name} int" for name in ("k", *leaves))
@@ -116,10 +117,6 @@ def dense_ranks(keys: Sequence[int]) -> list[int]:
 
 def _links(tree: DataFrame, ids: DataFrame, count: int, applied: Sequence[Column]) -> DataFrame:
     """One forest per condition, in which an id points to the cluster it joined if that merge is applied."""
-    merges = lookup(ids.select("id"), tree.withColumn("id", F.col("right_id")), "id", "left", rows=count)
+    merges = lookup(ids.select("id"), tree.withColumn("id", F.col("right_id")), "id", "left", rows=count, unique=True)
     parents = F.array(*(F.when(condition, F.col("left_id")).otherwise(F.col("id")) for condition in applied))
     return merges.select("id", F.posexplode(parents).alias("forest", "parent"))
-
-
-def _ints(numbers: Sequence[int]) -> Column:
-    return F.expr(f"array({', '.join(map(str, numbers))})")

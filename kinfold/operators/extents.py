@@ -19,7 +19,8 @@ from kinfold.functions.distances import squared_distances, squared_norms
 from kinfold.functions.sparse import squared_gaps
 from kinfold.functions.vectors import density, fingerprint, squared_gap
 from kinfold.operators.batches import map_vectors
-from kinfold.operators.joins import Side, lookup, reduce_tiles
+from kinfold.operators.grid import Side, reduce_tiles
+from kinfold.operators.joins import lookup
 from kinfold.operators.moments import group_moments
 from kinfold.operators.products import SparseVectors, entries_fingerprint, reduce_products
 from kinfold.runtime import checkpoint, checkpoint_and_count
@@ -46,7 +47,7 @@ def group_extents(members: DataFrame, accuracy: float = 1.0) -> DataFrame:
     centroids = group_moments(members, "group").selectExpr("group", "mean AS mark")
     placed = checkpoint(_distances_to_marks(members, centroids, "reach"))
     rims = placed.groupBy("group").agg(F.expr("max(struct(reach, id)).id AS id"))
-    rims = lookup(placed, rims.select("id"), "id", "semi", hot=()).selectExpr("group", "id AS rim", "vec AS mark")
+    rims = lookup(placed, rims.select("id"), "id", "semi", unique=True).selectExpr("group", "id AS rim", "vec AS mark")
     first = checkpoint(
         _distances_to_marks(placed, rims, "diameter", keep_vectors=False)
         .groupBy("group")

@@ -5,16 +5,18 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.operators.joins import fits_broadcast, hot_keys, lookup
+from kinfold.operators.joins import lookup
 from kinfold.operators.ordering import with_position
 from kinfold.operators.ratings import PAIR, RatingMatrix
 from kinfold.runtime import checkpoint, concurrently
 
 # Ratings are half stars in this range.
 LOWEST_RATING, HIGHEST_RATING = 0.5, 5.0
+MIDDLE_RATING = (LOWEST_RATING + HIGHEST_RATING) / 2
+BIAS_ITERATIONS, BIAS_DAMPING = 10, 5.0
 
 
 @dataclass(frozen=True)
@@ -25,20 +27,26 @@ class Biases:
     movies: DataFrame
     users: DataFrame
 
+    def with_baseline(self, requests: DataFrame) -> DataFrame:
+        """Add ``baseline``, the mean plus both biases, kept within the rating scale. An unseen id has no bias."""
+        movies = self.movies.selectExpr("movie_id", "bias AS movie_bias")
+        users = self.users.selectExpr("user_id", "bias AS user_bias")
+        joined = lookup(lookup(requests, movies, "movie_id", "left"), users, "user_id", "left", sample_from=requests)
+        return joined.select(*requests.columns, _on_scale(self.mean, "movie_bias", "user_bias").alias("baseline"))
 
-def fit_biases(matrix: RatingMatrix, iterations: int, damping: float) -> Biases:
+
+def fit_biases(matrix: RatingMatrix, iterations: int = BIAS_ITERATIONS, damping: float = BIAS_DAMPING) -> Biases:
     """Alternately set every movie's, then every user's bias to its residuals' sum over ``n + damping``."""
     if iterations < 1:
         raise ValueError("there must be at least one iteration")
     mean = matrix.movies.agg(F.try_divide(F.sum("total"), F.sum("n_rated"))).first()[0]
     centered = matrix.rated.select(*PAIR, (F.col("rating") - F.lit(mean).cast("double")).alias("residual"))
     rows = {"movie_id": matrix.n_movies, "user_id": matrix.n_users}
-    hot = {key: None if fits_broadcast(rows[key], columns=2) else hot_keys(centered, [key]) for key in PAIR}
 
     def solve(key: str, other: str, given: DataFrame | None) -> DataFrame:
         left = centered.withColumn("bias", F.lit(0.0))
         if given is not None:
-            left = lookup(centered, given.drop("n"), other, "left", rows=rows[other], hot=hot[other])
+            left = lookup(centered, given.drop("n"), other, "left", rows=rows[other])
         bias = F.sum(F.col("residual") - F.col("bias")) / (F.count("*") + damping)
         return left.groupBy(key).agg(F.count("*").alias("n"), bias.alias("bias"))
 
@@ -68,7 +76,7 @@ class FactorModel:
         if biases.mean is None:
             nothing = F.lit(None).cast("array<float>")
             sides = (side.drop("n").withColumn("factors", nothing) for side in (biases.movies, biases.users))
-            return FactorModel((LOWEST_RATING + HIGHEST_RATING) / 2, *sides)
+            return FactorModel(MIDDLE_RATING, *sides)
 
         # ALS takes 32-bit ids, so both axes are renumbered.
         movies, users = concurrently(
@@ -76,10 +84,10 @@ class FactorModel:
             lambda: with_position(biases.movies, ["movie_id"], "id"),
             lambda: with_position(checkpoint(biases.users), ["user_id"], "id"),
         )
-        of_movie = movies.selectExpr("movie_id", "id AS item", "bias AS movie_bias")
-        of_user = users.selectExpr("user_id", "id AS user", "bias AS user_bias")
-        cells = lookup(matrix.rated, of_movie, "movie_id", rows=matrix.n_movies)
-        cells = lookup(cells, of_user, "user_id", rows=matrix.n_users)
+        cells = matrix.rated_with(
+            movies.selectExpr("movie_id", "id AS item", "bias AS movie_bias"),
+            users.selectExpr("user_id", "id AS user", "bias AS user_bias"),
+        )
         residual = (F.expr("rating - movie_bias - user_bias") - biases.mean).alias("rating")
         als = ALS(rank=rank, maxIter=iterations, regParam=regularization, seed=seed)
         fitted = als.setNumBlocks(spark.sparkContext.defaultParallelism).fit(cells.select("user", "item", residual))
@@ -93,8 +101,13 @@ class FactorModel:
         """Add ``prediction``, the nearest half star, which is the best guess under absolute error."""
         movies = self.movies.selectExpr("movie_id", "bias AS movie_bias", "factors AS movie_factors")
         users = self.users.selectExpr("user_id", "bias AS user_bias", "factors AS user_factors")
-        joined = lookup(lookup(requests, movies, "movie_id", "left"), users, "user_id", "left")
+        joined = lookup(lookup(requests, movies, "movie_id", "left"), users, "user_id", "left", sample_from=requests)
         taste = F.expr("aggregate(zip_with(movie_factors, user_factors, (m, u) -> m * u), 0D, (sum, x) -> sum + x)")
-        estimate = sum((F.coalesce(term, F.lit(0.0)) for term in ("movie_bias", "user_bias", taste)), F.lit(self.mean))
-        stars = F.least(F.greatest(F.rint(2 * estimate) / 2, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
+        stars = F.rint(2 * _on_scale(self.mean, "movie_bias", "user_bias", taste)) / 2
         return joined.select(*requests.columns, stars.alias("prediction"))
+
+
+def _on_scale(mean: float | None, *offsets: Column | str) -> Column:
+    """The mean plus the offsets that are not null, kept within the rating scale."""
+    estimate = sum((F.coalesce(offset, F.lit(0.0)) for offset in offsets), F.lit(mean or MIDDLE_RATING))
+    return F.least(F.greatest(estimate, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))

@@ -1,17 +1,14 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""A many-to-one join that stays balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from kinfold.runtime import checkpoint_and_count, checkpoint_with
+from kinfold.runtime import checkpoint_with
 
 BROADCAST_BYTES = 64 << 20
 # A key is hot from this share of the rows on, so there are never more than 1 / HOT_SHARE of them.
@@ -27,29 +24,35 @@ def lookup(
     how: str = "inner",
     *,
     rows: int | None = None,
-    hot: Sequence[int] | None = None,
+    unique: bool = False,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a ``table`` with few rows per key; ``how`` is inner, left, semi or anti.
 
     The table is broadcast if it is shown to fit in ``BROADCAST_BYTES``. Otherwise both sides are
-    shuffled, with the facts of hot keys salted over many tasks. ``rows``, an upper bound on the
-    table's row count, saves measuring a table of fixed-width columns. ``hot`` saves the search for
-    hot keys: pass an earlier result of ``hot_keys``, or ``()`` if the facts are unique by key.
+    shuffled, and the facts of the keys that a sample shows to be hot are salted over many tasks.
+    The options only save work:
+
+    - ``rows``, an upper bound on the table's row count, spares measuring a table of fixed-width columns;
+    - ``unique`` says that no key occurs twice among the facts, so that none is hot;
+    - ``sample_from`` has the same keys as the facts but is cheaper to compute.
     """
     on = [on] if isinstance(on, str) else list(on)
     table, size = _sized(table, rows)
     if size <= BROADCAST_BYTES:
         return facts.join(F.broadcast(table), on, how)
-    is_hot = F.xxhash64(*on).isin(hot_keys(facts, on) if hot is None else list(hot))
-    salts = F.when(is_hot, HOT_KEY_SALTS).otherwise(1)
+    hot = [] if unique else _hot_keys(facts if sample_from is None else sample_from, on)
+    if not hot:
+        return facts.join(table.hint("merge"), on, how)
+    salts = F.when(F.xxhash64(*on).isin(hot), HOT_KEY_SALTS).otherwise(1)
     # The salt depends on the row alone, so a task that is run again sends its rows to the same places.
     scalars = [field.name for field in facts.schema if isinstance(field.dataType, T.AtomicType)]
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*on, *scalars), salts))
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*scalars), salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def hot_keys(facts: DataFrame, on: Sequence[str]) -> list[int]:
+def _hot_keys(facts: DataFrame, on: Sequence[str]) -> list[int]:
     """Hashes of the keys that hold ``HOT_SHARE`` of a sample. They steer salting and never a result."""
     sample = facts.select(F.xxhash64(*on).alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
     counts, figures = checkpoint_with(sample.groupBy("key").count(), sampled=F.sum("count"))
@@ -57,18 +60,9 @@ def hot_keys(facts: DataFrame, on: Sequence[str]) -> list[int]:
     return [row.key for row in counts.filter(F.col("count") > least).collect()]
 
 
-def fits_broadcast(rows: int, columns: int) -> bool:
-    """Whether ``lookup`` would broadcast a table of that many rows and fixed-width columns."""
-    return rows * _row_bytes(columns) <= BROADCAST_BYTES
-
-
-def _row_bytes(columns: int) -> int:
-    return 8 * (columns + 1)
-
-
 def _sized(table: DataFrame, rows: int | None) -> tuple[DataFrame, int]:
     """The table and a bound on its bytes. One that has to be measured is checkpointed on the way."""
-    fixed = _row_bytes(len(table.columns))
+    fixed = 8 * (len(table.columns) + 1)
     varying = [
         _varying_bytes(F.col(field.name), field.dataType)
         for field in table.schema
@@ -93,69 +87,3 @@ def _varying_bytes(column: Column, data_type: T.DataType) -> Column:
         case _:
             size = F.lit(0)
     return F.coalesce(size, F.lit(0))
-
-
-@dataclass(frozen=True)
-class Side:
-    """One side of a many-to-many match, cut into blocks of about ``rows`` by a hash of ``split_by``."""
-
-    frame: DataFrame
-    split_by: Sequence[str]
-    rows: int
-
-
-def grid_join(left: Side, right: Side, on: Sequence[str]) -> DataFrame:
-    """An inner many-to-many join in which a key with many rows is shared among many tasks."""
-    left_cells, right_cells, keys = _grid(left, right, on)
-    return left_cells.join(right_cells.hint("merge"), keys).drop(*keys[len(on) :])
-
-
-def reduce_tiles(
-    left: Side,
-    right: Side,
-    on: Sequence[str],
-    reducer: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """Let every left block of a key meet every right block of that key in a task of bounded size.
-
-    ``reducer`` sees two non-empty blocks and returns a summary such as sums or best partners, so
-    the pairs of rows are never written out.
-    """
-    left_cells, right_cells, keys = _grid(left, right, on)
-    left_columns, right_columns = left.frame.columns, right.frame.columns
-    result = to_arrow_schema(T.StructType.fromDDL(schema))
-
-    def reduce_tile(a, b):
-        if not a.num_rows or not b.num_rows:
-            return result.empty_table()
-        return reducer(a.select(left_columns), b.select(right_columns)).cast(result)
-
-    return left_cells.groupBy(*keys).cogroup(right_cells.groupBy(*keys)).applyInArrow(reduce_tile, schema)
-
-
-def _grid(left: Side, right: Side, on: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Copy each row to the grid cells of its key in which its block takes part; also name the cell keys."""
-
-    def blocks(side: Side, is_left: bool) -> Column:
-        return F.ceil(F.count_if(F.col("_is_left") == is_left) / side.rows).cast("int")
-
-    keys = left.frame.select(*on, F.lit(True).alias("_is_left")).union(right.frame.select(*on, F.lit(False)))
-    shapes = keys.groupBy(*on).agg(blocks(left, True).alias("_rows"), blocks(right, False).alias("_columns"))
-    if on:
-        large, n_large = checkpoint_and_count(shapes.filter("_rows > 1 OR _columns > 1"))
-    single = {"_rows": 1, "_columns": 1} if on else shapes.first().asDict()
-
-    def cells(side: Side, own: str, other: str) -> DataFrame:
-        if on and n_large:
-            shaped = lookup(side.frame, large, on, "left", rows=n_large).fillna(single)
-        else:
-            shaped = side.frame.withColumns({name: F.lit(count) for name, count in single.items()})
-        block = F.pmod(F.xxhash64(*side.split_by), F.col(f"{own}s")).cast("int")
-        partners = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))
-        matched = shaped.filter("_rows > 0 AND _columns > 0")
-        placed = matched.select(*side.frame.columns, block.alias(own), partners.alias(other))
-        # Fresh column identities let both sides of a cogroup come from the same DataFrame.
-        return placed.toDF(*placed.columns)
-
-    return cells(left, "_row", "_column"), cells(right, "_column", "_row"), [*on, "_row", "_column"]

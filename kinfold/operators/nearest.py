@@ -16,12 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.functions.arrays import Rows, matrix, table, values
+from kinfold.functions.arrays import Rows, matrix, table
 from kinfold.functions.distances import closest_rows, nearest_center
 from kinfold.operators.copies import collapse_copies
-from kinfold.operators.joins import Side, lookup, reduce_tiles
+from kinfold.operators.grid import Side, reduce_tiles
+from kinfold.operators.joins import lookup
 from kinfold.operators.ordering import top_per_group
-from kinfold.runtime import checkpoint, scratch_table
+from kinfold.runtime import checkpoint, checkpoint_and_count, scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -43,14 +44,15 @@ def nearest_neighbors(points: DataFrame, n: int, recall: float, seed: int) -> Da
     runs on distinct vectors; their copies are filled in afterwards.
     """
     copies = collapse_copies(points)
-    originals = copies.originals.select("id", "vec")
     # Every list has room for the point itself, which is only taken out at the end.
-    found = _search(originals, copies.count, n + 1, recall, seed)
-    stand_ins = top_per_group(copies.members, ["original"], ["id"], n + 1).selectExpr("original AS neighbor_id", "id AS copy")
-    listed = copies.count * (n + 1)
-    expanded = lookup(found, stand_ins, "neighbor_id", rows=listed).selectExpr("id AS original", "copy AS neighbor_id", "distance")
-    lists = top_per_group(expanded, ["original"], _BY_DISTANCE, n + 1).drop("rank")
-    others = lookup(copies.members, lists, "original", rows=listed).filter("id != neighbor_id")
+    room = n + 1
+    found = _search(copies.originals.select("id", "vec"), copies.count, room, recall, seed)
+    first_copies = top_per_group(copies.members, ["original"], ["id"], room)
+    stand_ins = first_copies.selectExpr("original AS neighbor_id", "id AS copy")
+    expanded = lookup(found, stand_ins, "neighbor_id", rows=copies.count * room)
+    expanded = expanded.selectExpr("id AS original", "copy AS neighbor_id", "distance")
+    lists = top_per_group(expanded, ["original"], _BY_DISTANCE, room).drop("rank")
+    others = lookup(copies.members, lists, "original", rows=copies.count * room).filter("id != neighbor_id")
     return top_per_group(others, ["id"], _BY_DISTANCE, n).select("id", "rank", "neighbor_id", "distance")
 
 
@@ -66,12 +68,13 @@ def _search(points: DataFrame, count: int, n: int, recall: float, seed: int) ->
         visits = lookup(points, scratch_table(chosen), "id", rows=count * width)
 
     found = checkpoint(_closest(visits, visits.filter("rank = 1"), n))
-    short = checkpoint(found.groupBy("id").count().filter(F.col("count") < min(n, count)).select("id"))
-    if short.isEmpty():
+    short, n_short = checkpoint_and_count(found.groupBy("id").count().filter(F.col("count") < min(n, count)))
+    if not n_short:
         return found
     # Whoever met too few residents is compared with everybody.
     everybody = points.withColumn("cell", F.lit(0))
-    return lookup(found, short, "id", "anti").unionByName(_closest(lookup(everybody, short, "id", "semi"), everybody, n))
+    retried = _closest(lookup(everybody, short, "id", "semi", rows=n_short, unique=True), everybody, n)
+    return lookup(found, short, "id", "anti", rows=n_short).unionByName(retried)
 
 
 def _closest(visitors: DataFrame, residents: DataFrame, n: int) -> DataFrame:
@@ -83,7 +86,7 @@ def _closest(visitors: DataFrame, residents: DataFrame, n: int) -> DataFrame:
 
 def _closest_in_tile(visitors: Rows, residents: Rows, n: int) -> pa.Table:
     row, column, distance = closest_rows(matrix(visitors), matrix(residents), n)
-    return table({"id": values(visitors, "id")[row], "neighbor_id": values(residents, "id")[column], "distance": distance})
+    return table({"id": visitors["id"].take(row), "neighbor_id": residents["id"].take(column), "distance": distance})
 
 
 def _leaders(residents: DataFrame, seed: int) -> DataFrame:
@@ -91,22 +94,22 @@ def _leaders(residents: DataFrame, seed: int) -> DataFrame:
 
     The centers are averages because in many dimensions a single short vector is close to everything.
     """
-    cell_points, most = CELL_POINTS, LEADERS_PER_CELL
+    sizes = residents.groupBy("cell").count()
+    sizes = sizes.withColumn("n_leaders", F.least(F.ceil(F.col("count") / CELL_POINTS), F.lit(LEADERS_PER_CELL)))
+    drawn = lookup(residents, sizes, "cell").withColumn("lot", F.pmod(F.xxhash64(F.lit(seed), "id"), "count"))
+    samples = drawn.filter(F.col("lot") < SAMPLE_PER_LEADER * F.col("n_leaders")).groupBy("cell")
+    return checkpoint(samples.applyInArrow(_fit_leaders, "cell bigint, id bigint, vec array<double>"))
 
-    def fit(sample):
-        sample = sample.sort_by([("lot", "ascending"), ("id", "ascending")])
-        rows, drawn = matrix(sample), sample[: min(math.ceil(sample["count"][0].as_py() / cell_points), most)]
-        centers = matrix(drawn).copy()
-        for _ in range(LEADER_PASSES):
-            nearest, _ = nearest_center(rows, centers)
-            for center in np.unique(nearest):
-                centers[center] = rows[nearest == center].mean(axis=0)
-        return table({"cell": drawn["cell"], "id": drawn["id"], "vec": centers})
 
-    sized = lookup(residents, checkpoint(residents.groupBy("cell").count()), "cell")
-    drawn = sized.withColumn("lot", F.pmod(F.xxhash64(F.lit(seed), "id"), "count"))
-    wanted = SAMPLE_PER_LEADER * F.least(F.ceil(F.col("count") / cell_points), F.lit(most))
-    return checkpoint(drawn.filter(F.col("lot") < wanted).groupBy("cell").applyInArrow(fit, "cell bigint, id bigint, vec array<double>"))
+def _fit_leaders(sample: pa.Table) -> pa.Table:
+    sample = sample.sort_by([("lot", "ascending"), ("id", "ascending")])
+    rows, drawn = matrix(sample), sample[: sample["n_leaders"][0].as_py()]
+    centers = matrix(drawn).copy()
+    for _ in range(LEADER_PASSES):
+        nearest, _ = nearest_center(rows, centers)
+        for center in np.unique(nearest):
+            centers[center] = rows[nearest == center].mean(axis=0)
+    return table({"cell": drawn["cell"], "id": drawn["id"], "vec": centers})
 
 
 def _true_neighbors_of_sample(points: DataFrame, n: int, seed: int) -> DataFrame:
@@ -125,7 +128,8 @@ def _visits_needed(visits: DataFrame, leaders: DataFrame, truth: DataFrame, shar
     involved = truth.select(F.explode(F.array("id", "neighbor_id")).alias("id"))
     ranked = checkpoint(_closest(lookup(visits, involved, "id", "semi"), leaders, LEADERS_PER_CELL))
     homes = ranked.filter("rank = 1").selectExpr("id AS neighbor_id", "neighbor_id AS cell")
-    met = truth.join(homes, "neighbor_id").join(ranked.selectExpr("id", "neighbor_id AS cell", "rank"), ["id", "cell"], "left")
+    cells = ranked.selectExpr("id", "neighbor_id AS cell", "rank")
+    met = truth.join(homes, "neighbor_id").join(cells, ["id", "cell"], "left")
     ranks = [row.rank for row in met.select("rank").collect()]
     reached = sorted(filter(None, ranks))[: math.ceil(share * len(ranks))]
     return max(reached, default=1)

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -71,7 +72,7 @@ class RatingModel:
     def fit(matrix: RatingMatrix, clusters: DataFrame) -> RatingModel:
         """Prepare ``matrix`` for prediction within ``clusters`` ``(movie_id, cluster)``, whose other columns stay."""
         rows = matrix.movies.select("movie_id", "n_rated", "square", matrix.row_mean)
-        movies = checkpoint(lookup(rows, clusters, "movie_id", rows=matrix.n_movies, hot=()))
+        movies = checkpoint(lookup(rows, clusters, "movie_id", rows=matrix.n_movies, unique=True))
         return RatingModel(matrix.rated, movies, matrix.users.select("user_id"), matrix.n_movies, matrix.n_users)
 
     @property
@@ -102,9 +103,10 @@ class RatingModel:
     def predict_variants(self, requests: DataFrame, weightings: Mapping[str | int, Weighting]) -> DataFrame:
         """``predict`` under several weightings in one pass; each row comes once per ``variant``."""
         requests, n_requests = checkpoint_and_count(requests)
-        known = lookup(requests, self.movies.select("movie_id", "row_mean"), "movie_id", "left", rows=self.n_movies)
-        known = lookup(known, self.users.withColumn("is_known", F.lit(True)), "user_id", "left", rows=self.n_users)
-        summed = lookup(known, self._sums(requests, list(weightings.values())), PAIR, "left", rows=n_requests)
+        attach = partial(lookup, how="left", sample_from=requests)
+        known = attach(requests, self.movies.select("movie_id", "row_mean"), "movie_id", rows=self.n_movies)
+        known = attach(known, self.users.withColumn("is_known", F.lit(True)), "user_id", rows=self.n_users)
+        summed = attach(known, self._sums(requests, list(weightings.values())), PAIR, rows=n_requests)
         variants = [(F.lit(name), f"weight_{place}", f"weighted_{place}") for place, name in enumerate(weightings)]
         stacked = F.stack(F.lit(len(variants)), *(column for variant in variants for column in variant))
         return summed.select("*", stacked.alias("variant", "weight", "weighted")).selectExpr(

@@ -65,7 +65,7 @@ class SparseVectors:
 
     def in_groups(self, groups: DataFrame) -> SparseVectors:
         """The same vectors in ``groups`` ``(id, group)``."""
-        items = lookup(self.items.drop("group"), groups, "id", rows=self.n_items, hot=())
+        items = lookup(self.items.drop("group"), groups, "id", rows=self.n_items, unique=True)
         return replace(self, items=checkpoint(items))
 
 
@@ -100,12 +100,12 @@ def reduce_neighbors(
     a ``value`` at ``dim``; it may be ``a`` itself. Only the rows of probed vectors are multiplied.
     """
     probes, n_probes = checkpoint_and_count(probes)
-    items = lookup(vectors.items, probes.groupBy("id").count(), "id", "left", rows=n_probes, hot=())
+    items = lookup(vectors.items, probes.groupBy("id").count(), "id", "left", rows=n_probes, unique=True)
     items = items.withColumn("n_entries", F.expr("n_entries + coalesce(count, 0)"))
     entries = vectors.entries.unionByName(probes.withColumn("value", F.lit(0.0)))
     whole, split = _tiles(SparseVectors(entries, items, vectors.n_items), traits, F.isnotnull("count"))
 
-    own = lookup(vectors.entries, probes, ["id", "dim"], "semi", rows=n_probes, hot=())
+    own = lookup(vectors.entries, probes, ["id", "dim"], "semi", rows=n_probes, unique=True)
     own = lookup(own, vectors.items.select("id", "square"), "id", rows=vectors.n_items)
     remaining = own.selectExpr("id AS a", "id AS b", "dim", "value", "square AS dot")
     if split is not None:
@@ -167,7 +167,7 @@ def _tiles(vectors: SparseVectors, traits: Sequence[str], is_wanted: Column) ->
         f"if(load < {SMALL_SHARE} AND blocks = light_blocks, pmod(xxhash64(group), {n_bins}), xxhash64(group)) AS bin",
     )
     placed = lookup(vectors.entries, layout, "id", rows=vectors.n_items)
-    placed = placed.withColumn("lot", F.expr("pmod(xxhash64(dim), nullif(shards, 1))"))
+    placed = placed.withColumn("lot", F.expr("pmod(xxhash64(dim), nullif(shards, 1))")).drop("shards")
 
     def copy_to_tiles(rows: DataFrame, partners: str) -> DataFrame:
         return rows.withColumn("partner", F.explode(F.expr(partners))).selectExpr(
@@ -182,6 +182,7 @@ def _tiles(vectors: SparseVectors, traits: Sequence[str], is_wanted: Column) ->
     if most_blocks <= FEW_BLOCKS:
         tiles = copy_to_tiles(parcels(placed, *payload), "sequence(0, blocks - 1)")
     else:
+        placed = checkpoint(placed)
         filled = placed.groupBy("group", "dim").agg(F.collect_set("block").alias("filled_blocks"))
         tiles = parcels(copy_to_tiles(lookup(placed, filled, ["group", "dim"]), "filled_blocks"), *payload)
     n_tiles = n_bins * most_blocks * most_shards
@@ -191,7 +192,7 @@ def _tiles(vectors: SparseVectors, traits: Sequence[str], is_wanted: Column) ->
 
 def _summed_products(shards: GroupedData) -> DataFrame:
     parts = _reduce_in_tiles(shards, Tile.products, iter, _PRODUCTS)
-    return parts.groupBy("a", "b").agg(F.sum("dot").alias("dot"), F.sum("n_common").alias("n_common"))
+    return checkpoint(parts.groupBy("a", "b").agg(F.sum("dot").alias("dot"), F.sum("n_common").alias("n_common")))
 
 
 def _reduce_in_tiles(
@@ -217,11 +218,12 @@ def _reduce_rows(
     pairs: DataFrame, vectors: SparseVectors, reducer: Reducer, schema: str, traits: Sequence[str]
 ) -> DataFrame:
     """Reduce pairs that are rows of a DataFrame, partition by partition."""
+    described = pairs
     for end in ("a", "b") if traits else ():
-        described = vectors.items.selectExpr(f"id AS {end}", *(f"{name} AS {name}_{end}" for name in traits))
-        pairs = lookup(pairs, described, end, rows=vectors.n_items)
-    reduce_pairs, names = _as_arrow(reducer, schema), pairs.columns
-    return pairs.mapInArrow(
+        of_end = vectors.items.selectExpr(f"id AS {end}", *(f"{name} AS {name}_{end}" for name in traits))
+        described = lookup(described, of_end, end, rows=vectors.n_items, sample_from=pairs)
+    reduce_pairs, names = _as_arrow(reducer, schema), described.columns
+    return described.mapInArrow(
         lambda batches: reduce_pairs({name: values(batch, name) for name in names} for batch in batches), schema
     )
 

@@ -29,7 +29,7 @@ def current_ratings(events: DataFrame) -> DataFrame:
 def rating_changes(stored: DataFrame, events: DataFrame) -> DataFrame:
     """The events that change a table of current ratings, one per pair, with ``old_rating``, null for a new pair."""
     incoming, count = checkpoint_and_count(current_ratings(events))
-    affected = lookup(stored, incoming.select(*PAIR), PAIR, "semi", rows=count, hot=())
+    affected = lookup(stored, incoming.select(*PAIR), PAIR, "semi", rows=count, unique=True)
     compared = incoming.join(affected.select(*PAIR, recency().alias("old")), list(PAIR), "left")
     changes = compared.filter(F.isnull("old") | (recency() > F.col("old")))
     return changes.select(*incoming.columns, F.col("old.rating").alias("old_rating"))
@@ -89,6 +89,11 @@ class RatingMatrix:
         """A column for ``movies``: the mean over all users, zeros included."""
         return F.try_divide("total", F.lit(self.n_users)).alias("row_mean")
 
+    def rated_with(self, of_movie: DataFrame, of_user: DataFrame) -> DataFrame:
+        """The nonzero cells, joined to a table with one row per movie and to one with one row per user."""
+        cells = lookup(self.rated, of_movie, "movie_id", rows=self.n_movies)
+        return lookup(cells, of_user, "user_id", rows=self.n_users, sample_from=self.rated)
+
     def movie_means(self) -> DataFrame:
         """``(movie_id, n_raters, row_mean, rater_mean, norm)``."""
         return self.movies.select(

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from kinfold.functions.arrays import matches, slices, table, values
 from kinfold.functions.ranking import best_per_row
-from kinfold.operators.joins import Side, lookup, reduce_tiles
+from kinfold.operators.grid import Side, reduce_tiles
+from kinfold.operators.joins import lookup
 from kinfold.operators.ordering import top_per_group
 from kinfold.operators.prediction import RatingModel
 from kinfold.operators.products import both_ways, reduce_products
@@ -20,17 +21,18 @@ TILE_PRODUCTS = 200_000
 SCORES_AT_ONCE = 1 << 18
 
 
-def recommend(model: RatingModel, n: int) -> DataFrame:
+def recommend(model: RatingModel, n: int, users: DataFrame | None = None) -> DataFrame:
     """``(user_id, rank, movie_id, prediction)`` for the ``n`` best movies of positive weight.
 
     They are ordered by prediction to nine decimals, then by total weight, then by id. Scoring is a
     product of two sparse matrices per cluster, tiled by user and by candidate movie, and a tile
-    emits only its ``n`` best candidates for each user.
+    emits only its ``n`` best candidates for each user. ``users`` ``(user_id)`` may choose who is served.
     """
     pairs = reduce_products(model.vectors, iter, "a bigint, b bigint, dot double, group_a bigint", ["group"])
     products = both_ways(checkpoint(pairs)).toDF("movie_id", "neighbor_id", "dot", "cluster")
     linked = products.select("movie_id", "cluster").distinct()
-    history = checkpoint(lookup(model.cells, linked, "movie_id", rows=model.n_movies))
+    cells = model.cells if users is None else lookup(model.cells, users, "user_id", "semi")
+    history = checkpoint(lookup(cells, linked, "movie_id", rows=model.n_movies))
     candidates = reduce_tiles(
         Side(history, ["user_id"], TILE_RATINGS),
         Side(products, ["movie_id"], TILE_PRODUCTS),

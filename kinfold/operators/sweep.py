@@ -6,20 +6,25 @@ Distances are reduced per leaf in one pass and then rolled up to each cut.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
+from itertools import compress
 from operator import add
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.functions.arrays import matrix, table, values
 from kinfold.functions.distances import squared_distances, squared_norms
+from kinfold.functions.vectors import int_at
 from kinfold.operators.batches import map_vectors, small_frame
 from kinfold.operators.cuts import NestedCuts
 from kinfold.operators.extents import with_densities
-from kinfold.operators.joins import Side, lookup, reduce_tiles
+from kinfold.operators.grid import Side, reduce_tiles
+from kinfold.operators.joins import lookup
 from kinfold.operators.moments import Moments, gather_moments
 from kinfold.runtime import checkpoint
 
@@ -36,14 +41,19 @@ class Sweep:
     @staticmethod
     def of(points: DataFrame, count: int, cuts: NestedCuts) -> Sweep:
         """Attach the cuts to the ``count`` points they were made of."""
-        return Sweep(checkpoint(lookup(points, cuts.labels, "id", rows=count)), cuts)
+        return Sweep(checkpoint(lookup(points, cuts.labels, "id", rows=count, unique=True)), cuts)
+
+    @cached_property
+    def leaves(self) -> list[Moments]:
+        """The moments of the clusters of the finest cut, in order."""
+        found = gather_moments(self.members, "leaf")
+        return [found[leaf] for leaf in sorted(found)]
 
     @cached_property
     def moments(self) -> dict[int, list[Moments]]:
         """For each ``k``, the moments of its clusters in order."""
-        leaves = gather_moments(self.members, "leaf")
         return {
-            k: [reduce(add, (leaves[leaf] for leaf, owner in enumerate(of_leaf) if owner == c)) for c in range(k)]
+            k: [reduce(add, compress(self.leaves, np.equal(of_leaf, cluster))) for cluster in range(k)]
             for k, of_leaf in self.cuts.clusters.items()
         }
 
@@ -68,7 +78,10 @@ class Sweep:
     def extents(self) -> DataFrame:
         """``(k, cluster, n, centroid, radius, diameter, density_r, density_d)``."""
         radii = self.distances().selectExpr("k", "cluster", "distance AS radius")
-        between_leaves = self._to_leaves().groupBy("leaf", "other_leaf").agg(F.max("farthest").alias("diameter"))
+        # Points that the coarsest cut separates are never in one cluster.
+        coarsest = next(iter(self.cuts.clusters.values()), [])
+        related = _to_leaves(self.members.withColumn("trunk", int_at(coarsest, "leaf")), ["trunk"])
+        between_leaves = related.groupBy("leaf", "other_leaf").agg(F.max("farthest").alias("diameter"))
         diameters = between_leaves.select(self.cuts.each_cut(cluster="leaf", other="other_leaf"), "diameter")
         both = radii.unionByName(diameters.filter("cluster = other"), allowMissingColumns=True)
         extents = both.groupBy("k", "cluster").agg(F.max("radius").alias("radius"), F.max("diameter").alias("diameter"))
@@ -76,7 +89,8 @@ class Sweep:
 
     def silhouettes(self) -> DataFrame:
         """``(k, cluster, n, mean_silhouette)``. A point that is alone, or has no distance to anything, scores 0."""
-        expanded = self._to_leaves().select(self.cuts.each_cut(cluster="leaf", other="other_leaf"), "id", "n", "total")
+        each_cut = self.cuts.each_cut(cluster="leaf", other="other_leaf")
+        expanded = _to_leaves(self.members, []).select(each_cut, "id", "n", "total")
         sums = expanded.groupBy("k", "cluster", "id", "other").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
         own = F.col("cluster") == F.col("other")
         points = sums.groupBy("k", "cluster", "id").agg(
@@ -86,14 +100,15 @@ class Sweep:
         score = F.coalesce(F.try_divide(F.col("beyond") - F.col("within"), F.greatest("within", "beyond")), F.lit(0.0))
         return points.groupBy("k", "cluster").agg(F.count("*").alias("n"), F.avg(score).alias("mean_silhouette"))
 
-    def _to_leaves(self) -> DataFrame:
-        """Partial counts, sums and maxima of the distances from each point to the members of each leaf."""
-        side = Side(self.members, ["id"], TILE_POINTS)
-        schema = "id bigint, leaf int, other_leaf int, n bigint, total double, farthest double"
-        return reduce_tiles(side, side, [], _reduce_by_leaf, schema)
+
+def _to_leaves(members: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Partial counts, sums and maxima of the distances from each point to each leaf that agrees with it in ``on``."""
+    side = Side(members, ["id"], TILE_POINTS)
+    schema = "id bigint, leaf int, other_leaf int, n bigint, total double, farthest double"
+    return reduce_tiles(side, side, on, _reduce_by_leaf, schema)
 
 
-def _reduce_by_leaf(points, others):
+def _reduce_by_leaf(points: pa.Table, others: pa.Table) -> pa.Table:
     others = others.sort_by("leaf")
     leaves, starts, sizes = np.unique(values(others, "leaf"), return_index=True, return_counts=True)
     distances = np.sqrt(squared_distances(matrix(points), matrix(others)))

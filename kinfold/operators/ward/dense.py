@@ -15,7 +15,7 @@ from kinfold.functions.distances import CACHED_ROWS, squared_distances
 from kinfold.functions.linkage import rounded, ward_cost
 from kinfold.operators.copies import collapse_copies
 from kinfold.operators.ward import passes
-from kinfold.runtime import heavy_groups
+from kinfold.runtime import numbered_groups
 
 _OUTCOME = f"{passes.OUTCOME}, vec array<double>"
 
@@ -48,12 +48,13 @@ class _Centroids:
 
     def offers(self, blocks: DataFrame, count: int, limit: float) -> DataFrame:
         n_blocks = passes.block_count(count)
-        copies = blocks.withColumn("other", F.expr(f"explode(array_remove(sequence(0L, {n_blocks - 1}), block))"))
-        tiles = copies.withColumn("tile", F.least("block", "other") * n_blocks + F.greatest("block", "other"))
-        return heavy_groups(tiles, ["tile"], math.comb(n_blocks, 2)).applyInArrow(_nearest_across_tile, passes.OFFERS)
+        copies = blocks.withColumn("other", F.expr(f"explode(array_remove(sequence(0, {n_blocks - 1}), block))"))
+        low, high = F.least("block", "other"), F.greatest("block", "other")
+        tiles = copies.withColumn("tile", (high / 2 * (high - 1) + low).cast("int"))
+        return numbered_groups(tiles, "tile", math.comb(n_blocks, 2)).applyInArrow(_nearest_across_tile, passes.OFFERS)
 
     def merge(self, blocks: DataFrame, count: int, limit: float) -> DataFrame:
-        tasks = heavy_groups(blocks, ["block"], passes.block_count(count))
+        tasks = numbered_groups(blocks, "block", passes.block_count(count))
         return tasks.applyInArrow(lambda block: _merge_block(block, limit), _OUTCOME)
 
     def after(self, live: DataFrame, count: int) -> tuple[_Centroids, DataFrame]:

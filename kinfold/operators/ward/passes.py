@@ -67,7 +67,7 @@ def block_count(count: int) -> int:
 
 def in_blocks(clusters: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``block``, which numbers runs of ``BLOCK_CLUSTERS`` rows in the given order."""
-    return with_position(clusters, order, "block").withColumn("block", F.expr(f"block DIV {BLOCK_CLUSTERS}"))
+    return with_position(clusters, order, "block").withColumn("block", F.expr(f"int(block DIV {BLOCK_CLUSTERS})"))
 
 
 def cost_limit(max_height: float) -> float:
@@ -92,7 +92,7 @@ def merge_in_passes(space: Space, clusters: DataFrame, count: int, max_height: f
         idle_passes = idle_passes + 1 if count == before else 0
         if idle_passes > 2:
             raise ValueError("Ward merging is stuck; vectors must be finite, and sparse entries positive")
-    outcomes.append(checkpoint(space.merge(alone(clusters.selectExpr("*", "0L AS block")), count, limit)))
+    outcomes.append(checkpoint(space.merge(alone(clusters.selectExpr("*", "0 AS block")), count, limit)))
     merges = reduce(DataFrame.unionByName, outcomes).filter("id != root")
     return merges.selectExpr("partner AS left_id", "id AS right_id", "sqrt(cost) AS height", "n")
 
@@ -128,5 +128,6 @@ def merge_rows(block: pa.Table, costs: np.ndarray, limit: float) -> tuple[pa.Tab
 def _with_outside(blocks: DataFrame, offers: DataFrame, count: int, limit: float) -> DataFrame:
     best = offers.groupBy("id").agg(F.min(F.struct("cost", "partner")).alias("best"))
     # Offers at or above the limit may have been left out, so nothing beyond the limit is known.
-    outside = best.select("id", F.least("best.cost", F.lit(limit)), "best.partner")
-    return lookup(blocks, checkpoint(outside.toDF("id", "outside_cost", "outside_id")), "id", rows=count, hot=())
+    cost = F.least("best.cost", F.lit(limit))
+    outside = checkpoint(best.select("id", cost.alias("outside_cost"), F.col("best.partner").alias("outside_id")))
+    return lookup(blocks, outside, "id", rows=count, unique=True)

@@ -41,9 +41,9 @@ def csv_delivery_audit(spark: SparkSession, data: Data, output: str | None = Non
 
     def audit(kind: str) -> DataFrame:
         name = f"{kind}_files"
-        fits = F.size("fields") == len(run.inputs.kind(name).layout.columns)
+        fits = F.when(F.isnotnull("text"), F.size("fields") == len(run.inputs.kind(name).layout.columns))
         has_id = F.isnotnull(typed(F.get("fields", 0), T.LongType()))
-        records = run.inputs.records(name).select("file_id", F.when(F.isnotnull("text"), fits).alias("fits"), has_id.alias("has_id"))
+        records = run.inputs.records(name).withColumns({"fits": fits, "has_id": has_id})
         return records.groupBy(F.lit(kind).alias("kind"), "file_id").agg(
             F.expr("count(fits) AS n_records"),
             F.expr("count_if(NOT fits) AS n_wrong_width"),

@@ -18,7 +18,7 @@ from kinfold.operators.joins import lookup
 from kinfold.operators.moments import total_moments
 from kinfold.operators.ratings import PAIR, current_ratings, rating_changes
 from kinfold.plans.run import Run
-from kinfold.runtime import checkpoint, concurrently
+from kinfold.runtime import checkpoint_and_count, concurrently
 from kinfold.sources.deliveries import newer_deliveries
 from kinfold.sources.inputs import Data
 from kinfold.sources.schemas import KEYS
@@ -34,7 +34,7 @@ def merge_track_files(spark: SparkSession, data: Data, output: str | None = None
     original = run.inputs.read("tracks")
     table, delivered = _open(run, "tracks", "track_files", lambda: _never_delivered(original))
     _upsert(table, newer_deliveries(table.read(), delivered))
-    merged = lookup(table.read(), original.selectExpr("track_id", "true AS was_stored"), "track_id", "left", hot=())
+    merged = table.read().join(original.selectExpr("track_id", "true AS was_stored"), "track_id", "left")
     action = F.when(F.isnull("file_id"), "kept").when(F.col("was_stored"), "replaced").otherwise("inserted")
     return merged.select("track_id", "set_subset", "track_genre_top", "track_title", action.alias("action"))
 
@@ -68,9 +68,10 @@ def merge_rating_files(spark: SparkSession, data: Data, output: str | None = Non
     """
     run = Run(spark, data, output)
     table, delivered = _open(run, "ratings", "rating_files", lambda: current_ratings(run.inputs.read("ratings")))
-    changes = checkpoint(rating_changes(table.read(), delivered))
+    changes, n_changes = checkpoint_and_count(rating_changes(table.read(), delivered))
     _upsert(table, changes.drop("old_rating"))
-    merged = lookup(table.read(), changes.select(*PAIR, F.isnull("old_rating").alias("is_new")), PAIR, "left", hot=())
+    touched = changes.select(*PAIR, F.isnull("old_rating").alias("is_new"))
+    merged = lookup(table.read(), touched, PAIR, "left", rows=n_changes, unique=True)
     action = F.when(F.isnull("is_new"), "kept").when(F.col("is_new"), "inserted").otherwise("updated")
     return merged.select(*PAIR, "rating", "rated_at", action.alias("action"))
 

@@ -36,17 +36,21 @@ def movie_clusters(spark: SparkSession, data: Data, output: str | None = None, *
     return clusters
 
 
-def movie_cluster_genres(spark: SparkSession, data: Data, output: str | None = None, *, height: float = HEIGHT) -> DataFrame:
+def movie_cluster_genres(
+    spark: SparkSession, data: Data, output: str | None = None, *, height: float = HEIGHT
+) -> DataFrame:
     """Describe each movie cluster by its ranked genres. A movie counts once for each of its genres."""
     run = Run(spark, data, output)
     matrix = RatingMatrix.from_events(run.inputs.read("ratings"))
     clusters = _numbered(ward_cuts(matrix, [height]), matrix).drop("cluster_size")
     genre = F.explode(F.array_remove(F.array_distinct(F.split("genres", r"\|")), "")).alias("genre")
-    members = lookup(run.inputs.read("movies"), clusters, "movie_id", rows=matrix.n_movies, hot=())
+    members = lookup(run.inputs.read("movies"), clusters, "movie_id", rows=matrix.n_movies, unique=True)
     return run.result("cluster_genres", ranked_label_counts(members.select("cluster", genre), "genre"))
 
 
-def movie_cluster_extents(spark: SparkSession, data: Data, output: str | None = None, *, height: float = HEIGHT) -> DataFrame:
+def movie_cluster_extents(
+    spark: SparkSession, data: Data, output: str | None = None, *, height: float = HEIGHT
+) -> DataFrame:
     """Measure the exact radius, diameter and densities of each movie cluster in the z-scored space."""
     run = Run(spark, data, output)
     matrix = RatingMatrix.from_events(run.inputs.read("ratings"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinfold.operators.batches import small_frame
-from kinfold.operators.factors import FactorModel, fit_biases
+from kinfold.operators.factors import BIAS_DAMPING, BIAS_ITERATIONS, FactorModel, fit_biases
 from kinfold.operators.joins import lookup
 from kinfold.operators.ratings import RatingMatrix
 from kinfold.operators.sampling import DEFAULT_SEED
@@ -16,7 +16,12 @@ from kinfold.sources.inputs import Data
 
 
 def rating_bias_baseline(
-    spark: SparkSession, data: Data, output: str | None = None, *, iterations: int = 10, damping: float = 5.0
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    *,
+    iterations: int = BIAS_ITERATIONS,
+    damping: float = BIAS_DAMPING,
 ) -> DataFrame:
     """Fit movie and user offsets from the overall mean, and save them under ``model/``.
 
@@ -26,7 +31,8 @@ def rating_bias_baseline(
     biases = fit_biases(RatingMatrix.from_events(run.inputs.read("ratings")), iterations, damping)
     movies = biases.movies.selectExpr("'movie' AS kind", "movie_id AS id", "n", "bias")
     both = movies.union(biases.users.selectExpr("'user'", "user_id", "n", "bias"))
-    saved, _ = run.publish_all({"model/biases": both, "model/mean": small_frame(spark, [(biases.mean,)], "mean double")})
+    mean = small_frame(spark, [(biases.mean,)], "mean double")
+    saved, _ = run.publish_all({"model/biases": both, "model/mean": mean})
     return saved
 
 

@@ -46,7 +46,7 @@ def rating_matrix_cells(spark: SparkSession, data: Data, output: str | None = No
         lambda: run.publish("movie_axis", with_position(matrix.movies.select("movie_id"), ["movie_id"], "row_index")),
         lambda: run.publish("user_axis", with_position(matrix.users.select("user_id"), ["user_id"], "col_index")),
     )
-    cells = lookup(lookup(matrix.rated, rows, "movie_id", rows=matrix.n_movies), columns, "user_id", rows=matrix.n_users)
+    cells = matrix.rated_with(rows, columns)
     return run.publish("cells", cells.select("movie_id", "user_id", "row_index", "col_index", "rating"))
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinfold.operators.batches import small_frame
-from kinfold.operators.joins import Side, grid_join, lookup
+from kinfold.operators.grid import Side, grid_join
+from kinfold.operators.joins import lookup
 from kinfold.operators.prediction import RatingModel
 from kinfold.operators.ratings import PAIR, RatingMatrix, current_ratings
 from kinfold.operators.recommendation import recommend
@@ -105,7 +106,13 @@ def cold_start_requests(spark: SparkSession, data: Data, output: str | None = No
 
 
 def recommend_movies(
-    spark: SparkSession, data: Data, output: str | None = None, *, n: int = 10, height: float = HEIGHT, model: str | None = None
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    *,
+    n: int = 10,
+    height: float = HEIGHT,
+    model: str | None = None,
 ) -> DataFrame:
     """Recommend to every user the ``n`` unrated movies of highest predicted rating."""
     run = Run(spark, data, output)

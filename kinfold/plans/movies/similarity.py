@@ -26,7 +26,9 @@ def similar_movies(spark: SparkSession, data: Data, output: str | None = None, *
     return run.publish("similar_movies", most_similar(vectors, n).withColumnRenamed("id", "movie_id"))
 
 
-def approx_similar_movies(spark: SparkSession, data: Data, output: str | None = None, *, min_cosine: float = 0.3) -> DataFrame:
+def approx_similar_movies(
+    spark: SparkSession, data: Data, output: str | None = None, *, min_cosine: float = 0.3
+) -> DataFrame:
     """Find the pairs of movies with at least ``min_cosine``.
 
     Only movies with a rater in common are compared, which misses no pair.

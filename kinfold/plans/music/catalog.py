@@ -21,7 +21,7 @@ from kinfold.operators.assignment import LabelledSeeds, Metric, SeedModel
 from kinfold.operators.batches import per_feature
 from kinfold.operators.cuts import NestedCuts, cut_at_counts
 from kinfold.operators.joins import lookup
-from kinfold.operators.moments import Moments, group_moments, total_moments
+from kinfold.operators.moments import group_moments, total_moments
 from kinfold.operators.scaling import Covariance, Scaler
 from kinfold.operators.sweep import Sweep
 from kinfold.operators.ward import ward_tree
@@ -55,14 +55,13 @@ class Subset:
         """``cuts``, ready to be measured."""
         return Sweep.of(self.points, self.count, self.cuts(ks))
 
-    def clusters(self, k: int) -> list[Moments]:
+    def cut(self, k: int) -> Sweep:
         """Their ``k`` Ward clusters, or one per track if there are fewer."""
-        k = min(k, self.count)
-        return self.sweep([k]).moments[k] if self.count else []
+        return self.sweep([min(k, max(self.count, 1))])
 
     def centroids(self, k: int) -> np.ndarray:
-        """The means of ``clusters``."""
-        return np.array([part.mean for part in self.clusters(k)])
+        """The means of the clusters of ``cut``."""
+        return np.array([part.mean for part in self.cut(k).leaves])
 
 
 class Catalog:
@@ -93,11 +92,9 @@ class Catalog:
             F.when(F.isnull("in_subset"), "no_metadata"),
             F.when(F.expr("n_null + n_non_finite > 0"), "bad_values"),
         )
-        return (
-            self._value_counts()
-            .join(listed, "id", "full")
-            .select(F.col("id").alias("track_id"), F.explode(F.array_compact(found)).alias("problem"), "n_null", "n_non_finite", "in_subset")
-            .fillna({"in_subset": False})
+        problems = self._value_counts().join(listed, "id", "full").withColumn("problem", F.explode(found))
+        return problems.dropna(subset="problem").selectExpr(
+            "id AS track_id", "problem", "n_null", "n_non_finite", "coalesce(in_subset, false) AS in_subset"
         )
 
     def set_aside(self, *, use_metadata: bool = True) -> int:
@@ -113,11 +110,13 @@ class Catalog:
 
     def subset_points(self, name: str) -> DataFrame:
         """The raw vectors of the subset."""
-        return lookup(self.points, self.tracks.filter(F.col("set_subset") == name).select("id"), "id", "semi", hot=())
+        chosen = self.tracks.filter(F.col("set_subset") == name).select("id")
+        # Checking the values only after the checkpoint spares packing the vectors of all other tracks.
+        return checkpoint(lookup(self.vectors, chosen, "id", "semi", unique=True)).filter(all_finite("vec"))
 
     def subset(self, name: str) -> Subset:
         """The subset, z-scored."""
-        raw = checkpoint(self.subset_points(name))
+        raw = self.subset_points(name)
         moments = total_moments(raw, self.width)
         return Subset(checkpoint(Scaler.of(moments).transform(raw)), moments.n)
 
@@ -136,7 +135,14 @@ class Catalog:
         return covariance
 
     def seed_model(
-        self, subset: str, k: int, threshold: float | None, sweep: str | None, *, metric: str = "precision", report: bool = False
+        self,
+        subset: str,
+        k: int,
+        threshold: float | None,
+        sweep: str | None,
+        *,
+        metric: str = "precision",
+        report: bool = False,
     ) -> SeedModel:
         """Seeds from the subset's ``k`` Ward clusters, or from the output folder of a ``sweep``.
 
@@ -152,7 +158,7 @@ class Catalog:
 
     def genre_members(self) -> DataFrame:
         """``(id, vec, group)``: the raw vectors of the usable tracks that have a genre."""
-        return lookup(self.points, self.genres.dropna().withColumnRenamed("genre", "group"), "id", hot=())
+        return lookup(self.points, self.genres.dropna().withColumnRenamed("genre", "group"), "id", unique=True)
 
     def genre_means(self) -> DataFrame:
         """``(label, n, vec)``: each genre's track count and mean raw vector."""
@@ -168,10 +174,12 @@ class Catalog:
         return per_feature(frame, self.features, *vectors)
 
     def _value_counts(self) -> DataFrame:
-        suspect = F.when(all_finite("vec"), F.array()).otherwise(F.col("vec")).alias("vec")
-        n_null = F.size(F.filter("vec", F.isnull))
-        n_non_finite = F.size(F.filter("vec", lambda value: ~is_finite(value)))
-        return self.vectors.select("id", suspect).select("id", n_null.alias("n_null"), n_non_finite.alias("n_non_finite"))
+        suspect = F.when(all_finite("vec"), F.array()).otherwise(F.col("vec"))
+        return self.vectors.withColumn("vec", suspect).select(
+            "id",
+            F.size(F.filter("vec", F.isnull)).alias("n_null"),
+            F.size(F.filter("vec", lambda value: ~is_finite(value))).alias("n_non_finite"),
+        )
 
     def _saved_seeds(self, sweep: str, k: int) -> np.ndarray:
         rows = Table(self.run.spark, f"{sweep}/sweep").read().filter(F.col("k") == k).toArrow()

@@ -23,8 +23,10 @@ def genre_centroids(spark: SparkSession, data: Data, output: str | None = None)
     run = Run(spark, data, output)
     catalog = Catalog(run)
     means, scaler = concurrently(spark, catalog.genre_means, catalog.scaler)
-    centroids = catalog.per_feature(scaler.transform(means), "vec")
-    return run.result("genre_centroids", centroids.selectExpr("label AS genre", "feature", "n", "vec AS centroid_value"))
+    centroids = catalog.per_feature(scaler.transform(means), "vec").selectExpr(
+        "label AS genre", "feature", "n", "vec AS centroid_value"
+    )
+    return run.result("genre_centroids", centroids)
 
 
 def genre_extents(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
@@ -34,10 +36,13 @@ def genre_extents(spark: SparkSession, data: Data, output: str | None = None) ->
     return run.result("genre_extents", extents.withColumnRenamed("group", "genre"))
 
 
-def approx_genre_diameter(spark: SparkSession, data: Data, output: str | None = None, *, accuracy: float = 0.9) -> DataFrame:
+def approx_genre_diameter(
+    spark: SparkSession, data: Data, output: str | None = None, *, accuracy: float = 0.9
+) -> DataFrame:
     """Name two tracks of each genre whose distance is provably at least ``accuracy`` times its diameter."""
     run = Run(spark, data, output)
-    pairs = _extents(Catalog(run), accuracy).selectExpr("group AS genre", "n", "a AS track_a", "b AS track_b", "diameter")
+    extents = _extents(Catalog(run), accuracy)
+    pairs = extents.selectExpr("group AS genre", "n", "a AS track_a", "b AS track_b", "diameter")
     return run.result("genre_diameters", pairs)
 
 
@@ -66,9 +71,11 @@ def approx_gate_quantiles(
     catalog = Catalog(run)
     seeds, covariance = catalog.genre_seeds()
     placed = seeds.nearest(catalog.points, Metric.of(covariance)).filter("spread > 0")
-    quantiles = F.percentile_approx(F.col("distance") / F.col("spread"), [percent / 100 for percent in percents], 10_000)
-    genres = placed.groupBy(F.col("label").alias("genre")).agg(F.count("*").alias("n"), quantiles.alias("threshold"))
-    rows = genres.withColumn("percent", F.lit(list(percents))).select("genre", "n", F.inline(F.arrays_zip("percent", "threshold")))
+    quantiles = F.percentile_approx(F.expr("distance / spread"), [percent / 100 for percent in percents], 10_000)
+    genres = placed.groupBy(F.col("label").alias("genre")).agg(
+        F.count("*").alias("n"), F.lit(list(percents)).alias("percent"), quantiles.alias("threshold")
+    )
+    rows = genres.select("genre", "n", F.inline(F.arrays_zip("percent", "threshold")))
     return run.result("gate_quantiles", rows.select("genre", "percent", "n", "threshold"))
 
 

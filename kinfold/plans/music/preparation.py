@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,19 +26,11 @@ def input_shapes(spark: SparkSession, data: Data, output: str | None = None, *,
         "tracks": (tracks.select("track_id"), len(tracks.columns) - 1),
         "track_features": (features, len(run.inputs.features)),
         f"{subset}_tracks": (chosen, len(tracks.columns) - 1),
-        f"{subset}_features": (features.join(chosen.hint("merge"), "track_id", "semi"), len(run.inputs.features)),
+        f"{subset}_features": (features.join(chosen, "track_id", "semi"), len(run.inputs.features)),
         "ratings": (ratings.select("user_id", "movie_id"), len(ratings.columns)),
     }
-    shapes = None
-    for relation, (keys, n_cols) in relations.items():
-        shape = keys.groupBy(*keys.columns).count().select(
-            F.lit(relation).alias("relation"),
-            F.coalesce(F.sum("count"), F.lit(0)).alias("n_rows"),
-            F.lit(n_cols).alias("n_cols"),
-            F.count("*").alias("n_keys"),
-        )
-        shapes = shape if shapes is None else shapes.union(shape)
-    return run.result("input_shapes", shapes)
+    shapes = (_shape(relation, keys, n_cols) for relation, (keys, n_cols) in relations.items())
+    return run.result("input_shapes", reduce(DataFrame.union, shapes))
 
 
 def track_input_audit(spark: SparkSession, data: Data, output: str | None = None, *, subset: str = SUBSET) -> DataFrame:
@@ -48,12 +42,14 @@ def track_input_audit(spark: SparkSession, data: Data, output: str | None = None
     return run.publish("track_problems", Catalog(run, passes=1).problems(subset))
 
 
-def subset_feature_vectors(spark: SparkSession, data: Data, output: str | None = None, *, subset: str = SUBSET) -> DataFrame:
+def subset_feature_vectors(
+    spark: SparkSession, data: Data, output: str | None = None, *, subset: str = SUBSET
+) -> DataFrame:
     """Pack the features of each usable track of the subset, unchanged, into one vector."""
     run = Run(spark, data, output)
     catalog = Catalog(run)
-    catalog.set_aside()
-    return run.result("subset_vectors", catalog.subset_points(subset).selectExpr("id AS track_id", "vec"))
+    points, _ = concurrently(spark, lambda: catalog.subset_points(subset), catalog.set_aside)
+    return run.result("subset_vectors", points.selectExpr("id AS track_id", "vec"))
 
 
 def standardized_tracks(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
@@ -104,5 +100,16 @@ def feature_covariance(spark: SparkSession, data: Data, output: str | None = Non
     covariance = catalog.covariance(report=True)
     matrices = ([None] * catalog.width if rows is None else rows for rows in (covariance.matrix, covariance.inverse))
     schema = "feature_a string, cov array<double>, inv_cov array<double>"
-    entries = catalog.per_feature(small_frame(spark, zip(catalog.features, *matrices, strict=True), schema), "cov", "inv_cov")
+    by_row = small_frame(spark, zip(catalog.features, *matrices, strict=True), schema)
+    entries = catalog.per_feature(by_row, "cov", "inv_cov")
     return run.result("feature_covariance", entries.selectExpr("feature_a", "feature AS feature_b", "cov", "inv_cov"))
+
+
+def _shape(relation: str, keys: DataFrame, n_cols: int) -> DataFrame:
+    counts = keys.groupBy(*keys.columns).count()
+    return counts.select(
+        F.lit(relation).alias("relation"),
+        F.coalesce(F.sum("count"), F.lit(0)).alias("n_rows"),
+        F.lit(n_cols).alias("n_cols"),
+        F.count("*").alias("n_keys"),
+    )

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.runtime import concurrently, scratch_folder
+from kinfold.session import limit_arrow_batches
 from kinfold.sources.inputs import Data, Inputs
 from kinfold.sources.tables import Table
 
@@ -21,6 +22,7 @@ class Run:
     """Where a job reads and writes."""
 
     def __init__(self, spark: SparkSession, data: Data, output: str | None):
+        limit_arrow_batches(spark)
         self.spark = spark
         self.inputs = Inputs(spark, data, self.quarantine)
         self.output = os.fspath(output) if output else scratch_folder(spark)

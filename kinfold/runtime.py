@@ -65,11 +65,11 @@ def scratch_table(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFra
 def spread_small_scan(scan: DataFrame, key: str) -> DataFrame:
     """Prepare a file scan for several passes.
 
-    A scan with fewer splits than the cluster has cores is decoded once, spread by ``key`` and
-    checkpointed. A larger one is left in place: reading it again is cheaper than copying it.
+    A scan of a wave or two of tasks, which may well hold all its rows in one of them, is decoded
+    once, spread by ``key`` and checkpointed. A larger one is cheaper to read again than to copy.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.select().rdd.getNumPartitions() >= cores:
+    if scan.select().rdd.getNumPartitions() > 2 * cores:
         return scan
     return checkpoint(scan.repartition(cores, key))
 
@@ -79,9 +79,12 @@ def heavy_groups(frame: DataFrame, keys: Sequence[str], count: int) -> GroupedDa
 
     Spark packs groups into tasks by their bytes, which would leave cores idle; this keeps them apart.
     """
-    spark = frame.sparkSession
-    usual = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return (frame.repartition(min(max(4 * count, usual), 8 * usual), *keys) if count > 1 else frame).groupBy(*keys)
+    return frame.repartition(_task_count(frame.sparkSession, 4 * count), *keys).groupBy(*keys)
+
+
+def numbered_groups(frame: DataFrame, key: str, count: int) -> GroupedData:
+    """``heavy_groups`` for an integer key from 0 to below ``count``, which can be dealt out evenly."""
+    return frame.repartitionById(_task_count(frame.sparkSession, count), key).groupBy(key)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 8) -> list[Any]:
@@ -89,3 +92,8 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_once: int
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def _task_count(spark: SparkSession, wanted: int) -> int:
+    usual = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(1, min(wanted, 8 * usual))

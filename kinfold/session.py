@@ -6,6 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Spark's default of 10,000 rows per Arrow batch is 40 MB of wide vectors, and several times that in NumPy temporaries.
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -24,3 +27,9 @@ SETTINGS = {
 def build_session(app_name: str = "kinfold", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with ``SETTINGS``, overridden by ``settings``."""
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Keep the batches that tasks work on small, unless the session has a limit of its own. No result depends on it."""
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)

@@ -70,7 +70,8 @@ def records_in_folder(spark: SparkSession, path: str, layout: Layout) -> DataFra
     opening = top_per_group(numbered, ["file_id"], ["number"], layout.header_rows + 2)
     rows = F.sort_array(F.collect_list(F.struct("rank", "text")))["text"].alias("rows")
     heads = checkpoint(_with_header(opening.groupBy(*FILE_COLUMNS).agg(rows), layout))
-    headers = heads.select("file_id", "header", F.transform(F.slice("rows", 1, "skipped"), lambda row: F.md5(row)).alias("digests"))
+    digests = F.transform(F.slice("rows", 1, "skipped"), lambda row: F.md5(row))
+    headers = heads.select("file_id", "header", digests.alias("digests"))
     body = lookup(lines, headers, "file_id").filter(~F.array_contains("digests", F.md5("text")))
     empty = heads.filter(F.size("rows") <= F.col("skipped")).withColumn("text", F.lit(None).cast("string"))
     return _with_fields(body).union(_with_fields(empty))
@@ -101,7 +102,8 @@ def _with_header(files: DataFrame, layout: Layout) -> DataFrame:
     if layout.fixed:
         found = F.coalesce(F.array_join(names, "\n") == "\n".join(layout.columns), F.lit(False)).alias("matches")
     else:
-        found = F.array(*(F.array_position(names, name) - 1 for name in layout.columns)).cast("array<int>").alias("places")
+        places = F.array(*(F.array_position(names, name) - 1 for name in layout.columns))
+        found = places.cast("array<int>").alias("places")
     has_key_row = F.get("rows", layout.header_rows).rlike(_KEY_ROW)
     return files.withColumn("names", _names(F.col("rows"), layout.header_rows)).select(
         *FILE_COLUMNS,

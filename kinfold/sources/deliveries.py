@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from kinfold.functions.csv_text import epoch_time, is_missing, numbers, typed
 from kinfold.functions.vectors import all_finite
 from kinfold.operators.joins import lookup
-from kinfold.runtime import checkpoint
+from kinfold.runtime import checkpoint, checkpoint_and_count
 from kinfold.sources.csv_records import FILE_COLUMNS, KEY_COLUMN, Layout
 from kinfold.sources.schemas import SCHEMAS
 
@@ -53,7 +53,10 @@ def _parse_tracks(records: DataFrame) -> Delivery:
 
 
 def _parse_features(records: DataFrame) -> Delivery:
-    columns = {KEY_COLUMN: typed(F.get("fields", 0), T.LongType()), "vec": numbers(F.slice("fields", 2, F.size("fields")))}
+    columns = {
+        KEY_COLUMN: typed(F.get("fields", 0), T.LongType()),
+        "vec": numbers(F.slice("fields", 2, F.size("fields"))),
+    }
     faults = {"bad_id": F.isnull(KEY_COLUMN), "bad_value": ~all_finite("vec")}
     return _sort_out(records, F.col("header.matches"), columns, faults)
 
@@ -87,11 +90,11 @@ def newer_deliveries(stored: DataFrame | None, records: DataFrame) -> DataFrame:
     """Each track's last record, by ``delivered_at`` and then ``file_id``, unless ``stored`` has it or a later one."""
     arrival = F.struct("delivered_at", "file_id")
     latest = records.groupBy(KEY_COLUMN).agg(F.max_by(F.struct(*records.columns), arrival).alias("record"))
-    latest = checkpoint(latest.select("record.*"))
+    latest, count = checkpoint_and_count(latest.select("record.*"))
     if stored is None:
         return latest
-    known = lookup(stored, latest.select(KEY_COLUMN), KEY_COLUMN, "semi", hot=()).select(KEY_COLUMN, arrival.alias("known"))
-    compared = latest.join(known.hint("merge"), KEY_COLUMN, "left")
+    affected = lookup(stored, latest.select(KEY_COLUMN), KEY_COLUMN, "semi", rows=count, unique=True)
+    compared = latest.join(affected.select(KEY_COLUMN, arrival.alias("known")), KEY_COLUMN, "left")
     return checkpoint(compared.filter(F.isnull("known.file_id") | (arrival > F.col("known"))).drop("known"))
 
 

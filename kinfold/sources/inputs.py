@@ -41,7 +41,8 @@ class Inputs:
     def features(self) -> tuple[str, ...]:
         """The feature names in vector order: from ``feature_columns``, else a CSV header, else the standard ones."""
         if self._find("feature_columns"):
-            return tuple(name for _, name in sorted(self.read("feature_columns").select("feature_pos", "feature").collect()))
+            columns = self.read("feature_columns").select("feature_pos", "feature").collect()
+            return tuple(name for _, name in sorted(columns))
         path = self._find("track_features")
         if path and self._is_csv(path):
             return tuple(header_names(self.spark, path, deliveries.FEATURE_HEADER_ROWS)[1:])

@@ -91,7 +91,8 @@ def stream_daily_error(
         scored = with_errors(model.predict(events)).withColumn("day", utc_day("rated_at"))
         add_to_totals(days, scored.selectExpr("day", "1L AS n", "abs_error AS error_sum"), version)
 
-    drain(run, run.inputs.stream("ratings", files_per_batch).filter(is_later & (F.col("rating") > 0)).dropDuplicates(), step)
+    later = run.inputs.stream("ratings", files_per_batch).filter(is_later & (F.col("rating") > 0))
+    drain(run, later.dropDuplicates(), step)
     return days.read().selectExpr("day", "n", "error_sum / n AS mae")
 
 

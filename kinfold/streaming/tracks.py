@@ -87,7 +87,8 @@ def stream_cluster_summaries(
         )
         stored = summaries.read(version - 1).select("genre", F.struct("n", *sums).alias("old"))
         totals = (f"coalesce(zip_with({name}, old.{name}, (a, b) -> a + b), {name}) AS {name}" for name in sums)
-        summaries.upsert(lookup(added, stored, "genre", "left", hot=()).selectExpr("genre", "n + coalesce(old.n, 0) AS n", *totals), version)
+        both = lookup(added, stored, "genre", "left", unique=True)
+        summaries.upsert(both.selectExpr("genre", "n + coalesce(old.n, 0) AS n", *totals), version)
 
     drain(run, _usable_tracks(run, files_per_batch), step)
     rows = per_feature(summaries.read(), run.inputs.features, *sums)
@@ -115,7 +116,7 @@ def stream_adaptive_clusters(
     centroids = run.table("centroids")
     if not centroids.exists():
         catalog = Catalog(run)
-        clusters, covariance = concurrently(spark, lambda: catalog.subset(subset).clusters(k), catalog.covariance)
+        clusters, covariance = concurrently(spark, lambda: catalog.subset(subset).cut(k).leaves, catalog.covariance)
         run.publish("model/scaling", Metric.of(covariance).to_frame(spark, catalog.features))
         centroids.replace(small_frame(spark, [(c, part.n, part.mean) for c, part in enumerate(clusters)], _CENTROIDS))
     metric = Metric.from_frame(run.table("model/scaling").read())
@@ -127,7 +128,8 @@ def stream_adaptive_clusters(
         model, sizes = SeedModel(metric, matrix(state, "centroid"), threshold), values(state, "n")
         assigned = []
         for number, part in enumerate(_doubling_parts(tracks, sizes.sum()), start=1):
-            assigned.append(model.assign(part).selectExpr("track_id", f"{version} AS batch", f"{number} AS step", "cluster", "distance"))
+            when = F.lit(version).alias("batch"), F.lit(number).alias("step")
+            assigned.append(model.assign(part).select("track_id", *when, "cluster", "distance"))
             model, sizes = _absorb(model, sizes, part)
         assignments.upsert(reduce(DataFrame.union, assigned), version)
         if centroids.version < version:

@@ -35,7 +35,21 @@ class DenseModel:
             return self.matrix[row].mean(), "unknown_user"
         ratings = self.matrix[:, self.users[user]]
         weights = self.dots[row] * (clusters == clusters[row]) * (ratings != 0)
-        return (weights @ ratings / weights.sum(), "weighted") if weights.any() else (self.matrix[row].mean(), "zero_weight")
+        if not weights.any():
+            return self.matrix[row].mean(), "zero_weight"
+        return weights @ ratings / weights.sum(), "weighted"
+
+    def recommendations(self, height):
+        clusters, movies = self.clusters(height), np.array(list(self.movies))
+        within = self.dots * (clusters[:, None] == clusters)
+        for user, column in self.users.items():
+            ratings = self.matrix[:, column]
+            weights = within[ratings != 0]
+            total, weighted = weights.sum(axis=0), ratings[ratings != 0] @ weights
+            places = np.flatnonzero((ratings == 0) & (total > 0))
+            predictions = weighted[places] / total[places]
+            for rank, best in enumerate(np.lexsort((places, -total[places], -predictions.round(9)))[:10], start=1):
+                yield user, rank, movies[places[best]], predictions[best]
 
     def error(self, height, test):
         clusters = self.clusters(height)
@@ -87,17 +101,7 @@ class Movies(Tables):
         return [(*request, *self.full_model.predict(clusters, *request[1:])) for request in requests]
 
     def recommend_movies(self, height=200):
-        model = self.full_model
-        clusters, movies = model.clusters(height), np.array(list(model.movies))
-        within = model.dots * (clusters[:, None] == clusters)
-        for user, column in model.users.items():
-            ratings = model.matrix[:, column]
-            weights = within[ratings != 0]
-            total, weighted = weights.sum(axis=0), ratings[ratings != 0] @ weights
-            places = np.flatnonzero((ratings == 0) & (total > 0))
-            predictions = weighted[places] / total[places]
-            for rank, best in enumerate(np.lexsort((places, -total[places], -predictions.round(9)))[:10], start=1):
-                yield user, rank, movies[places[best]], predictions[best]
+        return self.full_model.recommendations(height)
 
     def holdout_evaluation(self, height=200):
         model = self.trained_model
@@ -119,13 +123,42 @@ class Movies(Tables):
             yield fold, len(test), DenseModel(train).error(height, test)
 
     def rating_bias_baseline(self):
-        rated = [cell for cell in self.cells if cell[2]]
-        if rated:
-            (users, user), (movies, movie) = (np.unique([cell[side] for cell in rated], return_inverse=True) for side in (0, 1))
-            centered = np.array([cell[2] for cell in rated]) - np.mean([cell[2] for cell in rated])
-            user_bias = np.zeros(len(users))
-            for _ in range(10):
-                movie_bias = np.bincount(movie, centered - user_bias[user]) / (np.bincount(movie) + 5)
-                user_bias = np.bincount(user, centered - movie_bias[movie]) / (np.bincount(user) + 5)
-            yield from (("movie", *row) for row in zip(movies, np.bincount(movie), movie_bias, strict=True))
-            yield from (("user", *row) for row in zip(users, np.bincount(user), user_bias, strict=True))
+        return [(*key, *found) for key, found in fit_biases(self.cells)[1].items()]
+
+    def holdout_error_by_activity(self, height=200):
+        activity, bands = Counter(user for user, _, rating in self.train if rating), {}
+        for user, _, _, _, reason, error in self.holdout_errors(height):
+            bands.setdefault(2 ** activity[user].bit_length() // 2, []).append((reason == "weighted", error))
+        return [(band, len(rows), *np.mean(rows, axis=0)) for band, rows in bands.items()]
+
+    def holdout_bias_fallback(self, height=200):
+        (mean, biases), reasons = fit_biases(self.train), {}
+        for user, movie, rating, _, reason, error in self.holdout_errors(height):
+            offsets = (biases[key][1] for key in (("user", user), ("movie", movie)) if key in biases)
+            reasons.setdefault(reason, []).append((error, abs(np.clip(mean + sum(offsets), 0.5, 5) - rating)))
+        return [(reason, len(rows), *np.mean(rows, axis=0)) for reason, rows in reasons.items()]
+
+    def holdout_recommendation_hits(self, height=200):
+        liked = {(user, movie) for user, movie, rating in self.test if rating >= 4}
+        fans = {user for user, _ in liked}
+        shown = [row for row in self.trained_model.recommendations(height) if row[0] in fans]
+        for top in range(1, 11):
+            pairs = {(user, movie) for user, rank, movie, _ in shown if rank <= top}
+            hits = len(pairs & liked)
+            yield top, len(pairs), hits, hits / len(pairs) if pairs else None, hits / len(liked) if liked else None
+
+
+def fit_biases(cells):
+    """The mean rating and ``{(kind, id): (n, bias)}``."""
+    rated = [cell for cell in cells if cell[2]]
+    if not rated:
+        return 2.75, {}
+    user_ids, movie_ids, ratings = map(np.array, zip(*rated, strict=True))
+    (users, user), (movies, movie) = (np.unique(ids, return_inverse=True) for ids in (user_ids, movie_ids))
+    centered, user_bias = ratings - ratings.mean(), np.zeros(len(users))
+    for _ in range(10):
+        movie_bias = np.bincount(movie, centered - user_bias[user]) / (np.bincount(movie) + 5)
+        user_bias = np.bincount(user, centered - movie_bias[movie]) / (np.bincount(user) + 5)
+    sides = {"movie": (movies, np.bincount(movie), movie_bias), "user": (users, np.bincount(user), user_bias)}
+    found = {(kind, key): (n, bias) for kind, side in sides.items() for key, n, bias in zip(*side, strict=True)}
+    return ratings.mean(), found

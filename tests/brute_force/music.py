@@ -200,6 +200,22 @@ class Music(Files):
             seeds = [rows.mean(axis=0) if len(rows) else seed for rows, seed in zip(members, seeds, strict=True)]
         return [(*row, len(history)) for row in zip(self.ids, history[0], history[-1], strict=True)]
 
+    def catalog_cluster_extents(self):
+        return [(c, *geometry.extents(rows)) for c, rows in enumerate(self.members(self.seeds)[1]) if len(rows)]
+
+    def seed_assignment_agreement(self):
+        ward, assigned = self.cut(8), self.members(self.seeds)[0][self.is_small]
+        for (ward_cluster, cluster), n in Counter(zip(ward, assigned, strict=True)).items():
+            yield ward_cluster, cluster, n, n / (ward == ward_cluster).sum()
+
+    def outlier_explanations(self):
+        divisors = 1 if self.inverse is None else self.inverse.diagonal()
+        for z, (track, nearest, distance, spread, cluster) in zip(self.z, self.catalog_assignment(), strict=True):
+            if cluster is None and nearest is not None:
+                terms = (z - self.seeds[nearest]) ** 2 / divisors
+                top = terms.argmax()
+                yield track, nearest, distance, 30 * spread, self.features[top], z[top], terms[top] / terms.sum()
+
     def feature_covariance(self):
         for i, a in enumerate(self.features):
             for j, b in enumerate(self.features):
