@@ -42,7 +42,7 @@ def _best_of_each(pairs: Columns, n: int) -> Columns:
     (owners, owner), score = codes(pairs["a"]), pairs["score"]
     # Dealt into n lanes, the worst lane winner is a lower bound on the n-th best score, which spares most sorting.
     winners = np.full((len(owners), n), -np.inf)
-    np.maximum.at(winners.ravel(), owner * n + np.resize(np.arange(n), len(owner)), score)
+    np.maximum.at(winners.ravel(), owner * n + np.arange(len(owner)) % n, score)
     close = np.flatnonzero(score >= winners.min(axis=1)[owner])
     order = close[np.lexsort((pairs["b"][close], -score[close], owner[close]))]
     rank = np.arange(len(order)) - np.searchsorted(owner[order], owner[order])

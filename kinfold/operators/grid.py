@@ -1,13 +1,13 @@
 """Many-to-many matches in tasks of bounded size.
 
 The rows of a key are cut into blocks on both sides. The blocks span a grid, and each of its cells,
-or *tiles*, can go to another task, so no key is too large.
+or *tiles*, can go to another task, so no key is too large. Null keys match nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -30,8 +30,8 @@ class Side:
 
 def grid_join(left: Side, right: Side, on: Sequence[str]) -> DataFrame:
     """An inner many-to-many join in which a key with many rows is shared among many tasks."""
-    left_cells, right_cells, keys = _grid(left, right, on)
-    return left_cells.join(right_cells.hint("merge"), keys).drop(*keys[len(on) :])
+    left_rows, right_rows, keys = _grid(left, right, on)
+    return left_rows.join(right_rows.hint("merge"), keys).drop(*keys[len(on) :])
 
 
 def reduce_tiles(
@@ -46,7 +46,7 @@ def reduce_tiles(
     ``reducer`` sees two non-empty blocks and returns a summary such as sums or best partners, so
     the pairs of rows are never written out.
     """
-    left_cells, right_cells, keys = _grid(left, right, on)
+    left_rows, right_rows, keys = _grid(left, right, on)
     left_columns, right_columns = left.frame.columns, right.frame.columns
     result = to_arrow_schema(T.StructType.fromDDL(schema))
 
@@ -55,11 +55,12 @@ def reduce_tiles(
             return result.empty_table()
         return reducer(a.select(left_columns), b.select(right_columns)).cast(result)
 
-    return left_cells.groupBy(*keys).cogroup(right_cells.groupBy(*keys)).applyInArrow(reduce_tile, schema)
+    return left_rows.groupBy(*keys).cogroup(right_rows.groupBy(*keys)).applyInArrow(reduce_tile, schema)
 
 
 def _grid(left: Side, right: Side, on: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Copy each row to the grid cells of its key in which its block takes part; also name the cell keys."""
+    """Copy each row to the tiles of its key in which its block takes part; also name the keys of a tile."""
+    left, right = (replace(side, frame=side.frame.dropna(subset=list(on))) for side in (left, right))
 
     def blocks(side: Side, is_left: bool) -> Column:
         return F.ceil(F.count_if(F.col("_is_left") == is_left) / side.rows).cast("int")
@@ -68,13 +69,15 @@ def _grid(left: Side, right: Side, on: Sequence[str]) -> tuple[DataFrame, DataFr
     shapes = keys.groupBy(*on).agg(blocks(left, True).alias("_rows"), blocks(right, False).alias("_columns"))
     if on:
         large, n_large = checkpoint_and_count(shapes.filter("_rows > 1 OR _columns > 1"))
-    single = {"_rows": 1, "_columns": 1} if on else shapes.first().asDict()
+        usual = {"_rows": 1, "_columns": 1}
+    else:
+        large, n_large, usual = None, 0, shapes.first().asDict()
 
-    def cells(side: Side, own: str, other: str) -> DataFrame:
-        if on and n_large:
-            shaped = lookup(side.frame, large, on, "left", rows=n_large).fillna(single)
+    def copy_to_tiles(side: Side, own: str, other: str) -> DataFrame:
+        if n_large:
+            shaped = lookup(side.frame, large, on, "left", rows=n_large).fillna(usual)
         else:
-            shaped = side.frame.withColumns({name: F.lit(count) for name, count in single.items()})
+            shaped = side.frame.withColumns({name: F.lit(count) for name, count in usual.items()})
         block = F.pmod(F.xxhash64(*side.split_by), F.col(f"{own}s")).cast("int")
         partners = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))
         matched = shaped.filter("_rows > 0 AND _columns > 0")
@@ -82,4 +85,4 @@ def _grid(left: Side, right: Side, on: Sequence[str]) -> tuple[DataFrame, DataFr
         # Fresh column identities let both sides of a cogroup come from the same DataFrame.
         return placed.toDF(*placed.columns)
 
-    return cells(left, "_row", "_column"), cells(right, "_column", "_row"), [*on, "_row", "_column"]
+    return copy_to_tiles(left, "_row", "_column"), copy_to_tiles(right, "_column", "_row"), [*on, "_row", "_column"]

@@ -16,6 +16,8 @@ HOT_SHARE = 0.001
 HOT_KEY_SAMPLE = 0.01
 HOT_KEY_SALTS = 256
 
+_INEXACT_TYPES = (T.FractionalType, T.ArrayType, T.MapType, T.StructType)
+
 
 def lookup(
     facts: DataFrame,
@@ -45,13 +47,18 @@ def lookup(
     if not hot:
         return facts.join(table.hint("merge"), on, how)
     salts = F.when(F.xxhash64(*on).isin(hot), HOT_KEY_SALTS).otherwise(1)
-    # The salt depends on the row alone, so a task that is run again sends its rows to the same places.
-    scalars = [field.name for field in facts.schema if isinstance(field.dataType, T.AtomicType)]
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*scalars), salts))
+    # Only exact values decide the salt, so that a task that is run again sends its rows to the same places.
+    exact = [field.name for field in facts.schema if not isinstance(field.dataType, _INEXACT_TYPES)]
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*exact), salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def common_key() -> Column:
+    """A key of 0 for all rows with an ``id``. A literal would be folded away and turn a join into a nested loop."""
+    return F.col("id").bitwiseAND(0)
+
+
 def _hot_keys(facts: DataFrame, on: Sequence[str]) -> list[int]:
     """Hashes of the keys that hold ``HOT_SHARE`` of a sample. They steer salting and never a result."""
     sample = facts.select(F.xxhash64(*on).alias("key")).sample(HOT_KEY_SAMPLE, seed=0)

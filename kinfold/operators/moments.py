@@ -92,7 +92,7 @@ def group_moments(points: DataFrame, by: str | Labeller, *, cross: bool = False)
     parts = points.select("vec", *([by] if named else [])).mapInArrow(summarize_partition, schema)
     cores = points.sparkSession.sparkContext.defaultParallelism
     if cores > FLAT_MERGE_CORES:
-        branch = F.pmod(F.xxhash64("mean"), F.lit(4 * math.isqrt(cores)))
+        branch = F.spark_partition_id() % (4 * math.isqrt(cores))
         parts = parts.withColumn("branch", branch).groupBy("group", "branch").applyInArrow(combine, schema)
     return parts.groupBy("group").applyInArrow(combine, schema)
 

@@ -20,7 +20,7 @@ from kinfold.functions.arrays import Rows, matrix, table
 from kinfold.functions.distances import closest_rows, nearest_center
 from kinfold.operators.copies import collapse_copies
 from kinfold.operators.grid import Side, reduce_tiles
-from kinfold.operators.joins import lookup
+from kinfold.operators.joins import common_key, lookup
 from kinfold.operators.ordering import top_per_group
 from kinfold.runtime import checkpoint, checkpoint_and_count, scratch_table
 
@@ -58,7 +58,7 @@ def nearest_neighbors(points: DataFrame, n: int, recall: float, seed: int) -> Da
 
 def _search(points: DataFrame, count: int, n: int, recall: float, seed: int) -> DataFrame:
     levels = math.ceil(math.log(max(count / CELL_POINTS, 1), LEADERS_PER_CELL))
-    visits = points.withColumns({"cell": F.lit(0).cast("bigint"), "rank": F.lit(1)})
+    visits = points.withColumns({"cell": common_key(), "rank": F.lit(1)})
     truth = _true_neighbors_of_sample(points, n, seed) if levels else None
     for level in range(1, levels + 1):
         leaders = _leaders(visits.filter("rank = 1"), seed + level)
@@ -72,7 +72,7 @@ def _search(points: DataFrame, count: int, n: int, recall: float, seed: int) ->
     if not n_short:
         return found
     # Whoever met too few residents is compared with everybody.
-    everybody = points.withColumn("cell", F.lit(0))
+    everybody = points.withColumn("cell", common_key())
     retried = _closest(lookup(everybody, short, "id", "semi", rows=n_short, unique=True), everybody, n)
     return lookup(found, short, "id", "anti", rows=n_short).unionByName(retried)
 

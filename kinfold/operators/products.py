@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from kinfold.functions.arrays import Columns, table, values
 from kinfold.functions.sparse import Tile
 from kinfold.operators.batches import parcels
-from kinfold.operators.joins import lookup
+from kinfold.operators.joins import common_key, lookup
 from kinfold.runtime import checkpoint, checkpoint_and_count, checkpoint_with, heavy_groups
 
 BLOCK_ITEMS = 8192
@@ -60,7 +60,7 @@ class SparseVectors:
     def of(entries: DataFrame) -> SparseVectors:
         """The vectors of ``entries``, among which there may be zeros, as one group."""
         totals = F.expr("count_if(value != 0) AS n_entries"), F.expr("sum(value * value) AS square")
-        items, n_items = checkpoint_and_count(entries.groupBy("id").agg(*totals).selectExpr("*", "0L AS group"))
+        items, n_items = checkpoint_and_count(entries.groupBy("id").agg(*totals).withColumn("group", common_key()))
         return SparseVectors(entries.filter("value != 0"), items, n_items)
 
     def in_groups(self, groups: DataFrame) -> SparseVectors:

@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.operators.joins import lookup
+from kinfold.operators.joins import common_key, lookup
 from kinfold.operators.products import SparseVectors
 from kinfold.runtime import checkpoint, checkpoint_and_count, concurrently
 
@@ -113,8 +113,8 @@ class RatingMatrix:
 
     def vectors(self) -> SparseVectors:
         """The movies' rows, as one group."""
-        items = self.movies.selectExpr("movie_id AS id", "0L AS group", "n_rated AS n_entries", "square")
-        return SparseVectors(as_entries(self.rated), items, self.n_movies)
+        items = self.movies.selectExpr("movie_id AS id", "n_rated AS n_entries", "square")
+        return SparseVectors(as_entries(self.rated), items.withColumn("group", common_key()), self.n_movies)
 
     @cached_property
     def scaled_vectors(self) -> SparseVectors:

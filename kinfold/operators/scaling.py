@@ -13,6 +13,9 @@ from kinfold.functions.arrays import table, values
 from kinfold.operators.batches import map_vectors
 from kinfold.operators.moments import Moments, total_moments
 
+# From this condition number on, an inverse is made of rounding errors.
+SINGULAR_CONDITION = 1e13
+
 
 @dataclass(frozen=True, eq=False)
 class Scaler:
@@ -83,11 +86,14 @@ class Covariance:
     @cached_property
     def inverse(self) -> np.ndarray | None:
         """The inverse matrix, or None if the covariance is undefined or singular."""
-        width = len(self.scaler.mean)
-        if self.n <= width or np.linalg.matrix_rank(self.matrix, hermitian=True) < width:
+        if self.n <= len(self.scaler.mean):
+            return None
+        try:
+            inverse = np.linalg.inv(self.matrix)
+        except np.linalg.LinAlgError:
             return None
-        inverse = np.linalg.inv(self.matrix)
-        return (inverse + inverse.T) / 2
+        condition = np.linalg.norm(self.matrix, 1) * np.linalg.norm(inverse, 1)
+        return (inverse + inverse.T) / 2 if condition < SINGULAR_CONDITION else None
 
     def weights(self, metric: str) -> np.ndarray:
         """What each squared difference is multiplied by in a scaled distance.

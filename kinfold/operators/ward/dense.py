@@ -7,30 +7,40 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from kinfold.functions.arrays import matrix, slices, table, values
 from kinfold.functions.distances import CACHED_ROWS, squared_distances
 from kinfold.functions.linkage import rounded, ward_cost
 from kinfold.operators.copies import collapse_copies
-from kinfold.operators.ward import passes
+from kinfold.operators.ward.passes import (
+    OFFERS,
+    OUTCOME,
+    alone,
+    block_count,
+    cheapest,
+    cost_limit,
+    fits_one_block,
+    in_blocks,
+    merge_in_passes,
+    merge_rows,
+    with_copies,
+)
 from kinfold.runtime import numbered_groups
 
-_OUTCOME = f"{passes.OUTCOME}, vec array<double>"
-
 
 def ward_tree(points: DataFrame, count: int, max_height: float = math.inf) -> DataFrame:
     """The merges below ``max_height`` of ``count`` points ``(id, vec)``."""
-    if passes.fits_one_block(count):
+    if fits_one_block(count):
         return weighted_ward_tree(points.selectExpr("id", "1L AS n", "vec"), count, max_height)
     copies = collapse_copies(points)
-    return passes.with_copies(weighted_ward_tree(copies.originals, copies.count, max_height), copies, max_height)
+    return with_copies(weighted_ward_tree(copies.originals, copies.count, max_height), copies, max_height)
 
 
 def weighted_ward_tree(clusters: DataFrame, count: int, max_height: float = math.inf) -> DataFrame:
     """The merges of ``count`` clusters ``(id, n, vec)``, each given by its size and centroid."""
-    return passes.merge_in_passes(_Centroids(), clusters.selectExpr("id", "n", "vec", "0D AS cost"), count, max_height)
+    return merge_in_passes(_Centroids(), clusters.selectExpr("id", "n", "vec", "0D AS cost"), count, max_height)
 
 
 def merge_blocks_apart(clusters: DataFrame, order: Sequence[Column | str], max_height: float) -> DataFrame:
@@ -39,23 +49,22 @@ def merge_blocks_apart(clusters: DataFrame, order: Sequence[Column | str], max_h
     Gives one row per input with ``root``, the id it ends up under. Rows that are their own root
     carry the ``n`` and ``vec`` of the merged cluster.
     """
-    tasks, limit = passes.alone(passes.in_blocks(clusters, order)).groupBy("block"), passes.cost_limit(max_height)
-    return tasks.applyInArrow(lambda block: _merge_block(block, limit), _OUTCOME).select("id", "root", "n", "vec")
+    blocks = alone(in_blocks(clusters, order)).groupBy("block")
+    return _merge_each(blocks, cost_limit(max_height)).select("id", "root", "n", "vec")
 
 
 class _Centroids:
     """The ``passes.Space`` of dense vectors."""
 
     def offers(self, blocks: DataFrame, count: int, limit: float) -> DataFrame:
-        n_blocks = passes.block_count(count)
+        n_blocks = block_count(count)
         copies = blocks.withColumn("other", F.expr(f"explode(array_remove(sequence(0, {n_blocks - 1}), block))"))
         low, high = F.least("block", "other"), F.greatest("block", "other")
         tiles = copies.withColumn("tile", (high / 2 * (high - 1) + low).cast("int"))
-        return numbered_groups(tiles, "tile", math.comb(n_blocks, 2)).applyInArrow(_nearest_across_tile, passes.OFFERS)
+        return numbered_groups(tiles, "tile", math.comb(n_blocks, 2)).applyInArrow(_nearest_across_tile, OFFERS)
 
     def merge(self, blocks: DataFrame, count: int, limit: float) -> DataFrame:
-        tasks = numbered_groups(blocks, "block", passes.block_count(count))
-        return tasks.applyInArrow(lambda block: _merge_block(block, limit), _OUTCOME)
+        return _merge_each(numbered_groups(blocks, "block", block_count(count)), limit)
 
     def after(self, live: DataFrame, count: int) -> tuple[_Centroids, DataFrame]:
         return self, live.filter("id = root").drop("root")
@@ -68,17 +77,22 @@ def _nearest_across_tile(tile: pa.Table) -> pa.Table:
     offers = []
     for low in slices(n_low, 8 * CACHED_ROWS):
         costs = rounded(_as_costs(squared_distances(centroids[low], centroids[high]), sizes[low], sizes[high]))
-        offers += [passes.cheapest(ids[low], ids[high], costs), passes.cheapest(ids[high], ids[low], costs.T)]
+        offers += [cheapest(ids[low], ids[high], costs), cheapest(ids[high], ids[low], costs.T)]
     return pa.concat_tables(offers)
 
 
+def _merge_each(blocks: GroupedData, limit: float) -> DataFrame:
+    return blocks.applyInArrow(lambda block: _merge_block(block, limit), f"{OUTCOME}, vec array<double>")
+
+
 def _merge_block(block: pa.Table, limit: float) -> pa.Table:
     block = block.sort_by("id")
     sizes, centroids = values(block, "n"), matrix(block)
     costs = _as_costs(squared_distances(centroids, centroids), sizes, sizes)
+    # A matrix product is only symmetric up to its last digits.
     for row in range(len(costs)):
         costs[row, :row] = costs[:row, row]
-    rows, outcome = passes.merge_rows(block, costs, limit)
+    rows, outcome = merge_rows(block, costs, limit)
     # Averaging offsets from the root keeps the centroid of copies exactly equal to them.
     shift = np.zeros_like(centroids)
     np.add.at(shift, outcome.root, sizes[:, None] * (centroids - centroids[outcome.root]))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from kinfold.functions.arrays import table, values
 from kinfold.functions.linkage import BlockOutcome, merge_block, rounded
 from kinfold.operators.copies import Copies
-from kinfold.operators.joins import lookup
+from kinfold.operators.joins import common_key, lookup
 from kinfold.operators.ordering import with_position
 from kinfold.runtime import checkpoint, scratch_table
 
@@ -92,7 +92,8 @@ def merge_in_passes(space: Space, clusters: DataFrame, count: int, max_height: f
         idle_passes = idle_passes + 1 if count == before else 0
         if idle_passes > 2:
             raise ValueError("Ward merging is stuck; vectors must be finite, and sparse entries positive")
-    outcomes.append(checkpoint(space.merge(alone(clusters.selectExpr("*", "0 AS block")), count, limit)))
+    last_block = alone(clusters.withColumn("block", common_key().cast("int")))
+    outcomes.append(checkpoint(space.merge(last_block, count, limit)))
     merges = reduce(DataFrame.unionByName, outcomes).filter("id != root")
     return merges.selectExpr("partner AS left_id", "id AS right_id", "sqrt(cost) AS height", "n")
 

@@ -96,7 +96,8 @@ class Files(Tables):
         for file_id, records in self.records(kind):
             for record in records:
                 try:
-                    rows.append((file_id, *(parse(field) for parse, field in zip(self.kinds[kind][1], record, strict=True))))
+                    fields = zip(self.kinds[kind][1], record, strict=True)
+                    rows.append((file_id, *(parse(field) for parse, field in fields)))
                 except ValueError:
                     continue
         return rows
@@ -129,7 +130,7 @@ class Files(Tables):
         after = before | {track: vector for _, track, vector in self.load_feature_files()}
         states = [np.array(list(state.values())) for state in (before, after)]
         for place, feature in enumerate(self.features):
-            figures = (figure(state[:, place]) if len(state) else None for figure in (np.mean, np.std) for state in states)
+            figures = (of(state[:, place]) if len(state) else None for of in (np.mean, np.std) for state in states)
             yield feature, len(before), len(after), *figures
 
     def merge_rating_files(self):

@@ -119,7 +119,8 @@ class Movies(Tables):
 
     def cross_validation(self, height=200, folds=10):
         for fold in range(min(folds, len(self.cells))):
-            test, train = self.cells[fold::folds], [cell for place, cell in enumerate(self.cells) if place % folds != fold]
+            test = self.cells[fold::folds]
+            train = [cell for place, cell in enumerate(self.cells) if place % folds != fold]
             yield fold, len(test), DenseModel(train).error(height, test)
 
     def rating_bias_baseline(self):

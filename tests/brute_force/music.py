@@ -69,7 +69,8 @@ class Music(Files):
             divisors = np.where(self.z.any(axis=0), self.z.var(axis=0, ddof=1), np.inf) if len(self.z) > 1 else np.inf
         else:
             divisors = 1 if self.inverse is None else self.inverse.diagonal()
-        return np.array([np.sqrt(((z - seed) ** 2 / divisors).sum(axis=1)) for seed in seeds]).reshape(len(seeds), len(z)).T
+        by_seed = [np.sqrt(((z - seed) ** 2 / divisors).sum(axis=1)) for seed in seeds]
+        return np.array(by_seed).reshape(len(seeds), len(z)).T
 
     def place(self, z, seeds, diagonal=False):
         """``(nearest seed, distance, spread, cluster)`` of each row."""
@@ -119,10 +120,12 @@ class Music(Files):
             return -sum(n / len(items) * np.log(n / len(items)) for n in Counter(items).values())
 
         for k, clusters in self.cuts():
-            pairs = [pair for pair in zip(clusters, self.column("genre")[self.is_small], strict=True) if pair[1] is not None]
+            genres = self.column("genre")[self.is_small]
+            pairs = [pair for pair in zip(clusters, genres, strict=True) if pair[1] is not None]
             leading = sum(n for _, _, n, rank in geometry.ranked_counts(Counter(pairs)) if rank == 1)
             apart = entropy([cluster for cluster, _ in pairs]) + entropy([genre for _, genre in pairs])
-            yield k, len(pairs), leading / len(pairs) if pairs else None, 2 - 2 * entropy(pairs) / apart if apart else None
+            purity = leading / len(pairs) if pairs else None
+            yield k, len(pairs), purity, 2 - 2 * entropy(pairs) / apart if apart else None
 
     def ward_merge_tree(self):
         ids = self.ids[self.is_small]
@@ -132,7 +135,8 @@ class Music(Files):
         for k, clusters in self.cuts():
             for c in range(k):
                 ids, rows = self.ids[self.is_small][clusters == c], self.small[clusters == c]
-                yield from ((k, track, c, distance) for track, distance in zip(ids, geometry.to_mean(rows), strict=True))
+                for track, distance in zip(ids, geometry.to_mean(rows), strict=True):
+                    yield k, track, c, distance
 
     def ward_height_cut(self, heights=(50, 100, 200)):
         for height in heights:
@@ -161,7 +165,8 @@ class Music(Files):
         return geometry.ranked_counts(Counter(pair for pair in pairs if None not in pair))
 
     def diagonal_assignment(self):
-        return [(track, row[3], row[1]) for track, row in zip(self.ids, self.place(self.z, self.seeds, True), strict=True)]
+        placed = self.place(self.z, self.seeds, diagonal=True)
+        return [(track, row[3], row[1]) for track, row in zip(self.ids, placed, strict=True)]
 
     def gate_threshold_sweep(self):
         placed = self.place(self.z, self.seeds)
@@ -190,7 +195,8 @@ class Music(Files):
         for track, *_, cluster in self.catalog_assignment():
             if track in self.tracks and self.tracks[track]["genre"] is None:
                 known = [(genre, n) for c, genre, n, _ in profile if c == cluster]
-                yield track, cluster, *((known[0][0], known[0][1] / sum(n for _, n in known)) if known else (None, None))
+                leader = (known[0][0], known[0][1] / sum(n for _, n in known)) if known else (None, None)
+                yield track, cluster, *leader
 
     def refine_centroids(self):
         seeds, history = self.seeds, []

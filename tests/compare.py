@@ -38,6 +38,6 @@ def assert_tables(actual, expected):
             ours, theirs = ours.flatten(), theirs.flatten()
         ours, theirs = (column.drop_null().to_numpy(zero_copy_only=False) for column in (ours, theirs))
         if ours.dtype.kind == "f":
-            np.testing.assert_allclose(ours, theirs, rtol=TOLERANCE, atol=TOLERANCE, equal_nan=False, err_msg=field.name)
+            np.testing.assert_allclose(ours, theirs, TOLERANCE, TOLERANCE, equal_nan=False, err_msg=field.name)
         else:
             np.testing.assert_array_equal(ours, theirs, err_msg=field.name)

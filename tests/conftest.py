@@ -7,6 +7,16 @@ from tests import made_up
 from tests.brute_force.movies import Movies
 from tests.brute_force.music import Music
 
+# The tests run thousands of tiny stages, on which few partitions and the quick compiler alone do best.
+SESSION = {
+    "spark.master": "local[4]",
+    "spark.default.parallelism": "2",
+    "spark.sql.shuffle.partitions": "2",
+    "spark.buffer.pageSize": "1m",
+    "spark.driver.memory": "2g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+}
+
 TINY_LIMITS = {
     "operators.assignment.SHIPPED_SEEDS": 3,
     "operators.assignment.TILE_POINTS": 40,
@@ -39,7 +49,7 @@ class BruteForce(Music, Movies):
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("kinfold-tests", {"spark.master": "local[4]", "spark.sql.shuffle.partitions": "4"})
+    session = build_session("kinfold-tests", SESSION)
     session.sparkContext.setLogLevel("OFF")
     # No result may depend on the session's time zone.
     session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")

@@ -18,7 +18,7 @@ from kinfold.sources.schemas import SCHEMAS, feature_schema
 FEATURES = [f"{family}_{statistic}_01" for family in ("pitch", "tone") for statistic in ("max", "mean", "std")]
 BIG = 1 << 40
 JANUARY = datetime(2025, 1, 1, tzinfo=UTC)
-TRACK_HEADER = [["", *level] for level in zip(*(name.split("_", 1) for name in SCHEMAS["tracks"].names[1:]), strict=True)]
+TRACK_HEADER = list(zip(("", ""), *(name.split("_", 1) for name in SCHEMAS["tracks"].names[1:]), strict=True))
 FEATURE_HEADER = list(zip(("feature", "statistic", "number"), *(name.split("_") for name in FEATURES), strict=True))
 RATING_HEADER = [("userId", "movieId", "rating", "timestamp")]
 
@@ -123,8 +123,19 @@ def _files(random):
     tracks = files(
         TRACK_HEADER,
         [("track_id", *[""] * 12)],
-        [track(0, title='a, "b"\r\n\nc\\'), track(700, genre="NA", created="2020-02-29 23:59:59"), track(701, title=" ")],
-        [track(0, None, None, " 音 "), track(702, title='"'), track("id7"), track(""), track(703)[:6], (*track(704), "")],
+        [
+            track(0, title='a, "b"\r\n\nc\\'),
+            track(700, genre="NA", created="2020-02-29 23:59:59"),
+            track(701, title=" "),
+        ],
+        [
+            track(0, None, None, " 音 "),
+            track(702, title='"'),
+            track("id7"),
+            track(""),
+            track(703)[:6],
+            (*track(704), ""),
+        ],
         [track(700, title="older"), track(705, created="2021-02-30 00:00:00"), track("1.0"), ("track_id", *[""] * 12)],
     )
     damaged = [(*vector(710)[:-1], value) for value in ("", "NA", "NaN", "inf", "1e999", "1f", "0x1p3", " 1", "error")]

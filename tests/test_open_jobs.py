@@ -1,6 +1,7 @@
 """The jobs with many acceptable answers, against the properties and quality they promise."""
 
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -61,7 +62,8 @@ def test_learned_track_clusters(spark, tables):
 
 def test_approx_catalog_hierarchy(spark, tables):
     z = tables.z
-    result = run(spark, "approx_catalog_hierarchy", tables, "k", "track_id", micro_clusters=min(1024, max(64, len(z) // 4)))
+    micro_clusters = min(1024, max(64, len(z) // 4))
+    result = run(spark, "approx_catalog_hierarchy", tables, "k", "track_id", micro_clusters=micro_clusters)
     ks = range(8, min(16, count_distinct(z)) + 1)
     exact, coarser = ward_scores(z, ks), None
     assert sorted(set(result.k)) == list(ks)
@@ -76,7 +78,8 @@ def test_approx_catalog_hierarchy(spark, tables):
 
 
 def test_approx_nearest_tracks(spark, tables):
-    result, between = run(spark, "approx_nearest_tracks", tables, "track_id", "distance", "neighbor_id"), geometry.distances(tables.z)
+    result = run(spark, "approx_nearest_tracks", tables, "track_id", "distance", "neighbor_id")
+    between = geometry.distances(tables.z)
     assert result.track_id.tolist() == np.repeat(tables.ids, 10).tolist()
     assert result["rank"].tolist() == list(range(1, 11)) * len(tables.ids)
     assert not result.duplicated(["track_id", "neighbor_id"]).any()
@@ -89,7 +92,7 @@ def test_approx_nearest_tracks(spark, tables):
 
 def test_approx_genre_diameter(spark, tables):
     result, exact = run(spark, "approx_genre_diameter", tables, "genre"), tables.genre_extents()
-    z, genre_of = dict(zip(tables.ids, tables.z, strict=True)), dict(zip(tables.ids, tables.column("genre"), strict=True))
+    z, genre_of = (dict(zip(tables.ids, column, strict=True)) for column in (tables.z, tables.column("genre")))
     for row, (genre, n, _, diameter, *_) in zip(result.itertuples(), exact, strict=True):
         assert (row.genre, row.n) == (genre, n)
         assert row.track_a <= row.track_b and genre_of[row.track_a] == genre_of[row.track_b] == genre
@@ -98,10 +101,11 @@ def test_approx_genre_diameter(spark, tables):
 
 
 def test_approx_gate_quantiles(spark, tables):
-    result, genres, ratios = run(spark, "approx_gate_quantiles", tables, "genre", "percent"), list(tables.genre_seeds), {}
+    result = run(spark, "approx_gate_quantiles", tables, "genre", "percent")
+    genres, ratios = list(tables.genre_seeds), {}
     for nearest, distance, spread, _ in tables.place(tables.z, list(tables.genre_seeds.values())):
         ratios.setdefault(genres[nearest], []).append(distance / spread)
-    assert list(zip(result.genre, result.percent, strict=True)) == [(g, p) for g in sorted(ratios) for p in (50, 90, 95, 99)]
+    assert list(zip(result.genre, result.percent, strict=True)) == list(product(sorted(ratios), (50, 90, 95, 99)))
     for row in result.itertuples():
         ranks = np.flatnonzero(np.isclose(sorted(ratios[row.genre]), row.threshold, rtol=1e-9, atol=1e-9)) + 1
         assert row.n == len(ratios[row.genre])
@@ -127,12 +131,15 @@ def test_chunked_summary_clustering(spark, tables, tmp_path):
     assert result.track_id.tolist() == tables.ids.tolist()
     assert ((result.role == "main") == result.cluster.notna()).all()
     assert ((result.role == "side") == result.side_cluster.notna()).all()
-    main = [(int(c), len(rows), z[rows.index].mean(axis=0), z[rows.index].std(axis=0)) for c, rows in result.groupby("cluster")]
+    members = {int(c): z[rows.index] for c, rows in result.groupby("cluster")}
+    main = [(c, len(rows), rows.mean(axis=0), rows.std(axis=0)) for c, rows in members.items()]
     assert_rows(Table(spark, f"{tmp_path}/main_summaries").read(), main)
 
     rest = result[result.role != "main"]
     groups = list(rest.groupby(rest.side_cluster.fillna(rest.track_id)))
-    assert all(first == rows.track_id.min() and (len(rows) > 1) == (rows.role == "side").all() for first, rows in groups)
+    for first, rows in groups:
+        assert first == rows.track_id.min()
+        assert (len(rows) > 1) == (rows.role == "side").all()
     leftovers = [(int(first), len(rows), z[rows.index].mean(axis=0)) for first, rows in groups]
     assert_rows(Table(spark, f"{tmp_path}/leftover_summaries").read(), leftovers)
     if len(result):
