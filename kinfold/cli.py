@@ -42,8 +42,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = vars(parser.parse_args(argv))
     name, folder, tables, output, show = (options.pop(key) for key in ("job", "data", "table", "output", "show"))
-    if not folder and not tables:
-        parser.error("name the inputs with --data or --table")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("kinfold").setLevel(logging.INFO)
 
@@ -51,7 +49,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         result = JOBS[name](build_session(f"kinfold {name}"), data, output, **options)
     except FileNotFoundError as missing:
-        parser.exit(1, f"kinfold: {missing}\n")
+        parser.exit(1, f"kinfold: {missing}{'' if data else '; name the inputs with --data or --table'}\n")
     if show:
         result.show(show, truncate=40)
 

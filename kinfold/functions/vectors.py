@@ -18,9 +18,9 @@ def pack(columns: Sequence[str]) -> Column:
     return F.expr(f"array({quoted})").cast("array<double>")
 
 
-def int_at(numbers: Sequence[int], place: Column | str) -> Column:
-    """The entry of a short list of integers at a place from 0."""
-    return F.get(F.expr(f"array({', '.join(map(str, numbers))})").cast("array<int>"), place)
+def int_at(numbers: Sequence[int], place: str) -> str:
+    """SQL for the entry of a short list of integers at the place, from 0, that a column holds."""
+    return f"int(get(array({', '.join(map(str, numbers))}), {place}))"
 
 
 def is_finite(value: Column) -> Column:

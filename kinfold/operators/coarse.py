@@ -109,7 +109,7 @@ def k_means(
 
     labelled = checkpoint(map_vectors(points, label, "label int, distance double"))
     first = _smallest_ids(labelled, "label")
-    cluster = int_at(dense_ranks(first), "label").alias("cluster")
+    cluster = F.expr(int_at(dense_ranks(first), "label")).alias("cluster")
     return labelled.select("id", cluster, "distance"), replace(model, seeds=means[first.argsort()])
 
 

@@ -77,12 +77,10 @@ class NestedCuts:
 
     def each_cut(self, **leaves: str) -> Column:
         """Expand a row to one per cut, with ``k`` and, under each keyword, the cluster of that leaf column."""
-        cuts = [
-            F.struct(F.lit(k).alias("k"), *(int_at(of_leaf, leaf).alias(name) for name, leaf in leaves.items()))
-            for k, of_leaf in self.clusters.items()
-        ]
+        rows = ([k, *(int_at(of_leaf, leaf) for leaf in leaves.values())] for k, of_leaf in self.clusters.items())
+        cuts = ", ".join(f"struct({', '.join(map(str, row))})" for row in rows)
         fields = ", ".join(f"{name} int" for name in ("k", *leaves))
-        return F.inline(F.array(*cuts).cast(f"array<struct<{fields}>>"))
+        return F.inline(F.expr(f"array({cuts})").cast(f"array<struct<{fields}>>"))
 
 
 def cut_at_counts(tree: DataFrame, ids: DataFrame, count: int, ks: Iterable[int]) -> NestedCuts:

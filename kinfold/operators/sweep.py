@@ -80,7 +80,7 @@ class Sweep:
         radii = self.distances().selectExpr("k", "cluster", "distance AS radius")
         # Points that the coarsest cut separates are never in one cluster.
         coarsest = next(iter(self.cuts.clusters.values()), [])
-        related = _to_leaves(self.members.withColumn("trunk", int_at(coarsest, "leaf")), ["trunk"])
+        related = _to_leaves(self.members.withColumn("trunk", F.expr(int_at(coarsest, "leaf"))), ["trunk"])
         between_leaves = related.groupBy("leaf", "other_leaf").agg(F.max("farthest").alias("diameter"))
         diameters = between_leaves.select(self.cuts.each_cut(cluster="leaf", other="other_leaf"), "diameter")
         both = radii.unionByName(diameters.filter("cluster = other"), allowMissingColumns=True)
