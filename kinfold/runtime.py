@@ -62,7 +62,7 @@ def scratch_table(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFra
     return spark.read.schema(frame.schema).parquet(folder)
 
 
-def spread_small_scan(scan: DataFrame, key: str) -> DataFrame:
+def spread_if_small(scan: DataFrame, key: str) -> DataFrame:
     """Prepare a file scan for several passes.
 
     A scan of a wave or two of tasks, which may well hold all its rows in one of them, is decoded

@@ -10,7 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.functions.vectors import pack
-from kinfold.runtime import spread_small_scan
+from kinfold.runtime import spread_if_small
 from kinfold.sources import deliveries
 from kinfold.sources.csv_records import header_names, records_in_files, records_in_folder
 from kinfold.sources.deliveries import FileKind
@@ -63,7 +63,7 @@ class Inputs:
         if not path.endswith(".parquet") and stored.exists():
             return stored.read().select(*(SCHEMAS[name].names if name in SCHEMAS else ("track_id", "vec")))
         scan = self._scan(self.spark.read, name, path)
-        return spread_small_scan(scan, scan.columns[0]) if passes > 1 else scan
+        return spread_if_small(scan, scan.columns[0]) if passes > 1 else scan
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A Parquet table as a stream of its files, oldest first, in the shape that ``read`` gives."""

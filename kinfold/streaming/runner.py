@@ -18,8 +18,10 @@ from kinfold.sources.tables import Table
 
 FILES_PER_BATCH = 1000
 
+Step = Callable[[DataFrame, int], None]
 
-def drain(run: Run, stream: DataFrame, step: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+
+def drain(run: Run, stream: DataFrame, step: Step, mode: str = "append") -> None:
     """Call ``step(rows, version)`` for each micro-batch until the input is exhausted.
 
     Versions count from 1, which leaves version 0 for a table's initial rows.

@@ -17,11 +17,11 @@ from kinfold.operators.joins import lookup
 from kinfold.operators.moments import group_moments
 from kinfold.plans.music.catalog import K_SEEDS, SUBSET, Catalog
 from kinfold.plans.run import Run
-from kinfold.runtime import concurrently
+from kinfold.runtime import concurrently, spread_if_small
 from kinfold.sources.csv_records import records_in_files
 from kinfold.sources.deliveries import newer_deliveries
 from kinfold.sources.inputs import Data
-from kinfold.streaming.runner import FILES_PER_BATCH, drain, open_table
+from kinfold.streaming.runner import FILES_PER_BATCH, Step, drain, open_table
 
 # A micro-batch moves the centroids in at most this many steps.
 MAX_STEPS = 4
@@ -90,7 +90,7 @@ def stream_cluster_summaries(
         both = lookup(added, stored, "genre", "left", unique=True)
         summaries.upsert(both.selectExpr("genre", "n + coalesce(old.n, 0) AS n", *totals), version)
 
-    drain(run, _usable_tracks(run, files_per_batch), step)
+    _drain_usable_tracks(run, files_per_batch, step)
     rows = per_feature(summaries.read(), run.inputs.features, *sums)
     return rows.selectExpr("genre", "feature", "n", *sums, "z_sum / n AS centroid_value")
 
@@ -136,12 +136,13 @@ def stream_adaptive_clusters(
             rows = zip(range(len(sizes)), sizes, model.seeds, strict=True)
             centroids.replace(small_frame(spark, rows, _CENTROIDS), version)
 
-    drain(run, _usable_tracks(run, files_per_batch), step)
+    _drain_usable_tracks(run, files_per_batch, step)
     return assignments.read()
 
 
-def _usable_tracks(run: Run, files_per_batch: int) -> DataFrame:
-    return run.inputs.stream("track_features", files_per_batch).filter(all_finite("vec"))
+def _drain_usable_tracks(run: Run, files_per_batch: int, step: Step) -> None:
+    stream = run.inputs.stream("track_features", files_per_batch)
+    drain(run, stream, lambda rows, version: step(spread_if_small(rows, "track_id").filter(all_finite("vec")), version))
 
 
 def _genre_model(run: Run) -> tuple[LabelledSeeds, Metric]:
