@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from kinfold.functions.arrays import Columns, codes, matches, pick, run_starts, slices
+from kinfold.functions.arrays import Columns, codes, matches, pick, run_starts, slices, values
 from kinfold.functions.vectors import NOISE
 
 # A strip of this many sums stays in the CPU cache.
@@ -26,23 +28,24 @@ def squared_gaps(squares: np.ndarray, dots: np.ndarray) -> np.ndarray:
 
 
 class Tile:
-    """The entries ``(side, group, id, dim, value)`` of two blocks (``side`` -1 and 1) or of a single one (0).
+    """The vectors of two blocks (``side`` -1 and 1), or of a single block that meets itself (0).
 
-    Entries meet if they agree in ``group`` and ``dim``. The columns named in ``traits`` describe an
-    entry's vector, and every pair gets them as ``<trait>_a`` and ``<trait>_b``.
+    They come in pieces ``(side, group, id, dim, value)``, where the last two are parallel arrays.
+    Entries *meet* if they agree in ``group`` and ``dim``. The columns named in ``traits`` describe a
+    piece's vector, and every pair gets them as ``<trait>_a`` and ``<trait>_b``.
     """
 
-    def __init__(self, entries: Columns, traits: Sequence[str] = ()):
-        self.ids, item = codes(entries["id"])
-        example = np.empty(len(self.ids), dtype=np.intp)
-        example[item] = np.arange(len(item))
-        self.traits = {name: entries[name][example] for name in traits}
+    def __init__(self, pieces: pa.Table, traits: Sequence[str] = ()):
+        self.ids, example, item = np.unique(values(pieces, "id"), return_index=True, return_inverse=True)
+        self.traits = {name: values(pieces, name)[example] for name in traits}
 
-        (_, group), (dims, dim) = codes(entries["group"]), codes(entries["dim"])
-        meeting = group * len(dims) + dim
+        lengths, dim = pc.list_value_length(pieces["dim"]).to_numpy(), values(pieces, "dim")
+        item, group = np.repeat(item, lengths), np.repeat(codes(values(pieces, "group"))[1], lengths)
+        meeting = group * len(dim) + codes(dim)[1]
         order = np.argsort(meeting * len(self.ids) + item)
         self.item, self.meeting = item[order], np.cumsum(run_starts(meeting[order]))
-        self.side, self.dim, self.value = (entries[name][order] for name in ("side", "dim", "value"))
+        self.side = np.repeat(values(pieces, "side"), lengths)[order]
+        self.dim, self.value = dim[order], values(pieces, "value")[order]
 
     def products(self) -> Iterator[Columns]:
         """``(a, b, dot, n_common)`` with ``a < b``, for all vectors whose entries meet."""

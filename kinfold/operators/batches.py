@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from kinfold.functions.arrays import gathered, matrix, table, values
 
-PARCEL_ROWS = 100_000
+PARCEL_ROWS = 400_000
 
 
 def map_vectors(frame: DataFrame, compute: Callable[..., Mapping[str, Any]], schema: str, *using: str) -> DataFrame:

@@ -15,9 +15,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -154,42 +152,47 @@ def _layout(vectors: SparseVectors, is_wanted: Column) -> DataFrame:
 
 
 def _tiles(vectors: SparseVectors, traits: Sequence[str], is_wanted: Column) -> tuple[GroupedData, GroupedData | None]:
-    """The entries grouped by task: those of whole tiles, and those of split tiles if there are any."""
-    place, shape = ("group", "block"), ("light_blocks", "blocks", "shards")
-    payload = tuple(dict.fromkeys(("group", "id", "dim", "value", *traits)))
+    """The vectors' pieces grouped by task: those of whole tiles, and those of split tiles if there are any."""
     layout, figures = checkpoint_with(
         _layout(vectors, is_wanted), load=F.expr("sum(load / size)"), blocks=F.max("blocks"), shards=F.max("shards")
     )
-    load, most_blocks, most_shards = (figure or 1 for figure in figures.values())
+    load, most_blocks, most_shards = (figures[name] or 1 for name in ("load", "blocks", "shards"))
     n_bins = math.ceil(8 * load)
+    described = dict.fromkeys(("group", "id", *traits))
     layout = layout.selectExpr(
-        *dict.fromkeys(("id", *place, *shape, *traits)),
+        *described,
+        *("block", "light_blocks", "blocks", "shards"),
         f"if(load < {SMALL_SHARE} AND blocks = light_blocks, pmod(xxhash64(group), {n_bins}), xxhash64(group)) AS bin",
     )
-    placed = lookup(vectors.entries, layout, "id", rows=vectors.n_items)
-    placed = placed.withColumn("lot", F.expr("pmod(xxhash64(dim), nullif(shards, 1))")).drop("shards")
-
-    def copy_to_tiles(rows: DataFrame, partners: str) -> DataFrame:
-        return rows.withColumn("partner", F.explode(F.expr(partners))).selectExpr(
-            "bin",
-            "least(block, partner) AS low",
-            "greatest(block, partner) AS high",
-            "if(greatest(block, partner) >= light_blocks, lot, NULL) AS shard",
-            "tinyint(sign(block - partner)) AS side",
-            *payload,
-        )
-
-    if most_blocks <= FEW_BLOCKS:
-        tiles = copy_to_tiles(parcels(placed, *payload), "sequence(0, blocks - 1)")
-    else:
-        placed = checkpoint(placed)
-        filled = placed.groupBy("group", "dim").agg(F.collect_set("block").alias("filled_blocks"))
-        tiles = parcels(copy_to_tiles(lookup(placed, filled, ["group", "dim"]), "filled_blocks"), *payload)
+    copies = _pieces(vectors, layout, most_blocks, most_shards).withColumn("partner", F.explode("partners"))
+    tiles = copies.selectExpr(
+        "bin",
+        "least(block, partner) AS low",
+        "greatest(block, partner) AS high",
+        "if(high >= light_blocks AND shards > 1, lot % shards, NULL) AS shard",
+        "tinyint(sign(block - partner)) AS side",
+        *described,
+        *("dim", "value"),
+    )
     n_tiles = n_bins * most_blocks * most_shards
     whole, split = (heavy_groups(tiles.filter(test("shard")), _TILE_KEY, n_tiles) for test in (F.isnull, F.isnotnull))
     return whole, split if most_shards > 1 else None
 
 
+def _pieces(vectors: SparseVectors, layout: DataFrame, most_blocks: int, most_shards: int) -> DataFrame:
+    """Parts of vectors as arrays ``dim`` and ``value``, with their ``layout`` and the blocks they have to meet.
+
+    The dimensions of a piece share a ``lot``, which decides its shard.
+    """
+    entries = vectors.entries.withColumn("lot", F.pmod(F.xxhash64("dim"), F.lit(most_shards)))
+    if most_blocks <= FEW_BLOCKS:
+        placed = lookup(parcels(entries, "dim", "value"), layout, "id", rows=vectors.n_items, sample_from=entries)
+        return placed.withColumn("partners", F.expr("sequence(0, blocks - 1)"))
+    placed = checkpoint(lookup(entries, layout, "id", rows=vectors.n_items))
+    partners = placed.groupBy("group", "dim").agg(F.collect_set("block").alias("partners"))
+    return lookup(placed, partners, ["group", "dim"]).withColumns({"dim": F.array("dim"), "value": F.array("value")})
+
+
 def _summed_products(shards: GroupedData) -> DataFrame:
     parts = _reduce_in_tiles(shards, Tile.products, iter, _PRODUCTS)
     return checkpoint(parts.groupBy("a", "b").agg(F.sum("dot").alias("dot"), F.sum("n_common").alias("n_common")))
@@ -204,12 +207,8 @@ def _reduce_in_tiles(
 ) -> DataFrame:
     reduce_pairs = _as_arrow(reducer, schema)
 
-    def unpack(packed: pa.Table) -> Tile:
-        entries = {name: values(packed, name) for name in ("group", "id", "dim", "value", *traits)}
-        return Tile(entries | {"side": np.repeat(values(packed, "side"), pc.list_value_length(packed["id"]))}, traits)
-
     def reduce_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return reduce_pairs(pairs_of(unpack(pa.Table.from_batches(batches))))
+        return reduce_pairs(pairs_of(Tile(pa.Table.from_batches(batches), traits)))
 
     return tiles.applyInArrow(reduce_tile, schema)
 
