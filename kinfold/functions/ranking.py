@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 
 from kinfold.functions.arrays import Columns, codes, concatenated, pick
@@ -23,19 +21,25 @@ def best_per_row(n: int, *criteria: np.ndarray) -> np.ndarray:
     return above | (level & (level.cumsum(axis=1) <= n - above.sum(axis=1, keepdims=True)))
 
 
-def best_partners(batches: Iterable[Columns], n: int) -> Iterator[Columns]:
-    """From pairs ``(a, b, score, ...)``, each id's ``n`` best: that id as ``a``, the partner as ``b``.
+class BestPartners:
+    """Keeps each id's ``n`` best of the pairs ``(a, b, score, ...)`` that are added.
 
     A pair counts for both of its ends. Among equal scores the smaller partner wins.
     """
-    waiting, size = [], 0
-    for pairs in batches:
-        waiting += [pairs, pairs | {"a": pairs["b"], "b": pairs["a"]}]
-        size += 2 * len(pairs["a"])
-        if size >= CANDIDATES_AT_ONCE:
-            waiting, size = [_best_of_each(concatenated(waiting), n)], 0
-    if waiting:
-        yield _best_of_each(concatenated(waiting), n)
+
+    def __init__(self, n: int):
+        self._n, self._kept, self._unranked = n, [], 0
+
+    def add(self, pairs: Columns) -> None:
+        """Consider some more pairs."""
+        self._kept += [pairs, pairs | {"a": pairs["b"], "b": pairs["a"]}]
+        self._unranked += 2 * len(pairs["a"])
+        if self._unranked >= CANDIDATES_AT_ONCE:
+            self._kept, self._unranked = self.batches(), 0
+
+    def batches(self) -> list[Columns]:
+        """The best pairs so far, with the id as ``a`` and its partner as ``b``."""
+        return [_best_of_each(concatenated(self._kept), self._n)] if self._kept else []
 
 
 def _best_of_each(pairs: Columns, n: int) -> Columns:

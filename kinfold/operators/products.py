@@ -138,12 +138,13 @@ def _layout(vectors: SparseVectors, is_wanted: Column) -> DataFrame:
         F.expr(f"max(n_entries) / {BLOCK_ENTRIES} AS heaviest"),
     )
     loads = totals.filter("is_wanted AND size > 1").withColumn("load", F.greatest("item_load", "entry_load"))
+    # With under four blocks' worth of vectors in all, blocks are only partly filled, to keep more cores busy.
+    fill = min(max(vectors.n_items / BLOCK_ITEMS / 4, 2 * SMALL_SHARE), 1)
     shapes = loads.selectExpr(
         "group",
         "size",
         "load",
-        # A group of under four blocks gets smaller ones, to keep more cores busy.
-        "ceil(greatest(load, least(8 * load, 4))) AS light_blocks",
+        f"ceil(load / {fill}) AS light_blocks",
         "light_blocks + heavy_blocks AS blocks",
         "ceil(greatest(try_divide(heavy_load, heavy_blocks), heaviest)) AS shards",
     )
@@ -157,7 +158,7 @@ def _tiles(vectors: SparseVectors, traits: Sequence[str], is_wanted: Column) ->
         _layout(vectors, is_wanted), load=F.expr("sum(load / size)"), blocks=F.max("blocks"), shards=F.max("shards")
     )
     load, most_blocks, most_shards = (figures[name] or 1 for name in ("load", "blocks", "shards"))
-    n_bins = math.ceil(8 * load)
+    n_bins = math.ceil(load / (2 * SMALL_SHARE))
     described = dict.fromkeys(("group", "id", *traits))
     layout = layout.selectExpr(
         *described,

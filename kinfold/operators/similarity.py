@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.functions.arrays import Columns, pick
-from kinfold.functions.ranking import best_partners
+from kinfold.functions.ranking import BestPartners
 from kinfold.functions.sparse import cosines
 from kinfold.operators.ordering import top_per_group
 from kinfold.operators.products import SparseVectors, reduce_products
@@ -20,9 +20,15 @@ def most_similar(vectors: SparseVectors, n: int) -> DataFrame:
 
     Cosines that agree to nine decimals are ordered by id. A tile emits only its own best matches.
     """
+
+    def best_in_tile(batches: Iterator[Columns]) -> list[Columns]:
+        partners = BestPartners(n)
+        for pairs in batches:
+            partners.add(_scored(pairs))
+        return partners.batches()
+
     schema = "a bigint, b bigint, score double, cosine double, n_common bigint"
-    candidates = reduce_products(vectors, lambda batches: best_partners(map(_scored, batches), n), schema, ["square"])
-    best = top_per_group(candidates, ["a"], [F.desc("score"), "b"], n)
+    best = top_per_group(reduce_products(vectors, best_in_tile, schema, ["square"]), ["a"], [F.desc("score"), "b"], n)
     return best.selectExpr("a AS id", "rank", "b AS neighbor_id", "cosine", "n_common")
 
 

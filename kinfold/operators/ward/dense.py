@@ -26,6 +26,7 @@ from kinfold.operators.ward.passes import (
     merge_in_passes,
     merge_rows,
     with_copies,
+    with_outside,
 )
 from kinfold.runtime import numbered_groups
 
@@ -56,20 +57,23 @@ def merge_blocks_apart(clusters: DataFrame, order: Sequence[Column | str], max_h
 class _Centroids:
     """The ``passes.Space`` of dense vectors."""
 
-    def offers(self, blocks: DataFrame, count: int, limit: float) -> DataFrame:
-        n_blocks = block_count(count)
-        copies = blocks.withColumn("other", F.expr(f"explode(array_remove(sequence(0, {n_blocks - 1}), block))"))
-        low, high = F.least("block", "other"), F.greatest("block", "other")
-        tiles = copies.withColumn("tile", (high / 2 * (high - 1) + low).cast("int"))
-        return numbered_groups(tiles, "tile", math.comb(n_blocks, 2)).applyInArrow(_nearest_across_tile, OFFERS)
-
     def merge(self, blocks: DataFrame, count: int, limit: float) -> DataFrame:
-        return _merge_each(numbered_groups(blocks, "block", block_count(count)), limit)
+        n_blocks = block_count(count)
+        bounded = with_outside(blocks, _offers(blocks, n_blocks), count, limit) if n_blocks > 1 else alone(blocks)
+        return _merge_each(numbered_groups(bounded, "block", n_blocks), limit)
 
     def after(self, live: DataFrame, count: int) -> tuple[_Centroids, DataFrame]:
         return self, live.filter("id = root").drop("root")
 
 
+def _offers(blocks: DataFrame, n_blocks: int) -> DataFrame:
+    """Each cluster's cheapest partners in the other blocks, from one task for every two blocks."""
+    copies = blocks.withColumn("other", F.expr(f"explode(array_remove(sequence(0, {n_blocks - 1}), block))"))
+    low, high = F.least("block", "other"), F.greatest("block", "other")
+    tiles = copies.withColumn("tile", (high / 2 * (high - 1) + low).cast("int"))
+    return numbered_groups(tiles, "tile", math.comb(n_blocks, 2)).applyInArrow(_nearest_across_tile, OFFERS)
+
+
 def _nearest_across_tile(tile: pa.Table) -> pa.Table:
     tile = tile.sort_by([("block", "ascending"), ("id", "ascending")])
     n_low = np.count_nonzero(values(tile, "block") < values(tile, "other"))

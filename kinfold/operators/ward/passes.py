@@ -38,18 +38,16 @@ log = logging.getLogger(__name__)
 BLOCK_CLUSTERS = 4096
 MERGE_ORDER = ("height", "left_id", "right_id")
 
+# A possible next merge of a cluster, and what a pass did to a cluster (see functions.linkage.BlockOutcome).
 OFFERS = "id bigint, cost double, partner bigint"
 OUTCOME = "id bigint, root bigint, partner bigint, cost double, n bigint, live boolean"
 
 
 class Space(Protocol):
-    """Knows where clusters lie. ``blocks`` has ``count`` rows ``(block, id, n)`` with the space's own columns."""
-
-    def offers(self, blocks: DataFrame, count: int, limit: float) -> DataFrame:
-        """``OFFERS`` from other blocks for every cluster, among them its cheapest if that is below ``limit``."""
+    """Knows where clusters lie. Their rows are ``(id, n)`` together with columns of the space's own."""
 
     def merge(self, blocks: DataFrame, count: int, limit: float) -> DataFrame:
-        """The ``OUTCOME`` of merging inside blocks whose rows also have ``outside_cost`` and ``outside_id``."""
+        """The ``OUTCOME`` of steps 2 and 3 for ``count`` clusters that have been given a ``block``."""
 
     def after(self, live: DataFrame, count: int) -> tuple[Space, DataFrame]:
         """The space and the clusters of the next pass, from the outcome's rows that are still live."""
@@ -83,8 +81,7 @@ def merge_in_passes(space: Space, clusters: DataFrame, count: int, max_height: f
     outcomes, idle_passes = [], 0
     while not fits_one_block(count):
         blocks = in_blocks(clusters, next_merge).drop("cost", "partner")
-        bounded = _with_outside(blocks, space.offers(blocks, count, limit), count, limit)
-        outcomes.append(scratch_table(space.merge(bounded, count, limit)))
+        outcomes.append(scratch_table(space.merge(blocks, count, limit)))
         space, clusters = space.after(outcomes[-1].filter("live").drop("live"), count)
         before, count = count, outcomes[-1].filter("live AND id = root").count()
         log.info("Ward pass %d leaves %d of %d clusters live", len(outcomes), count, before)
@@ -92,7 +89,7 @@ def merge_in_passes(space: Space, clusters: DataFrame, count: int, max_height: f
         idle_passes = idle_passes + 1 if count == before else 0
         if idle_passes > 2:
             raise ValueError("Ward merging is stuck; vectors must be finite, and sparse entries positive")
-    last_block = alone(clusters.withColumn("block", common_key().cast("int")))
+    last_block = clusters.withColumn("block", common_key().cast("int"))
     outcomes.append(checkpoint(space.merge(last_block, count, limit)))
     merges = reduce(DataFrame.unionByName, outcomes).filter("id != root")
     return merges.selectExpr("partner AS left_id", "id AS right_id", "sqrt(cost) AS height", "n")
@@ -108,8 +105,17 @@ def with_copies(tree: DataFrame, copies: Copies, max_height: float) -> DataFrame
     return checkpoint(tree.unionByName(merges.filter(F.col("height") < max_height)))
 
 
+def with_outside(blocks: DataFrame, offers: DataFrame, count: int, limit: float) -> DataFrame:
+    """Add ``outside_cost`` and ``outside_id``, each cluster's cheapest of its ``OFFERS`` from other blocks."""
+    best = offers.groupBy("id").agg(F.min(F.struct("cost", "partner")).alias("best"))
+    # Offers at or above the limit may have been left out, so nothing beyond the limit is known.
+    cost = F.least("best.cost", F.lit(limit))
+    outside = best.select("id", cost.alias("outside_cost"), F.col("best.partner").alias("outside_id"))
+    return lookup(blocks, outside, "id", rows=count, unique=True)
+
+
 def alone(blocks: DataFrame) -> DataFrame:
-    """Blocks with nothing outside them."""
+    """``with_outside`` for blocks that have nothing outside them."""
     return blocks.withColumns({"outside_cost": F.lit(math.inf), "outside_id": F.col("id")})
 
 
@@ -124,11 +130,3 @@ def merge_rows(block: pa.Table, costs: np.ndarray, limit: float) -> tuple[pa.Tab
     outcome = merge_block(ids, sizes, costs, outside_cost, outside_id, limit)
     rows = {"id": ids, "root": ids[outcome.root], "partner": outcome.partner, "cost": outcome.cost, "n": outcome.size}
     return table(rows | {"live": outcome.cost[outcome.root] < limit}), outcome
-
-
-def _with_outside(blocks: DataFrame, offers: DataFrame, count: int, limit: float) -> DataFrame:
-    best = offers.groupBy("id").agg(F.min(F.struct("cost", "partner")).alias("best"))
-    # Offers at or above the limit may have been left out, so nothing beyond the limit is known.
-    cost = F.least("best.cost", F.lit(limit))
-    outside = checkpoint(best.select("id", cost.alias("outside_cost"), F.col("best.partner").alias("outside_id")))
-    return lookup(blocks, outside, "id", rows=count, unique=True)

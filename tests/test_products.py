@@ -85,10 +85,12 @@ def test_the_widest_pair_need_not_hold_the_longest_vector(spark, layout):
 @settings(deadline=None, derandomize=True)
 def test_a_task_emits_only_the_best_partners_however_many_tie(scores, n):
     (a, b), scores = np.triu_indices(8, 1), np.float64(scores)
-    batches = [{"a": a[start::3], "b": b[start::3], "score": scores[start::3]} for start in range(3)]
+    partners = ranking.BestPartners(n)
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(ranking, "CANDIDATES_AT_ONCE", 20)
-        (best,) = ranking.best_partners(batches, n)
+        for start in range(3):
+            partners.add({"a": a[start::3], "b": b[start::3], "score": scores[start::3]})
+    (best,) = partners.batches()
     square = np.full((8, 8), -1.0)
     square[a, b] = square[b, a] = scores
     expected = np.argsort(-square, axis=1, kind="stable")[:, : min(n, 7)]
