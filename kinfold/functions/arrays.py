@@ -19,6 +19,11 @@ def values(rows: Rows, name: str) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)
 
 
+def lengths(rows: Rows, name: str) -> np.ndarray:
+    """The length of each array in a column."""
+    return pc.list_value_length(rows[name]).to_numpy()
+
+
 def matrix(rows: Rows, name: str = "vec") -> np.ndarray:
     """A column of equally long vectors as a matrix with one row each."""
     column = rows[name]

@@ -6,9 +6,8 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from kinfold.functions.arrays import Columns, codes, matches, pick, run_starts, slices, values
+from kinfold.functions.arrays import Columns, codes, lengths, matches, pick, run_starts, slices, values
 from kinfold.functions.vectors import NOISE
 
 # A strip of this many sums stays in the CPU cache.
@@ -17,8 +16,8 @@ SUMS_AT_ONCE = 1 << 18
 
 def cosines(pairs: Columns) -> np.ndarray:
     """The cosines of pairs with the trait ``square``; 0 where a vector is empty."""
-    lengths = np.sqrt(pairs["square_a"] * pairs["square_b"])
-    return np.divide(pairs["dot"], lengths, out=np.zeros_like(lengths), where=lengths > 0)
+    norms = np.sqrt(pairs["square_a"] * pairs["square_b"])
+    return np.divide(pairs["dot"], norms, out=np.zeros_like(norms), where=norms > 0)
 
 
 def squared_gaps(squares: np.ndarray, dots: np.ndarray) -> np.ndarray:
@@ -39,12 +38,12 @@ class Tile:
         self.ids, example, item = np.unique(values(pieces, "id"), return_index=True, return_inverse=True)
         self.traits = {name: values(pieces, name)[example] for name in traits}
 
-        lengths, dim = pc.list_value_length(pieces["dim"]).to_numpy(), values(pieces, "dim")
-        item, group = np.repeat(item, lengths), np.repeat(codes(values(pieces, "group"))[1], lengths)
+        sizes, dim = lengths(pieces, "dim"), values(pieces, "dim")
+        item, group = np.repeat(item, sizes), np.repeat(codes(values(pieces, "group"))[1], sizes)
         meeting = group * len(dim) + codes(dim)[1]
         order = np.argsort(meeting * len(self.ids) + item)
         self.item, self.meeting = item[order], np.cumsum(run_starts(meeting[order]))
-        self.side = np.repeat(values(pieces, "side"), lengths)[order]
+        self.side = np.repeat(values(pieces, "side"), sizes)[order]
         self.dim, self.value = dim[order], values(pieces, "value")[order]
 
     def products(self) -> Iterator[Columns]:

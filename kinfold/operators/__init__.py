@@ -2,4 +2,11 @@
 
 Two shapes recur: *points* are ``(id bigint, vec array<double>)`` with unique ids and finite
 vectors of one length, and *cells* are ``(user_id, movie_id, rating)`` with one row per pair.
+
+- Moving rows safely: ``joins``, ``grid``, ``ordering``, ``sampling``, ``batches``, ``copies``
+- Statistics of points: ``moments``, ``scaling``, ``extents``, ``labels``
+- Clustering: ``ward``, ``cuts``, ``sweep``, ``assignment``, ``coarse``, ``chunked``
+- Other models of points: ``discriminant``, ``nearest``
+- Sparse algebra: ``sparse_vectors``, ``tiling``, ``products``, ``similarity``
+- Ratings: ``ratings``, ``prediction``, ``recommendation``, ``factors``
 """

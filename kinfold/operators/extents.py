@@ -22,7 +22,8 @@ from kinfold.operators.batches import map_vectors
 from kinfold.operators.grid import Side, reduce_tiles
 from kinfold.operators.joins import lookup
 from kinfold.operators.moments import group_moments
-from kinfold.operators.products import SparseVectors, entries_fingerprint, reduce_products
+from kinfold.operators.products import reduce_products
+from kinfold.operators.sparse_vectors import SparseVectors, entries_fingerprint
 from kinfold.runtime import checkpoint, checkpoint_and_count
 
 TILE_POINTS = 2048

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -21,11 +21,15 @@ from kinfold.runtime import checkpoint_and_count
 
 @dataclass(frozen=True)
 class Side:
-    """One side of a many-to-many match, cut into blocks of about ``rows`` by a hash of ``split_by``."""
+    """One side of a match, cut into blocks of about ``rows`` by a hash of ``split_by``.
+
+    ``counts_as`` is SQL for the number of rows that a packed row stands for.
+    """
 
     frame: DataFrame
     split_by: Sequence[str]
     rows: int
+    counts_as: str = "1"
 
 
 def grid_join(left: Side, right: Side, on: Sequence[str]) -> DataFrame:
@@ -61,12 +65,13 @@ def reduce_tiles(
 def _grid(left: Side, right: Side, on: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
     """Copy each row to the tiles of its key in which its block takes part; also name the keys of a tile."""
     left, right = (replace(side, frame=side.frame.dropna(subset=list(on))) for side in (left, right))
-
-    def blocks(side: Side, is_left: bool) -> Column:
-        return F.ceil(F.count_if(F.col("_is_left") == is_left) / side.rows).cast("int")
-
-    keys = left.frame.select(*on, F.lit(True).alias("_is_left")).union(right.frame.select(*on, F.lit(False)))
-    shapes = keys.groupBy(*on).agg(blocks(left, True).alias("_rows"), blocks(right, False).alias("_columns"))
+    sizes = left.frame.selectExpr(*on, f"{left.counts_as} AS _left", "0 AS _right").union(
+        right.frame.selectExpr(*on, "0", right.counts_as)
+    )
+    shapes = sizes.groupBy(*on).agg(
+        F.expr(f"int(ceil(coalesce(sum(_left), 0) / {left.rows})) AS _rows"),
+        F.expr(f"int(ceil(coalesce(sum(_right), 0) / {right.rows})) AS _columns"),
+    )
     if on:
         large, n_large = checkpoint_and_count(shapes.filter("_rows > 1 OR _columns > 1"))
         usual = {"_rows": 1, "_columns": 1}

@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 from kinfold.functions.arrays import Columns, run_starts
 from kinfold.functions.sparse import cosines
 from kinfold.operators.joins import lookup
-from kinfold.operators.products import SparseVectors, reduce_neighbors
+from kinfold.operators.products import reduce_neighbors
 from kinfold.operators.ratings import PAIR, RatingMatrix, as_entries
+from kinfold.operators.sparse_vectors import SparseVectors
 from kinfold.runtime import checkpoint, checkpoint_and_count
 
 

@@ -1,75 +1,31 @@
 """Dot products between sparse vectors, as a tiled matrix multiplication.
 
-A self-join on the shared dimension would write a row for every two ratings of a user. Here the
-vectors are dealt into blocks, one task multiplies two blocks, a *tile*, and a *reducer* boils the
-products down in that same task. A very active user is thereby spread over all tiles.
-
-A *heavy* vector, such as a hit movie, can have more entries than a task should read. Heavy vectors
-get blocks of their own, whose tiles are split by dimension into *shards*. Only the products of
-those tiles go through a shuffle, where the shards' sums are added up before the reducer sees them.
+A self-join on the shared dimension would write a row for every two ratings of a user. Here a task
+multiplies two blocks of vectors (``operators.tiling``), and a *reducer* boils the products down in
+that same task. Only the products of tiles that had to be split go through a shuffle, where the
+shards' sums are added up before the reducer sees them.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kinfold.functions.arrays import Columns, table, values
 from kinfold.functions.sparse import Tile
-from kinfold.operators.batches import parcels
-from kinfold.operators.joins import common_key, lookup
-from kinfold.runtime import checkpoint, checkpoint_and_count, checkpoint_with, heavy_groups
-
-BLOCK_ITEMS = 8192
-BLOCK_ENTRIES = 1_500_000
-# A vector with more than this share of BLOCK_ENTRIES is heavy. Groups with less of a block share their tiles.
-SMALL_SHARE = 1 / 16
-# Up to this many blocks, copying an entry to all of them is cheaper than finding those that need it.
-FEW_BLOCKS = 8
+from kinfold.operators.joins import lookup
+from kinfold.operators.sparse_vectors import SparseVectors
+from kinfold.operators.tiling import deal_into_tiles
+from kinfold.runtime import checkpoint, checkpoint_and_count
 
 Reducer = Callable[[Iterator[Columns]], Iterable[Columns | pa.Table]]
 """Turns some batches of pairs into batches of result rows. Which pairs it gets together is left open."""
 
 _PRODUCTS = "a bigint, b bigint, dot double, n_common bigint"
-_TILE_KEY = ("bin", "low", "high", "shard")
-
-
-@dataclass(frozen=True)
-class SparseVectors:
-    """Vectors in long form.
-
-    ``entries`` are ``(id, dim, value)`` with positive values. ``items`` has a row
-    ``(id, group, n_entries, square)`` for each vector, empty ones included, and at most ``n_items``
-    rows; entries of other ids are ignored. ``square`` is the squared length. Only vectors of one
-    ``group`` are ever paired.
-    """
-
-    entries: DataFrame
-    items: DataFrame
-    n_items: int
-
-    @staticmethod
-    def of(entries: DataFrame) -> SparseVectors:
-        """The vectors of ``entries``, among which there may be zeros, as one group."""
-        totals = F.expr("count_if(value != 0) AS n_entries"), F.expr("sum(value * value) AS square")
-        items, n_items = checkpoint_and_count(entries.groupBy("id").agg(*totals).withColumn("group", common_key()))
-        return SparseVectors(entries.filter("value != 0"), items, n_items)
-
-    def in_groups(self, groups: DataFrame) -> SparseVectors:
-        """The same vectors in ``groups`` ``(id, group)``."""
-        items = lookup(self.items.drop("group"), groups, "id", rows=self.n_items, unique=True)
-        return replace(self, items=checkpoint(items))
-
-
-def entries_fingerprint() -> Column:
-    """An aggregate of a vector's entries: 128 bits on which copies agree."""
-    return F.expr("array(bit_xor(xxhash64(dim, value)), bit_xor(xxhash64(1, value, dim)))")
 
 
 def reduce_products(vectors: SparseVectors, reducer: Reducer, schema: str, traits: Sequence[str] = ()) -> DataFrame:
@@ -77,7 +33,7 @@ def reduce_products(vectors: SparseVectors, reducer: Reducer, schema: str, trait
 
     Each column of the items that is named in ``traits`` comes along as ``<trait>_a`` and ``<trait>_b``.
     """
-    whole, split = _tiles(vectors, traits, F.lit(True))
+    whole, split = deal_into_tiles(vectors, traits, F.lit(True))
     reduced = _reduce_in_tiles(whole, Tile.products, reducer, schema, traits)
     if split is None:
         return reduced
@@ -101,7 +57,7 @@ def reduce_neighbors(
     items = lookup(vectors.items, probes.groupBy("id").count(), "id", "left", rows=n_probes, unique=True)
     items = items.withColumn("n_entries", F.expr("n_entries + coalesce(count, 0)"))
     entries = vectors.entries.unionByName(probes.withColumn("value", F.lit(0.0)))
-    whole, split = _tiles(SparseVectors(entries, items, vectors.n_items), traits, F.isnotnull("count"))
+    whole, split = deal_into_tiles(SparseVectors(entries, items, vectors.n_items), traits, F.isnotnull("count"))
 
     own = lookup(vectors.entries, probes, ["id", "dim"], "semi", rows=n_probes, unique=True)
     own = lookup(own, vectors.items.select("id", "square"), "id", rows=vectors.n_items)
@@ -120,80 +76,6 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("stack(2, a, b, b, a) AS (a, b)", *others)
 
 
-def _layout(vectors: SparseVectors, is_wanted: Column) -> DataFrame:
-    """Add each vector's ``block`` and its group's shape. Groups of one, or without a wanted vector, are left out.
-
-    Of a group's ``blocks``, those from ``light_blocks`` on hold the heavy vectors and have ``shards``.
-    ``load`` is the number of full blocks that its other vectors amount to.
-    """
-    items = vectors.items.filter("n_entries > 0")
-    items = items.withColumn("is_heavy", F.col("n_entries") > SMALL_SHARE * BLOCK_ENTRIES)
-    totals = items.groupBy("group").agg(
-        F.bool_or(is_wanted).alias("is_wanted"),
-        F.expr("count(*) AS size"),
-        F.expr(f"count_if(NOT is_heavy) / {BLOCK_ITEMS} AS item_load"),
-        F.expr(f"sum(if(is_heavy, 0, n_entries)) / {BLOCK_ENTRIES} AS entry_load"),
-        F.expr(f"ceil(count_if(is_heavy) / {BLOCK_ITEMS}) AS heavy_blocks"),
-        F.expr(f"sum(if(is_heavy, n_entries, 0)) / {BLOCK_ENTRIES} AS heavy_load"),
-        F.expr(f"max(n_entries) / {BLOCK_ENTRIES} AS heaviest"),
-    )
-    loads = totals.filter("is_wanted AND size > 1").withColumn("load", F.greatest("item_load", "entry_load"))
-    # With under four blocks' worth of vectors in all, blocks are only partly filled, to keep more cores busy.
-    fill = min(max(vectors.n_items / BLOCK_ITEMS / 4, 2 * SMALL_SHARE), 1)
-    shapes = loads.selectExpr(
-        "group",
-        "size",
-        "load",
-        f"ceil(load / {fill}) AS light_blocks",
-        "light_blocks + heavy_blocks AS blocks",
-        "ceil(greatest(try_divide(heavy_load, heavy_blocks), heaviest)) AS shards",
-    )
-    block = "if(is_heavy, light_blocks + pmod(xxhash64(id), blocks - light_blocks), pmod(xxhash64(id), light_blocks))"
-    return lookup(items, shapes, "group", rows=vectors.n_items).withColumn("block", F.expr(block))
-
-
-def _tiles(vectors: SparseVectors, traits: Sequence[str], is_wanted: Column) -> tuple[GroupedData, GroupedData | None]:
-    """The vectors' pieces grouped by task: those of whole tiles, and those of split tiles if there are any."""
-    layout, figures = checkpoint_with(
-        _layout(vectors, is_wanted), load=F.expr("sum(load / size)"), blocks=F.max("blocks"), shards=F.max("shards")
-    )
-    load, most_blocks, most_shards = (figures[name] or 1 for name in ("load", "blocks", "shards"))
-    n_bins = math.ceil(load / (2 * SMALL_SHARE))
-    described = dict.fromkeys(("group", "id", *traits))
-    layout = layout.selectExpr(
-        *described,
-        *("block", "light_blocks", "blocks", "shards"),
-        f"if(load < {SMALL_SHARE} AND blocks = light_blocks, pmod(xxhash64(group), {n_bins}), xxhash64(group)) AS bin",
-    )
-    copies = _pieces(vectors, layout, most_blocks, most_shards).withColumn("partner", F.explode("partners"))
-    tiles = copies.selectExpr(
-        "bin",
-        "least(block, partner) AS low",
-        "greatest(block, partner) AS high",
-        "if(high >= light_blocks AND shards > 1, lot % shards, NULL) AS shard",
-        "tinyint(sign(block - partner)) AS side",
-        *described,
-        *("dim", "value"),
-    )
-    n_tiles = n_bins * most_blocks * most_shards
-    whole, split = (heavy_groups(tiles.filter(test("shard")), _TILE_KEY, n_tiles) for test in (F.isnull, F.isnotnull))
-    return whole, split if most_shards > 1 else None
-
-
-def _pieces(vectors: SparseVectors, layout: DataFrame, most_blocks: int, most_shards: int) -> DataFrame:
-    """Parts of vectors as arrays ``dim`` and ``value``, with their ``layout`` and the blocks they have to meet.
-
-    The dimensions of a piece share a ``lot``, which decides its shard.
-    """
-    entries = vectors.entries.withColumn("lot", F.pmod(F.xxhash64("dim"), F.lit(most_shards)))
-    if most_blocks <= FEW_BLOCKS:
-        placed = lookup(parcels(entries, "dim", "value"), layout, "id", rows=vectors.n_items, sample_from=entries)
-        return placed.withColumn("partners", F.expr("sequence(0, blocks - 1)"))
-    placed = checkpoint(lookup(entries, layout, "id", rows=vectors.n_items))
-    partners = placed.groupBy("group", "dim").agg(F.collect_set("block").alias("partners"))
-    return lookup(placed, partners, ["group", "dim"]).withColumns({"dim": F.array("dim"), "value": F.array("value")})
-
-
 def _summed_products(shards: GroupedData) -> DataFrame:
     parts = _reduce_in_tiles(shards, Tile.products, iter, _PRODUCTS)
     return checkpoint(parts.groupBy("a", "b").agg(F.sum("dot").alias("dot"), F.sum("n_common").alias("n_common")))

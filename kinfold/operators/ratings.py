@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.operators.joins import common_key, lookup
-from kinfold.operators.products import SparseVectors
+from kinfold.operators.sparse_vectors import SparseVectors
 from kinfold.runtime import checkpoint, checkpoint_and_count, concurrently
 
 PAIR = ("user_id", "movie_id")
@@ -94,6 +95,10 @@ class RatingMatrix:
         cells = lookup(self.rated, of_movie, "movie_id", rows=self.n_movies)
         return lookup(cells, of_user, "user_id", rows=self.n_users, sample_from=self.rated)
 
+    def dense_columns(self, user_ids: Sequence[int]) -> DataFrame:
+        """One row per movie with one column for each of a few users, named by their id; gaps are 0."""
+        return self.cells.groupBy("movie_id").pivot("user_id", list(user_ids)).max("rating").fillna(0.0)
+
     def movie_means(self) -> DataFrame:
         """``(movie_id, n_raters, row_mean, rater_mean, norm)``."""
         return self.movies.select(

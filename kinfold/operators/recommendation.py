@@ -1,14 +1,22 @@
-"""Each user's best unrated movies under a ``RatingModel``."""
+"""Each user's best unrated movies under a ``RatingModel``.
+
+Within a cluster, the predictions are a product of two sparse matrices: users by rated movies, and
+rated movies by candidates. It is tiled by user and by candidate, and a tile emits only its best
+candidates for each user.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.functions.arrays import matches, slices, table, values
+from kinfold.functions.arrays import codes, lengths, matches, slices, table, values
 from kinfold.functions.ranking import best_per_row
+from kinfold.operators.batches import parcels
 from kinfold.operators.grid import Side, reduce_tiles
 from kinfold.operators.joins import lookup
 from kinfold.operators.ordering import top_per_group
@@ -17,54 +25,66 @@ from kinfold.operators.products import both_ways, reduce_products
 from kinfold.runtime import checkpoint
 
 TILE_RATINGS = 20_000
-TILE_PRODUCTS = 200_000
+TILE_WEIGHTS = 400_000
 SCORES_AT_ONCE = 1 << 18
 
 
 def recommend(model: RatingModel, n: int, users: DataFrame | None = None) -> DataFrame:
-    """``(user_id, rank, movie_id, prediction)`` for the ``n`` best movies of positive weight.
+    """``(user_id, rank, movie_id, prediction)``: the ``n`` best movies of positive weight for all or some ``users``.
 
-    They are ordered by prediction to nine decimals, then by total weight, then by id. Scoring is a
-    product of two sparse matrices per cluster, tiled by user and by candidate movie, and a tile
-    emits only its ``n`` best candidates for each user. ``users`` ``(user_id)`` may choose who is served.
+    They are ordered by prediction to nine decimals, then by total weight, then by id.
     """
     pairs = reduce_products(model.vectors, iter, "a bigint, b bigint, dot double, group_a bigint", ["group"])
-    products = both_ways(checkpoint(pairs)).toDF("movie_id", "neighbor_id", "dot", "cluster")
-    linked = products.select("movie_id", "cluster").distinct()
+    weights = both_ways(pairs).toDF("movie_id", "neighbor_id", "dot", "cluster")
+    weights = checkpoint(parcels(weights, "neighbor_id", "dot"))
     cells = model.cells if users is None else lookup(model.cells, users, "user_id", "semi")
+    linked = weights.select("movie_id", "cluster").distinct()
     history = checkpoint(lookup(cells, linked, "movie_id", rows=model.n_movies))
     candidates = reduce_tiles(
         Side(history, ["user_id"], TILE_RATINGS),
-        Side(products, ["movie_id"], TILE_PRODUCTS),
+        Side(weights, ["movie_id"], TILE_WEIGHTS, counts_as="size(dot)"),
         ["cluster"],
-        lambda ratings, weights: _best_in_tile(ratings, weights, n),
+        lambda some_history, some_weights: _best_in_tile(some_history, some_weights, n),
         "user_id bigint, movie_id bigint, prediction double, score double, weight double",
     )
     best = top_per_group(candidates, ["user_id"], [F.desc("score"), F.desc("weight"), "movie_id"], n)
     return best.select("user_id", "rank", "movie_id", "prediction")
 
 
-def _best_in_tile(history: pa.Table, products: pa.Table, n: int) -> pa.Table:
-    history, products = history.sort_by("user_id"), products.sort_by("neighbor_id")
-    users, user = np.unique(values(history, "user_id"), return_inverse=True)
-    movies, movie = np.unique(values(products, "movie_id"), return_inverse=True)
-    rated, rating, dot = values(history, "movie_id"), values(history, "rating"), values(products, "dot")
-    first, last = (np.searchsorted(values(products, "neighbor_id"), rated, side=side) for side in ("left", "right"))
-    own_column = np.minimum(np.searchsorted(movies, rated), len(movies) - 1)
-
+def _best_in_tile(history: pa.Table, weights: pa.Table, n: int) -> pa.Table:
     found = []
+    for users, movies, weight, weighted in _sums(history, weights):
+        prediction = np.divide(weighted, weight, out=np.full(weight.shape, -np.inf), where=weight > 0)
+        score = np.rint(prediction * 1e9)
+        best = np.nonzero(best_per_row(n, score, weight) & (weight > 0))
+        keys = {"user_id": users[best[0]], "movie_id": movies[best[1]]}
+        found.append(table(keys | {"prediction": prediction[best], "score": score[best], "weight": weight[best]}))
+    return pa.concat_tables(found).combine_chunks()
+
+
+def _sums(history: pa.Table, weights: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+    """A few users at a time, all candidates, and the matrices of their total weights and weighted ratings.
+
+    A movie that the user has rated gets the weight 0.
+    """
+    history = history.sort_by("user_id")
+    users, user = codes(values(history, "user_id"))
+    rated, rating = values(history, "movie_id"), values(history, "rating")
+
+    movies, movie = codes(values(weights, "movie_id"))
+    movie, neighbor = np.repeat(movie, lengths(weights, "dot")), values(weights, "neighbor_id")
+    by_neighbor = np.argsort(neighbor)
+    movie, neighbor, dot = movie[by_neighbor], neighbor[by_neighbor], values(weights, "dot")[by_neighbor]
+    first, last = (np.searchsorted(neighbor, rated, side) for side in ("left", "right"))
+    is_candidate, own_column = np.isin(rated, movies), np.searchsorted(movies, rated)
+
     for some in slices(len(users), SCORES_AT_ONCE // len(movies)):
         part = slice(*np.searchsorted(user, [some.start, some.stop]))
-        start = (user[part] - some.start) * len(movies)
+        row_start = (user[part] - some.start) * len(movies)
         weight, weighted = np.zeros((2, some.stop - some.start, len(movies)))
         for i, j in matches(first[part], last[part]):
-            cell, dots = start[i] + movie[j], dot[j]
+            cell, dots = row_start[i] + movie[j], dot[j]
             np.add.at(weight.ravel(), cell, dots)
             np.add.at(weighted.ravel(), cell, dots * rating[part][i])
-        weight.ravel()[(start + own_column[part])[movies[own_column[part]] == rated[part]]] = 0
-        prediction = np.divide(weighted, weight, out=np.full(weight.shape, -np.inf), where=weight > 0)
-        score = np.rint(prediction * 1e9)
-        best = np.nonzero(best_per_row(n, score, weight) & (weight > 0))
-        keys = {"user_id": users[some][best[0]], "movie_id": movies[best[1]]}
-        found.append(table(keys | {"prediction": prediction[best], "score": score[best], "weight": weight[best]}))
-    return pa.concat_tables(found).combine_chunks()
+        weight.ravel()[(row_start + own_column[part])[is_candidate[part]]] = 0
+        yield users[some], movies, weight, weighted

@@ -12,7 +12,8 @@ from kinfold.functions.arrays import Columns, pick
 from kinfold.functions.ranking import BestPartners
 from kinfold.functions.sparse import cosines
 from kinfold.operators.ordering import top_per_group
-from kinfold.operators.products import SparseVectors, reduce_products
+from kinfold.operators.products import reduce_products
+from kinfold.operators.sparse_vectors import SparseVectors
 
 
 def most_similar(vectors: SparseVectors, n: int) -> DataFrame:

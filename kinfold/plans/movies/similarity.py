@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from kinfold.functions.times import utc_midnight
 from kinfold.operators.joins import lookup
-from kinfold.operators.products import SparseVectors, pair_products
+from kinfold.operators.products import pair_products
 from kinfold.operators.ratings import PAIR, RatingMatrix, as_entries, current_ratings
 from kinfold.operators.similarity import most_similar, similar_pairs
+from kinfold.operators.sparse_vectors import SparseVectors
 from kinfold.plans.movies.models import genre_clusters, with_cluster
 from kinfold.plans.run import Run
 from kinfold.runtime import checkpoint, checkpoint_and_count, concurrently

@@ -29,15 +29,15 @@ TINY_LIMITS = {
     "operators.nearest.CELL_POINTS": 8,
     "operators.nearest.LEADERS_PER_CELL": 4,
     "operators.nearest.TILE_POINTS": 30,
-    "operators.products.BLOCK_ITEMS": 8,
-    "operators.products.BLOCK_ENTRIES": 40,
-    "operators.products.FEW_BLOCKS": 4,
     "operators.recommendation.TILE_RATINGS": 30,
-    "operators.recommendation.TILE_PRODUCTS": 30,
+    "operators.recommendation.TILE_WEIGHTS": 30,
     "operators.sampling.COPIES_PER_TASK": 7,
     "operators.sampling.DIGITS_PER_STEP": 1,
     "operators.sampling.SORTED_ROWS": 2,
     "operators.sweep.TILE_POINTS": 16,
+    "operators.tiling.BLOCK_ENTRIES": 40,
+    "operators.tiling.BLOCK_ITEMS": 8,
+    "operators.tiling.FEW_BLOCKS": 4,
     "operators.ward.passes.BLOCK_CLUSTERS": 24,
     "plans.movies.prediction.ROWS_PER_TASK": 3,
 }

@@ -3,7 +3,7 @@
 import numpy as np
 
 from kinfold.operators.batches import small_frame
-from kinfold.operators.products import SparseVectors
+from kinfold.operators.sparse_vectors import SparseVectors
 
 
 def points(spark, rows):

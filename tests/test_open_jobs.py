@@ -14,7 +14,7 @@ from tests.compare import assert_rows
 from tests.test_exact_jobs import EXACT_JOBS
 
 
-@pytest.fixture(params=["sample", "awkward", "empty", "beyond_limits"])
+@pytest.fixture(params=["sample", "awkward", "empty", pytest.param("beyond_limits", marks=pytest.mark.slow)])
 def tables(request):
     if request.param == "beyond_limits":
         request.getfixturevalue("tiny_limits")

@@ -29,7 +29,7 @@ GROUPS = np.array([0] * 20 + [-1] * 5 + [2, 2, 3, 3, 4])
 def layout(request, monkeypatch):
     monkeypatch.setattr("kinfold.functions.sparse.SUMS_AT_ONCE", 16)
     for name, value in LAYOUTS[request.param].items():
-        monkeypatch.setattr(f"kinfold.operators.products.{name}", value)
+        monkeypatch.setattr(f"kinfold.operators.tiling.{name}", value)
 
 
 @pytest.fixture(scope="module")

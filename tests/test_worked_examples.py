@@ -79,6 +79,11 @@ def test_the_gate_depends_on_the_point_s_own_spread(spark, threshold, clusters):
     assert [part.n for part in model.member_moments(points)] == [clusters.count(seed) for seed in range(3)]
 
 
+def test_dense_columns_keep_every_movie(spark):
+    expected = [(10, 4, 0), (20, 2, 1), (30, 0, 2), (40, 0, 5), (50, 0, 0), (60, 0, 0)]
+    assert_rows(RatingMatrix.of(cells(spark, CELLS)).dense_columns([1, 3]), expected)
+
+
 def test_prediction_and_its_fallbacks(spark):
     clusters = [(movie, int(movie in (40, 50))) for movie in range(10, 80, 10)]
     matrix = RatingMatrix.of(cells(spark, [*CELLS, (1, 70, 0.0)]))
