@@ -14,7 +14,9 @@ from tests.compare import assert_rows
 from tests.test_exact_jobs import EXACT_JOBS
 
 
-@pytest.fixture(params=["sample", "awkward", "empty", pytest.param("beyond_limits", marks=pytest.mark.slow)])
+@pytest.fixture(
+    params=["sample", "awkward", *(pytest.param(name, marks=pytest.mark.slow) for name in ("empty", "beyond_limits"))]
+)
 def tables(request):
     if request.param == "beyond_limits":
         request.getfixturevalue("tiny_limits")
