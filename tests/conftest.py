@@ -48,8 +48,8 @@ class BruteForce(Music, Movies):
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("kinfold-tests", SESSION)
+def spark(tmp_path_factory):
+    session = build_session("kinfold-tests", SESSION | {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))})
     session.sparkContext.setLogLevel("OFF")
     # No result may depend on the session's time zone.
     session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
