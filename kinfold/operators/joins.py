@@ -11,10 +11,11 @@ from pyspark.sql import types as T
 from kinfold.runtime import checkpoint_with
 
 BROADCAST_BYTES = 64 << 20
-# A key is hot from this share of the rows on, so there are never more than 1 / HOT_SHARE of them.
-HOT_SHARE = 0.001
+# A key gets one salt for this many of its rows, as estimated from a sample.
+ROWS_PER_SALT = 500_000
 HOT_KEY_SAMPLE = 0.01
-HOT_KEY_SALTS = 256
+# Salts grow coarser before more keys than this have several, which bounds the list of them to 24 MB.
+MAX_HOT_KEYS = 1_000_000
 
 _INEXACT_TYPES = (T.FractionalType, T.ArrayType, T.MapType, T.StructType)
 
@@ -32,7 +33,7 @@ def lookup(
     """Join ``facts`` to a ``table`` with few rows per key; ``how`` is inner, left, semi or anti.
 
     The table is broadcast if it is shown to fit in ``BROADCAST_BYTES``. Otherwise both sides are
-    shuffled, and the facts of the keys that a sample shows to be hot are salted over many tasks.
+    shuffled, and the facts of each hot key are salted over as many tasks as their number needs.
     The options only save work:
 
     - ``rows``, an upper bound on the table's row count, spares measuring a table of fixed-width columns;
@@ -43,14 +44,19 @@ def lookup(
     table, size = _sized(table, rows)
     if size <= BROADCAST_BYTES:
         return facts.join(F.broadcast(table), on, how)
-    hot = [] if unique else _hot_keys(facts if sample_from is None else sample_from, on)
-    if not hot:
+    hot = None if unique else _hot_keys(facts if sample_from is None else sample_from, on)
+    if hot is None:
         return facts.join(table.hint("merge"), on, how)
-    salts = F.when(F.xxhash64(*on).isin(hot), HOT_KEY_SALTS).otherwise(1)
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot), F.xxhash64(*on) == F.col("_key"), "left")
+        return marked.withColumn("_salt", salt).drop("_key", "_salts")
+
+    salts = F.coalesce("_salts", F.lit(1))
     # Only exact values decide the salt, so that a task that is run again sends its rows to the same places.
     exact = [field.name for field in facts.schema if not isinstance(field.dataType, _INEXACT_TYPES)]
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*exact), salts))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted = with_salt(facts, F.pmod(F.hash(*exact), salts))
+    copies = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
@@ -59,12 +65,14 @@ def common_key() -> Column:
     return F.col("id").bitwiseAND(0)
 
 
-def _hot_keys(facts: DataFrame, on: Sequence[str]) -> list[int]:
-    """Hashes of the keys that hold ``HOT_SHARE`` of a sample. They steer salting and never a result."""
-    sample = facts.select(F.xxhash64(*on).alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
-    counts, figures = checkpoint_with(sample.groupBy("key").count(), sampled=F.sum("count"))
-    least = max((figures["sampled"] or 0) * HOT_SHARE, 1)
-    return [row.key for row in counts.filter(F.col("count") > least).collect()]
+def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame | None:
+    """The hashes of the keys that need several salts, if any, and how many. They never change a result."""
+    sample = facts.select(F.xxhash64(*on).alias("_key")).sample(HOT_KEY_SAMPLE, seed=0)
+    counts, figures = checkpoint_with(sample.groupBy("_key").count(), sampled=F.sum("count"), most=F.max("count"))
+    per_salt = max(ROWS_PER_SALT * HOT_KEY_SAMPLE, (figures["sampled"] or 0) / MAX_HOT_KEYS)
+    if (figures["most"] or 0) <= per_salt:
+        return None
+    return counts.select("_key", F.ceil(F.col("count") / per_salt).cast("int").alias("_salts")).filter("_salts > 1")
 
 
 def _sized(table: DataFrame, rows: int | None) -> tuple[DataFrame, int]:
@@ -73,7 +81,7 @@ def _sized(table: DataFrame, rows: int | None) -> tuple[DataFrame, int]:
     varying = [
         _varying_bytes(F.col(field.name), field.dataType)
         for field in table.schema
-        if isinstance(field.dataType, T.StringType | T.ArrayType | T.StructType)
+        if isinstance(field.dataType, T.StringType | T.BinaryType | T.ArrayType | T.StructType)
     ]
     if rows is not None and not varying:
         return table, rows * fixed
@@ -83,7 +91,7 @@ def _sized(table: DataFrame, rows: int | None) -> tuple[DataFrame, int]:
 
 def _varying_bytes(column: Column, data_type: T.DataType) -> Column:
     match data_type:
-        case T.StringType():
+        case T.StringType() | T.BinaryType():
             size = F.octet_length(column)
         case T.ArrayType(elementType=T.NumericType()):
             size = 8 * F.array_size(column)

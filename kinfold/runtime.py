@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -40,9 +40,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 def checkpoint_with(frame: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """``checkpoint``, together with some aggregates of the rows that are taken in the same pass."""
-    observation = Observation()
-    saved = checkpoint(frame.observe(observation, *(figure.alias(name) for name, figure in figures.items())))
-    return saved, observation.get
+    return _observed(checkpoint, frame, figures)
 
 
 def checkpoint_and_count(frame: DataFrame) -> tuple[DataFrame, int]:
@@ -62,6 +60,11 @@ def scratch_table(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFra
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def scratch_table_with(frame: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``scratch_table``, together with some aggregates of the rows that are taken in the same pass."""
+    return _observed(scratch_table, frame, figures)
+
+
 def spread_if_small(scan: DataFrame, key: str) -> DataFrame:
     """Prepare a file scan for several passes.
 
@@ -94,6 +97,14 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_once: int
         return [future.result() for future in futures]
 
 
+def _observed(
+    save: Callable[[DataFrame], DataFrame], frame: DataFrame, figures: Mapping[str, Column]
+) -> tuple[DataFrame, dict[str, Any]]:
+    observation = Observation()
+    saved = save(frame.observe(observation, *(figure.alias(name) for name, figure in figures.items())))
+    return saved, observation.get
+
+
 def _task_count(spark: SparkSession, wanted: int) -> int:
     usual = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return max(1, min(wanted, 8 * usual))

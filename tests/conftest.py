@@ -23,8 +23,8 @@ TINY_LIMITS = {
     "operators.cuts.TASK_LINKS": 5,
     "operators.extents.TILE_POINTS": 3,
     "operators.joins.BROADCAST_BYTES": 256,
-    "operators.joins.HOT_KEY_SALTS": 3,
     "operators.joins.HOT_KEY_SAMPLE": 0.5,
+    "operators.joins.ROWS_PER_SALT": 6,
     "operators.moments.FLAT_MERGE_CORES": 0,
     "operators.nearest.CELL_POINTS": 8,
     "operators.nearest.LEADERS_PER_CELL": 4,
