@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinfold.llm import license_rules, secrets
+from kinfold.llm.embedding_duplicates import mark_similar_vectors
 from kinfold.llm.frames import whole_text
+from kinfold.llm.licenses import find_licenses
 from kinfold.llm.near_duplicates import mark_near_duplicates
 from kinfold.llm.packing import pack_documents
 from kinfold.llm.quality import apply_quality_rules
+from kinfold.llm.segmentation import decode_pieces, encode_pieces
 from kinfold.llm.substrings import remove_repeated_passages
 from kinfold.llm.token_counts import count_tokens
 from kinfold.llm.toxicity import ToxicityModel
@@ -27,6 +31,11 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
+def fit_toxicity(spark: SparkSession, data: str) -> ToxicityModel:
+    """The model of the documents in ``data`` whose labels are not held out."""
+    return ToxicityModel.fit(read_table(spark, data), read_table(spark, data, "labels").filter(~is_held_out()))
+
+
 def packed_pieces(spark: SparkSession, data: str, *, tokenizer: str = WORD_TOKENIZER) -> DataFrame:
     """Where each piece of each document lies in the sequences of 2,048 tokens, with a checksum of its ids there."""
     pieces = pack_documents(read_table(spark, data), tokenizer).select("sequence_id", "ids", F.inline("pieces"))
@@ -39,6 +48,40 @@ def near_duplicate_groups(spark: SparkSession, data: str) -> DataFrame:
     return mark_near_duplicates(read_table(spark, data)).select("doc_id", "n_shingles", "component_id", "kept")
 
 
+def secret_spans(spark: SparkSession, data: str) -> DataFrame:
+    """The secrets of each document as ``kind:start:end``, with counts and a digest of the three basic kinds."""
+    kinds = [rule.kind for rule in secrets.BASE_RULES]
+
+    def of_kind(*wanted: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*wanted))
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)))
+
+    return secrets.find_secrets(read_table(spark, data)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def license_labels(spark: SparkSession, data: str) -> DataFrame:
+    """The licenses of each document, and where its three basic phrases stand, whether suppressed or not."""
+    numbers = [license_rules.RULES.index(rule) for rule in license_rules.BASE_RULES]
+    base = F.filter("detections", lambda detection: detection["rule"].isin(numbers))
+    return find_licenses(read_table(spark, data)).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("bigint").alias("n_base"),
+        F.array_min(base["start"]).cast("bigint").alias("first_word"),
+        F.array_max(base["start"]).cast("bigint").alias("last_word"),
+        F.concat_ws(",", F.sort_array(F.array_distinct(base["label"]))).alias("base_labels"),
+        F.concat_ws(",", F.sort_array(F.array_union(base["label"], "licenses"))).alias("labels"),
+        "score",
+    )
+
+
 def repeated_passages(spark: SparkSession, data: str) -> DataFrame:
     """How many words each document loses in runs of 13 that an earlier one has, with a digest of the other words."""
     single_spaced = F.trim(F.regexp_replace(whole_text(), r"[\x09-\x0D][ \x09-\x0D]*| [ \x09-\x0D]+", " "))
@@ -46,11 +89,30 @@ def repeated_passages(spark: SparkSession, data: str) -> DataFrame:
     return remove_repeated_passages(read_table(spark, data)).select("doc_id", "n_words", "n_removed", digest)
 
 
+def piece_segmentations(spark: SparkSession, data: str, *, model: str = PIECE_TOKENIZER, n_best: int = 4) -> DataFrame:
+    """The best segmentations of each document, and whether the best one decodes to the text again."""
+    round_trip = decode_pieces(F.col("ids"), model) == whole_text()
+    return encode_pieces(read_table(spark, data), model, n_best=n_best).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        "ids",
+        "score",
+        "alternatives",
+        round_trip.alias("round_trip"),
+    )
+
+
 def token_counts(spark: SparkSession, data: str, *, tokenizer: str = PIECE_TOKENIZER, limit: int = 4096) -> DataFrame:
     """The bytes and tokens of each document, and whether it has more tokens than ``limit``."""
     return count_tokens(read_table(spark, data), tokenizer).withColumn("over_limit", F.col("n_tokens") > limit)
 
 
+def embedding_groups(spark: SparkSession, data: str) -> DataFrame:
+    """The links and the group of each vector, when those of one label with a cosine of 0.93 or more are linked."""
+    marked = mark_similar_vectors(read_table(spark, data, "embeddings"))
+    return marked.select("vec_id", "n_links", "component_id", "kept")
+
+
 def quality_verdicts(spark: SparkSession, data: str) -> DataFrame:
     """The main quality measures of each document, whether it is too short or repetitive, and the verdict of all rules."""
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -60,6 +122,5 @@ def quality_verdicts(spark: SparkSession, data: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data: str) -> DataFrame:
     """The toxicity of each document, by a model that has not seen the labels of those marked ``held_out``."""
-    docs = read_table(spark, data)
-    model = ToxicityModel.fit(docs, read_table(spark, data, "labels").filter(~is_held_out()))
-    return model.score(docs).select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+    scored = fit_toxicity(spark, data).score(read_table(spark, data))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
