@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.llm.lattice import Lattice, PieceTrie
-from kinfold.llm.spans import let
 from kinfold.llm.tasks import with_text_columns
 from kinfold.llm.tokenizing import SPACE_MARK, TokenizerFile, pieces_stay_in_words
 from kinfold.llm.words import run_sums, string_array, utf8
@@ -54,12 +53,11 @@ def encode_pieces(docs: DataFrame, model: str | os.PathLike, *, n_best: int = 4)
 def decode_pieces(ids: Column, model: str | os.PathLike) -> Column:
     """The text of an array of ids. Null gives null, an id outside the vocabulary nothing, and broken UTF-8 U+FFFD."""
     processor = _load(model)
-    spellings = [_spelling(processor, piece) for piece in range(len(processor))]
-    in_hex = F.split(F.lit(",".join(spelling.hex() for spelling in spellings)), ",")
-    text = F.make_valid_utf8(F.unhex(F.array_join(F.transform(ids, lambda i: F.get(in_hex, i)), "")).cast("string"))
-    if not processor.normalize("a").startswith(SPACE_MARK):
-        return text
-    return let(text, lambda spaced: F.when(spaced.startswith(" "), F.substr(spaced, F.lit(2))).otherwise(spaced))
+    in_hex = F.split(F.lit(",".join(_spelling(processor, piece) for piece in range(len(processor)))), ",")
+    spelled = F.array_join(F.transform(ids, lambda piece: F.get(in_hex, piece)), "")
+    if processor.normalize("a").startswith(SPACE_MARK):
+        spelled = F.regexp_replace(spelled, r"\A_", "")
+    return F.make_valid_utf8(F.unhex(F.replace(spelled, F.lit("_"), F.lit(b" ".hex()))).cast("string"))
 
 
 def ids_after(ids: Column, edits: Column) -> Column:
@@ -77,12 +75,13 @@ def _load(model: str | os.PathLike) -> sentencepiece.SentencePieceProcessor:
     return sentencepiece.SentencePieceProcessor(model_proto=TokenizerFile.read(model).content)
 
 
-def _spelling(processor: sentencepiece.SentencePieceProcessor, piece: int) -> bytes:
+def _spelling(processor: sentencepiece.SentencePieceProcessor, piece: int) -> str:
+    """A piece's bytes in hexadecimal, with ``_`` for a space mark."""
     if processor.is_byte(piece):
-        return bytes.fromhex(processor.id_to_piece(piece)[3:5])
+        return processor.id_to_piece(piece)[3:5]
     if processor.is_control(piece) or processor.is_unknown(piece):
-        return processor.decode([piece]).encode()
-    return processor.id_to_piece(piece).replace(SPACE_MARK, " ").encode()
+        return processor.decode([piece]).encode().hex()
+    return "_".join(part.encode().hex() for part in processor.id_to_piece(piece).split(SPACE_MARK))
 
 
 def _encode(normalized: pa.Array, trie: PieceTrie, n_best: int) -> dict:

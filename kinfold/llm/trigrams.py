@@ -50,7 +50,7 @@ def query_for(pattern: str) -> Query:
 def postings(texts: DataFrame, key: str, vocabulary: Collection[str] | None = None) -> DataFrame:
     """The inverted index ``(trigram, key)`` of the column ``text``: of all trigrams, or of a vocabulary."""
     wanted = "..." if vocabulary is None else _alternatives(sorted(vocabulary))
-    found = F.array_distinct(F.regexp_extract_all("text", F.lit(f"(?is)(?=({wanted}))"), 1))
+    found = F.array_distinct(F.regexp_extract_all("text", F.lit(f"(?is)(?=({wanted}))."), 1))
     return texts.select(F.explode(F.array_distinct(F.transform(found, lambda t: F.lower(t)))).alias("trigram"), key)
 
 
