@@ -13,34 +13,36 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.functions.arrays import matrix, values
 from kinfold.llm.frames import id_and_text
 from kinfold.llm.tasks import LARGE_CHUNK_BYTES, with_text_columns
 from kinfold.llm.words import Words, offsets_of, owners, string_array, utf8
-from kinfold.operators.ordering import top_per_group
-from kinfold.runtime import scratch_table, scratch_table_with
+from kinfold.runtime import concurrently, scratch_table, scratch_table_with
 
 FOLDS = 4
 TOXIC_WORDS = 4096
 ORDINARY_WORDS = 8192
+LONGEST_WORD = 64
 # A word enters the toxic dictionary if it is so many times likelier in a toxic document, with so much log-likelihood.
 LEAST_ODDS = 12
-LEAST_EVIDENCE = 6
+LEAST_EVIDENCE = 7
 # The margins, as shares of the two compressed lengths, and the words in which a burst of hits is counted.
-MARGINS = (0.2, 0.4, 0.55)
+MARGINS = (0.3, 0.5, 0.7)
 BURST_WORDS = 200
 
 # Fences make a whole word one match and anything less two. The filler keeps zstandard from storing a window raw.
 _OPEN, _CLOSE, _FILLER = b"\x01\x02\x03", b"\x04\x05\x06", bytes(32)
+# No match can start in the last eight bytes of a dictionary.
+_UNINDEXED = b"\x07" * 8
 _AS_LETTERS = np.array([byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)], np.uint8)
 
 
@@ -55,7 +57,7 @@ class Dictionaries:
     def of_words(cls, toxic: Iterable[str], ordinary: Iterable[str]) -> Dictionaries:
         """The dictionaries that hold these words. Those listed last are the cheapest to refer to."""
         contents = (b"".join(_OPEN + word.encode() + _CLOSE for word in (*words, "")) for words in (toxic, ordinary))
-        return cls(*(content.rjust(16) for content in contents))
+        return cls(*(content + _UNINDEXED for content in contents))
 
     def margins(self, windows: Sequence[bytes]) -> np.ndarray:
         """How much shorter the toxic dictionary makes each window, from -1 to 1, net of what every window costs."""
@@ -109,7 +111,9 @@ class ToxicityModel:
         The sample is drawn by a hash of the id. Other labels are ignored, and of conflicting ones 1 counts.
         Without any toxic example the model calls nothing toxic.
         """
-        known = labels.filter(F.col("toxic").cast("int").isin(0, 1)).groupBy("doc_id").agg(_is_toxic())
+        usable = labels.filter(F.col("toxic").cast("int").isin(0, 1))
+        known = usable.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+        sizes = dict(known.groupBy("toxic").count().collect())
         toxic, ordinary = (
             known.filter(condition).orderBy(F.xxhash64("doc_id")).limit(max_per_class)
             for condition in ("toxic", "NOT toxic")
@@ -128,7 +132,10 @@ class ToxicityModel:
         )
         rows = scored.select("toxic", "vec").toArrow()
         features = matrix(rows).reshape(len(rows), 1 + 3 * len(MARGINS))
-        return cls(final, tuple(_calibrate(features, values(rows, "toxic"))))
+        weights = _calibrate(features, values(rows, "toxic"))
+        # Undo the shift of the odds that comes from sampling the two classes at different rates.
+        weights[-1] += np.log(max(sizes.get(True, 0), max_per_class) / max(sizes.get(False, 0), max_per_class))
+        return cls(final, tuple(weights))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability of toxicity, and ``predicted``, 1 from a score of 0.5 on.
@@ -146,10 +153,6 @@ class ToxicityModel:
         return np.where(features[:, 0] > 0, _logistic(features @ self.weights[:-1] + self.weights[-1]), 0.0)
 
 
-def _is_toxic() -> Column:
-    return F.max(F.col("toxic").cast("boolean")).alias("toxic")
-
-
 def _train_dictionaries(sample: DataFrame, toxic_share: float) -> list[Dictionaries]:
     """The dictionaries of the sample without each fold in turn, and last those of the whole sample."""
     listed = with_text_columns(sample, _distinct_words, "words array<string>")
@@ -161,8 +164,8 @@ def _train_dictionaries(sample: DataFrame, toxic_share: float) -> list[Dictionar
         for left_out in range(FOLDS + 1)
     )
     by_word = listed.select("toxic", "fold", F.explode("words").alias("word")).groupBy("word")
-    holders = scratch_table(by_word.agg(F.array(*counts).alias("counts")).filter(F.length("word") <= 64))
-    words = holders.select("word", F.posexplode("counts").alias("model", "n")).select("word", "model", "n.*")
+    repeated = by_word.agg(F.array(*counts).alias("counts"), F.count("*").alias("total")).filter("total > 1")
+    holders = scratch_table(repeated.filter(F.length("word") <= LONGEST_WORD))
 
     toxic, ordinary = F.col("toxic"), F.col("ordinary")
     evidence = sum(
@@ -170,12 +173,16 @@ def _train_dictionaries(sample: DataFrame, toxic_share: float) -> list[Dictionar
         for count, share in ((toxic, toxic_share), (ordinary, 1 - toxic_share))
     )
     is_toxic = (toxic * (1 - toxic_share) > LEAST_ODDS * ordinary * toxic_share) & (evidence >= LEAST_EVIDENCE)
-    contents = []
-    for chosen, worth, size in ((is_toxic, evidence, TOXIC_WORDS), (~is_toxic & (ordinary > 1), ordinary, ORDINARY_WORDS)):
-        best = top_per_group(words.filter(chosen), ["model"], [worth.desc(), "word"], size)
-        rows = sorted(best.select("rank", "model", "word").collect(), reverse=True)
-        contents.append([[row.word for row in rows if row.model == model] for model in range(FOLDS + 1)])
-    return list(map(Dictionaries.of_words, *contents))
+
+    def best(model: int, chosen: Column, worth: Column, size: int) -> list[str]:
+        words = holders.select("word", F.col("counts")[model].alias("n")).select("word", "n.*").filter(chosen)
+        return [row.word for row in words.orderBy(worth.desc(), "word").select("word").take(size)][::-1]
+
+    def train(model: int) -> Dictionaries:
+        common = best(model, ~is_toxic & (ordinary > 1), ordinary, ORDINARY_WORDS)
+        return Dictionaries.of_words(best(model, is_toxic, evidence, TOXIC_WORDS), common)
+
+    return concurrently(sample.sparkSession, *(partial(train, model) for model in range(FOLDS + 1)))
 
 
 def _plain_words(texts: pa.Array) -> Words:
