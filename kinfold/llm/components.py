@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinfold.llm.frames import compact
 from kinfold.operators.joins import lookup
 from kinfold.runtime import scratch_table_with
 
@@ -21,8 +22,8 @@ def join_trees(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nda
     return roots
 
 
-def connected_components(links: DataFrame) -> tuple[DataFrame, int]:
-    """For links ``(a, b)``, the rows ``(id, root)`` of all nodes that reach a smaller one, and how many they are.
+def connected_components(links: DataFrame, nodes: int) -> DataFrame:
+    """For links ``(a, b)`` among about so many ``nodes``, the rows ``(id, root)`` of all that reach a smaller one.
 
     Each round hangs a node's smaller neighbors on the least of them, and moves every node up to its
     parent's least neighbor: the small and large stars of Kiveris et al., "Connected Components in
@@ -31,10 +32,10 @@ def connected_components(links: DataFrame) -> tuple[DataFrame, int]:
     downward = links.filter("a != b").selectExpr("greatest(a, b) AS id", "least(a, b) AS root", "true AS moved")
     while True:
         merged = downward.groupBy("id", "root").agg(F.max("moved").alias("moved"))
-        edges, figures = scratch_table_with(merged, rows=F.count("*"), moved=F.count_if("moved"))
+        edges, figures = scratch_table_with(compact(merged, nodes), rows=F.count("*"), moved=F.count_if("moved"))
         edges, rows = edges.drop("moved"), figures["rows"]
         if not figures["moved"]:
-            return edges, rows
+            return edges
         least = edges.groupBy("id").agg(F.min("root").alias("least"))
         hung = lookup(edges, least, "id", rows=rows).selectExpr(
             "if(root = least, id, root) AS id", "least AS root", "root != least AS moved"

@@ -96,7 +96,7 @@ def mark_similar_vectors(vectors: DataFrame, forest: SpillForest = SpillForest()
     count = figures["rows"]
 
     found = scratch_table(_search(originals.drop("high", "low"), count, forest))
-    roots, _ = connected_components(found.selectExpr("id AS a", "root AS b"))
+    roots = connected_components(found.selectExpr("id AS a", "root AS b"), count)
     verdicts = originals.drop("vec")
     for table in (found.groupBy("id").agg(F.sum("links").alias("links")), roots):
         verdicts = lookup(verdicts, table, "id", "left", rows=count, unique=True)

@@ -8,6 +8,8 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ROWS_PER_FILE = 250_000
+
 
 def whole_text() -> Column:
     """The ``text`` column, with null as the empty text."""
@@ -39,3 +41,8 @@ def text_bytes(docs: DataFrame) -> int:
 def shard_count(frame: DataFrame, total: int | None, per_shard: int) -> int:
     """Into how many shards to cut ``total`` units: enough to bound each, and to give every core one."""
     return max(math.ceil((total or 0) / per_shard), frame.sparkSession.sparkContext.defaultParallelism)
+
+
+def compact(frame: DataFrame, rows: int) -> DataFrame:
+    """About so many short ``rows`` in no more partitions than they need, so that saving them leaves few files."""
+    return frame.coalesce(shard_count(frame, rows, ROWS_PER_FILE))

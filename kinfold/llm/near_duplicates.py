@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from kinfold.functions.arrays import lengths, matches, run_starts, slices, values
 from kinfold.llm.components import connected_components, join_trees
-from kinfold.llm.frames import id_and_text, shard_count, spare_name
+from kinfold.llm.frames import compact, id_and_text, shard_count, spare_name
 from kinfold.llm.setsketch import REGISTERS, JointLikelihood, band_width, sketch_sets
 from kinfold.llm.tasks import by_shard, with_text_columns
 from kinfold.llm.words import Words, offsets_of, ranges, run_fingerprints, run_sums
@@ -36,7 +36,7 @@ BLOCK_SKETCHES = 256
 SHARD_SKETCHES = 20_000
 # Verification pairs two blocks of related documents, in which a short one counts as LEAST_SHINGLES.
 BLOCK_SHINGLES = 1 << 18
-LEAST_SHINGLES = 1 << 11
+LEAST_SHINGLES = 1 << 8
 SHARD_SHINGLES = 1 << 21
 
 
@@ -105,14 +105,15 @@ class _Search:
 
     def components(self) -> DataFrame:
         """``(id, root)`` for every document that reaches a smaller one."""
-        firsts = scratch_table(self.sketches.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
+        firsts = self._save(self.sketches.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
         members = self._shared_buckets(self._by_id(self.sketches, firsts.select("doc_id"), "semi", unique=True))
         blocks = self._blocks(members)
         texts = scratch_table(self._by_id(self.texts, blocks.select("doc_id"), "semi", unique=True))
 
-        first_round, _ = connected_components(self._verify(self._leader_pairs(members, blocks), texts, blocks))
+        early = self._verify(self._leader_pairs(members, blocks), texts, blocks)
+        first_round = connected_components(early, self.count)
         late = self._verify(self._open_pairs(self.with_component(members, first_round), blocks), texts, blocks)
-        roots, _ = connected_components(first_round.toDF("a", "b").union(late))
+        roots = connected_components(first_round.toDF("a", "b").union(late), self.count)
 
         of_digest = self.with_component(firsts, roots).select("digest", "component")
         labelled = lookup(self.sketches.select("doc_id", "digest"), of_digest, "digest").filter("component < doc_id")
@@ -130,7 +131,8 @@ class _Search:
         bucket = F.xxhash64("band", F.substring("registers", 2 * width * F.col("band") + 1, 2 * width))
         entries = bands.select(bucket.alias("bucket"), "band", "doc_id")
         ends = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-        return scratch_table(lookup(entries, ends.filter("leader < last").drop("last"), "bucket"))
+        shared = compact(ends.filter("leader < last").drop("last"), self.count * (REGISTERS // width))
+        return scratch_table(lookup(entries, shared, "bucket"))
 
     def _blocks(self, members: DataFrame) -> DataFrame:
         """The members' sketches with a ``block`` of bounded size that keeps related documents together.
@@ -159,7 +161,7 @@ class _Search:
         followers = members.filter("doc_id != leader")
         is_open = (F.min("component") < F.max("component")).alias("is_open")
         buckets = followers.groupBy("bucket").agg(is_open, F.ceil(F.count("*") / BLOCK_SKETCHES).alias("parts"))
-        seats = lookup(followers, buckets.filter("is_open").drop("is_open"), "bucket").select(
+        seats = lookup(followers, compact(buckets.filter("is_open").drop("is_open"), self.count), "bucket").select(
             "*",
             F.pmod(F.xxhash64("doc_id"), "parts").alias("own"),
             F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"),
@@ -170,7 +172,7 @@ class _Search:
 
     def _plausible(self, seats: DataFrame, blocks: DataFrame) -> DataFrame:
         """``(cell, doc_id, partners)``: the pairs in each tile that the sketches do not rule out."""
-        seats, figures = scratch_table_with(seats, rows=F.count("*"))
+        seats, figures = scratch_table_with(compact(seats, self.count), rows=F.count("*"))
         shards, resemblance = shard_count(seats, figures["rows"], SHARD_SKETCHES), self.resemblance
         seated = lookup(blocks, seats, "doc_id", rows=figures["rows"], unique=True)
         return by_shard(seated.withColumn("shard", _shard("tile", shards)), shards).applyInArrow(
@@ -181,12 +183,15 @@ class _Search:
         """Links ``(a, b)`` that connect what the true ones among the pairs connect."""
         needed = pairs.groupBy("cell", "doc_id").agg(F.flatten(F.collect_list("partners")).alias("partners"))
         sized = self._by_id(needed, blocks.select("doc_id", "n_shingles"))
-        needed, figures = scratch_table_with(sized, shingles=F.sum("n_shingles"))
+        needed, figures = scratch_table_with(compact(sized, self.count), shingles=F.sum("n_shingles"))
         shards, resemblance = shard_count(pairs, figures["shingles"], SHARD_SHINGLES), self.resemblance
         orders = needed.groupBy("doc_id", _shard("cell", shards).alias("shard"))
         sent = lookup(texts, orders.agg(F.flatten(F.collect_list("partners")).alias("partners")), "doc_id", unique=True)
         return by_shard(sent, shards).applyInArrow(lambda rows: _verify_pairs(rows, resemblance), "a bigint, b bigint")
 
+    def _save(self, frame: DataFrame) -> DataFrame:
+        return scratch_table(compact(frame, self.count))
+
     def _by_id(self, facts: DataFrame, table: DataFrame, how: str = "inner", unique: bool = False) -> DataFrame:
         return lookup(facts, table, "doc_id", how, rows=self.count, unique=unique)
 
