@@ -1,12 +1,10 @@
 """Find the licenses that a text names or quotes, with DataFrame functions only.
 
-A rule's regular expression runs only on texts that have its keyword, so most texts meet none. The rules
-are data in the plan rather than a branch of it each, which keeps the plan small however many there are.
+A rule's regular expression runs only on texts that have its keyword, so most texts meet none.
 """
 
 from __future__ import annotations
 
-import json
 import string
 from collections.abc import Sequence
 
@@ -15,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kinfold.llm.frames import whole_text, with_fields
 from kinfold.llm.license_rules import RULES, LicenseRule
-from kinfold.llm.spans import let, match_spans, running
+from kinfold.llm.spans import let, match_spans, records, running
 
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 DETECTIONS = "array<struct<start int, end int, rule int, label string, priority int, suppressed boolean>>"
@@ -31,8 +29,7 @@ def find_licenses(docs: DataFrame, rules: Sequence[LicenseRule] = RULES) -> Data
     Each row is scanned alone, and a null text has no words, no detections and a score of 0.
     """
     numbered = [rule._asdict() | {"rule": number} for number, rule in enumerate(rules)]
-    fields = "label string, keyword string, pattern string, priority int, rule int"
-    table = F.from_json(F.lit(json.dumps(numbered)), f"array<struct<{fields}>>")
+    table = records(numbered, "label string, keyword string, pattern string, priority int, rule int")
     keywords = F.split(F.lit(" ".join({rule.keyword: None for rule in rules})), " ")
 
     def scan(words: Column) -> Column:

@@ -7,13 +7,13 @@ regular expression. A rule that implies no trigram is run on every document.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.llm.frames import spare_name, whole_text
-from kinfold.llm.spans import let, match_spans, running
+from kinfold.llm.spans import let, match_spans, records, running
 from kinfold.llm.trigrams import ANY_TEXT, Query, postings, query_for
 from kinfold.operators.joins import lookup
 
@@ -68,15 +68,14 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFr
     queries = {number: query for number, rule in enumerate(rules) if (query := query_for(rule.pattern)) != ANY_TEXT}
     key, suspected = spare_name(), spare_name()
     keyed = docs.withColumn(key, F.xxhash64("doc_id", whole_text()))
-    if queries:
-        candidates = _candidates(keyed.select(key, whole_text().alias("text")), key, queries)
-        keyed = lookup(keyed, candidates.toDF(key, suspected), key, "left", unique=True)
-
-    found = []
-    for number, rule in enumerate(rules):
-        is_candidate = F.array_contains(suspected, number) if number in queries else F.lit(True)
-        found.append(F.when(is_candidate, F.when(whole_text().rlike(rule.pattern), _spans(number, rule))))
-    ordered = F.sort_array(F.flatten(F.array_compact(F.array(*found))))
+    candidates = _candidates(keyed.select(key, whole_text().alias("text")), key, queries)
+    keyed = lookup(keyed, candidates.toDF(key, suspected), key, "left", unique=True)
+
+    numbered = [asdict(rule) | {"number": n, "is_indexed": n in queries} for n, rule in enumerate(rules)]
+    table = records(numbered, "kind string, pattern string, group int, min_length int, number int, is_indexed boolean")
+    to_verify = F.filter(table, lambda rule: ~rule["is_indexed"] | F.array_contains(suspected, rule["number"]))
+    matching = F.filter(to_verify, lambda rule: F.regexp_like(whole_text(), rule["pattern"]))
+    ordered = F.sort_array(F.flatten(F.transform(matching, _spans)))
     secrets = F.transform(ordered, lambda span: F.struct(span["kind"], span["start"], span["end"])).cast(SPANS)
     return keyed.withColumn("secrets", secrets).drop(key, suspected)
 
@@ -95,14 +94,15 @@ def _candidates(texts: DataFrame, key: str, queries: dict[int, Query]) -> DataFr
     index = postings(texts, key, set().union(*(query.trigrams() for query in queries.values())))
     held = index.groupBy(key).agg(F.collect_set("trigram").alias("trigrams"))
     satisfied = (F.when(query.holds_for(F.col("trigrams")), number) for number, query in queries.items())
-    return held.select(key, F.array_compact(F.array(*satisfied)).alias("rules")).filter(F.size("rules") > 0)
+    rules = F.array_compact(F.array(*satisfied).cast("array<int>"))
+    return held.select(key, rules.alias("rules")).filter(F.size("rules") > 0)
 
 
-def _spans(number: int, rule: SecretRule) -> Column:
-    spans = match_spans(whole_text(), F.lit(rule.pattern), group=rule.group)
+def _spans(rule: Column) -> Column:
+    spans = match_spans(whole_text(), rule["pattern"], group=rule["group"])
     return F.transform(
-        F.filter(spans, lambda span: span["end"] - span["start"] >= rule.min_length),
-        lambda span: F.struct(span["start"], F.lit(number), F.lit(rule.kind), span["end"]),
+        F.filter(spans, lambda span: span["end"] - span["start"] >= rule["min_length"]),
+        lambda span: F.struct(span["start"], rule["number"], rule["kind"], span["end"]),
     ).cast("array<struct<start int, number int, kind string, end int>>")
 
 

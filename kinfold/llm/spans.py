@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -13,6 +14,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def records(rows: list[dict], fields: str) -> Column:
+    """A constant array of structs. As data, rules add one node to a plan rather than a branch each."""
+    return F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The running sums, maxima or the like of an array, in a logarithmic number of passes."""
 
@@ -28,7 +34,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
 
 def match_spans(
-    text: Column, pattern: Column, *, group: int = 0, measure: Callable[[Column], Column] = F.length
+    text: Column, pattern: Column, *, group: Column | int = 0, measure: Callable[[Column], Column] = F.length
 ) -> Column:
     """``(start, end)`` of ``group`` in each leftmost match, in the units in which ``measure`` sizes a string.
 

@@ -35,8 +35,8 @@ class Query:
 
     def holds_for(self, trigrams: Column) -> Column:
         """Whether an array of trigrams satisfies it."""
-        met = (F.array_contains(trigrams, p) if isinstance(p, str) else p.holds_for(trigrams) for p in self.parts)
-        return reduce(operator.and_ if self.needs_all else operator.or_, met, F.lit(self.needs_all))
+        met = [F.array_contains(trigrams, p) if isinstance(p, str) else p.holds_for(trigrams) for p in self.parts]
+        return reduce(operator.and_ if self.needs_all else operator.or_, met or [F.lit(self.needs_all)])
 
 
 ANY_TEXT = Query(True, ())
