@@ -35,7 +35,8 @@ SHARD_TEXT_BYTES = 8 << 20
 PASSAGE_WINDOWS = 256
 WORDS_PER_COPY = 100_000
 
-_LEAD_COLUMNS = ("doc_id", "source_id", "first", "last")
+# A lead gives the first and the last window that a passage of a document owes to an earlier one.
+_LEADS = "doc_id bigint, source_id bigint, first bigint, last bigint"
 _PARCELS = "shard int, fingerprints binary, places binary, leads binary"
 _PASSAGES = "shard int, doc_id bigint, first bigint, text string"
 
@@ -72,11 +73,11 @@ def repeated_factors(docs: DataFrame, *, min_words: int = 13) -> DataFrame:
     shards, size = shard_count(docs, text_bytes(docs), SHARD_TEXT_BYTES), PASSAGE_WINDOWS
 
     parcels = map_chunks(texts, partial(_index_chunks, window=min_words, shards=shards, passage=size), _PARCELS)
-    scattered = by_shard(parcels, shards).applyInArrow(
-        lambda shard: _search_shard(shard, size), ", ".join(f"{name} bigint" for name in _LEAD_COLUMNS)
+    gatherers = shard_count(docs, shards, 2)
+    found = by_shard(parcels, shards).applyInArrow(
+        lambda shard: _search_shard(shard, size, gatherers), "shard int, leads binary"
     )
-    by_passage = scattered.groupBy("doc_id", "source_id", F.floor(F.col("first") / size))
-    leads = scratch_table(by_passage.agg(F.min("first").alias("first"), F.max("last").alias("last"))[_LEAD_COLUMNS])
+    leads = scratch_table(by_shard(found, gatherers).applyInArrow(lambda parts: _gather_leads(parts, size), _LEADS))
 
     ordered = lookup(texts, _orders(leads, min_words, shards), "doc_id", unique=True)
     passages = ordered.mapInArrow(lambda batches: map(_cut_passages, batches), _PASSAGES)
@@ -93,7 +94,7 @@ def _index_chunks(chunks: Iterator[pa.RecordBatch], window: int, shards: int, pa
         letters = offsets_of(words.ends - words.starts).view(np.uint64)
         shard_of = mix(fingerprints + letters[first + window] - letters[first]) % shards
         sources = _earliest(fingerprints, doc_ids)
-        leads = _leads(doc_ids, sources, places, passage)
+        leads = _merged(_single_leads(doc_ids, sources, places), passage)
         leads_for = dict(deal(mix(leads[0].view(np.uint64)) % shards))
         new = np.flatnonzero(sources == doc_ids)
         windows_for = {shard: new[chosen] for shard, chosen in deal(shard_of[new])}
@@ -112,12 +113,19 @@ def _index_chunks(chunks: Iterator[pa.RecordBatch], window: int, shards: int, pa
             yield pa.RecordBatch.from_pylist(parcels)
 
 
-def _search_shard(parcels: pa.Table, passage: int) -> pa.Table:
+def _search_shard(parcels: pa.Table, passage: int, gatherers: int) -> pa.Table:
+    """This shard's part of the leads, packed by document. A passage's other windows lie in other shards."""
     fingerprints = np.frombuffer(b"".join(parcels["fingerprints"].to_pylist()), np.uint64)
     doc_ids, places = np.hstack([unpack_integers(packed.as_py(), 2) for packed in parcels["places"]])
-    settled = np.frombuffer(b"".join(parcels["leads"].to_pylist()), np.int64).reshape(-1, len(_LEAD_COLUMNS)).T
-    found = _leads(doc_ids, _earliest(fingerprints, doc_ids), places, passage)
-    return pa.table(list(np.hstack([settled, found])), names=_LEAD_COLUMNS)
+    settled = np.frombuffer(b"".join(parcels["leads"].to_pylist()), np.int64).reshape(-1, 4).T
+    leads = _merged(np.hstack([settled, _single_leads(doc_ids, _earliest(fingerprints, doc_ids), places)]), passage)
+    packed = {to: pack_integers(*leads[:, chosen]) for to, chosen in deal(mix(leads[0].view(np.uint64)) % gatherers)}
+    return pa.table({"shard": pa.array(list(packed), pa.int32()), "leads": pa.array(packed.values(), pa.binary())})
+
+
+def _gather_leads(parts: pa.Table, passage: int) -> pa.Table:
+    leads = _merged(np.hstack([unpack_integers(packed.as_py(), 4) for packed in parts["leads"]]), passage)
+    return pa.table(list(leads), names=["doc_id", "source_id", "first", "last"])
 
 
 def _earliest(fingerprints: np.ndarray, ranks: np.ndarray) -> np.ndarray:
@@ -129,13 +137,17 @@ def _earliest(fingerprints: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     return least
 
 
-def _leads(doc_ids: np.ndarray, sources: np.ndarray, places: np.ndarray, passage: int) -> np.ndarray:
-    """``_LEAD_COLUMNS``: the first and last window that each passage of a document owes to an earlier one."""
+def _single_leads(doc_ids: np.ndarray, sources: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A lead for each repeated window, as a matrix whose rows are the columns of ``_LEADS``."""
     repeated = np.flatnonzero(sources < doc_ids)
-    repeated = repeated[np.lexsort((places[repeated], sources[repeated], doc_ids[repeated]))]
-    doc_ids, sources, places = doc_ids[repeated], sources[repeated], places[repeated]
-    starts = np.flatnonzero(run_starts(doc_ids, sources, places // passage))
-    return np.array([doc_ids[starts], sources[starts], places[starts], np.maximum.reduceat(places, starts)])
+    return np.array([column[repeated] for column in (doc_ids, sources, places, places)])
+
+
+def _merged(leads: np.ndarray, passage: int) -> np.ndarray:
+    """One lead for each passage and source, in order of document."""
+    doc_ids, sources, first, last = leads[:, np.lexsort(leads[2::-1])]
+    starts = np.flatnonzero(run_starts(doc_ids, sources, first // passage))
+    return np.array([doc_ids[starts], sources[starts], first[starts], np.maximum.reduceat(last, starts)])
 
 
 def _orders(leads: DataFrame, window: int, blocks: int) -> DataFrame:
