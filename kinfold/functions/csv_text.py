@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+[^,\n]*+"
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+_OPEN_LINE = rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
 # The spellings of a missing value, and of each type.
 MISSING = ("", "NA")
@@ -33,10 +34,18 @@ def split_records(content: Column) -> Column:
     pieces = F.when(content.contains('"'), F.regexp_extract_all(content, F.lit(_RECORD), 0)).otherwise(
         F.split(content, "\n")
     )
-    records = F.transform(
-        pieces, lambda piece: F.when(piece.endswith("\r"), F.left(piece, F.length(piece) - 1)).otherwise(piece)
-    )
-    return F.array_remove(records, "")
+    return F.array_remove(F.transform(pieces, without_carriage_return), "")
+
+
+def without_carriage_return(line: Column) -> Column:
+    """A line without what is left of a CRLF ending."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def ends_in_quotes(line: Column, *, starts_in_quotes: bool) -> Column:
+    """Whether a quoted field is still open at the end of a line."""
+    reopened = F.concat(F.lit('"'), line) if starts_in_quotes else line
+    return F.when(line.contains('"'), reopened.rlike(_OPEN_LINE)).otherwise(starts_in_quotes)
 
 
 def split_fields(record: Column) -> Column:

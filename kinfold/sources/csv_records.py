@@ -1,20 +1,27 @@
 """Split CSV files with one or more header rows into records, from a table of files or from a folder.
 
 Both readers give *records*: ``file_id``, ``file``, ``delivered_at``, the record's ``text`` and
-``fields``, and ``header``, what the file's header rows say about the layout.
+``fields``, a ``number`` that no other record of the file has, and ``header``, what the file's
+header rows say about the layout.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kinfold.functions.csv_text import split_fields, split_records, without_byte_order_mark
+from kinfold.functions.csv_text import (
+    ends_in_quotes,
+    split_fields,
+    split_records,
+    without_byte_order_mark,
+    without_carriage_return,
+)
 from kinfold.operators.joins import lookup
 from kinfold.operators.ordering import top_per_group
-from kinfold.runtime import checkpoint
+from kinfold.runtime import checkpoint, scratch_table, scratch_table_with
 
 FILE_COLUMNS = ("file_id", "file", "delivered_at")
 # With several header rows the key column has no name of its own, but may be named in a row below them.
@@ -32,7 +39,6 @@ class Layout:
     header_rows: int
     columns: tuple[str, ...]
     fixed: bool = False
-    multiline: bool = False
 
 
 def records_in_files(files: DataFrame, layout: Layout) -> DataFrame:
@@ -51,29 +57,33 @@ def records_in_files(files: DataFrame, layout: Layout) -> DataFrame:
 def records_in_folder(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """The records of a CSV file, or of the files in a folder, as ``records_in_files`` gives them.
 
-    ``file_id`` is a hash of the path and ``delivered_at`` the modification time. Files whose fields
-    may span lines are read whole. The others are read in parallel splits and may be of any size; in
-    them, a line that repeats a header row is skipped like the header itself.
+    ``file_id`` is a hash of the path and ``delivered_at`` the modification time. Files are read line
+    by line in parallel splits, so they may be of any size.
     """
-    text = spark.read.text(path, wholetext=layout.multiline, recursiveFileLookup=True).select(
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_modification_time").alias("delivered_at"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("content"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("number"),
+        F.col("value").alias("text"),
+        ends_in_quotes(F.col("value"), starts_in_quotes=False).alias("opens"),
     )
-    if layout.multiline:
-        return records_in_files(text, layout)
-
-    lines = text.withColumn("text", without_byte_order_mark(F.col("content"))).filter("text != ''")
-    numbered = lines.filter("split_start = 0").withColumn("number", F.monotonically_increasing_id())
-    opening = top_per_group(numbered, ["file_id"], ["number"], layout.header_rows + 2)
-    rows = F.sort_array(F.collect_list(F.struct("rank", "text")))["text"].alias("rows")
-    heads = checkpoint(_with_header(opening.groupBy(*FILE_COLUMNS).agg(rows), layout))
-    digests = F.transform(F.slice("rows", 1, "skipped"), lambda row: F.md5(row))
-    headers = heads.select("file_id", "header", digests.alias("digests"))
-    body = lookup(lines, headers, "file_id").filter(~F.array_contains("digests", F.md5("text")))
-    empty = heads.filter(F.size("rows") <= F.col("skipped")).withColumn("text", F.lit(None).cast("string"))
+    lines, figures = scratch_table_with(text, opens=F.bool_or("opens"))
+    rows = lines.drop("opens")
+    if figures["opens"]:
+        spanning = lines.filter("opens").select("file_id").distinct()
+        joined = scratch_table(_join_lines(lookup(lines, spanning, "file_id", "semi")))
+        rows = lookup(rows, spanning, "file_id", "anti").unionByName(joined)
+    rows = rows.withColumn("text", without_carriage_return(F.col("text"))).filter("text != ''")
+
+    position = F.struct("split", "number").alias("position")
+    opening = top_per_group(rows, ["file_id"], ["split", "number"], layout.header_rows + 2).groupBy(*FILE_COLUMNS)
+    opening = opening.agg(F.sort_array(F.collect_list(F.struct(position, "text"))).alias("opening"))
+    heads = checkpoint(_with_header(opening.withColumn("rows", F.col("opening.text")), layout))
+    starts = heads.select("file_id", "header", F.get("opening", "skipped")["position"].alias("start"))
+    body = lookup(rows, starts, "file_id").filter(position >= F.col("start"))
+    empty = heads.filter(F.size("rows") <= F.col("skipped")).selectExpr("*", "NULL AS number", "string(NULL) AS text")
     return _with_fields(body).union(_with_fields(empty))
 
 
@@ -84,6 +94,42 @@ def header_names(spark: SparkSession, path: str, header_rows: int) -> list[str]:
     return spark.range(1).select(_names(rows, header_rows)).first()[0] or []
 
 
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """Join the lines that a quoted field spans. No task sees more than one split of a file.
+
+    Each split works out where its records end both if it starts inside quotes and if it does not. The
+    splits' last lines then tell which is the case. Quotes that are never closed are plain characters.
+    """
+    file, splits = Window.partitionBy("file_id").orderBy("split"), ["file_id", "split"]
+    split = Window.partitionBy(*splits).orderBy("number")
+    lines = lines.withColumn("stays_open", ends_in_quotes(F.col("text"), starts_in_quotes=True))
+    lines = scratch_table(_in_quotes_so_far(lines, split))
+    ends = lines.groupBy(*splits).agg(*(F.max_by(name, "number").alias(name) for name in ("opens", "stays_open")))
+    entered = _in_quotes_so_far(ends, file).select(*splits, F.lag("opens", 1, False).over(file).alias("starts_open"))
+    lines = lookup(lines, entered, splits).withColumn("closes", F.expr("NOT if(starts_open, stays_open, opens)"))
+
+    closed_at = F.when(F.col("closes"), F.struct("split", "number"))
+    from_behind = Window.partitionBy("file_id").orderBy(F.desc("split")).rowsBetween(Window.unboundedPreceding, -1)
+    firsts = lines.groupBy(*splits).agg(F.min(closed_at).alias("first"))
+    later = firsts.select(*splits, F.min("first").over(from_behind).alias("later"))
+    own = F.min(closed_at).over(Window.partitionBy(*splits).orderBy(F.desc("number")))
+    ended = lookup(lines, later, splits).withColumn("end", F.coalesce(own, "later", F.struct("split", "number")))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("split", "number", "text")))["text"], "\n")
+    return ended.groupBy(*FILE_COLUMNS, "end").agg(text.alias("text")).select(*FILE_COLUMNS, "end.*", "text")
+
+
+def _in_quotes_so_far(parts: DataFrame, order: WindowSpec) -> DataFrame:
+    """``opens`` and ``stays_open`` say how a part ends if it starts outside or inside quotes; make them cumulative.
+
+    A part keeps the state, flips it, or ends in the same one either way, after which only the flips count.
+    """
+    opens, stays_open = F.col("opens"), F.col("stays_open")
+    counted = parts.withColumn("flipped", F.count_if(opens & ~stays_open).over(order) % 2 == 1)
+    settled = F.last(F.when(opens == stays_open, opens != F.col("flipped")), ignorenulls=True).over(order)
+    states = {name: F.coalesce(settled, F.lit(name != "opens")) != F.col("flipped") for name in ("opens", "stays_open")}
+    return counted.withColumns(states).drop("flipped")
+
+
 def _names(rows: Column, header_rows: int) -> Column:
     levels = F.transform(F.slice(rows, 1, header_rows), split_fields)
     if header_rows == 1:
@@ -106,12 +152,11 @@ def _with_header(files: DataFrame, layout: Layout) -> DataFrame:
         found = places.cast("array<int>").alias("places")
     has_key_row = F.get("rows", layout.header_rows).rlike(_KEY_ROW)
     return files.withColumn("names", _names(F.col("rows"), layout.header_rows)).select(
-        *FILE_COLUMNS,
-        "rows",
+        *files.columns,
         F.struct(F.size(names).alias("width"), found).alias("header"),
         F.when(has_key_row, layout.header_rows + 1).otherwise(layout.header_rows).alias("skipped"),
     )
 
 
 def _with_fields(records: DataFrame) -> DataFrame:
-    return records.select(*FILE_COLUMNS, "header", "text", split_fields(F.col("text")).alias("fields"))
+    return records.select(*FILE_COLUMNS, "header", "number", "text", split_fields(F.col("text")).alias("fields"))

@@ -26,7 +26,7 @@ RATING_RANGE = (0, 5)
 class Delivery:
     """Parsed records. ``good`` has ``file_id``, ``delivered_at`` and the typed columns.
 
-    ``quarantine`` ``(file_id, file, reason, record)`` has every other record with its original text.
+    ``quarantine`` ``(file_id, file, number, reason, record)`` has every other record with its original text.
     """
 
     good: DataFrame
@@ -49,7 +49,7 @@ def _parse_tracks(records: DataFrame) -> Delivery:
             faults["bad_id"] = F.isnull(KEY_COLUMN)
         elif column.dataType != T.StringType():
             faults[f"bad_{column.name}"] = F.isnull(column.name) & ~is_missing(_field(place))
-    return _sort_out(records, F.array_max("header.places") > 0, columns, faults)
+    return _sort_out(records, F.array_min("header.places") >= 0, columns, faults)
 
 
 def _parse_features(records: DataFrame) -> Delivery:
@@ -77,7 +77,7 @@ def _parse_ratings(records: DataFrame) -> Delivery:
     return _sort_out(records, F.array_min("header.places") >= 0, columns, faults)
 
 
-TRACK_FILES = FileKind(Layout(2, tuple(SCHEMAS["tracks"].names), multiline=True), _parse_tracks)
+TRACK_FILES = FileKind(Layout(2, tuple(SCHEMAS["tracks"].names)), _parse_tracks)
 RATING_FILES = FileKind(Layout(1, RATING_HEADER), _parse_ratings)
 
 
@@ -111,8 +111,8 @@ def _sort_out(
     reason = F.coalesce(*(F.when(fault, name) for name, fault in faults.items()))
     judged = records.filter("text IS NOT NULL").withColumns(dict(columns)).withColumn("reason", reason)
     record = F.when(F.isnotnull("reason"), F.col("text")).alias("record")
-    parsed = checkpoint(judged.select(*FILE_COLUMNS, "reason", record, *columns))
+    parsed = checkpoint(judged.select(*FILE_COLUMNS, "number", "reason", record, *columns))
     return Delivery(
         parsed.filter("reason IS NULL").select("file_id", "delivered_at", *columns),
-        parsed.filter("reason IS NOT NULL").select("file_id", "file", "reason", "record"),
+        parsed.filter("reason IS NOT NULL").select("file_id", "file", "number", "reason", "record"),
     )
