@@ -49,7 +49,7 @@ class MicroClusters:
         model = SeedModel(Metric.euclidean(scaler), even, threshold=None)
         model = replace(model, seeds=np.vstack([even, _draw(drawn, model.assign(drawn), size // 2, scaler)]))
         parts = model.member_moments(points)
-        for _ in range(MICRO_PASSES - 1 if len(model.seeds) == size else 0):
+        for _ in range(MICRO_PASSES - 1):
             model = model.moved_to(parts)
             parts = model.member_moments(points)
         return MicroClusters(model, parts)
@@ -81,13 +81,13 @@ def coarse_cuts(points: DataFrame, scaler: Scaler, ks: Iterable[int], micro_clus
 
 
 def k_means(
-    points: DataFrame, scaler: Scaler, k: int, seed: int, tolerance: float = 0.01, max_passes: int = 50
+    points: DataFrame, scaler: Scaler, k: int, seed: int, tolerance: float = 0.01, max_passes: int = 300
 ) -> tuple[DataFrame, SeedModel]:
     """``k`` non-empty clusters, or one per distinct vector if fewer, numbered by smallest id.
 
     Lloyd's passes start from the Ward cut of the micro-clusters and end once at most a share
-    ``tolerance`` of the points is nearer to another cluster's mean. Returns
-    ``(id, cluster, distance)``, with the distance to the mean of the cluster, and those means.
+    ``tolerance`` of the points is nearer to another cluster's mean; not getting there is an error.
+    Returns ``(id, cluster, distance)``, with the distance to the mean of the cluster, and those means.
     """
     micro = MicroClusters.fit(points, scaler, MICRO_CLUSTERS_PER_MEAN * k, seed)
     k = min(k, micro.count)
@@ -101,6 +101,8 @@ def k_means(
         if all(part.n for part in members) and changed <= tolerance * sum(part.n for part in members):
             break
         model, members = moved, moved_members
+    else:
+        raise RuntimeError(f"k-means has not settled to a tolerance of {tolerance} after {max_passes} passes")
     means = model.moved_to(members).seeds
 
     def label(rows):

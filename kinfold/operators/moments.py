@@ -17,6 +17,7 @@ from kinfold.functions.arrays import Rows, matrix, table, values
 
 # Up to this many cores, one task per group combines the partial results. Beyond it they form a tree.
 FLAT_MERGE_CORES = 64
+MOMENTS = "n bigint, mean array<double>, scatter array<double>"
 
 Labeller = Callable[[np.ndarray], np.ndarray]
 
@@ -62,6 +63,26 @@ class Moments:
         return np.sqrt(squares / max(self.n, 1))
 
 
+class Tally:
+    """The moments of each label within one task."""
+
+    def __init__(self, cross: bool = False):
+        self._cross, self._found = cross, {}
+
+    def add(self, rows: np.ndarray, labels: pa.Array) -> None:
+        """Count in some more vectors."""
+        labels = labels.dictionary_encode("encode")
+        codes = labels.indices.to_numpy()
+        members = np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes))[:-1])
+        for label, places in zip(labels.dictionary, members, strict=True):
+            part = Moments.of(rows[places], self._cross)
+            self._found[label] = self._found[label] + part if label in self._found else part
+
+    def batches(self) -> list[pa.RecordBatch]:
+        """Rows ``(group, n, mean, scatter)`` for ``combine_moments``."""
+        return _to_rows(pa.array(list(self._found)), self._found.values()).to_batches() if self._found else []
+
+
 def group_moments(points: DataFrame, by: str | Labeller, *, cross: bool = False) -> DataFrame:
     """One row ``(group, n, mean, scatter)`` per group of vectors.
 
@@ -69,37 +90,51 @@ def group_moments(points: DataFrame, by: str | Labeller, *, cross: bool = False)
     Each partition is summarized first, so the size of a group does not affect the shuffle.
     """
     named = isinstance(by, str)
-    group_type = points.schema[by].dataType.simpleString() if named else "int"
-    schema = f"group {group_type}, n bigint, mean array<double>, scatter array<double>"
+    schema = f"group {points.schema[by].dataType.simpleString() if named else 'int'}, {MOMENTS}"
 
     def summarize_partition(batches):
-        found: dict[pa.Scalar, Moments] = {}
+        tally = Tally(cross)
         for batch in filter(len, batches):
             rows = matrix(batch)
-            labels = (batch[by] if named else pa.array(by(rows), pa.int32())).dictionary_encode("encode")
-            codes = labels.indices.to_numpy()
-            members = np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes))[:-1])
-            for label, places in zip(labels.dictionary, members, strict=True):
-                part = Moments.of(rows[places], cross)
-                found[label] = found[label] + part if label in found else part
-        if found:
-            yield from _to_rows(pa.array(list(found)), found.values()).to_batches()
+            tally.add(rows, batch[by] if named else pa.array(by(rows), pa.int32()))
+        yield from tally.batches()
+
+    parts = points.select("vec", *([by] if named else [])).mapInArrow(summarize_partition, schema)
+    return combine_moments(parts, cross)
+
+
+def combine_moments(parts: DataFrame, cross: bool = False) -> DataFrame:
+    """Add up the rows ``(group, n, mean, scatter)`` of each group."""
 
     def combine(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = reduce(add, (part for batch in batches for part in _from_rows(batch, cross)))
         yield from _to_rows(pa.array(key[:1]), [total]).to_batches()
 
-    parts = points.select("vec", *([by] if named else [])).mapInArrow(summarize_partition, schema)
-    cores = points.sparkSession.sparkContext.defaultParallelism
+    schema, cores = parts.schema, parts.sparkSession.sparkContext.defaultParallelism
     if cores > FLAT_MERGE_CORES:
         branch = F.spark_partition_id() % (4 * math.isqrt(cores))
         parts = parts.withColumn("branch", branch).groupBy("group", "branch").applyInArrow(combine, schema)
     return parts.groupBy("group").applyInArrow(combine, schema)
 
 
+def pooled_means(parts: DataFrame, by: str) -> DataFrame:
+    """``(id, n, vec)`` for each value of ``by``, from rows that each give the mean ``vec`` of ``n`` vectors."""
+    weighted = parts.selectExpr(by, "array_append(transform(vec, x -> n * x), double(n)) AS vec")
+    return group_moments(weighted, by).selectExpr(
+        "group AS id",
+        "bigint(round(n * element_at(mean, -1))) AS n",
+        "transform(slice(mean, 1, size(mean) - 1), x -> x / element_at(mean, -1)) AS vec",
+    )
+
+
 def gather_moments(points: DataFrame, by: str | Labeller, *, cross: bool = False) -> dict:
     """``group_moments`` as a dictionary, for groups whose number the caller has bounded."""
-    rows = group_moments(points, by, cross=cross).toArrow()
+    return collect_moments(group_moments(points, by, cross=cross), cross)
+
+
+def collect_moments(groups: DataFrame, cross: bool = False) -> dict:
+    """A bounded number of rows ``(group, n, mean, scatter)`` as a dictionary."""
+    rows = groups.toArrow()
     return dict(zip(rows["group"].to_pylist(), _from_rows(rows, cross), strict=True))
 
 

@@ -1,9 +1,9 @@
 """Approximate nearest neighbors of all points, with a measured recall.
 
-Points are sorted into cells around fitted centers, the leaders, level by level for very large tables.
+Points are sorted into cells around centers, the leaders, that are fitted on all of them, level by level.
 A point *lives* in its nearest cell and *visits* its few nearest; it is compared only with the
 residents of the cells it visits. How many cells to visit is not guessed: the true neighbors of a
-small sample are found by one scan, and each level keeps just enough visits to reach most of them.
+few *probes* are found by one scan, and each level keeps just enough visits to reach most of them.
 """
 
 from __future__ import annotations
@@ -21,32 +21,31 @@ from kinfold.functions.distances import closest_rows, nearest_center
 from kinfold.operators.copies import collapse_copies
 from kinfold.operators.grid import Side, reduce_tiles
 from kinfold.operators.joins import common_key, lookup
+from kinfold.operators.moments import pooled_means
 from kinfold.operators.ordering import top_per_group
 from kinfold.runtime import checkpoint, checkpoint_and_count, scratch_table
 
 log = logging.getLogger(__name__)
 
-CELL_POINTS = 1024
+CELL_POINTS = 256
 LEADERS_PER_CELL = 256
-SAMPLE_PER_LEADER = 128
-LEADER_PASSES = 4
+LEADER_PASSES = 3
 TILE_POINTS = 4096
-SAMPLE_POINTS = 256
 
 _MATCHES = "id bigint, neighbor_id bigint, distance double"
 _BY_DISTANCE = ["distance", "neighbor_id"]
 
 
-def nearest_neighbors(points: DataFrame, n: int, recall: float, seed: int) -> DataFrame:
+def nearest_neighbors(points: DataFrame, n: int, recall: float, probes: int, seed: int) -> DataFrame:
     """``(id, rank, neighbor_id, distance)``: ``n`` other points for each, or all if there are fewer.
 
-    Distances are exact, and about a share ``recall`` of the true ``n`` nearest is found. The search
-    runs on distinct vectors; their copies are filled in afterwards.
+    Distances are exact, and about a share ``recall`` of the true ``n`` nearest is found, as measured
+    on so many ``probes``. The search runs on distinct vectors; their copies are filled in afterwards.
     """
     copies = collapse_copies(points)
     # Every list has room for the point itself, which is only taken out at the end.
     room = n + 1
-    found = _search(copies.originals.select("id", "vec"), copies.count, room, recall, seed)
+    found = _search(copies.originals.select("id", "vec"), copies.count, room, recall, probes, seed)
     first_copies = top_per_group(copies.members, ["original"], ["id"], room)
     stand_ins = first_copies.selectExpr("original AS neighbor_id", "id AS copy")
     expanded = lookup(found, stand_ins, "neighbor_id", rows=copies.count * room)
@@ -56,10 +55,10 @@ def nearest_neighbors(points: DataFrame, n: int, recall: float, seed: int) -> Da
     return top_per_group(others, ["id"], _BY_DISTANCE, n).select("id", "rank", "neighbor_id", "distance")
 
 
-def _search(points: DataFrame, count: int, n: int, recall: float, seed: int) -> DataFrame:
-    levels = math.ceil(math.log(max(count / CELL_POINTS, 1), LEADERS_PER_CELL))
+def _search(points: DataFrame, count: int, n: int, recall: float, probes: int, seed: int) -> DataFrame:
+    levels = math.ceil(math.log(max(count / CELL_POINTS, 2), LEADERS_PER_CELL))
     visits = points.withColumns({"cell": common_key(), "rank": F.lit(1)})
-    truth = _true_neighbors_of_sample(points, n, seed) if levels else None
+    truth = _true_neighbors_of_probes(points, n, probes, seed)
     for level in range(1, levels + 1):
         leaders = _leaders(visits.filter("rank = 1"), seed + level)
         width = _visits_needed(visits, leaders, truth, recall ** (level / levels))
@@ -90,30 +89,32 @@ def _closest_in_tile(visitors: Rows, residents: Rows, n: int) -> pa.Table:
 
 
 def _leaders(residents: DataFrame, seed: int) -> DataFrame:
-    """``(cell, id, vec)``: one center for about every ``CELL_POINTS`` of a cell, fitted on a sample of it.
+    """``(cell, id, vec)``: one center for about every ``CELL_POINTS`` of a cell, by Lloyd's passes over all of them.
 
     The centers are averages because in many dimensions a single short vector is close to everything.
     """
-    sizes = residents.groupBy("cell").count()
-    sizes = sizes.withColumn("n_leaders", F.least(F.ceil(F.col("count") / CELL_POINTS), F.lit(LEADERS_PER_CELL)))
-    drawn = lookup(residents, sizes, "cell").withColumn("lot", F.pmod(F.xxhash64(F.lit(seed), "id"), "count"))
-    samples = drawn.filter(F.col("lot") < SAMPLE_PER_LEADER * F.col("n_leaders")).groupBy("cell")
-    return checkpoint(samples.applyInArrow(_fit_leaders, "cell bigint, id bigint, vec array<double>"))
+    residents = residents.select("cell", "id", "vec")
+    drawn = top_per_group(residents, ["cell"], [F.xxhash64(F.lit(seed), "id"), "id"], LEADERS_PER_CELL)
+    sized = lookup(drawn, residents.groupBy("cell").count(), "cell")
+    leaders, count = checkpoint_and_count(sized.filter(f"(rank - 1) * {CELL_POINTS} < count")[residents.columns])
+    cells = leaders.select("cell", "id")
+    for _ in range(LEADER_PASSES):
+        sides = Side(residents, ["id"], TILE_POINTS), Side(leaders, ["id"], LEADERS_PER_CELL)
+        parts = reduce_tiles(*sides, ["cell"], _follower_means, "id bigint, n bigint, vec array<double>")
+        leaders = checkpoint(lookup(pooled_means(parts, "id"), cells, "id", rows=count, unique=True).drop("n"))
+    return leaders
 
 
-def _fit_leaders(sample: pa.Table) -> pa.Table:
-    sample = sample.sort_by([("lot", "ascending"), ("id", "ascending")])
-    rows, drawn = matrix(sample), sample[: sample["n_leaders"][0].as_py()]
-    centers = matrix(drawn).copy()
-    for _ in range(LEADER_PASSES):
-        nearest, _ = nearest_center(rows, centers)
-        for center in np.unique(nearest):
-            centers[center] = rows[nearest == center].mean(axis=0)
-    return table({"cell": drawn["cell"], "id": drawn["id"], "vec": centers})
+def _follower_means(residents: pa.Table, leaders: pa.Table) -> pa.Table:
+    rows, leaders = matrix(residents), leaders.sort_by("id")
+    nearest, _ = nearest_center(rows, matrix(leaders))
+    followed, sizes = np.unique(nearest, return_counts=True)
+    means = np.array([rows[nearest == leader].mean(axis=0) for leader in followed])
+    return table({"id": leaders["id"].take(followed), "n": sizes, "vec": means})
 
 
-def _true_neighbors_of_sample(points: DataFrame, n: int, seed: int) -> DataFrame:
-    sample = points.orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(SAMPLE_POINTS).toArrow()
+def _true_neighbors_of_probes(points: DataFrame, n: int, probes: int, seed: int) -> DataFrame:
+    sample = points.orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(probes).toArrow()
 
     def scan(batches):
         for batch in filter(len, batches):

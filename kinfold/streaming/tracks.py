@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +22,6 @@ from kinfold.sources.deliveries import newer_deliveries
 from kinfold.sources.inputs import Data
 from kinfold.streaming.runner import FILES_PER_BATCH, Step, drain, open_table
 
-# A micro-batch moves the centroids in at most this many steps.
-MAX_STEPS = 4
-
 _CENTROIDS = "cluster int, n bigint, centroid array<double>"
 
 
@@ -46,11 +42,11 @@ def stream_track_assignment(
     kind = run.inputs.kind("feature_files")
     schema = "track_id bigint, file_id bigint, genre string, distance double, accepted boolean, delivered_at timestamp"
     assignments = open_table(run, "assignments", schema, ["track_id"])
-    quarantine = run.table("quarantined_feature_files", ["file_id", "record"])
+    quarantine = run.table("quarantined_feature_files", ["file_id", "number"])
 
     def step(files: DataFrame, version: int) -> None:
         delivery = kind.parse(records_in_files(files, kind.layout))
-        quarantine.upsert(delivery.quarantine.distinct(), version)
+        quarantine.upsert(delivery.quarantine, version)
         placed = seeds.nearest(newer_deliveries(assignments.read(version - 1), delivery.good), metric)
         judged = placed.withColumn("accepted", accepted(threshold)).withColumnRenamed("label", "genre")
         assignments.upsert(judged.drop("spread"), version)
@@ -108,9 +104,8 @@ def stream_adaptive_clusters(
     """Assign arriving tracks to the subset's seeds while the accepted ones move the centroids.
 
     A centroid is the running mean of its seed cluster and all it has accepted; ``centroids`` keeps
-    one version per micro-batch. A micro-batch that outweighs everything seen so far, such as a
-    backlog, is taken in steps of doubling size. Each track is listed with its ``batch`` and
-    ``step``, its ``cluster`` (null for an outlier) and its ``distance`` to the centroid of that time.
+    one version per micro-batch, however many tracks that has. Each track is listed with its
+    ``batch``, its ``cluster`` (null for an outlier) and its ``distance`` to the centroid of that time.
     """
     run = Run(spark, data, output)
     centroids = run.table("centroids")
@@ -120,19 +115,16 @@ def stream_adaptive_clusters(
         run.publish("model/scaling", Metric.of(covariance).to_frame(spark, catalog.features))
         centroids.replace(small_frame(spark, [(c, part.n, part.mean) for c, part in enumerate(clusters)], _CENTROIDS))
     metric = Metric.from_frame(run.table("model/scaling").read())
-    schema = "track_id bigint, batch int, step int, cluster int, distance double"
+    schema = "track_id bigint, batch int, cluster int, distance double"
     assignments = open_table(run, "assignments", schema, ["track_id"])
 
     def step(tracks: DataFrame, version: int) -> None:
         state = centroids.read(version - 1).toArrow().sort_by("cluster")
         model, sizes = SeedModel(metric, matrix(state, "centroid"), threshold), values(state, "n")
-        assigned = []
-        for number, part in enumerate(_doubling_parts(tracks, sizes.sum()), start=1):
-            when = F.lit(version).alias("batch"), F.lit(number).alias("step")
-            assigned.append(model.assign(part).select("track_id", *when, "cluster", "distance"))
-            model, sizes = _absorb(model, sizes, part)
-        assignments.upsert(reduce(DataFrame.union, assigned), version)
+        assigned = model.assign(tracks).select("track_id", F.lit(version).alias("batch"), "cluster", "distance")
+        assignments.upsert(assigned, version)
         if centroids.version < version:
+            model, sizes = _absorb(model, sizes, tracks)
             rows = zip(range(len(sizes)), sizes, model.seeds, strict=True)
             centroids.replace(small_frame(spark, rows, _CENTROIDS), version)
 
@@ -154,14 +146,6 @@ def _genre_model(run: Run) -> tuple[LabelledSeeds, Metric]:
     return LabelledSeeds(seeds.read()), Metric.from_frame(scaling.read())
 
 
-def _doubling_parts(tracks: DataFrame, seen: int) -> list[DataFrame]:
-    """Random parts, each as large as all before it, the first no larger than ``seen`` if ``MAX_STEPS`` allows."""
-    count = tracks.count()
-    halvings = next((h for h in range(MAX_STEPS - 1) if count <= seen << h), MAX_STEPS - 1)
-    lot = F.pmod(F.xxhash64("track_id"), F.lit(1 << halvings))
-    return [tracks.filter(lot.between((1 << step) // 2, (1 << step) - 1)) for step in range(halvings + 1)]
-
-
 def _absorb(model: SeedModel, sizes: np.ndarray, tracks: DataFrame) -> tuple[SeedModel, np.ndarray]:
     """Move every centroid to the mean of its ``sizes`` earlier members and the tracks it accepts now."""
     seeds, sizes = model.seeds.copy(), sizes.copy()
