@@ -12,6 +12,8 @@ from kinfold.functions.vectors import NOISE
 
 # A strip of this many sums stays in the CPU cache.
 SUMS_AT_ONCE = 1 << 18
+# How many of its fullest dimensions a tile treats apart when it looks for close pairs.
+BUSY_DIMENSIONS = 64
 
 
 def cosines(pairs: Columns) -> np.ndarray:
@@ -29,7 +31,7 @@ def squared_gaps(squares: np.ndarray, dots: np.ndarray) -> np.ndarray:
 class Tile:
     """The vectors of two blocks (``side`` -1 and 1), or of a single block that meets itself (0).
 
-    They come in pieces ``(side, group, id, dim, value)``, where the last two are parallel arrays.
+    They come in pieces ``(side, group, id, is_wanted, dim, value)``, where the last two are parallel arrays.
     Entries *meet* if they agree in ``group`` and ``dim``. The columns named in ``traits`` describe a
     piece's vector, and every pair gets them as ``<trait>_a`` and ``<trait>_b``.
     """
@@ -37,6 +39,7 @@ class Tile:
     def __init__(self, pieces: pa.Table, traits: Sequence[str] = ()):
         self.ids, example, item = np.unique(values(pieces, "id"), return_index=True, return_inverse=True)
         self.traits = {name: values(pieces, name)[example] for name in traits}
+        self.is_wanted = values(pieces, "is_wanted")[example]
 
         sizes, dim = lengths(pieces, "dim"), values(pieces, "dim")
         item, group = np.repeat(item, sizes), np.repeat(codes(values(pieces, "group"))[1], sizes)
@@ -47,13 +50,47 @@ class Tile:
         self.dim, self.value = dim[order], values(pieces, "value")[order]
 
     def products(self) -> Iterator[Columns]:
-        """``(a, b, dot, n_common)`` with ``a < b``, for all vectors whose entries meet."""
-        product = _Product(self, self.side <= 0, self.side >= 0, above_diagonal=not self.side.any())
-        for rows, _, filled in product.strips():
-            row, column = np.divmod(filled, product.width)
-            a, b = rows[row], product.columns[column]
-            sums = {"dot": product.dots[filled], "n_common": product.common[filled]}
-            yield self._pairs(np.minimum(a, b), np.maximum(a, b)) | sums
+        """``(a, b, dot, n_common)`` with ``a < b``, for all vectors whose entries meet and of which one is wanted."""
+        for a, b, dot, n_common in self._sums(np.ones(len(self.item), dtype=bool)):
+            yield self._pairs(a, b) | {"dot": dot, "n_common": n_common}
+
+    def cross_products(self) -> Iterator[Columns]:
+        """``(a, b, dot)`` for the pairs of ``products`` of which only one is wanted."""
+        for a, b, dot, _ in self._sums(np.ones(len(self.item), dtype=bool), among_wanted=False):
+            yield self._pairs(a, b) | {"dot": dot}
+
+    def close_products(self, min_cosine: float) -> Iterator[Columns]:
+        """``(a, b, dot)`` for the pairs that may reach ``min_cosine``; needs the trait ``square``.
+
+        Most pairs meet only in the few busiest dimensions. Up to the last in which they do, their cosine is at
+        most the product of their lengths so far, which rules most of them out unseen (Anastasiu and Karypis, 2014).
+        """
+        busiest = np.argsort(-np.bincount(self.meeting), kind="stable")[:BUSY_DIMENSIONS]
+        column = np.full(self.meeting[-1] + 1, -1)
+        column[busiest] = np.arange(len(busiest))
+        is_busy = column[self.meeting] >= 0
+        dense, side = np.zeros((len(self.ids), len(busiest))), np.zeros(len(self.ids), np.int8)
+        dense[self.item[is_busy], column[self.meeting[is_busy]]], side[self.item] = self.value[is_busy], self.side
+        norms = np.sqrt(self.traits["square"])
+        reach, least = np.sqrt(np.cumsum(dense * dense, axis=1)) / norms[:, None], min_cosine - 1e-9
+        is_done = np.zeros((len(self.ids), len(self.ids) // 8 + 1), np.uint8)
+
+        def completed(a: np.ndarray, b: np.ndarray, dot: np.ndarray | float) -> Columns:
+            np.bitwise_or.at(is_done, (a, b >> 3), (1 << (b & 7)).astype(np.uint8))
+            return self._pairs(a, b) | {"dot": dot + np.einsum("ij,ij->i", dense[a], dense[b])}
+
+        for a, b, dot, _ in self._sums(~is_busy):
+            possible = np.flatnonzero(dot / (norms[a] * norms[b]) + reach[a, -1] * reach[b, -1] >= least)
+            for some in (possible[part] for part in slices(len(possible), 1 << 13)):
+                yield completed(a[some], b[some], dot[some])
+        for held, so_far in zip(dense.T > 0, reach.T, strict=True):
+            left, right = np.flatnonzero(held & (side <= 0)), np.flatnonzero(held & (side >= 0))
+            right = right[np.argsort(-so_far[right])]
+            enough = np.searchsorted(-so_far[right], -least / so_far[left], side="right")
+            for i, j in matches(np.zeros_like(enough), enough, 1 << 13):
+                a, b = np.minimum(left[i], right[j]), np.maximum(left[i], right[j])
+                is_new = ((side[a] != 0) | (left[i] < right[j])) & (is_done[a, b >> 3] >> (b & 7) & 1 == 0)
+                yield completed(a[is_new], b[is_new], 0.0)
 
     def neighbors(self) -> Iterator[Columns]:
         """``(a, dim, b, value, dot)`` wherever a *probe*, an entry of value 0, meets an entry of another vector."""
@@ -70,6 +107,18 @@ class Tile:
                     a, b = self.item[probe], self.item[entry]
                     yield pick(self._pairs(a, b) | found, a != b)
 
+    def _sums(self, counts: np.ndarray, among_wanted: bool = True) -> Iterator[tuple[np.ndarray, ...]]:
+        """The places, products and common dimensions of ``products``, over the entries that a mask ``counts``."""
+        wanted, others = counts & self.is_wanted[self.item], counts & ~self.is_wanted[self.item]
+        factors = [(wanted & (self.side <= 0), wanted & (self.side >= 0), not self.side.any())] * among_wanted
+        for side in np.unique(self.side[others]):
+            factors.append((wanted & (self.side == -side), others & (self.side == side)))
+        for product in (_Product(self, *sides) for sides in factors):
+            for rows, _, filled in product.strips():
+                row, column = np.divmod(filled, product.width)
+                a, b = rows[row], product.columns[column]
+                yield np.minimum(a, b), np.maximum(a, b), product.dots[filled], product.common[filled]
+
     def _pairs(self, a: np.ndarray, b: np.ndarray) -> Columns:
         pairs = {"a": self.ids[a], "b": self.ids[b]}
         for name, trait in self.traits.items():

@@ -28,13 +28,23 @@ Reducer = Callable[[Iterator[Columns]], Iterable[Columns | pa.Table]]
 _PRODUCTS = "a bigint, b bigint, dot double, n_common bigint"
 
 
-def reduce_products(vectors: SparseVectors, reducer: Reducer, schema: str, traits: Sequence[str] = ()) -> DataFrame:
+def reduce_products(
+    vectors: SparseVectors,
+    reducer: Reducer,
+    schema: str,
+    traits: Sequence[str] = (),
+    *,
+    wanted: str = "true",
+    pairs_of: Callable[[Tile], Iterator[Columns]] = Tile.products,
+) -> DataFrame:
     """Apply ``reducer`` to the pairs ``(a, b, dot, n_common)`` of all ids ``a < b`` that share a dimension.
 
     Each column of the items that is named in ``traits`` comes along as ``<trait>_a`` and ``<trait>_b``.
+    Pairs in which neither item meets the condition ``wanted`` are not multiplied. ``pairs_of`` may
+    leave out more, wherever a tile holds its vectors whole.
     """
-    whole, split = deal_into_tiles(vectors, traits, F.lit(True))
-    reduced = _reduce_in_tiles(whole, Tile.products, reducer, schema, traits)
+    whole, split = deal_into_tiles(vectors, traits, F.expr(wanted))
+    reduced = _reduce_in_tiles(whole, pairs_of, reducer, schema, traits)
     if split is None:
         return reduced
     return reduced.union(_reduce_rows(_summed_products(split), vectors, reducer, schema, traits))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kinfold.functions.arrays import Columns, pick
 from kinfold.functions.ranking import BestPartners
-from kinfold.functions.sparse import cosines
+from kinfold.functions.sparse import Tile, cosines
 from kinfold.operators.ordering import top_per_group
 from kinfold.operators.products import reduce_products
 from kinfold.operators.sparse_vectors import SparseVectors
@@ -25,7 +26,7 @@ def most_similar(vectors: SparseVectors, n: int) -> DataFrame:
     def best_in_tile(batches: Iterator[Columns]) -> list[Columns]:
         partners = BestPartners(n)
         for pairs in batches:
-            partners.add(_scored(pairs))
+            partners.add(_scored(pairs) | {"n_common": pairs["n_common"]})
         return partners.batches()
 
     schema = "a bigint, b bigint, score double, cosine double, n_common bigint"
@@ -42,9 +43,10 @@ def similar_pairs(vectors: SparseVectors, min_cosine: float) -> DataFrame:
         for pairs in map(_scored, batches):
             yield pick(pairs, pairs["cosine"] >= min_cosine - 1e-12)
 
-    return reduce_products(vectors, close_enough, "a bigint, b bigint, cosine double", ["square"])
+    candidates = partial(Tile.close_products, min_cosine=min_cosine)
+    return reduce_products(vectors, close_enough, "a bigint, b bigint, cosine double", ["square"], pairs_of=candidates)
 
 
 def _scored(pairs: Columns) -> Columns:
     cosine = np.minimum(cosines(pairs), 1.0)
-    return {name: pairs[name] for name in ("a", "b", "n_common")} | {"cosine": cosine, "score": np.rint(cosine * 1e9)}
+    return {"a": pairs["a"], "b": pairs["b"], "cosine": cosine, "score": np.rint(cosine * 1e9)}

@@ -6,12 +6,16 @@ active user is thereby spread over all tiles. The two extremes need more:
 - A *heavy* vector, such as a hit movie, can have more entries than a task should read. Heavy
   vectors get blocks of their own, whose tiles are split by dimension into *shards*.
 - A small group is not worth a task. Small groups are put together in *bins*.
+
+Where only the products of some *wanted* vectors matter, those are dealt into the first blocks, and
+tiles without any are left out.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -36,21 +40,25 @@ def deal_into_tiles(
 ) -> tuple[GroupedData, GroupedData | None]:
     """The pieces of ``functions.sparse.Tile`` grouped by task: for the whole tiles, and for shards if there are any.
 
-    Groups of one vector are left out, and so are those in which no item ``is_wanted``.
+    Groups of one vector are left out, and so are those in which no item ``is_wanted``; their entries
+    are dropped as they are read.
     """
     layout, figures = checkpoint_with(
-        _layout(vectors, is_wanted), load=F.expr("sum(load / size)"), blocks=F.max("blocks"), shards=F.max("shards")
+        _layout(vectors, is_wanted),
+        load=F.expr("sum(load / size)"),
+        blocks=F.max("blocks"),
+        shards=F.max("shards"),
+        rows=F.count("*"),
     )
     load, most_blocks, most_shards = (figures[name] or 1 for name in ("load", "blocks", "shards"))
     n_bins = math.ceil(load / (2 * SMALL_SHARE))
-    described = dict.fromkeys(("group", "id", *traits))
+    described = dict.fromkeys(("group", "id", "is_wanted", *traits))
     layout = layout.selectExpr(
         *described,
-        *("block", "light_blocks", "blocks", "shards"),
+        *("block", "wanted_blocks", "wants_heavy", "light_blocks", "blocks", "shards"),
         f"if(load < {SMALL_SHARE} AND blocks = light_blocks, pmod(xxhash64(group), {n_bins}), xxhash64(group)) AS bin",
     )
-    copies = _pieces(vectors, layout, most_blocks, most_shards).withColumn("partner", F.explode("partners"))
-    tiles = copies.selectExpr(
+    tiles = _pieces(vectors.entries, layout, figures["rows"], most_blocks, most_shards).selectExpr(
         "bin",
         "least(block, partner) AS low",
         "greatest(block, partner) AS high",
@@ -67,44 +75,60 @@ def deal_into_tiles(
 def _layout(vectors: SparseVectors, is_wanted: Column) -> DataFrame:
     """Add each vector's ``block`` and its group's shape.
 
-    Of a group's ``blocks``, those from ``light_blocks`` on hold the heavy vectors and have ``shards``.
+    Of a group's ``blocks``, those from ``light_blocks`` on hold the heavy vectors and have ``shards``,
+    and the first ``wanted_blocks`` hold all other wanted ones.
     ``load`` is the number of full blocks that its other vectors amount to.
     """
     items = vectors.items.filter("n_entries > 0")
-    items = items.withColumn("is_heavy", F.col("n_entries") > SMALL_SHARE * BLOCK_ENTRIES)
+    items = items.withColumns({"is_heavy": F.col("n_entries") > SMALL_SHARE * BLOCK_ENTRIES, "is_wanted": is_wanted})
+
+    def load_of(chosen: str) -> Column:
+        n_items, n_entries = F.expr(f"count_if({chosen})"), F.expr(f"sum(if({chosen}, n_entries, 0))")
+        return F.greatest(n_items / BLOCK_ITEMS, n_entries / BLOCK_ENTRIES)
+
     totals = items.groupBy("group").agg(
-        F.bool_or(is_wanted).alias("is_wanted"),
         F.expr("count(*) AS size"),
-        F.expr(f"count_if(NOT is_heavy) / {BLOCK_ITEMS} AS item_load"),
-        F.expr(f"sum(if(is_heavy, 0, n_entries)) / {BLOCK_ENTRIES} AS entry_load"),
+        load_of("NOT is_heavy").alias("load"),
+        load_of("is_wanted AND NOT is_heavy").alias("wanted_load"),
+        F.expr("bool_or(is_wanted AND is_heavy) AS wants_heavy"),
         F.expr(f"ceil(count_if(is_heavy) / {BLOCK_ITEMS}) AS heavy_blocks"),
         F.expr(f"sum(if(is_heavy, n_entries, 0)) / {BLOCK_ENTRIES} AS heavy_load"),
         F.expr(f"max(n_entries) / {BLOCK_ENTRIES} AS heaviest"),
     )
-    loads = totals.filter("is_wanted AND size > 1").withColumn("load", F.greatest("item_load", "entry_load"))
+    loads = totals.filter("(wanted_load > 0 OR wants_heavy) AND size > 1")
     # With under four blocks' worth of vectors in all, blocks are only partly filled, to keep more cores busy.
     fill = min(max(vectors.n_items / BLOCK_ITEMS / 4, 2 * SMALL_SHARE), 1)
     shapes = loads.selectExpr(
         "group",
         "size",
         "load",
+        "wants_heavy",
+        f"ceil(wanted_load / {fill}) AS wanted_blocks",
         f"ceil(load / {fill}) AS light_blocks",
         "light_blocks + heavy_blocks AS blocks",
         "ceil(greatest(try_divide(heavy_load, heavy_blocks), heaviest)) AS shards",
     )
-    block = "if(is_heavy, light_blocks + pmod(xxhash64(id), blocks - light_blocks), pmod(xxhash64(id), light_blocks))"
+    choices = "CASE WHEN is_heavy THEN blocks - light_blocks WHEN is_wanted THEN wanted_blocks ELSE light_blocks END"
+    block = f"if(is_heavy, light_blocks, 0) + pmod(xxhash64(id), {choices})"
     return lookup(items, shapes, "group", rows=vectors.n_items).withColumn("block", F.expr(block))
 
 
-def _pieces(vectors: SparseVectors, layout: DataFrame, most_blocks: int, most_shards: int) -> DataFrame:
-    """Parts of vectors as arrays ``dim`` and ``value``, with their ``layout`` and the blocks they have to meet.
+def _pieces(entries: DataFrame, layout: DataFrame, count: int, most_blocks: int, most_shards: int) -> DataFrame:
+    """Parts of vectors as arrays ``dim`` and ``value``, with their ``layout``, once for each ``partner`` block.
 
     The dimensions of a piece share a ``lot``, which decides its shard.
     """
-    entries = vectors.entries.withColumn("lot", F.pmod(F.xxhash64("dim"), F.lit(most_shards)))
+    entries = entries.withColumn("lot", F.pmod(F.xxhash64("dim"), F.lit(most_shards)))
+    attach = partial(lookup, on="id", rows=count, sample_from=entries)
+    is_needed = "least(block, partner) < wanted_blocks OR wants_heavy AND greatest(block, partner) >= light_blocks"
     if most_blocks <= FEW_BLOCKS:
-        placed = lookup(parcels(entries, "dim", "value"), layout, "id", rows=vectors.n_items, sample_from=entries)
-        return placed.withColumn("partners", F.expr("sequence(0, blocks - 1)"))
-    placed = checkpoint(lookup(entries, layout, "id", rows=vectors.n_items))
+        placed = attach(parcels(attach(entries, layout).select(*entries.columns), "dim", "value"), layout)
+        return placed.withColumn("partner", F.expr("explode(sequence(0, blocks - 1))")).filter(is_needed)
+
+    shape = layout.select("id", "group", "block", "wanted_blocks", "wants_heavy", "light_blocks")
+    placed = checkpoint(attach(entries, shape))
     partners = placed.groupBy("group", "dim").agg(F.collect_set("block").alias("partners"))
-    return lookup(placed, partners, ["group", "dim"]).withColumns({"dim": F.array("dim"), "value": F.array("value")})
+    # The entries of a vector are brought together before they are multiplied, so that they leave packed.
+    by_vector = lookup(placed, partners, ["group", "dim"]).repartition("id", "lot").sortWithinPartitions("id")
+    copies = by_vector.withColumn("partner", F.explode("partners")).filter(is_needed)
+    return attach(parcels(copies.select(*entries.columns, "partner"), "dim", "value"), layout)
