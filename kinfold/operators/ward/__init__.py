@@ -5,8 +5,8 @@ its smallest member, ``left_id < right_id``, and ``MERGE_ORDER`` sorts the merge
 ``operators.cuts`` turns a tree into flat clusters.
 """
 
-from kinfold.operators.ward.dense import merge_blocks_apart, ward_tree, weighted_ward_tree
+from kinfold.operators.ward.dense import ward_tree, weighted_ward_tree
 from kinfold.operators.ward.passes import MERGE_ORDER
-from kinfold.operators.ward.sparse import sparse_ward_tree
+from kinfold.operators.ward.sparse import nearest_clusters, sparse_ward_tree
 
-__all__ = ["MERGE_ORDER", "merge_blocks_apart", "sparse_ward_tree", "ward_tree", "weighted_ward_tree"]
+__all__ = ["MERGE_ORDER", "nearest_clusters", "sparse_ward_tree", "ward_tree", "weighted_ward_tree"]

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from kinfold.functions.arrays import matrix, slices, table, values
+from kinfold.functions.arrays import Rows, matrix, slices, table, values
 from kinfold.functions.distances import CACHED_ROWS, squared_distances
 from kinfold.functions.linkage import rounded, ward_cost
 from kinfold.operators.copies import collapse_copies
@@ -20,9 +20,7 @@ from kinfold.operators.ward.passes import (
     alone,
     block_count,
     cheapest,
-    cost_limit,
     fits_one_block,
-    in_blocks,
     merge_in_passes,
     merge_rows,
     with_copies,
@@ -44,16 +42,6 @@ def weighted_ward_tree(clusters: DataFrame, count: int, max_height: float = math
     return merge_in_passes(_Centroids(), clusters.selectExpr("id", "n", "vec", "0D AS cost"), count, max_height)
 
 
-def merge_blocks_apart(clusters: DataFrame, order: Sequence[Column | str], max_height: float) -> DataFrame:
-    """Cut clusters ``(id, n, vec)`` into blocks along ``order`` and Ward-merge each block as if it were alone.
-
-    Gives one row per input with ``root``, the id it ends up under. Rows that are their own root
-    carry the ``n`` and ``vec`` of the merged cluster.
-    """
-    blocks = alone(in_blocks(clusters, order)).groupBy("block")
-    return _merge_each(blocks, cost_limit(max_height)).select("id", "root", "n", "vec")
-
-
 class _Centroids:
     """The ``passes.Space`` of dense vectors."""
 
@@ -62,8 +50,19 @@ class _Centroids:
         bounded = with_outside(blocks, _offers(blocks, n_blocks), count, limit) if n_blocks > 1 else alone(blocks)
         return _merge_each(numbered_groups(bounded, "block", n_blocks), limit)
 
-    def after(self, live: DataFrame, count: int) -> tuple[_Centroids, DataFrame]:
-        return self, live.filter("id = root").drop("root")
+    def merge_front(self, blocks: DataFrame, count: int, limit: float) -> DataFrame:
+        front, rest = (blocks.filter(F.col("block") == block) for block in (0, 1))
+        shipped = front.toArrow()
+
+        def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                yield from _nearest_across(shipped, batch).to_batches()
+
+        bounded = with_outside(front, rest.mapInArrow(offer, OFFERS), count, limit)
+        return _merge_each(bounded.groupBy("block"), limit)
+
+    def after(self, outcome: DataFrame, rows: int) -> _Centroids:
+        return self
 
 
 def _offers(blocks: DataFrame, n_blocks: int) -> DataFrame:
@@ -75,13 +74,19 @@ def _offers(blocks: DataFrame, n_blocks: int) -> DataFrame:
 
 
 def _nearest_across_tile(tile: pa.Table) -> pa.Table:
-    tile = tile.sort_by([("block", "ascending"), ("id", "ascending")])
-    n_low = np.count_nonzero(values(tile, "block") < values(tile, "other"))
-    ids, sizes, centroids, high = values(tile, "id"), values(tile, "n"), matrix(tile), slice(n_low, None)
+    is_low = values(tile, "block") < values(tile, "other")
+    return _nearest_across(tile.filter(is_low), tile.filter(~is_low))
+
+
+def _nearest_across(left: Rows, right: Rows) -> pa.Table:
+    left, right = left.sort_by("id"), right.sort_by("id")
+    (ids, sizes, centroids), (other_ids, other_sizes, others) = (
+        (values(side, "id"), values(side, "n"), matrix(side)) for side in (left, right)
+    )
     offers = []
-    for low in slices(n_low, 8 * CACHED_ROWS):
-        costs = rounded(_as_costs(squared_distances(centroids[low], centroids[high]), sizes[low], sizes[high]))
-        offers += [cheapest(ids[low], ids[high], costs), cheapest(ids[high], ids[low], costs.T)]
+    for some in slices(len(ids), 8 * CACHED_ROWS):
+        costs = rounded(_as_costs(squared_distances(centroids[some], others), sizes[some], other_sizes))
+        offers += [cheapest(ids[some], other_ids, costs), cheapest(other_ids, ids[some], costs.T)]
     return pa.concat_tables(offers)
 
 

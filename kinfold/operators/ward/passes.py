@@ -9,6 +9,10 @@ Merging one pair at a time would take one job per point. Instead, every pass
    thousands (``functions.linkage.merge_block``);
 4. retires the clusters that are too far from all others to merge below the height limit.
 
+Where merges wait for one another, as when one cluster takes in point after point, only the first
+block gets anywhere. Passes then keep to that *front*: they compare just its clusters with the rest,
+which is linear work, until the front stalls and all clusters have to be sorted anew.
+
 No task holds more than two blocks, and the result is the tree that one-at-a-time merging gives.
 """
 
@@ -16,8 +20,8 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterable, Sequence
+from functools import partial, reduce
 from typing import Protocol
 
 import numpy as np
@@ -30,7 +34,7 @@ from kinfold.functions.linkage import BlockOutcome, merge_block, rounded
 from kinfold.operators.copies import Copies
 from kinfold.operators.joins import common_key, lookup
 from kinfold.operators.ordering import with_position
-from kinfold.runtime import checkpoint, scratch_table
+from kinfold.runtime import checkpoint, checkpoint_with, concurrently, scratch_table, scratch_table_with
 
 log = logging.getLogger(__name__)
 
@@ -42,15 +46,20 @@ MERGE_ORDER = ("height", "left_id", "right_id")
 OFFERS = "id bigint, cost double, partner bigint"
 OUTCOME = "id bigint, root bigint, partner bigint, cost double, n bigint, live boolean"
 
+_SURVIVES = "live AND id = root"
+
 
 class Space(Protocol):
     """Knows where clusters lie. Their rows are ``(id, n)`` together with columns of the space's own."""
 
     def merge(self, blocks: DataFrame, count: int, limit: float) -> DataFrame:
-        """The ``OUTCOME`` of steps 2 and 3 for ``count`` clusters that have been given a ``block``."""
+        """The ``OUTCOME`` of steps 2 and 3, with the space's columns, for ``count`` clusters that have a ``block``."""
 
-    def after(self, live: DataFrame, count: int) -> tuple[Space, DataFrame]:
-        """The space and the clusters of the next pass, from the outcome's rows that are still live."""
+    def merge_front(self, blocks: DataFrame, count: int, limit: float) -> DataFrame:
+        """The same for block 0 alone, where block 1 holds all other clusters."""
+
+    def after(self, outcome: DataFrame, rows: int) -> Space:
+        """The space once the merges in an outcome of at most so many ``rows`` are applied."""
 
 
 def fits_one_block(count: int) -> bool:
@@ -78,18 +87,19 @@ def merge_in_passes(space: Space, clusters: DataFrame, count: int, max_height: f
     limit = cost_limit(max_height)
     clusters = clusters.withColumn("partner", F.col("id"))
     next_merge = ["cost", F.least("id", "partner"), F.greatest("id", "partner"), "id"]
-    outcomes, idle_passes = [], 0
+    outcomes, idle_passes, at_front = [], 0, False
     while not fits_one_block(count):
-        blocks = in_blocks(clusters, next_merge).drop("cost", "partner")
-        outcomes.append(scratch_table(space.merge(blocks, count, limit)))
-        space, clusters = space.after(outcomes[-1].filter("live").drop("live"), count)
-        before, count = count, outcomes[-1].filter("live AND id = root").count()
-        log.info("Ward pass %d leaves %d of %d clusters live", len(outcomes), count, before)
-        # A pass without merges learns every nearest neighbor exactly, so the next one cannot be idle too.
-        idle_passes = idle_passes + 1 if count == before else 0
+        make_pass = _front_pass if at_front else _full_pass
+        outcome, removed, space, clusters = make_pass(space, clusters, count, limit, next_merge)
+        count -= removed
+        log.info("Ward pass %d (%s) leaves %d clusters live", len(outcomes) + 1, "front" if at_front else "full", count)
+        # A full pass without merges learns every nearest neighbor exactly, so the next one cannot be idle too.
+        idle_passes = 0 if removed or at_front else idle_passes + 1
         if idle_passes > 2:
             raise ValueError("Ward merging is stuck; vectors must be finite, and sparse entries positive")
-    last_block = clusters.withColumn("block", common_key().cast("int"))
+        at_front = BLOCK_CLUSTERS / 4 <= removed <= 2 * BLOCK_CLUSTERS
+        outcomes.append(outcome)
+    last_block = clusters.drop("cost", "partner").withColumn("block", common_key().cast("int"))
     outcomes.append(checkpoint(space.merge(last_block, count, limit)))
     merges = reduce(DataFrame.unionByName, outcomes).filter("id != root")
     return merges.selectExpr("partner AS left_id", "id AS right_id", "sqrt(cost) AS height", "n")
@@ -130,3 +140,36 @@ def merge_rows(block: pa.Table, costs: np.ndarray, limit: float) -> tuple[pa.Tab
     outcome = merge_block(ids, sizes, costs, outside_cost, outside_id, limit)
     rows = {"id": ids, "root": ids[outcome.root], "partner": outcome.partner, "cost": outcome.cost, "n": outcome.size}
     return table(rows | {"live": outcome.cost[outcome.root] < limit}), outcome
+
+
+def _full_pass(
+    space: Space, clusters: DataFrame, count: int, limit: float, order: Sequence[Column | str]
+) -> tuple[DataFrame, int, Space, DataFrame]:
+    """The outcome, the number of clusters that it removes, and the space and the clusters after it."""
+    blocks = in_blocks(clusters, order).drop("cost", "partner")
+    outcome, figures = scratch_table_with(space.merge(blocks, count, limit), removed=F.count_if(~F.expr(_SURVIVES)))
+    return outcome, figures["removed"], space.after(outcome, count), outcome.filter(_SURVIVES)[clusters.columns]
+
+
+def _front_pass(
+    space: Space, clusters: DataFrame, count: int, limit: float, order: Sequence[Column | str]
+) -> tuple[DataFrame, int, Space, DataFrame]:
+    """``_full_pass`` for the front. Its survivors, and the partners that they wait for, head the next one."""
+    in_front = _is_among(row.id for row in clusters.orderBy(*order).select("id").take(BLOCK_CLUSTERS))
+    blocks = clusters.drop("cost", "partner").withColumn("block", (~in_front).cast("int"))
+    outcome, figures = checkpoint_with(
+        space.merge_front(blocks, count, limit),
+        removed=F.count_if(~F.expr(_SURVIVES)),
+        awaited=F.collect_set(F.when(F.expr(_SURVIVES), F.col("partner"))),
+    )
+    rest = clusters.filter(~in_front)
+    rest = rest.withColumn("cost", F.when(_is_among(figures["awaited"]), -1.0).otherwise(F.col("cost")))
+    survivors = outcome.filter(_SURVIVES).withColumn("cost", F.lit(-1.0))[clusters.columns]
+    updates = partial(space.after, outcome, BLOCK_CLUSTERS), partial(scratch_table, rest.union(survivors))
+    return outcome, figures["removed"], *concurrently(clusters.sparkSession, *updates)
+
+
+def _is_among(ids: Iterable[int]) -> Column:
+    """``isin`` for thousands of ids, which would each take a call to the JVM."""
+    listed = ", ".join(f"{number}L" for number in ids)
+    return F.expr(f"id IN ({listed})" if listed else "false")
