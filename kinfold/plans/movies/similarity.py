@@ -15,7 +15,6 @@ from kinfold.plans.movies.models import genre_clusters, with_cluster
 from kinfold.plans.run import Run
 from kinfold.runtime import checkpoint, checkpoint_and_count, concurrently
 from kinfold.sources.inputs import Data
-from kinfold.sources.tables import Table
 
 _MOVIE_PAIR = ["movie_a", "movie_b"]
 
@@ -32,7 +31,8 @@ def approx_similar_movies(
 ) -> DataFrame:
     """Find the pairs of movies with at least ``min_cosine``.
 
-    Only movies with a rater in common are compared, which misses no pair.
+    Only movies with a rater in common are compared, and those that share nobody but the most active
+    users only if these weigh enough in both. That misses no pair.
     """
     run = Run(spark, data, output)
     vectors = RatingMatrix.from_events(run.inputs.read("ratings")).vectors()
@@ -55,21 +55,26 @@ def refresh_movie_products(
     def rated_cells(rows: DataFrame) -> DataFrame:
         return with_cluster(current_ratings(rows).filter("rating != 0"), clusters).select(*cells.keys)
 
-    def catch_up() -> None:
-        # Cells are committed first, so after a stop the products can always be derived from them.
-        if not products.exists():
-            products.replace(_products(cells.read(0)))
-        if products.version < cells.version:
-            _apply(products, cells.read(products.version), _edits(cells.read(products.version), cells.read()))
-
     if not cells.exists():
         cells.replace(rated_cells(events.filter(F.col("rated_at") < utc_midnight(stored_before))))
-    old = cells.read()
-    edits, _ = concurrently(spark, lambda: _edits(old, rated_cells(events)), catch_up)
-    if edits.isEmpty():
+    edits, _ = concurrently(
+        spark,
+        lambda: _edits(cells.read(), rated_cells(events)),
+        lambda: products.exists() or products.replace(_products(cells.read(0))),
+    )
+    is_behind = products.version < cells.version
+    if not edits.isEmpty():
+        cells.upsert(edits.filter("sign > 0").drop("sign"), deletes=edits.filter("sign < 0").drop("sign"))
+    if products.version == cells.version:
         return products.read().limit(0).selectExpr(*_MOVIE_PAIR, "product AS old_product", "product AS new_product")
-    cells.upsert(edits.filter("sign > 0").drop("sign"), deletes=edits.filter("sign < 0").drop("sign"))
-    return run.result("changed_products", _apply(products, old, edits))
+
+    # The products are committed last, so a run that was stopped before that leaves all its changes to the next.
+    old = cells.read(products.version)
+    changes = _changes(products.read(), old, _edits(old, cells.read()) if is_behind else edits)
+    moved = changes.filter("product != old_product").selectExpr(*_MOVIE_PAIR, "old_product", "product AS new_product")
+    moved, updated = run.result("changed_products", moved), changes.drop("old_product")
+    products.upsert(updated.filter("n_common > 0"), cells.version, deletes=updated.filter("n_common = 0"))
+    return moved
 
 
 def _edits(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -78,8 +83,8 @@ def _edits(old: DataFrame, new: DataFrame) -> DataFrame:
     return checkpoint(signed.groupBy(*old.columns).agg(F.sum("sign").alias("sign")).filter("sign != 0"))
 
 
-def _apply(products: Table, old: DataFrame, edits: DataFrame) -> DataFrame:
-    """Replace the contribution of the edited users to the stored products; return what that changes."""
+def _changes(products: DataFrame, old: DataFrame, edits: DataFrame) -> DataFrame:
+    """The products that change when the contribution of the edited users is replaced, with their ``old_product``."""
     scope = ["user_id", "cluster"]
     before = checkpoint(lookup(old, edits.select(*scope).distinct(), scope, "semi"))
     signed = before.withColumn("sign", F.lit(1)).unionByName(edits)
@@ -91,8 +96,8 @@ def _apply(products: Table, old: DataFrame, edits: DataFrame) -> DataFrame:
         .agg(F.sum("product").alias("more_product"), F.sum("n_common").alias("more_common"))
         .filter("more_product != 0 OR more_common != 0")
     )
-    moved = steps.join(products.read(), _MOVIE_PAIR, "left").fillna(0)
-    changes = checkpoint(
+    moved = steps.join(products, _MOVIE_PAIR, "left").fillna(0)
+    return checkpoint(
         moved.selectExpr(
             *_MOVIE_PAIR,
             "product AS old_product",
@@ -100,9 +105,6 @@ def _apply(products: Table, old: DataFrame, edits: DataFrame) -> DataFrame:
             "n_common + more_common AS n_common",
         )
     )
-    updated = changes.drop("old_product")
-    products.upsert(updated.filter("n_common > 0"), deletes=updated.filter("n_common = 0"))
-    return changes.filter("product != old_product").selectExpr(*_MOVIE_PAIR, "old_product", "product AS new_product")
 
 
 def _products(cells: DataFrame) -> DataFrame:
