@@ -44,13 +44,18 @@ def reduce_tiles(
     on: Sequence[str],
     reducer: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
+    *,
+    symmetric: bool = False,
 ) -> DataFrame:
     """Let every left block of a key meet every right block of that key in a task of bounded size.
 
     ``reducer`` sees two non-empty blocks and returns a summary such as sums or best partners, so
-    the pairs of rows are never written out.
+    the pairs of rows are never written out. If both sides are the same, ``symmetric`` lets two
+    blocks meet only one way round.
     """
     left_rows, right_rows, keys = _grid(left, right, on)
+    if symmetric:
+        left_rows, right_rows = (rows.filter("_row <= _column") for rows in (left_rows, right_rows))
     left_columns, right_columns = left.frame.columns, right.frame.columns
     result = to_arrow_schema(T.StructType.fromDDL(schema))
 

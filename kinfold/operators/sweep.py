@@ -6,7 +6,7 @@ Distances are reduced per leaf in one pass and then rolled up to each cut.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from itertools import compress
@@ -14,7 +14,7 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from kinfold.functions.arrays import matrix, table, values
@@ -30,6 +30,11 @@ from kinfold.runtime import checkpoint
 
 TILE_POINTS = 2048
 
+_CENTROIDS = "k int, cluster int, n bigint, centroid array<double>"
+
+Cluster = tuple[int, int]
+"""A cluster count and the number of a cluster in that cut."""
+
 
 @dataclass(frozen=True)
 class Sweep:
@@ -59,38 +64,41 @@ class Sweep:
 
     def centroids(self) -> DataFrame:
         """``(k, cluster, n, centroid)``."""
-        rows = [(k, c, part.n, part.mean) for k, parts in self.moments.items() for c, part in enumerate(parts)]
-        return small_frame(self.members.sparkSession, rows, "k int, cluster int, n bigint, centroid array<double>")
-
-    def distances(self) -> DataFrame:
-        """``(k, id, cluster, distance)``: every point's cluster and its distance to the centroid, per cut."""
-        cuts = self.cuts.clusters
-        centroids = [np.array([self.moments[k][cluster].mean for cluster in of_leaf]) for k, of_leaf in cuts.items()]
+        return small_frame(self.members.sparkSession, self._centroid_rows, _CENTROIDS)
 
-        def measure(rows, leaf):
-            return {"distances": np.sqrt([squared_norms(rows - of_leaf[leaf]) for of_leaf in centroids]).T}
-
-        measured = map_vectors(self.members, measure, "distances array<double>", "leaf")
-        by_k = F.map_from_arrays(F.lit(list(cuts)).cast("array<int>"), "distances")
+    def distances(self, marks: Mapping[Cluster, np.ndarray] | None = None) -> DataFrame:
+        """``(k, id, cluster, distance)``: each point's cluster in each cut, and how far its centroid or mark is."""
+        measure = self._measure(marks or self._means)
+        measured = map_vectors(self.members, lambda *batch: {"all": measure(*batch)}, "all array<double>", "leaf")
+        by_k = F.map_from_arrays(F.lit(list(self.cuts.clusters)).cast("array<int>"), "all")
         expanded = measured.select("id", by_k.alias("by_k"), self.cuts.each_cut(cluster="leaf"))
         return expanded.selectExpr("k", "id", "cluster", "by_k[k] AS distance")
 
     def extents(self) -> DataFrame:
-        """``(k, cluster, n, centroid, radius, diameter, density_r, density_d)``."""
-        radii = self.distances().selectExpr("k", "cluster", "distance AS radius")
-        # Points that the coarsest cut separates are never in one cluster.
-        coarsest = next(iter(self.cuts.clusters.values()), [])
-        related = _to_leaves(self.members.withColumn("trunk", F.expr(int_at(coarsest, "leaf"))), ["trunk"])
-        between_leaves = related.groupBy("leaf", "other_leaf").agg(F.max("farthest").alias("diameter"))
-        diameters = between_leaves.select(self.cuts.each_cut(cluster="leaf", other="other_leaf"), "diameter")
-        both = radii.unionByName(diameters.filter("cluster = other"), allowMissingColumns=True)
-        extents = both.groupBy("k", "cluster").agg(F.max("radius").alias("radius"), F.max("diameter").alias("diameter"))
-        return with_densities(self.centroids().join(extents, ["k", "cluster"]))
+        """``(k, cluster, n, centroid, radius, diameter, density_r, density_d)``.
+
+        As in ``operators.extents``, a first pair, which starts at the member farthest out, rules out most others.
+        """
+        rims = self._farthest(self._means)
+        vectors = self.members.filter(F.col("id").isin(*{row.id for row in rims.values()}, None)).toArrow()
+        vector_of = dict(zip(values(vectors, "id"), matrix(vectors), strict=True))
+        opposites = self._farthest({cluster: vector_of[row.id] for cluster, row in rims.items()})
+        radii, diameters = ({cluster: row.distance for cluster, row in ends.items()} for ends in (rims, opposites))
+        for leaf, other, distance in self._longer_pairs(radii, diameters).collect():
+            for k, of_leaf in self.cuts.clusters.items():
+                if of_leaf[leaf] == of_leaf[other]:
+                    diameters[k, of_leaf[leaf]] = max(diameters[k, of_leaf[leaf]], distance)
+        rows = [(k, c, n, mean, radii[k, c], diameters[k, c]) for k, c, n, mean in self._centroid_rows]
+        schema = f"{_CENTROIDS}, radius double, diameter double"
+        return with_densities(small_frame(self.members.sparkSession, rows, schema))
 
     def silhouettes(self) -> DataFrame:
         """``(k, cluster, n, mean_silhouette)``. A point that is alone, or has no distance to anything, scores 0."""
         each_cut = self.cuts.each_cut(cluster="leaf", other="other_leaf")
-        expanded = _to_leaves(self.members, []).select(each_cut, "id", "n", "total")
+        side = Side(self.members, ["id"], TILE_POINTS)
+        schema = "id bigint, leaf int, other_leaf int, n bigint, total double"
+        by_leaf = reduce_tiles(side, side, [], _sums_by_leaf, schema, symmetric=True)
+        expanded = by_leaf.select(each_cut, "id", "n", "total")
         sums = expanded.groupBy("k", "cluster", "id", "other").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
         own = F.col("cluster") == F.col("other")
         points = sums.groupBy("k", "cluster", "id").agg(
@@ -100,25 +108,67 @@ class Sweep:
         score = F.coalesce(F.try_divide(F.col("beyond") - F.col("within"), F.greatest("within", "beyond")), F.lit(0.0))
         return points.groupBy("k", "cluster").agg(F.count("*").alias("n"), F.avg(score).alias("mean_silhouette"))
 
+    @property
+    def _centroid_rows(self) -> list[tuple]:
+        return [(k, c, part.n, part.mean) for k, parts in self.moments.items() for c, part in enumerate(parts)]
 
-def _to_leaves(members: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Partial counts, sums and maxima of the distances from each point to each leaf that agrees with it in ``on``."""
-    side = Side(members, ["id"], TILE_POINTS)
-    schema = "id bigint, leaf int, other_leaf int, n bigint, total double, farthest double"
-    return reduce_tiles(side, side, on, _reduce_by_leaf, schema)
-
-
-def _reduce_by_leaf(points: pa.Table, others: pa.Table) -> pa.Table:
-    others = others.sort_by("leaf")
-    leaves, starts, sizes = np.unique(values(others, "leaf"), return_index=True, return_counts=True)
-    distances = np.sqrt(squared_distances(matrix(points), matrix(others)))
-    return table(
-        {
-            "id": np.repeat(values(points, "id"), len(leaves)),
-            "leaf": np.repeat(values(points, "leaf"), len(leaves)),
-            "other_leaf": np.tile(leaves, points.num_rows),
-            "n": np.tile(sizes, points.num_rows),
-            "total": np.add.reduceat(distances, starts, axis=1).ravel(),
-            "farthest": np.maximum.reduceat(distances, starts, axis=1).ravel(),
-        }
+    @property
+    def _means(self) -> dict[Cluster, np.ndarray]:
+        return {(k, c): mean for k, c, _, mean in self._centroid_rows}
+
+    def _by_leaf(self, figures: Mapping[Cluster, np.ndarray | float]) -> np.ndarray:
+        """For each cut and each leaf, the figure of the cluster that the leaf is in."""
+        return np.array([[figures[k, cluster] for cluster in of_leaf] for k, of_leaf in self.cuts.clusters.items()])
+
+    def _measure(self, marks: Mapping[Cluster, np.ndarray]) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        """A function of some rows and their leaves that gives their distances to their clusters' marks, cut by cut."""
+        by_leaf = self._by_leaf(marks)
+        return lambda rows, leaf: np.sqrt([squared_norms(rows - of_leaf[leaf]) for of_leaf in by_leaf]).T
+
+    def _farthest(self, marks: Mapping[Cluster, np.ndarray]) -> dict[Cluster, Row]:
+        """The ``distance`` and ``id`` of the member of each cluster that is farthest from its mark."""
+        found = self.distances(marks).groupBy("k", "cluster").agg(F.max(F.struct("distance", "id")))
+        return {(k, cluster): row for k, cluster, row in found.collect()}
+
+    def _longer_pairs(self, radii: Mapping[Cluster, float], to_beat: Mapping[Cluster, float]) -> DataFrame:
+        """``(leaf, other_leaf, distance)`` of the farthest pairs among the members that lie far enough out."""
+        to_centroids, radius, first = self._measure(self._means), self._by_leaf(radii).T, self._by_leaf(to_beat).T
+
+        def judge(rows: np.ndarray, leaf: np.ndarray) -> dict[str, np.ndarray]:
+            reach = to_centroids(rows, leaf)
+            is_outer, is_rival = ((reach + other > first[leaf]).any(axis=1) for other in (reach, radius[leaf]))
+            return {"is_outer": is_outer, "is_rival": is_rival, "vec": rows}
+
+        judged = map_vectors(self.members, judge, "is_outer boolean, is_rival boolean, vec array<double>", "leaf")
+        # Points that the coarsest cut separates are never in one cluster.
+        trunk = F.expr(int_at(next(iter(self.cuts.clusters.values()), []), "leaf"))
+        rivals = checkpoint(judged.filter("is_rival").withColumn("trunk", trunk))
+        sides = (Side(side, ["id"], TILE_POINTS) for side in (rivals.filter("is_outer"), rivals))
+        pairs = reduce_tiles(*sides, ["trunk"], _farthest_by_leaf, "leaf int, other_leaf int, distance double")
+        return pairs.groupBy("leaf", "other_leaf").max("distance")
+
+
+def _farthest_by_leaf(points: pa.Table, others: pa.Table) -> pa.Table:
+    points, others = points.sort_by("leaf"), others.sort_by("leaf")
+    (leaves, starts), (other_leaves, other_starts) = (
+        np.unique(values(side, "leaf"), return_index=True) for side in (points, others)
     )
+    squares = squared_distances(matrix(points), matrix(others))
+    widest = np.maximum.reduceat(np.maximum.reduceat(squares, other_starts, axis=1), starts)
+    ends = {"leaf": np.repeat(leaves, len(other_leaves)), "other_leaf": np.tile(other_leaves, len(leaves))}
+    return table(ends | {"distance": np.sqrt(widest).ravel()})
+
+
+def _sums_by_leaf(left: pa.Table, right: pa.Table) -> pa.Table:
+    """The number and the sum of the distances from each point of either block to each leaf of the other."""
+
+    def sums(points: pa.Table, others: pa.Table, distances: np.ndarray) -> pa.Table:
+        leaves, sizes = np.unique(values(others, "leaf"), return_counts=True)
+        own = {name: np.repeat(values(points, name), len(leaves)) for name in ("id", "leaf")}
+        other = {"other_leaf": np.tile(leaves, len(points)), "n": np.tile(sizes, len(points))}
+        return table(own | other | {"total": (distances @ (values(others, "leaf")[:, None] == leaves)).ravel()})
+
+    between = np.sqrt(squared_distances(matrix(left), matrix(right)))
+    if values(left, "id").min() == values(right, "id").min():
+        return sums(left, right, between)
+    return pa.concat_tables([sums(left, right, between), sums(right, left, between.T)])
