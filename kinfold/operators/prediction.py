@@ -18,11 +18,11 @@ neighbors of the requests for them (``operators.products``).
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.functions.arrays import Columns, run_starts
@@ -61,6 +61,8 @@ class RatingModel:
     - ``cells``: ``(user_id, movie_id, rating)``, the nonzero cells of the matrix
     - ``movies``: ``(movie_id, cluster, n_rated, square, row_mean)``, with ``square`` the row's squared length
     - ``users``: ``(user_id)``
+
+    With ``n_buckets`` above 0, the cells are stored by the ``bucket`` of their cluster.
     """
 
     cells: DataFrame
@@ -68,6 +70,7 @@ class RatingModel:
     users: DataFrame
     n_movies: int
     n_users: int
+    n_buckets: int = 0
 
     @staticmethod
     def fit(matrix: RatingMatrix, clusters: DataFrame) -> RatingModel:
@@ -82,10 +85,18 @@ class RatingModel:
         items = self.movies.withColumnsRenamed({"movie_id": "id", "cluster": "group", "n_rated": "n_entries"})
         return SparseVectors(as_entries(self.cells), items, self.n_movies)
 
+    def vectors_for(self, requests: DataFrame) -> SparseVectors:
+        """``vectors``, of which only the buckets that hold a requested movie are read."""
+        if self.n_buckets < 2:
+            return self.vectors
+        buckets = self.movies.select("movie_id", bucket_of_cluster(self.n_buckets))
+        asked = lookup(requests.select("movie_id"), buckets, "movie_id", rows=self.n_movies).select("bucket").distinct()
+        return replace(self, cells=self.cells.filter(F.col("bucket").isin([row[0] for row in asked.collect()]))).vectors
+
     def neighbors(self, requests: DataFrame) -> DataFrame:
         """``(user_id, movie_id, neighbor_id, rating, dot, norm, neighbor_norm)`` for each pair among ``requests``."""
         schema = "dim bigint, a bigint, b bigint, value double, dot double, square_a double, square_b double"
-        return reduce_neighbors(self.vectors, _probes(requests), iter, schema, ["square"]).selectExpr(
+        return reduce_neighbors(self.vectors_for(requests), _probes(requests), iter, schema, ["square"]).selectExpr(
             "dim AS user_id",
             "a AS movie_id",
             "b AS neighbor_id",
@@ -137,10 +148,15 @@ class RatingModel:
         names = [f"{kind}_{place}" for place in range(len(weightings)) for kind in ("weight", "weighted")]
         schema = ", ".join(["user_id bigint, movie_id bigint", *(f"{name} double" for name in names)])
         traits = sorted({name for weighting in weightings for name in weighting.traits})
-        parts = reduce_neighbors(self.vectors, _probes(requests), add_up, schema, traits)
+        parts = reduce_neighbors(self.vectors_for(requests), _probes(requests), add_up, schema, traits)
         return parts.groupBy(*PAIR).agg(*(F.sum(name).alias(name) for name in names))
 
 
+def bucket_of_cluster(n_buckets: int) -> Column:
+    """The ``bucket`` in which the cells of a ``cluster`` are stored."""
+    return F.pmod(F.xxhash64("cluster"), F.lit(n_buckets)).cast("int").alias("bucket")
+
+
 def with_errors(predictions: DataFrame) -> DataFrame:
     """Add ``abs_error`` to predictions that carry the true ``rating``."""
     return predictions.withColumn("abs_error", F.abs(F.col("prediction") - F.col("rating")))

@@ -27,6 +27,11 @@ def current_ratings(events: DataFrame) -> DataFrame:
     return winners.select(*PAIR, "winner.rating", "winner.rated_at")
 
 
+def current_cells(events: DataFrame) -> DataFrame:
+    """``current_ratings`` without their times, stored for repeated reading."""
+    return checkpoint(current_ratings(events).drop("rated_at"))
+
+
 def rating_changes(stored: DataFrame, events: DataFrame) -> DataFrame:
     """The events that change a table of current ratings, one per pair, with ``old_rating``, null for a new pair."""
     incoming, count = checkpoint_and_count(current_ratings(events))
@@ -57,8 +62,8 @@ class RatingMatrix:
 
     @staticmethod
     def of(cells: DataFrame) -> RatingMatrix:
-        """Checkpoint ``cells`` and summarize both axes."""
-        cells = checkpoint(cells.select(*PAIR, "rating"))
+        """Summarize both axes of ``cells``, which are read many times and so should be stored."""
+        cells = cells.select(*PAIR, "rating")
 
         def axis(key: str) -> tuple[DataFrame, int]:
             return checkpoint_and_count(
@@ -78,7 +83,7 @@ class RatingMatrix:
     @staticmethod
     def from_events(events: DataFrame) -> RatingMatrix:
         """The matrix of the current ratings."""
-        return RatingMatrix.of(current_ratings(events))
+        return RatingMatrix.of(current_cells(events))
 
     @property
     def rated(self) -> DataFrame:
@@ -128,4 +133,4 @@ class RatingMatrix:
         Subtracting the column means as well would fill the matrix and change no distance.
         """
         scaled = lookup(self.cells, self.user_scales().drop("mean"), "user_id", rows=self.n_users)
-        return SparseVectors.of(checkpoint(as_entries(scaled.withColumn("rating", F.expr("rating * factor")))))
+        return SparseVectors.of(as_entries(scaled.withColumn("rating", F.expr("rating * factor"))))

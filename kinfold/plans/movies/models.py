@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kinfold.operators.cuts import cut_at_heights
 from kinfold.operators.joins import lookup
-from kinfold.operators.prediction import RatingModel
+from kinfold.operators.prediction import RatingModel, bucket_of_cluster
 from kinfold.operators.ratings import PAIR, RatingMatrix, current_ratings
 from kinfold.operators.sampling import hold_out
 from kinfold.operators.ward import sparse_ward_tree
@@ -22,7 +22,10 @@ from kinfold.sources.tables import Table
 
 HEIGHT = 200.0
 TEST_SHARE = 0.1
+MOVIES_PER_BUCKET = 1000
+MAX_BUCKETS = 1024
 
+_CELLS = "user_id bigint, movie_id bigint, rating double, bucket int"
 _MODEL_TABLES = ("cells", "movies", "users")
 
 
@@ -71,10 +74,19 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 def save_model(run: Run, model: RatingModel) -> RatingModel:
     """Store a model under ``model/`` and return it as read back.
 
-    Its ``summary`` comes last and names the versions of the other tables, so a stopped save is never loaded.
+    The cells are partitioned by cluster, so that a few requests read little. The ``summary`` comes
+    last and names the versions of the other tables, so a stopped save is never loaded.
     """
-    saved = run.publish_all({f"model/{name}": getattr(model, name) for name in _MODEL_TABLES})
-    sizes = {"n_movies": model.n_movies, "n_users": model.n_users}
+    n_buckets = min(model.n_movies // MOVIES_PER_BUCKET + 1, MAX_BUCKETS)
+    buckets = model.movies.select("movie_id", bucket_of_cluster(n_buckets))
+    cells = lookup(model.cells, buckets, "movie_id", rows=model.n_movies).hint("rebalance", "bucket")
+    saved = concurrently(
+        run.spark,
+        lambda: run.publish("model/cells", cells, ["bucket"] if n_buckets > 1 else []),
+        lambda: run.publish("model/movies", model.movies),
+        lambda: run.publish("model/users", model.users),
+    )
+    sizes = {"n_movies": model.n_movies, "n_users": model.n_users, "n_buckets": n_buckets}
     run.report("model/summary", **sizes, **{name: run.table(f"model/{name}").version for name in _MODEL_TABLES})
     return RatingModel(*saved, **sizes)
 
@@ -82,5 +94,6 @@ def save_model(run: Run, model: RatingModel) -> RatingModel:
 def load_model(spark: SparkSession, folder: str) -> RatingModel:
     """The model that ``save_model`` stored in an output folder."""
     summary = Table(spark, f"{folder}/model/summary").read().first()
-    tables = (Table(spark, f"{folder}/model/{name}").read(summary[name]) for name in _MODEL_TABLES)
-    return RatingModel(*tables, summary.n_movies, summary.n_users)
+    cells, movies, users = (Table(spark, f"{folder}/model/{name}") for name in _MODEL_TABLES)
+    tables = cells.read(summary.cells, _CELLS), movies.read(summary.movies), users.read(summary.users)
+    return RatingModel(*tables, summary.n_movies, summary.n_users, summary.n_buckets)

@@ -13,7 +13,7 @@ from kinfold.operators.batches import small_frame
 from kinfold.operators.grid import Side, grid_join
 from kinfold.operators.joins import lookup
 from kinfold.operators.prediction import RatingModel
-from kinfold.operators.ratings import PAIR, RatingMatrix, current_ratings
+from kinfold.operators.ratings import PAIR, RatingMatrix, current_cells, current_ratings
 from kinfold.operators.recommendation import recommend
 from kinfold.plans.movies.models import HEIGHT, distinct_requests, genre_model, load_model, save_model, ward_model
 from kinfold.plans.run import Run
@@ -124,7 +124,7 @@ def _fit(run: Run, height: float) -> RatingModel:
 
 
 def _fit_genres(run: Run) -> RatingModel:
-    return genre_model(run, current_ratings(run.inputs.read("ratings")))
+    return genre_model(run, current_cells(run.inputs.read("ratings")))
 
 
 def _requests(run: Run) -> DataFrame:

@@ -1,9 +1,10 @@
 """The Parquet tables that jobs write.
 
-A table is a folder of commits, each a plain Parquet folder ``<version>-<full|changes>-<token>``
-that counts once Spark has put its ``_SUCCESS`` marker there. Nothing is overwritten or deleted, so
-readers never see half a write and a stopped job cannot lose what was there before. Commits older
-than the last two ``full`` ones are no longer read and may be expired. One writer at a time.
+A table is a folder of commits, each a plain Parquet folder ``<version>-<kind>-<token>`` that counts
+once Spark has put its ``_SUCCESS`` marker there. It holds the ``full`` table, the ``changes`` of one
+upsert, or all changes since the last full commit ``folded`` together. Nothing is overwritten or
+deleted, so readers never see half a write and a stopped job cannot lose what was there before. Commits
+older than the last two ``full`` ones are no longer read and may be expired. One writer at a time.
 """
 
 from __future__ import annotations
@@ -17,10 +18,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# After this many commits of changes, the next upsert writes the whole table again.
+# After this many commits of changes, the next upsert folds them. The whole table is written again only
+# once they have reached this share of its bytes, so that writing stays in proportion to what has changed.
 COMPACT_AFTER = 8
+REWRITE_SHARE = 0.25
 
-_COMMIT = re.compile(r"(?P<path>.*/(?P<version>\d+)-(?P<kind>full|changes)-[0-9a-f]+)/_SUCCESS")
+_COMMIT = re.compile(r"(?P<path>.*/(?P<version>\d+)-(?P<kind>full|folded|changes)-[0-9a-f]+)/_SUCCESS")
 
 
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
@@ -32,7 +35,7 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 class _Commit(NamedTuple):
     version: int
-    is_full: bool
+    kind: str
     path: str
 
 
@@ -53,20 +56,16 @@ class Table:
         """Whether anything has been committed."""
         return self.version >= 0
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of ``version``, by default the latest."""
+    def read(self, version: int | None = None, schema: str | None = None) -> DataFrame:
+        """The rows as of ``version``, by default the latest. An empty partitioned table needs its ``schema``."""
         base, *later = self._needed(version)
-        rows = self.spark.read.parquet(base.path)
+        rows = self.spark.read.load(base.path, "parquet", schema)
         if not later:
             return rows
         if not self.keys:
             raise ValueError(f"{self.path} has been upserted, so reading it takes its keys")
-        log = self.spark.read.schema(f"{rows.schema.toDDL()}, _version bigint, _deleted boolean")
-        changes = log.parquet(*(commit.path for commit in later))
+        changes = self._latest(later)
         untouched = rows.join(changes.select(*self.keys), list(self.keys), "anti").select(*rows.columns)
-        if len(later) > 1:
-            latest = F.max_by(F.struct(*changes.columns), "_version").alias("latest")
-            changes = changes.groupBy(*self.keys).agg(latest).select("latest.*")
         return untouched.union(changes.filter("NOT _deleted").select(*rows.columns))
 
     def replace(self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -86,13 +85,30 @@ class Table:
         changes = rows.withColumn("_deleted", F.lit(False))
         if deletes is not None:
             changes = changes.unionByName(deletes.select(*self.keys, F.lit(True).alias("_deleted")), True)
+        changes = changes.withColumn("_version", F.lit(version).cast("bigint"))
         if not self.exists():
             self.replace(rows, version)
-        elif len(self._needed(None)) > COMPACT_AFTER:
-            untouched = self.read().join(changes.select(*self.keys).hint("merge"), list(self.keys), "anti")
-            self.replace(rows.unionByName(untouched), version)
+            return
+        base, *later = self._needed(None)
+        touched = changes.select(*self.keys).hint("merge"), list(self.keys), "anti"
+        if len(later) < COMPACT_AFTER:
+            self._write(changes, "changes", version, ())
+        elif sum(map(self._bytes, later)) < REWRITE_SHARE * self._bytes(base):
+            self._write(changes.unionByName(self._latest(later).join(*touched)), "folded", version, ())
         else:
-            self._write(changes.withColumn("_version", F.lit(version).cast("bigint")), "changes", version, ())
+            self.replace(rows.unionByName(self.read().join(*touched)), version)
+
+    def _latest(self, commits: Sequence[_Commit]) -> DataFrame:
+        """Each key's last change in these commits."""
+        changes = self.spark.read.parquet(*(commit.path for commit in commits))
+        if len(commits) == 1:
+            return changes
+        latest = F.max_by(F.struct(*changes.columns), "_version").alias("latest")
+        return changes.groupBy(*self.keys).agg(latest).select("latest.*")
+
+    def _bytes(self, commit: _Commit) -> int:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(commit.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
 
     def _next(self, version: int | None) -> int:
         return self.version + 1 if version is None else version
@@ -104,13 +120,15 @@ class Table:
 
     def _commits(self) -> list[_Commit]:
         markers = filter(None, map(_COMMIT.fullmatch, sorted(find_paths(self.spark, f"{self.path}/*/_SUCCESS"))))
-        commits = (_Commit(int(marker["version"]), marker["kind"] == "full", marker["path"]) for marker in markers)
+        commits = (_Commit(int(marker["version"]), marker["kind"], marker["path"]) for marker in markers)
         return sorted({commit.version: commit for commit in commits}.values())
 
     def _needed(self, version: int | None) -> list[_Commit]:
-        """The last full commit up to ``version`` and the changes after it."""
+        """The last full commit up to ``version`` and the commits that hold the changes after it."""
         commits = [commit for commit in self._commits() if version is None or commit.version <= version]
-        starts = [place for place, commit in enumerate(commits) if commit.is_full]
+        starts = [place for place, commit in enumerate(commits) if commit.kind == "full"]
         if not starts:
             raise FileNotFoundError(f"no table has been committed at {self.path}")
-        return commits[starts[-1] :]
+        base, *later = commits[starts[-1] :]
+        folds = [place for place, commit in enumerate(later) if commit.kind == "folded"]
+        return [base, *later[max(folds, default=0) :]]

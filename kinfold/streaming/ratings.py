@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kinfold.functions.times import utc_day, utc_midnight
 from kinfold.operators.prediction import RatingModel, with_errors
-from kinfold.operators.ratings import PAIR, current_ratings, rating_changes
+from kinfold.operators.ratings import PAIR, current_cells, current_ratings, rating_changes
 from kinfold.plans.movies.models import distinct_requests, genre_model, load_model, save_model
 from kinfold.plans.run import Run
 from kinfold.runtime import checkpoint, concurrently
@@ -99,4 +99,4 @@ def stream_daily_error(
 def _fixed_model(run: Run, events: DataFrame) -> RatingModel:
     if run.table("model/summary").exists():
         return load_model(run.spark, run.output)
-    return save_model(run, genre_model(run, current_ratings(events)))
+    return save_model(run, genre_model(run, current_cells(events)))
