@@ -15,13 +15,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from kinfold.functions.arrays import Rows, matrix, slices, table, values
 from kinfold.functions.distances import nearest_center, spreads, squared_distances
 from kinfold.operators.batches import map_vectors, small_frame
 from kinfold.operators.grid import Side, reduce_tiles
-from kinfold.operators.moments import Moments, gather_moments
+from kinfold.operators.moments import MOMENTS, Moments, Tally, collect_moments, combine_moments, gather_moments
 from kinfold.operators.scaling import Covariance, Scaler
+from kinfold.runtime import checkpoint
 
 DEFAULT_THRESHOLD = 30.0
 # Up to this many labelled seeds travel with the tasks; more meet the points in tiles.
@@ -29,6 +32,8 @@ SHIPPED_SEEDS = 2048
 TILE_POINTS = 2048
 REJECTED = -1
 
+_PLACEMENT = "nearest_seed int, distance double, spread double, cluster int"
+
 
 class SeedChooser(Protocol):
     """Anything that can choose among seeds the way ``Metric.nearest`` does."""
@@ -44,9 +49,15 @@ class Metric:
     weights: np.ndarray
 
     @staticmethod
-    def of(covariance: Covariance, name: str = "precision") -> Metric:
-        """The metric that ``Covariance.weights`` calls ``name``."""
-        return Metric(covariance.scaler, covariance.weights(name))
+    def of(covariance: Covariance) -> Metric:
+        """Divide each squared difference by the diagonal of the inverse covariance, or by 1 if there is none."""
+        ones = np.ones_like(covariance.scaler.mean)
+        return Metric(covariance.scaler, ones if covariance.inverse is None else 1 / covariance.inverse.diagonal())
+
+    @staticmethod
+    def diagonal(scaler: Scaler, n: int) -> Metric:
+        """Divide each squared difference by the sample variance of ``n`` z-scores, and skip constant features."""
+        return Metric(scaler, (scaler.std > 0) * (1 - 1 / max(n, 1)))
 
     @staticmethod
     def euclidean(scaler: Scaler) -> Metric:
@@ -88,10 +99,7 @@ class SeedModel:
 
     def labels(self, rows: np.ndarray) -> np.ndarray:
         """The seed that each raw row joins, or ``REJECTED``."""
-        if not len(self.seeds):
-            return np.full(len(rows), REJECTED, dtype=np.int32)
-        seed, distance, spread = self.metric.nearest(rows, self.seeds)
-        return seed if self.threshold is None else np.where(distance < self.threshold * spread, seed, REJECTED)
+        return self._place(rows)["cluster"].fill_null(REJECTED).to_numpy()
 
     def assign(self, points: DataFrame, *, keep_scores: bool = False) -> DataFrame:
         """Replace raw ``vec`` by ``nearest_seed``, ``distance``, ``spread`` and ``cluster``, null if rejected.
@@ -100,17 +108,34 @@ class SeedModel:
         """
 
         def measure(rows):
-            if len(self.seeds):
-                seed, distance, spread = self.metric.nearest(rows, self.seeds)
-            else:
-                seed, distance = pa.nulls(len(rows), pa.int32()), pa.nulls(len(rows), pa.float64())
-                spread = spreads(self.metric.scaler.scores(rows))
-            scores = {"z": self.metric.scaler.scores(rows)} if keep_scores else {}
-            return {"nearest_seed": seed, "distance": distance, "spread": spread} | scores
-
-        schema = "nearest_seed int, distance double, spread double" + (", z array<double>" if keep_scores else "")
-        gate = F.lit(True) if self.threshold is None else accepted(self.threshold)
-        return map_vectors(points, measure, schema).withColumn("cluster", F.when(gate, F.col("nearest_seed")))
+            return self._place(rows) | ({"z": self.metric.scaler.scores(rows)} if keep_scores else {})
+
+        return map_vectors(points, measure, _PLACEMENT + (", z array<double>" if keep_scores else ""))
+
+    def assign_with_moments(self, points: DataFrame) -> tuple[DataFrame, Callable[[], list[Moments]]]:
+        """``assign`` for ``(id, vec)``, and a function that gives ``member_moments`` without a second pass."""
+        schema = T.StructType.fromDDL(f"id bigint, {_PLACEMENT}, group int, {MOMENTS}")
+        no_rows = to_arrow_schema(schema).empty_table()
+
+        def place_and_tally(batches):
+            tally = Tally()
+            for batch in filter(len, batches):
+                placed = self._place(matrix(batch))
+                tally.add(matrix(batch), placed["cluster"])
+                yield table({"id": batch["id"]} | placed)
+            yield from map(pa.table, tally.batches())
+
+        def widened(batches):
+            for rows in place_and_tally(batches):
+                yield from pa.concat_tables([no_rows, rows], promote_options="default").to_batches()
+
+        def members() -> list[Moments]:
+            found = collect_moments(combine_moments(both.filter("n > 0").select("group", "n", "mean", "scatter")))
+            nobody = Moments.empty(len(self.metric.weights))
+            return [self.metric.scaler.score_moments(found.get(seed, nobody)) for seed in range(len(self.seeds))]
+
+        both = checkpoint(points.mapInArrow(widened, schema))
+        return both.filter("n IS NULL").drop("group", "n", "mean", "scatter"), members
 
     def member_moments(self, points: DataFrame) -> list[Moments]:
         """For each seed, the moments of the z-scores of the points that join it."""
@@ -138,6 +163,14 @@ class SeedModel:
         """``(cluster, centroid)``."""
         return small_frame(spark, enumerate(self.seeds), "cluster int, centroid array<double>")
 
+    def _place(self, rows: np.ndarray) -> dict:
+        if not len(self.seeds):
+            nobody, spread = pa.nulls(len(rows), pa.int32()), spreads(self.metric.scaler.scores(rows))
+            return {"nearest_seed": nobody, "distance": nobody.cast(pa.float64()), "spread": spread, "cluster": nobody}
+        seed, distance, spread = self.metric.nearest(rows, self.seeds)
+        cluster = pa.array(seed, mask=None if self.threshold is None else ~(distance < self.threshold * spread))
+        return {"nearest_seed": seed, "distance": distance, "spread": spread, "cluster": cluster}
+
 
 def label_columns(points: DataFrame, **models: SeedModel) -> DataFrame:
     """Replace raw ``vec`` by one column per model: the seed that the point joins, or null."""

@@ -95,20 +95,6 @@ class Covariance:
         condition = np.linalg.norm(self.matrix, 1) * np.linalg.norm(inverse, 1)
         return (inverse + inverse.T) / 2 if condition < SINGULAR_CONDITION else None
 
-    def weights(self, metric: str) -> np.ndarray:
-        """What each squared difference is multiplied by in a scaled distance.
-
-        ``precision`` divides by the diagonal of the inverse, or by ones if there is none.
-        ``diagonal`` divides by each feature's own variance and skips constant features.
-        """
-        ones = np.ones_like(self.scaler.mean)
-        if metric == "precision":
-            return ones if self.inverse is None else 1 / self.inverse.diagonal()
-        if metric == "diagonal":
-            variances = 0 * ones if self.matrix is None else self.matrix.diagonal()
-            return np.divide(ones, variances, out=0 * ones, where=variances > 0)
-        raise ValueError(f"metric must be 'precision' or 'diagonal', not {metric!r}")
-
     def principal_axes(self) -> tuple[np.ndarray, np.ndarray]:
         """All eigenvalues in descending order, and their unit eigenvectors as rows; none without variance.
 

@@ -6,10 +6,12 @@ only. The *subset* is the usable tracks whose ``set_subset`` is exactly a given
 
 from __future__ import annotations
 
+import copy
 import logging
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -35,6 +37,8 @@ SUBSET = "small"
 K_MIN, K_MAX = 8, 16
 K_SEEDS = 8
 
+Result = TypeVar("Result")
+
 
 @dataclass(frozen=True)
 class Subset:
@@ -110,15 +114,22 @@ class Catalog:
 
     def subset_points(self, name: str) -> DataFrame:
         """The raw vectors of the subset."""
-        chosen = self.tracks.filter(F.col("set_subset") == name).select("id")
         # Checking the values only after the checkpoint spares packing the vectors of all other tracks.
-        return checkpoint(lookup(self.vectors, chosen, "id", "semi", unique=True)).filter(all_finite("vec"))
+        return checkpoint(lookup(self.vectors, self._listed(name), "id", "semi", unique=True)).filter(all_finite("vec"))
 
     def subset(self, name: str) -> Subset:
         """The subset, z-scored."""
-        raw = self.subset_points(name)
-        moments = total_moments(raw, self.width)
-        return Subset(checkpoint(Scaler.of(moments).transform(raw)), moments.n)
+        return self._scored(self.subset_points(name))
+
+    def with_set_aside(self, name: str, work: Callable[[Subset], Result]) -> tuple[Result, int]:
+        """``work`` on the subset and the result of ``set_aside``, both from one scan of the features."""
+        listed = self._listed(name).withColumn("is_chosen", F.lit(True))
+        marked = lookup(self.vectors, listed, "id", "left", unique=True)
+        needed = F.when(F.col("is_chosen") | ~all_finite("vec"), F.col("vec")).otherwise(F.array())
+        scanned = copy.copy(self)
+        scanned.vectors = checkpoint(marked.withColumn("vec", needed))
+        chosen = scanned.vectors.filter(F.col("is_chosen") & all_finite("vec")).drop("is_chosen")
+        return tuple(concurrently(self.run.spark, lambda: work(self._scored(chosen)), scanned.set_aside))
 
     def scaler(self) -> Scaler:
         """The scaling of the whole catalogue."""
@@ -141,20 +152,32 @@ class Catalog:
         threshold: float | None,
         sweep: str | None,
         *,
-        metric: str = "precision",
-        report: bool = False,
+        diagonal: bool = False,
+        audit: bool = False,
     ) -> SeedModel:
         """Seeds from the subset's ``k`` Ward clusters, or from the output folder of a ``sweep``.
 
         The seeds stay in the subset's z-scores although tracks are scaled by the whole catalogue;
-        ``scaler_comparison`` shows how far apart the two scalings are.
+        ``scaler_comparison`` shows how far apart the two scalings are. With ``audit``, the unusable
+        tracks and the state of the covariance are published on the way.
         """
-        seeds, covariance = concurrently(
-            self.run.spark,
-            lambda: self._saved_seeds(sweep, k) if sweep else self.subset(subset).centroids(k),
-            lambda: self.covariance(report=report),
-        )
-        return SeedModel(Metric.of(covariance, metric), seeds, threshold)
+
+        def seeds() -> np.ndarray:
+            if sweep:
+                if audit:
+                    self.set_aside()
+                return self._saved_seeds(sweep, k)
+            if audit:
+                return self.with_set_aside(subset, lambda tracks: tracks.centroids(k))[0]
+            return self.subset(subset).centroids(k)
+
+        def metric() -> Metric:
+            if diagonal:
+                moments = total_moments(self.points, self.width)
+                return Metric.diagonal(Scaler.of(moments), moments.n)
+            return Metric.of(self.covariance(report=audit))
+
+        return SeedModel(*concurrently(self.run.spark, metric, seeds), threshold)
 
     def genre_members(self) -> DataFrame:
         """``(id, vec, group)``: the raw vectors of the usable tracks that have a genre."""
@@ -173,6 +196,13 @@ class Catalog:
         """Unfold the named vector columns into one row per ``feature``."""
         return per_feature(frame, self.features, *vectors)
 
+    def _listed(self, subset: str) -> DataFrame:
+        return self.tracks.filter(F.col("set_subset") == subset).select("id")
+
+    def _scored(self, raw: DataFrame) -> Subset:
+        moments = total_moments(raw, self.width)
+        return Subset(checkpoint(Scaler.of(moments).transform(raw)), moments.n)
+
     def _value_counts(self) -> DataFrame:
         suspect = F.when(all_finite("vec"), F.array()).otherwise(F.col("vec"))
         return self.vectors.withColumn("vec", suspect).select(

@@ -55,7 +55,9 @@ def genre_seed_distances(spark: SparkSession, data: Data, output: str | None = N
     catalog = Catalog(run)
     seeds, covariance = catalog.genre_seeds()
     distances = seeds.distances(
-        catalog.points, distance=Metric.of(covariance), diagonal_distance=Metric.of(covariance, "diagonal")
+        catalog.points,
+        distance=Metric.of(covariance),
+        diagonal_distance=Metric.diagonal(covariance.scaler, covariance.n),
     )
     return run.result("genre_distances", distances.withColumnsRenamed({"id": "track_id", "label": "genre"}))
 
