@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from kinfold.plans.deliveries import loading, merging
-from kinfold.plans.movies import clusters, evaluation, matrix, prediction, similarity
+from kinfold.plans.movies import clusters, evaluation, matrix, prediction, similarity, upkeep
 from kinfold.plans.movies import diagnostics as movie_diagnostics
 from kinfold.plans.movies import learning as movie_learning
 from kinfold.plans.music import assignment, genres, hierarchy, preparation
@@ -18,7 +18,7 @@ from kinfold.streaming import ratings, tracks
 
 _MODULES = (
     *(preparation, hierarchy, assignment, music_diagnostics, genres, music_learning),
-    *(matrix, clusters, prediction, evaluation, movie_diagnostics, similarity, movie_learning),
+    *(matrix, clusters, upkeep, prediction, evaluation, movie_diagnostics, similarity, movie_learning),
     *(loading, merging, ratings, tracks),
 )
 
