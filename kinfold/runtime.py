@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
 import uuid
+import warnings
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -16,14 +17,18 @@ from pyspark.sql import functions as F
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out. It then works in ``$KINFOLD_SCRATCH``
+    or, without that, inside its warehouse folder.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
         if not configured and context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="kinfold-"))
+        own = os.environ.get("KINFOLD_SCRATCH") or f"{spark.conf.get('spark.sql.warehouse.dir')}/kinfold-scratch"
+        context.setCheckpointDir(configured or own)
+    if (configured or "").startswith("file:") and not context.master.startswith("local"):
+        warnings.warn(f"{configured} is a local path; results are wrong unless every machine mounts it", stacklevel=1)
     return configured or context.getCheckpointDir()
 
 
