@@ -8,7 +8,7 @@ from functools import cached_property
 import numpy as np
 
 from tests.brute_force import geometry
-from tests.brute_force.files import Tables, latest_ratings
+from tests.brute_force.files import Files, latest_ratings
 
 
 class DenseModel:
@@ -57,7 +57,7 @@ class DenseModel:
         return np.mean(errors) if errors else None
 
 
-class Movies(Tables):
+class Movies(Files):
     @cached_property
     def cells(self):
         """The current ratings in order of their lot."""
@@ -93,6 +93,29 @@ class Movies(Tables):
         z, clusters = self.full_model.z(), self.full_model.clusters(height)
         return [(c, *geometry.extents(z[clusters == c])) for c in np.unique(clusters)]
 
+    def refit_movie_model(self, height=200, old_height=None):
+        events = self.rows("ratings") + [row[1:] for row in self.load_rating_files()]
+        model = DenseModel([(*pair, rating) for pair, (_, rating) in latest_ratings(events).items()])
+        old = {movie: cluster for movie, cluster, _ in self.movie_clusters(old_height or height)}
+        new = dict(zip(model.movies, model.clusters(height), strict=True))
+        shared = geometry.ranked_counts(Counter((new[movie], cluster) for movie, cluster in old.items()))
+        predecessors = {cluster: earlier for cluster, earlier, _, rank in shared if rank == 1}
+        return [(movie, old.get(movie), cluster, predecessors.get(cluster)) for movie, cluster in new.items()]
+
+    def place_new_movies(self, height=200):
+        earlier = latest_ratings(event for event in self.rows("ratings") if event[3].year < 2024)
+        model, vectors = DenseModel([(*pair, rating) for pair, (_, rating) in earlier.items()]), {}
+        for user, movie, rating in self.cells:
+            if model.movies and movie not in model.movies:
+                vector = vectors.setdefault(movie, np.zeros(len(model.users)))
+                if user in model.users:
+                    vector[model.users[user]] = rating
+        clusters, z, score = model.clusters(height), model.z(), geometry.scaler(model.matrix)
+        sizes, centroids = np.bincount(clusters), np.array([z[clusters == c].mean(axis=0) for c in np.unique(clusters)])
+        for movie, vector in vectors.items():
+            heights = np.sqrt(2 * sizes / (sizes + 1)) * np.linalg.norm(centroids - score(vector), axis=1)
+            yield movie, heights.round(9).argmin(), heights.min(), bool(heights.min() < height)
+
     def predict_one_rating(self, height=200):
         return [(416, 319, *self.full_model.predict(self.full_model.clusters(height), 416, 319))]
 

@@ -92,6 +92,12 @@ class Music(Files):
     def track_cluster_sweep(self):
         return [(k, c, *geometry.extents(self.small[clusters == c])) for k, clusters in self.cuts() for c in range(k)]
 
+    def sweep_centroids(self):
+        for k, clusters in self.cuts():
+            for c in range(k):
+                for feature, value in zip(self.features, self.small[clusters == c].mean(axis=0), strict=True):
+                    yield k, c, feature, (clusters == c).sum(), value
+
     def sweep_density_points(self):
         for k, cluster, _, radius, diameter, density_r, density_d in self.track_cluster_sweep():
             if radius:

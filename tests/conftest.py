@@ -59,6 +59,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample():
     """The sample tables; ``TEST_SCALE`` chooses their size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return BruteForce(os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_SCALE", "sf0.01")))
 
 

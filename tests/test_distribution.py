@@ -14,6 +14,7 @@ from kinfold.operators.moments import total_moments
 from kinfold.operators.ordering import top_per_group, with_position
 from kinfold.operators.sampling import draw, hold_out, shuffle_rows
 from kinfold.runtime import scratch_folder, shared_folder
+from kinfold.sources.inputs import Inputs
 from tests import frames
 from tests.compare import assert_rows
 from tests.test_exact_jobs import SMALL_OPTIONS, check
@@ -34,6 +35,15 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def steps(spark, monkeypatch):
+    """The DataFrames that are checkpointed during a test."""
+    frame_class, saved = type(spark.range(1)), []
+    save = frame_class.checkpoint
+    monkeypatch.setattr(frame_class, "checkpoint", lambda frame: saved.append(frame) or save(frame))
+    return saved
+
+
 @pytest.fixture
 def many_partitions(spark):
     settings = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -54,7 +64,8 @@ def test_a_salted_lookup_is_a_join(spark, facts, how):
 
 @pytest.mark.usefixtures("many_partitions")
 def test_a_hot_key_is_spread_over_tasks(spark, facts, monkeypatch):
-    monkeypatch.setattr("kinfold.operators.joins.BROADCAST_BYTES", 0)
+    for name, value in {"BROADCAST_BYTES": 0, "HOT_KEY_SAMPLE": 0.5, "ROWS_PER_SALT": 12}.items():
+        monkeypatch.setattr(f"kinfold.operators.joins.{name}", value)
     loads = lookup(facts, spark.range(500).toDF("key"), "key").groupBy(F.spark_partition_id()).count()
     assert loads.agg(F.max("count")).first()[0] < 3000 / 8
 
@@ -63,7 +74,8 @@ def test_a_hot_key_is_spread_over_tasks(spark, facts, monkeypatch):
 @pytest.mark.parametrize(("length", "is_broadcast"), [(10, True), (1000, False)])
 def test_broadcasts_go_by_bytes_and_not_by_rows(spark, facts, plan_of, length, is_broadcast):
     table = spark.range(2).selectExpr("id AS key", f"repeat('x', {length}) AS name")
-    assert ("BroadcastHashJoin" in plan_of(lookup(facts, table, "key", rows=2))) == is_broadcast
+    plan = plan_of(lookup(facts, table, "key", rows=2))
+    assert ("BroadcastHashJoin [key" in plan, "SortMergeJoin [key" in plan) == (is_broadcast, not is_broadcast)
 
 
 def test_tiles_are_small_and_cover_every_match_once(facts):
@@ -109,20 +121,48 @@ def test_moments_merged_in_a_tree_survive_a_large_offset(spark):
 
 @pytest.mark.usefixtures("tiny_limits")
 @pytest.mark.parametrize("name", ["genre_extents", "genre_seed_distances", "sweep_silhouette", "request_neighbors"])
-def test_jobs_in_tiles(spark, awkward, name):
-    check(spark, name, awkward, SMALL_OPTIONS)
+def test_jobs_in_tiles(spark, awkward, tmp_path, name):
+    check(spark, name, awkward, tmp_path, SMALL_OPTIONS)
 
 
 @pytest.mark.parametrize("name", ["cluster_genre_profile", "holdout_evaluation", "recommend_movies"])
-def test_no_step_crosses_tables_or_calls_python_by_row(spark, awkward, plan_of, monkeypatch, name):
-    frame_class, steps = type(spark.range(1)), []
-    save = frame_class.checkpoint
-    monkeypatch.setattr(frame_class, "checkpoint", lambda frame: steps.append(frame) or save(frame))
+def test_no_step_crosses_tables_or_calls_python_by_row(spark, awkward, plan_of, steps, name):
     steps.append(JOBS[name](spark, awkward.folder))
     plans = "".join(map(plan_of, steps))
     assert not [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if node in plans]
 
 
+def test_a_hold_out_keeps_one_copy_of_the_ratings(spark, awkward, steps):
+    JOBS["holdout_evaluation"](spark, awkward.folder)
+    assert sum(step.count() > len(awkward.cells) / 2 for step in steps) == 1
+
+
+def test_the_assignment_reads_the_features_three_times(spark, awkward, monkeypatch):
+    rows_read, read = spark.sparkContext.accumulator(0), Inputs.read
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def read_and_count(inputs, name, passes=1):
+        table = read(inputs, name)
+        return table.mapInArrow(counting, table.schema) if name == "track_features" else table
+
+    monkeypatch.setattr(Inputs, "read", read_and_count)
+    JOBS["catalog_assignment"](spark, awkward.folder)
+    assert rows_read.value == 3 * len(awkward.rows("track_features"))
+
+
+def test_one_request_reads_one_bucket_and_prunes_before_python(spark, awkward, tmp_path, plan_of, monkeypatch):
+    monkeypatch.setattr("kinfold.plans.movies.models.MOVIES_PER_BUCKET", 5)
+    JOBS["movie_clusters"](spark, awkward.folder, tmp_path, height=12.0)
+    answer = JOBS["predict_one_rating"](spark, awkward.folder, model=str(tmp_path))
+    assert_rows(answer, awkward.predict_one_rating(12.0))
+    above_scan, is_pruned, _ = plan_of(answer).partition("PartitionFilters: [isnotnull(bucket")
+    assert is_pruned and "BroadcastHashJoin" in above_scan.rpartition("MapInArrow")[2]
+
+
 def fake_session(master, folder):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda path: None)
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": folder})
@@ -136,3 +176,8 @@ def test_scratch_data_goes_to_the_configured_folder():
 def test_a_cluster_must_name_its_shared_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(fake_session(master, None))
+
+
+def test_a_local_path_on_a_cluster_is_warned_of():
+    with pytest.warns(UserWarning, match="local path"):
+        shared_folder(fake_session("yarn", "file:///mnt/scratch"))

@@ -1,5 +1,6 @@
 """The jobs with many acceptable answers, against the properties and quality they promise."""
 
+import inspect
 from collections import Counter
 from itertools import product
 
@@ -8,9 +9,13 @@ import pandas as pd
 import pytest
 
 from kinfold.jobs import JOBS
+from kinfold.operators.coarse import coarse_cuts, k_means
+from kinfold.operators.scaling import Scaler
 from kinfold.sources.tables import Table
+from tests import frames
 from tests.brute_force import geometry
 from tests.compare import assert_rows
+from tests.declared import run_as_declared
 from tests.test_exact_jobs import EXACT_JOBS
 
 
@@ -24,8 +29,9 @@ def tables(request):
     return request.getfixturevalue(request.param)
 
 
-def run(spark, name, tables, *order, **options):
-    return JOBS[name](spark, tables.folder, **options).toArrow().to_pandas().sort_values(list(order), ignore_index=True)
+def run(spark, name, tables, *order, output=None, **options):
+    result = run_as_declared(spark, name, tables.folder, output, **options)
+    return result.toArrow().to_pandas().sort_values(list(order), ignore_index=True)
 
 
 def assert_numbered_by_first_member(clusters, k):
@@ -49,8 +55,8 @@ def test_every_job_is_checked():
     assert {name for name in JOBS if f"test_{name}" in globals()} == set(JOBS) - set(EXACT_JOBS)
 
 
-def test_learned_track_clusters(spark, tables):
-    result, z = run(spark, "learned_track_clusters", tables, "track_id"), tables.z
+def test_learned_track_clusters(spark, tables, tmp_path):
+    result, z = run(spark, "learned_track_clusters", tables, "track_id", output=tmp_path), tables.z
     clusters, k = result.cluster.to_numpy(), min(8, count_distinct(z))
     assert result.track_id.tolist() == tables.ids.tolist()
     assert_numbered_by_first_member(clusters, k)
@@ -60,6 +66,24 @@ def test_learned_track_clusters(spark, tables):
         np.testing.assert_allclose(result.distance, to_means[clusters, np.arange(len(z))], atol=1e-9)
         assert (to_means.argmin(axis=0) == clusters).mean() >= 0.99
         assert geometry.explained(z, clusters) >= 0.9 * ward_scores(z, [k])[k]
+    assert_rows(Table(spark, f"{tmp_path}/model/seeds").read(), [(c, z[clusters == c].mean(axis=0)) for c in range(k)])
+
+
+def test_k_means_does_not_stop_silently(spark):
+    points = frames.points(spark, np.random.default_rng(0).uniform(size=(2000, 2)))
+    with pytest.raises(RuntimeError, match="has not settled"):
+        k_means(points, Scaler(np.zeros(2), np.ones(2)), 3, seed=0, tolerance=0, max_passes=1)
+
+
+def test_the_default_summary_keeps_the_quality_of_exact_merging(spark):
+    random = np.random.default_rng(0)
+    rows = 2 * random.normal(size=(20, 12))[random.integers(20, size=1500)] + random.normal(size=(1500, 12))
+    size = inspect.signature(JOBS["approx_catalog_hierarchy"]).parameters["micro_clusters"].default
+    assert size < len(rows)
+    cuts = coarse_cuts(frames.points(spark, rows), Scaler(rows.mean(axis=0), rows.std(axis=0)), [8, 16], size, seed=0)
+    z, leaves = geometry.scaler(rows)(rows), [leaf for _, leaf in sorted(cuts.labels.collect())]
+    for k, exact in ward_scores(z, [8, 16]).items():
+        assert geometry.explained(z, np.take(cuts.clusters[k], leaves)) >= 0.95 * exact
 
 
 def test_approx_catalog_hierarchy(spark, tables):
@@ -149,11 +173,22 @@ def test_chunked_summary_clustering(spark, tables, tmp_path):
         assert result.role[np.linalg.norm(z, axis=1).argmax()] != "main"
 
 
+def test_the_block_size_does_not_decide_who_is_an_outlier(spark, awkward, monkeypatch):
+    def cluster():
+        return JOBS["chunked_summary_clustering"](spark, awkward.folder, chunks=1, reach=0.3)
+
+    in_one_block = cluster().collect()
+    assert sum(row.role != "main" for row in in_one_block) > 24
+    assert {"side", "outlier"} <= {row.role for row in in_one_block}
+    monkeypatch.setattr("kinfold.operators.ward.passes.BLOCK_CLUSTERS", 24)
+    assert_rows(cluster(), in_one_block)
+
+
 def test_stream_adaptive_clusters(spark, tables, tmp_path):
     result = run(spark, "stream_adaptive_clusters", tables, "track_id", output=tmp_path)
     assert result.track_id.tolist() == tables.ids.tolist()
     centroids, sizes = list(tables.seeds), np.bincount(tables.cut(8))
-    for _, arrived in result.groupby(["batch", "step"]):
+    for _, arrived in result.groupby("batch"):
         z = tables.z[arrived.index]
         _, distances, _, clusters = zip(*tables.place(z, centroids), strict=True)
         np.testing.assert_allclose(arrived.distance, distances)
@@ -166,7 +201,7 @@ def test_stream_adaptive_clusters(spark, tables, tmp_path):
 
 
 def test_shuffle_ratings(spark, tables):
-    shuffled = JOBS["shuffle_ratings"](spark, tables.folder)
+    shuffled = run_as_declared(spark, "shuffle_ratings", tables.folder, None)
     assert_rows(shuffled.drop("pos"), tables.rows("ratings"))
     result = shuffled.toArrow().to_pandas()
     assert sorted(result.pos) == list(range(1, len(result) + 1))

@@ -1,5 +1,6 @@
 """The tiled sparse products against dense matrix algebra, however the tiles are laid out."""
 
+from functools import partial
 from itertools import combinations, product
 
 import numpy as np
@@ -8,10 +9,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from kinfold.functions import ranking
+from kinfold.functions.sparse import Tile
 from kinfold.operators.batches import small_frame
 from kinfold.operators.extents import sparse_group_extents
-from kinfold.operators.products import pair_products, reduce_neighbors
-from kinfold.operators.similarity import most_similar
+from kinfold.operators.products import pair_products, reduce_neighbors, reduce_products
+from kinfold.operators.similarity import most_similar, similar_pairs
+from kinfold.operators.sparse_vectors import SparseVectors
 from tests import frames
 from tests.brute_force import geometry
 from tests.compare import assert_rows
@@ -74,6 +77,28 @@ def test_most_similar(spark, rows, layout):
     assert_rows(most_similar(frames.sparse_vectors(spark, rows), 3).drop("n_common"), expected)
 
 
+def test_only_pairs_with_a_wanted_vector_are_multiplied(spark, rows, layout):
+    pairs = [(a, b) for a, b in combinations(range(len(rows)), 2) if {a, b} & {1, 3, 4, 22} and rows[a] @ rows[b]]
+    found = reduce_products(frames.sparse_vectors(spark, rows), iter, "a long, b long", wanted="id IN (1, 3, 4, 22)")
+    assert_rows(found, pairs)
+
+
+def test_similar_pairs(spark, rows, layout, monkeypatch):
+    monkeypatch.setattr("kinfold.functions.sparse.BUSY_DIMENSIONS", 3)
+    unit = rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+    expected = [(a, b, unit[a] @ unit[b]) for a, b in combinations(range(len(rows)), 2) if unit[a] @ unit[b] >= 0.3]
+    assert_rows(similar_pairs(frames.sparse_vectors(spark, rows), 0.3), expected)
+
+
+def test_a_user_who_rates_everything_does_not_make_all_pairs_compared(spark):
+    others = "inline(transform(sequence(1, 5), n -> struct(1 + pmod(xxhash64(id, n), 2000), 3D)))"
+    movies = spark.range(400)
+    entries = movies.selectExpr("id", "0L AS dim", "3D AS value").union(movies.selectExpr("id", others))
+    vectors, candidates = SparseVectors.of(entries.distinct()), partial(Tile.close_products, min_cosine=0.3)
+    assert pair_products(vectors).count() == 400 * 399 / 2
+    assert reduce_products(vectors, iter, "a bigint", ["square"], pairs_of=candidates).count() < 400 * 399 / 2 / 20
+
+
 def test_the_widest_pair_need_not_hold_the_longest_vector(spark, layout):
     rows = np.array([[3, 3, 0], [4, 0, 0], [4, 0, 0], [0, 4, 1], [1, 1, 1], [1, 1, 1], [0, 0, 0], [0, 2, 0], [5, 0, 0]])
     groups = np.array([0, 0, 0, 0, 1, 1, 2, 2, 3])

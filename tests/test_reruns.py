@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from kinfold.jobs import JOBS
+from kinfold.plans.movies.models import load_model
 from kinfold.sources.schemas import KEYS
 from kinfold.sources.tables import Table
 from tests import made_up
@@ -99,7 +100,8 @@ def test_refreshed_products_equal_a_rebuild(spark, awkward, tmp_path, is_stopped
     if is_stopped:
         with power_cut("products", 1, "before"):
             refresh(spark, awkward.folder, tmp_path / "a")
-    refresh(spark, awkward.folder, tmp_path / "a")
+    assert_result(refresh(spark, awkward.folder, tmp_path / "a"), "refresh_movie_products", awkward)
+    assert_result(Table(spark, f"{tmp_path}/a/changed_products").read(), "refresh_movie_products", awkward)
     assert refresh(spark, awkward.folder, tmp_path / "a").isEmpty()
     assert refresh(spark, awkward.folder, tmp_path / "b", stored_before="2100-01-01").isEmpty()
     assert refreshed.version == 1
@@ -110,6 +112,8 @@ def test_refreshed_products_equal_a_rebuild(spark, awkward, tmp_path, is_stopped
     ("first", "second", "option", "needed"),
     [
         ("track_cluster_sweep", "catalog_assignment", "sweep", ["tracks", "track_features", "feature_columns"]),
+        ("sweep_centroids", "catalog_centroids", "sweep", ["track_features", "feature_columns"]),
+        ("place_new_movies", "place_new_movies", "model", ["ratings"]),
         ("ward_merge_tree", "ward_height_cut", "tree", ["tracks", "track_features", "feature_columns"]),
         ("assign_delivered_tracks", "assign_delivered_tracks", "model", ["feature_files", "feature_columns"]),
         ("movie_clusters", "predict_requested_ratings", "model", ["rating_requests"]),
@@ -125,6 +129,23 @@ def test_saved_results_spare_clustering_again(spark, awkward, tmp_path, monkeypa
     assert_result(JOBS[second](spark, tmp_path, **{option: f"{tmp_path}/saved"}), second, awkward)
 
 
+def test_a_refit_takes_the_old_clusters_from_the_model_that_it_replaces(spark, awkward, tmp_path):
+    JOBS["movie_clusters"](spark, awkward.folder, tmp_path, height=9.0)
+    lineage = JOBS["refit_movie_model"](spark, awkward.folder, tmp_path, height=12.0, model=str(tmp_path))
+    expected = list(awkward.refit_movie_model(12.0, old_height=9.0))
+    assert_rows(lineage, expected)
+    assert load_model(spark, str(tmp_path)).n_movies == len(expected)
+
+
+def test_a_stream_quarantines_every_copy_of_a_bad_record(spark, awkward, tmp_path):
+    # The damaged records are made up for the test.
+    content = made_up.csv_text([*made_up.FEATURE_HEADER, *[("x", 1)] * 3])
+    made_up.write_table(tmp_path, "feature_files", [(1, made_up.JANUARY, content)])
+    data = {"folder": awkward.folder, "feature_files": f"{tmp_path}/feature_files.parquet"}
+    JOBS["stream_track_assignment"](spark, data, tmp_path / "out")
+    assert Table(spark, f"{tmp_path}/out/quarantined_feature_files").read().count() == 3
+
+
 def test_a_second_export_replaces_the_first(spark, awkward, tmp_path):
     for k in (8, 3):
         JOBS["cluster_member_export"](spark, awkward.folder, tmp_path, k=k, threshold=3)

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from kinfold.jobs import JOBS
@@ -70,9 +71,46 @@ def test_every_bad_record_is_quarantined_with_a_reason(spark, awkward, tmp_path,
 
 
 def test_track_columns_are_found_by_their_header(spark, tmp_path):
-    (tmp_path / "tracks.csv").write_text("\ufeff,track,label,set\n,title,name,subset\n5,Song,Other,small\n", "utf-8")
-    loaded = JOBS["load_track_files"](spark, {"track_files": tmp_path / "tracks.csv"})
-    assert_rows(loaded.select("track_id", "track_title", "set_subset", "album_id"), [(5, "Song", "small", None)])
+    rows = [*made_up.TRACK_HEADER, made_up.track(5)]
+    reordered = [(row[0], extra, *row[:0:-1]) for row, extra in zip(rows, ("label", "name", "Other"), strict=True)]
+    (tmp_path / "tracks.csv").write_text("\ufeff" + made_up.csv_text(reordered), "utf-8")
+    assert_rows(JOBS["load_track_files"](spark, {"track_files": tmp_path / "tracks.csv"}).drop("file_id"), rows[2:])
+
+
+def test_a_track_header_that_lacks_a_column_is_wrong(spark, tmp_path):
+    content = made_up.csv_text([*made_up.TRACK_HEADER, made_up.track(5)])
+    (tmp_path / "tracks.csv").write_text(content.replace("listens", "listen"))
+    assert JOBS["load_track_files"](spark, {"track_files": tmp_path / "tracks.csv"}, tmp_path / "out").isEmpty()
+    assert Table(spark, f"{tmp_path}/out/quarantined_track_files").read().first().reason == "bad_header"
+
+
+@pytest.mark.parametrize("split_bytes", [1 << 27, 97])
+def test_both_readers_find_the_same_records_wherever_a_split_ends(spark, tmp_path, split_bytes):
+    # Made-up damage: repeated headers, quoted line breaks, stray quotes and a quote that is never closed.
+    header = "userId,movieId,rating,timestamp"
+    records = ["1,2,3,4", header, '5,6,"x\n7,8,4,9\ny",7', '1,2" disk,3', '"a""\r\n\n","\n"', ""]
+    records.append('"' + "z\n" * 150 + '"')
+    contents = [
+        "\n".join([header, *np.random.default_rng(seed).choice(records, 25), tail])
+        for seed, tail in enumerate(["", '1,"never\n2,3,4,5\r\n', "9,9,1,9"])
+    ]
+    (tmp_path / "files").mkdir()
+    for number, content in enumerate(contents):
+        (tmp_path / "files" / f"{number}.csv").write_bytes(content.encode())
+    made_up.write_table(tmp_path, "rating_files", [(n, made_up.JANUARY, text) for n, text in enumerate(contents)])
+
+    def load(data, output):
+        good = JOBS["load_rating_files"](spark, data, output).drop("file_id").collect()
+        bad = Table(spark, f"{output}/quarantined_rating_files").read().select("reason", "record").collect()
+        return Counter(good), Counter(bad)
+
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        from_folder = load({"rating_files": tmp_path / "files"}, tmp_path / "a")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert from_folder == load(tmp_path, tmp_path / "b")
+    assert {row.user_id for row in from_folder[0]} == {1, 2, 9}
 
 
 def test_records_under_a_wrong_header_are_quarantined(spark, tmp_path):
@@ -87,8 +125,9 @@ def test_a_missing_input_is_named(spark, tmp_path):
         JOBS["movie_means"](spark, tmp_path)
 
 
-@pytest.mark.parametrize("compact_after", [8, 1])
-def test_upserts_and_deletes(spark, tmp_path, monkeypatch, compact_after):
+@pytest.mark.parametrize(("compact_after", "share", "last"), [(8, 0, "changes"), (1, 100, "folded"), (1, 0, "full")])
+def test_upserts_and_deletes(spark, tmp_path, monkeypatch, compact_after, share, last):
+    monkeypatch.setattr("kinfold.sources.tables.REWRITE_SHARE", share)
     monkeypatch.setattr("kinfold.sources.tables.COMPACT_AFTER", compact_after)
     table = Table(spark, str(tmp_path), ["key"])
     table.upsert(stock(spark, (1, 10), (2, 20), (3, 30)))
@@ -97,6 +136,9 @@ def test_upserts_and_deletes(spark, tmp_path, monkeypatch, compact_after):
     table.upsert(stock(spark, (1, 99)), version=2)
     assert_rows(table.read(), [(1, 11), (2, 22), (3, 30)])
     assert_rows(table.read(1), [(1, 11), (3, 30), (4, 40)])
+    assert max(tmp_path.iterdir()).name.split("-")[1] == last
+    table.upsert(stock(spark, (4, 44)), deletes=stock(spark, (1, 0)))
+    assert_rows(table.read(), [(2, 22), (3, 30), (4, 44)])
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):

@@ -64,6 +64,19 @@ def test_sparse_passes(spark, copies, max_height):
     assert_rows(tree, geometry.ward(geometry.distances(rows.astype(float)), max_height))
 
 
+@pytest.mark.usefixtures("small_blocks")
+@pytest.mark.parametrize("is_sparse", [False, True])
+def test_a_cluster_that_grows_point_by_point_needs_few_full_passes(spark, caplog, is_sparse):
+    rows = np.diag(1.5 ** np.arange(50))[np.random.default_rng(3).permutation(50)]
+    with caplog.at_level("INFO", "kinfold"):
+        if is_sparse:
+            tree = sparse_ward_tree(frames.sparse_vectors(spark, rows))
+        else:
+            tree = ward_tree(frames.points(spark, rows), len(rows))
+    assert_rows(tree, geometry.ward(geometry.distances(rows)))
+    assert caplog.text.count("(full)") <= 2 < caplog.text.count("(front)")
+
+
 @pytest.mark.parametrize("task_links", [1000, 5])
 def test_roots_of_a_long_chain(spark, monkeypatch, task_links):
     monkeypatch.setattr("kinfold.operators.cuts.TASK_LINKS", task_links)

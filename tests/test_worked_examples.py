@@ -43,7 +43,7 @@ def test_a_redundant_feature_makes_the_covariance_singular(spark, third):
     a, b = np.random.default_rng(0).normal(size=(2, 50))
     covariance = Covariance.fit(frames.points(spark, np.column_stack([a, b, third(a, b)])), 3)
     assert covariance.inverse is None
-    assert covariance.weights("precision").tolist() == [1, 1, 1]
+    assert Metric.of(covariance).weights.tolist() == [1, 1, 1]
 
 
 def test_tied_merges_go_to_the_smaller_ids(spark):
