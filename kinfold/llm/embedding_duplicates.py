@@ -81,9 +81,11 @@ def mark_similar_vectors(vectors: DataFrame, forest: SpillForest = SpillForest()
     One without an id or label, a null or zero one, and one with a null or non-finite component link with
     nothing. Rows that share an id are one vector. Equal vectors are searched once and counted each.
     """
+    limit_arrow_batches(vectors.sparkSession)
     embedding = F.col("embedding")
     is_finite = F.forall(embedding, lambda x: F.abs(x) < math.inf)
-    usable = vectors.filter(F.isnotnull("vec_id") & F.isnotnull("label") & is_finite & F.exists(embedding, lambda x: x != 0))
+    has_direction = is_finite & F.exists(embedding, lambda x: x != 0)
+    usable = vectors.filter(F.isnotnull("vec_id") & F.isnotnull("label") & has_direction)
     point = F.struct(F.xxhash64("label", F.size(embedding)).alias("group"), embedding.alias("vec"))
     points = usable.groupBy(F.col("vec_id").cast("bigint").alias("id")).agg(F.min(point).alias("point"))
     marked = points.select("id", "point.*", F.xxhash64("point").alias("high"), F.hash("point").alias("low"))
@@ -104,7 +106,7 @@ def mark_similar_vectors(vectors: DataFrame, forest: SpillForest = SpillForest()
     verdicts = verdicts.selectExpr(
         "high", "low", f"struct(coalesce(links, 0) + copies - 1 AS links, coalesce(root, id) AS root) AS {verdict}"
     )
-    by_id = lookup(marked.selectExpr("id AS vec_id", "high", "low"), verdicts, ["high", "low"]).select("vec_id", verdict)
+    by_id = lookup(marked.selectExpr("id AS vec_id", "high", "low"), verdicts, ["high", "low"]).drop("high", "low")
 
     component = F.coalesce(F.col(verdict)["root"], F.col("vec_id").cast("bigint"))
     columns = {"n_links": F.coalesce(F.col(verdict)["links"], F.lit(0)), "component_id": component}

@@ -125,7 +125,8 @@ class Lattice:
             for length, piece in enumerate(pieces, 1):
                 if piece != self._no_piece and length != chosen:
                     worse = best - (self._best.item(node - length) + self._trie.scores.item(piece))
-                    heapq.heappush(agenda, (loss + worse, next(newest), place, node - length, (place, node, piece, path)))
+                    longer = place, node, piece, path
+                    heapq.heappush(agenda, (loss + worse, next(newest), place, node - length, longer))
             heapq.heappush(agenda, (loss, next(newest), place, node - chosen, (place, node, pieces[chosen - 1], path)))
 
     def _spell(self, path: tuple | None, words: int) -> list[list[int]]:

@@ -80,8 +80,8 @@ def _judged(chain: Column) -> Column:
     def is_outranked(one: Column, rivals: Column) -> Column:
         def outranks(other: Column) -> Column:
             overlaps = (other["start"] < one["end"]) & (one["start"] < other["end"])
-            comes_first = _same_place(one, other) & (other["priority"] == one["priority"]) & (other["rule"] < one["rule"])
-            return overlaps & (other["priority"] > one["priority"]) | comes_first
+            is_twin = _same_place(one, other) & (other["priority"] == one["priority"])
+            return overlaps & (other["priority"] > one["priority"]) | is_twin & (other["rule"] < one["rule"])
 
         return F.exists(rivals, outranks)
 

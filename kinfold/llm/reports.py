@@ -114,10 +114,11 @@ def embedding_groups(spark: SparkSession, data: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data: str) -> DataFrame:
-    """The main quality measures of each document, whether it is too short or repetitive, and the verdict of all rules."""
+    """Each document's main quality measures, whether it is too short or repetitive, and the verdict of all rules."""
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     base_failed = F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed")
-    return apply_quality_rules(read_table(spark, data), report=measures).select("doc_id", *measures, base_failed, "kept")
+    judged = apply_quality_rules(read_table(spark, data), report=measures)
+    return judged.select("doc_id", *measures, base_failed, "kept")
 
 
 def toxicity_scores(spark: SparkSession, data: str) -> DataFrame:

@@ -115,7 +115,8 @@ def test_held_out_accuracy(spark, sample):
 def test_held_out_labels_are_not_learned(spark, sample, tmp_path):
     flipped = F.when(reports.is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
     reports.read_table(spark, sample.folder).write.parquet(f"{tmp_path}/documents.parquet")
-    reports.read_table(spark, sample.folder, "labels").withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = reports.read_table(spark, sample.folder, "labels")
+    labels.withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     first, second = (reports.fit_toxicity(spark, folder) for folder in (sample.folder, tmp_path))
     assert first.dictionaries == second.dictionaries
     assert first.weights == pytest.approx(second.weights)

@@ -23,7 +23,7 @@ from tests.llm import brute_force
 from tests.llm.made_up import by_id, documents, prose
 
 TEXT, OTHER = " ".join(prose(0, 40)), " ".join(prose(1, 40))
-ROWS = [(1, TEXT), (1, TEXT), (2, TEXT), (2, TEXT), (None, TEXT), (None, None), (3, None), (4, ""), (5, OTHER), (5, "x")]
+ROWS = [(1, TEXT), (2, TEXT)] * 2 + [(None, TEXT), (None, None), (3, None), (4, ""), (5, OTHER), (5, "x")]
 CLASHING = ("score", "kept", "ids", "n_words", "secrets", "shard", "root", "id", "first", "fold", "toxic", "_salt")
 
 OPERATORS = {
@@ -69,7 +69,8 @@ def test_odd_rows_of_vectors(spark, count):
 
 @pytest.mark.parametrize("rows", [ROWS, []], ids=["odd", "empty"])
 def test_every_stage_takes_odd_rows(spark, sample, rows):
-    docs = documents(spark, rows).selectExpr("*", "string(NULL) AS lang", "string(NULL) AS source", "bigint(NULL) AS n_chars")
+    nulls = "string(NULL) AS lang", "string(NULL) AS source", "bigint(NULL) AS n_chars"
+    docs = documents(spark, rows).selectExpr("*", *nulls)
     columns = docs.dtypes
     for _, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
@@ -81,7 +82,7 @@ def test_every_stage_takes_odd_rows(spark, sample, rows):
 def test_the_pipeline_packs_what_its_stages_leave(spark, sample, sample_texts, library_encoder):
     is_toxic = by_id(reports.toxicity_scores(spark, sample.folder), "predicted")
     texts = {doc_id: text for doc_id, text in sample_texts.items() if not is_toxic[doc_id]}
-    texts = {doc_id: texts[doc_id] for doc_id, (_, root) in brute_force.near_duplicates(texts).items() if root == doc_id}
+    texts = {root: texts[root] for _, root in brute_force.near_duplicates(texts).values()}
     encode, expected = library_encoder(reports.WORD_TOKENIZER), {}
     for doc_id, words in brute_force.unrepeated_words(texts).items():
         text = " ".join(words)

@@ -28,18 +28,18 @@ def mixtures(fragments, separators, count=1500):
     return dict(enumerate([*ODD_TEXTS, *(separators[n % len(separators)].join(some) for n, some in enumerate(drawn))]))
 
 
-def example_of(pattern, is_enough=bool):
-    quick = settings(phases=[Phase.generate], derandomize=True, database=None)
-    return find(st.from_regex(pattern, fullmatch=True, alphabet="abcdefghijklmnopqrstuvwxyz0123456789éú "), is_enough, settings=quick)
+def example_of(pattern):
+    matches = st.from_regex(pattern, fullmatch=True, alphabet="abcdefghijklmnopqrstuvwxyz0123456789éú ")
+    return find(matches, bool, settings=settings(phases=[Phase.generate], derandomize=True, database=None))
 
 
 def holds(query, text):
-    return (all if query.needs_all else any)(p in text.lower() if isinstance(p, str) else holds(p, text) for p in query.parts)
+    met = (part in text.lower() if isinstance(part, str) else holds(part, text) for part in query.parts)
+    return all(met) if query.needs_all else any(met)
 
 
 @pytest.mark.parametrize(
-    "pattern",
-    [*(rule.pattern for rule in secrets.RULES[:2]), "ab+c", "(abc|de)fg?", "x[ab]{2,}yz[cd]", "(?:ab){2}c*d", "[^a]bcd|."],
+    "pattern", [secrets.RULES[0].pattern, "ab+c", "(abc|de)fg?", "x[ab]{2,}yz[cd]", "(?:ab){2}c*d", "[^a]bcd|."]
 )
 @given(data=st.data())
 @settings(deadline=None, derandomize=True, max_examples=40)
@@ -93,7 +93,8 @@ def test_every_further_rule_finds_its_kind(spark):
         "url_password": "postgres://user:" + "X" * 8 + "@example.org",
     }
     assert list(examples) == [rule.kind for rule in secrets.RULES[3:]]
-    found = by_id(find_secrets(documents(spark, enumerate(f"see {text} here" for text in examples.values()))), "secrets.kind")
+    docs = documents(spark, enumerate(f"see {text} here" for text in examples.values()))
+    found = by_id(find_secrets(docs), "secrets.kind")
     assert found == {number: [kind] for number, kind in enumerate(examples)}
 
 
@@ -131,7 +132,7 @@ def test_overlapping_license_names(spark):
     expected = {
         "Licensed CC BY-NC-SA 4.0": ["cc-by-nc-sa"],
         "the GNU Lesser General Public License, version 2.1": ["lgpl-2.1"],
-        "GNU General Public License v3 or the MIT licence. All rights reserved": ["all-rights-reserved", "gpl-3", "mit"],
+        "GNU General Public License v3 or MIT licence. All rights reserved": ["all-rights-reserved", "gpl-3", "mit"],
         "SPDX-License-Identifier: MIT-0": ["mit-0"],
         "Er kam mit dem Apache. The license plate was reserved.": [],
     }

@@ -41,7 +41,7 @@ def unigram_model(scores):
     """The file of a small unigram model, written field by field in the protocol buffer format."""
 
     def entry(piece, score, kind):
-        body = bytes([0x0A, len(piece.encode())]) + piece.encode() + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind])
+        body = bytes([0x0A, len(piece.encode())]) + piece.encode() + struct.pack("<BfBB", 0x15, score, 0x18, kind)
         return bytes([0x0A, len(body)]) + body
 
     special = entry("<unk>", 0, 2) + entry("<s>", 0, 3) + entry("</s>", 0, 3)
