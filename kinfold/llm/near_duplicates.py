@@ -32,8 +32,8 @@ from kinfold.operators.joins import lookup
 from kinfold.runtime import scratch_table, scratch_table_with
 
 # No result depends on these. A tile pairs two blocks of one bucket's sketches.
-BLOCK_SKETCHES = 256
-SHARD_SKETCHES = 20_000
+BLOCK_SKETCHES = 512
+SHARD_SKETCHES = 10_000
 # Verification pairs two blocks of related documents, in which a short one counts as LEAST_SHINGLES.
 BLOCK_SHINGLES = 1 << 18
 LEAST_SHINGLES = 1 << 8
@@ -157,17 +157,26 @@ class _Search:
         return self._plausible(seats.withColumns({"component": F.col("side"), "band": F.lit(0)}), blocks)
 
     def _open_pairs(self, members: DataFrame, blocks: DataFrame) -> DataFrame:
-        """The pairs of followers in a bucket that the first round has not joined."""
+        """The pairs of followers in a bucket that the first round has not joined.
+
+        The bucket's largest group gets the blocks from 0 on, which never meet each other, and the strays
+        those below 0. The strays of one block meet each other in their tile with block 0.
+        """
         followers = members.filter("doc_id != leader")
-        is_open = (F.min("component") < F.max("component")).alias("is_open")
-        buckets = followers.groupBy("bucket").agg(is_open, F.ceil(F.count("*") / BLOCK_SKETCHES).alias("parts"))
-        seats = lookup(followers, compact(buckets.filter("is_open").drop("is_open"), self.count), "bucket").select(
-            "*",
-            F.pmod(F.xxhash64("doc_id"), "parts").alias("own"),
-            F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"),
+        groups = followers.groupBy("bucket", "component").count().groupBy("bucket")
+        sizes = groups.agg(F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("total"))
+        shapes = sizes.filter("total > main.count").selectExpr(
+            "bucket",
+            "main.component AS main",
+            f"ceil(main.count / {BLOCK_SKETCHES}) AS main_blocks",
+            f"ceil((total - main.count) / {BLOCK_SKETCHES}) AS stray_blocks",
         )
+        own = "if(component = main, pmod(xxhash64(doc_id), main_blocks), ~pmod(xxhash64(doc_id), stray_blocks))"
+        others = "array_remove(sequence(-stray_blocks, if(own < 0, main_blocks, 0) - 1), own)"
+        seats = lookup(followers, compact(shapes, self.count), "bucket").withColumn("own", F.expr(own))
+        seats = seats.withColumn("other", F.explode(F.expr(others)))
         tile = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("tile")
-        side = F.expr("if(own = other, component, bigint(own < other)) AS side")
+        side = F.expr("if(own = 0 OR other = 0, component, own) AS side")
         return self._plausible(seats.select(tile, side, "doc_id", "component", "band"), blocks)
 
     def _plausible(self, seats: DataFrame, blocks: DataFrame) -> DataFrame:
