@@ -11,9 +11,6 @@ The index only gives leads: every factor is established by comparing the words t
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,7 +19,8 @@ from pyspark.sql import functions as F
 
 from kinfold.functions.arrays import run_starts, values
 from kinfold.llm.frames import id_and_text, shard_count, spare_name, text_bytes
-from kinfold.llm.tasks import by_shard, deal, map_chunks, pack_integers, unpack_integers, with_text_columns
+from kinfold.llm.tasks import Routing, by_shard, with_text_columns
+from kinfold.llm.window_index import WindowIndex, earliest
 from kinfold.llm.words import Words, covered, mix, offsets_of, owners, run_fingerprints, string_array
 from kinfold.operators.joins import lookup
 from kinfold.runtime import scratch_table
@@ -35,9 +33,6 @@ SHARD_TEXT_BYTES = 8 << 20
 PASSAGE_WINDOWS = 256
 WORDS_PER_COPY = 100_000
 
-# A lead gives the first and the last window that a passage of a document owes to an earlier one.
-_LEADS = "doc_id bigint, source_id bigint, first bigint, last bigint"
-_PARCELS = "shard int, fingerprints binary, places binary, leads binary"
 _PASSAGES = "shard int, doc_id bigint, first bigint, text string"
 
 
@@ -70,86 +65,13 @@ def repeated_factors(docs: DataFrame, *, min_words: int = 13) -> DataFrame:
     if min_words < 1:
         raise ValueError("min_words must be positive")
     texts = id_and_text(docs).dropna()
-    shards, size = shard_count(docs, text_bytes(docs), SHARD_TEXT_BYTES), PASSAGE_WINDOWS
-
-    parcels = map_chunks(texts, partial(_index_chunks, window=min_words, shards=shards, passage=size), _PARCELS)
-    gatherers = shard_count(docs, shards, 2)
-    found = by_shard(parcels, shards).applyInArrow(
-        lambda shard: _search_shard(shard, size, gatherers), "shard int, leads binary"
-    )
-    leads = scratch_table(by_shard(found, gatherers).applyInArrow(lambda parts: _gather_leads(parts, size), _LEADS))
-
+    shards = shard_count(docs, text_bytes(docs), SHARD_TEXT_BYTES)
+    leads = scratch_table(WindowIndex(min_words, PASSAGE_WINDOWS, Routing.to(shards)).leads(texts))
     ordered = lookup(texts, _orders(leads, min_words, shards), "doc_id", unique=True)
     passages = ordered.mapInArrow(lambda batches: map(_cut_passages, batches), _PASSAGES)
     return by_shard(passages, shards).applyInArrow(lambda block: _parse_block(block, min_words), FACTORS)
 
 
-def _index_chunks(chunks: Iterator[pa.RecordBatch], window: int, shards: int, passage: int) -> Iterator[pa.RecordBatch]:
-    """Deal out each chunk's windows. Those that it has seen before are settled here, so no window is a hot key."""
-    for chunk in chunks:
-        words = Words(chunk["text"])
-        row, first, fingerprints = words.windows(window)
-        doc_ids, places = values(chunk, "doc_id")[row], first - words.bounds[row]
-        # The letters in a window also choose its shard, which adds to what tells two windows apart.
-        letters = offsets_of(words.ends - words.starts).view(np.uint64)
-        shard_of = mix(fingerprints + letters[first + window] - letters[first]) % shards
-        sources = _earliest(fingerprints, doc_ids)
-        leads = _merged(_single_leads(doc_ids, sources, places), passage)
-        leads_for = dict(deal(mix(leads[0].view(np.uint64)) % shards))
-        new = np.flatnonzero(sources == doc_ids)
-        windows_for = {shard: new[chosen] for shard, chosen in deal(shard_of[new])}
-        parcels = []
-        for shard in windows_for.keys() | leads_for.keys():
-            chosen = windows_for.get(shard, new[:0])
-            parcels.append(
-                {
-                    "shard": np.int32(shard),
-                    "fingerprints": fingerprints[chosen].tobytes(),
-                    "places": pack_integers(doc_ids[chosen], places[chosen]),
-                    "leads": leads[:, leads_for.get(shard, new[:0])].T.tobytes(),
-                }
-            )
-        if parcels:
-            yield pa.RecordBatch.from_pylist(parcels)
-
-
-def _search_shard(parcels: pa.Table, passage: int, gatherers: int) -> pa.Table:
-    """This shard's part of the leads, packed by document. A passage's other windows lie in other shards."""
-    fingerprints = np.frombuffer(b"".join(parcels["fingerprints"].to_pylist()), np.uint64)
-    doc_ids, places = np.hstack([unpack_integers(packed.as_py(), 2) for packed in parcels["places"]])
-    settled = np.frombuffer(b"".join(parcels["leads"].to_pylist()), np.int64).reshape(-1, 4).T
-    leads = _merged(np.hstack([settled, _single_leads(doc_ids, _earliest(fingerprints, doc_ids), places)]), passage)
-    packed = {to: pack_integers(*leads[:, chosen]) for to, chosen in deal(mix(leads[0].view(np.uint64)) % gatherers)}
-    return pa.table({"shard": pa.array(list(packed), pa.int32()), "leads": pa.array(packed.values(), pa.binary())})
-
-
-def _gather_leads(parts: pa.Table, passage: int) -> pa.Table:
-    leads = _merged(np.hstack([unpack_integers(packed.as_py(), 4) for packed in parts["leads"]]), passage)
-    return pa.table(list(leads), names=["doc_id", "source_id", "first", "last"])
-
-
-def _earliest(fingerprints: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """For each entry, the least rank among the entries with its fingerprint."""
-    order = np.argsort(fingerprints)
-    starts = np.flatnonzero(run_starts(fingerprints[order]))
-    least = np.empty_like(ranks)
-    least[order] = np.repeat(np.minimum.reduceat(ranks[order], starts), np.diff(starts, append=len(order)))
-    return least
-
-
-def _single_leads(doc_ids: np.ndarray, sources: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """A lead for each repeated window, as a matrix whose rows are the columns of ``_LEADS``."""
-    repeated = np.flatnonzero(sources < doc_ids)
-    return np.array([column[repeated] for column in (doc_ids, sources, places, places)])
-
-
-def _merged(leads: np.ndarray, passage: int) -> np.ndarray:
-    """One lead for each passage and source, in order of document."""
-    doc_ids, sources, first, last = leads[:, np.lexsort(leads[2::-1])]
-    starts = np.flatnonzero(run_starts(doc_ids, sources, first // passage))
-    return np.array([doc_ids[starts], sources[starts], first[starts], np.maximum.reduceat(last, starts)])
-
-
 def _orders(leads: DataFrame, window: int, blocks: int) -> DataFrame:
     """What each document must send to which block: passages to be parsed, or its whole text as a reference.
 
@@ -189,7 +111,7 @@ def _parse_block(block: pa.Table, window: int) -> pa.Table:
 
     # References come first and in order of id, so a window's first place is in the earliest one that has it.
     starts = np.flatnonzero(words_left >= window)
-    seeds = _earliest(run_fingerprints(mix(codes.astype(np.uint64) + np.uint64(1)), window)[starts], starts)
+    seeds = earliest(run_fingerprints(mix(codes.astype(np.uint64) + np.uint64(1)), window)[starts], starts)
     usable = (row[starts] >= references) & (row[seeds] < references) & (doc_ids[row[seeds]] < doc_ids[row[starts]])
     starts, seeds = starts[usable], seeds[usable]
 

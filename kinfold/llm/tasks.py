@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import typing
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +17,14 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from kinfold.llm.frames import id_and_text, whole_text, with_fields
+from kinfold.llm.words import mix
+from kinfold.runtime import numbered_groups
 from kinfold.session import limit_arrow_batches
 
 # Work on a chunk takes some twenty times its text in memory.
 SMALL_CHUNK_BYTES = 1 << 20
 LARGE_CHUNK_BYTES = 6 << 20
+MAX_FAN_OUT = 8192
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -70,7 +75,7 @@ def with_text_columns(
 
 
 def map_chunks(
-    docs: DataFrame, process: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+    docs: DataFrame, process: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: T.StructType | str
 ) -> DataFrame:
     """Run ``process`` over the ``(doc_id, text)`` chunks of each partition, in order of id.
 
@@ -84,8 +89,38 @@ def map_chunks(
 
 
 def by_shard(frame: DataFrame, shards: int) -> GroupedData:
-    """Group by ``shard``, from 0 to below ``shards``, with a task for each."""
-    return frame.repartitionById(shards, "shard").groupBy("shard")
+    """Group by ``shard``, which runs from 0 to below ``shards``."""
+    return numbered_groups(frame, "shard", shards)
+
+
+@dataclass(frozen=True)
+class Routing:
+    """Bring equal keys to one shard in some ``hops``, in each of which a sender addresses ``fan_out`` shards.
+
+    A chunk that sent straight to millions of shards would have nothing to pack into each parcel. A shard's
+    number has one digit per hop, and each hop replaces one of the sender's digits by one of the key's.
+    """
+
+    fan_out: int
+    hops: int
+
+    @classmethod
+    def to(cls, shards: int) -> Routing:
+        """The fewest hops that reach at least so many shards."""
+        hops = math.ceil(math.log(max(shards, 2), MAX_FAN_OUT))
+        return cls(math.ceil(shards ** (1 / hops)), hops)
+
+    @property
+    def shards(self) -> int:
+        """How many shards there are."""
+        return self.fan_out**self.hops
+
+    def deal(self, keys: np.ndarray, sender: int, hop: int) -> dict[int, np.ndarray]:
+        """For each shard, the positions of the 64-bit keys that go there next."""
+        place = self.fan_out**hop
+        digits = mix(keys.view(np.uint64)) // place % self.fan_out
+        others = sender % self.shards - sender // place % self.fan_out * place
+        return {others + digit * place: positions for digit, positions in deal(digits)}
 
 
 def deal(shard_of: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

@@ -29,6 +29,8 @@ COUNTS = "doc_id bigint, n_bytes bigint, n_tokens bigint"
 
 # A shard takes the postings of about this much text.
 SHARD_TEXT_BYTES = 24 << 20
+# Parcels must stay worth packing. Beyond this many shards, chunks are divided among several sets of so many.
+SHARDS_PER_SET = 1024
 # A pre-token in more than this share of a chunk's documents is salted: each chunk sends it to another shard.
 HOT_SHARE = 0.01
 
@@ -53,7 +55,7 @@ def count_tokens(docs: DataFrame, tokenizer: str | os.PathLike) -> DataFrame:
 
 def _post_chunks(chunks: Iterator[pa.RecordBatch], file: TokenizerFile, shards: int) -> Iterator[pa.RecordBatch]:
     """The parcels of each chunk. One of them also carries the roster, which says whose each row is."""
-    tokenizer = None
+    tokenizer, fan_out = None, min(shards, SHARDS_PER_SET)
     for number, chunk in enumerate(chunks, TaskContext.get().partitionId() << 32):
         tokenizer = tokenizer or file.load()
         pre_tokens, bounds = tokenizer.pre_tokens(chunk["text"])
@@ -69,12 +71,13 @@ def _post_chunks(chunks: Iterator[pa.RecordBatch], file: TokenizerFile, shards:
         hashes = hash_slices(letters, offsets[:-1], offsets[1:])
         hashes[holders > max(HOT_SHARE * len(chunk), 1)] ^= salt
         parcels = []
-        for shard, chosen in list(deal(hashes % shards)) or [(int(salt % shards), codes)]:
+        first_shard = int(salt) % shards // fan_out * fan_out
+        for shard, chosen in list(deal(hashes % fan_out)) or [(int(salt) % fan_out, codes)]:
             letters, offsets = utf8(coded.dictionary.take(chosen))
             postings = ranges(first_posting[chosen], holders[chosen])
             parcels.append(
                 {
-                    "shard": np.int32(shard),
+                    "shard": np.int32(first_shard + shard),
                     "chunk": number,
                     "letters": zstandard.compress(letters.tobytes(), 1),
                     "sizes": pack_integers(offsets, offsets_of(holders[chosen])),

@@ -12,11 +12,13 @@ TINY_LIMITS = {
     "llm.packing.REMEMBERED_PRE_TOKENS": 50,
     "llm.segmentation.CHUNK_BYTES": 300,
     "llm.substrings.PASSAGE_WINDOWS": 7,
-    "llm.substrings.SHARD_TEXT_BYTES": 20_000,
+    "llm.substrings.SHARD_TEXT_BYTES": 10_000,
     "llm.substrings.WORDS_PER_COPY": 200,
     "llm.tasks.LARGE_CHUNK_BYTES": 2000,
     "llm.tasks.SMALL_CHUNK_BYTES": 2000,
-    "llm.token_counts.SHARD_TEXT_BYTES": 20_000,
+    "llm.tasks.MAX_FAN_OUT": 3,
+    "llm.token_counts.SHARD_TEXT_BYTES": 10_000,
+    "llm.token_counts.SHARDS_PER_SET": 3,
     "operators.joins.BROADCAST_BYTES": 0,
     "operators.joins.HOT_KEY_SAMPLE": 0.5,
     "operators.joins.ROWS_PER_SALT": 20,
