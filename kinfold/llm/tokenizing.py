@@ -78,10 +78,11 @@ class JsonTokenizer:
         self._library.no_padding()
         normalizers = _steps(self._library.normalizer, "normalizers")
         first, *later = _steps(self._library.pre_tokenizer, "pretokenizers") or [{"type": None}]
-        plain = all(step["type"] == "ByteLevel" for step in later) and not any(
-            token.rstrip or re.search(rf"[\s{_END_MARKS}]", token.content)
-            for token in self._library.get_added_tokens_decoder().values()
+        added = self._library.get_added_tokens_decoder().values()
+        plain = all(step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in later) and not any(
+            token.rstrip or token.content.isalpha() or re.search(rf"[\s{_END_MARKS}]", token.content) for token in added
         )
+        self._lowers = {"type": "Lowercase"} in normalizers
         self._drops_blanks = plain and first in _BLANK_DROPPERS and all(s in _WORDWISE_NORMALIZERS for s in normalizers)
         self._starts_at_spaces = plain and not normalizers and first["type"] == "ByteLevel" and first["use_regex"]
 
@@ -102,9 +103,18 @@ class JsonTokenizer:
 
     def encode(self, pre_tokens: pa.Array) -> Iterator[list[int]]:
         """The ids of each pre-token."""
+        split_word = self._library.model.tokenize
         for part in slices(len(pre_tokens), _STRINGS_PER_CALL):
-            encodings = self._library.encode_batch_fast(pre_tokens[part].to_pylist(), add_special_tokens=False)
-            yield from [encoding.ids for encoding in encodings]
+            strings = pre_tokens[part].to_pylist()
+            # Normalizing and splitting take most of the time, and do no more than lower the case of a plain word.
+            is_plain = [self._drops_blanks and string.isascii() and string.isalpha() for string in strings]
+            others = [string for string, plain in zip(strings, is_plain, strict=True) if not plain]
+            encodings = iter(self._library.encode_batch_fast(others, add_special_tokens=False))
+            for string, plain in zip(strings, is_plain, strict=True):
+                if plain:
+                    yield [token.id for token in split_word(string.lower() if self._lowers else string)]
+                else:
+                    yield next(encodings).ids
 
 
 class PieceTokenizer:
