@@ -17,12 +17,12 @@ from kinfold.llm.spans import let, match_spans, records, running
 from kinfold.llm.trigrams import ANY_TEXT, Query, postings, query_for
 from kinfold.operators.joins import lookup
 
-SPANS = "array<struct<kind string, start int, end int>>"
+SPANS = "array<struct<kind string, start int, end int, value_start int>>"
 
 
 @dataclass(frozen=True)
 class SecretRule:
-    """The secret is ``group`` of a match, which must end the match, if it has at least ``min_length`` characters."""
+    """A match counts if its value, the ``group`` with which it ends, has at least ``min_length`` characters."""
 
     kind: str
     pattern: str
@@ -62,6 +62,7 @@ RULES = (
 def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFrame:
     """Add ``secrets``, the ``SPANS`` in code points with the end exclusive, by start and then in the rules' order.
 
+    A span is a whole match, such as ``token = abcdef``, and the secret itself begins at ``value_start``.
     Each rule takes its leftmost matches that do not overlap; spans of different rules may. Each row is
     scanned alone, whatever its id, and a null text has no secrets.
     """
@@ -76,12 +77,12 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFr
     to_verify = F.filter(table, lambda rule: ~rule["is_indexed"] | F.array_contains(suspected, rule["number"]))
     matching = F.filter(to_verify, lambda rule: F.regexp_like(whole_text(), rule["pattern"]))
     ordered = F.sort_array(F.flatten(F.transform(matching, _spans)))
-    secrets = F.transform(ordered, lambda span: F.struct(span["kind"], span["start"], span["end"])).cast(SPANS)
-    return keyed.withColumn("secrets", secrets).drop(key, suspected)
+    spans = F.transform(ordered, lambda span: F.struct(span.kind, span.start, span.end, span.value_start)).cast(SPANS)
+    return keyed.withColumn("secrets", spans).drop(key, suspected)
 
 
 def redact_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, *, mask: str = "[REDACTED]") -> DataFrame:
-    """``find_secrets``, with each stretch of ``text`` that they cover replaced by ``mask``. A null text stays null."""
+    """``find_secrets``, with each stretch of ``text`` that their values cover replaced by ``mask``. Null stays null."""
 
     def redacted(spans: Column) -> Column:
         return F.when(F.size(spans) > 0, _masked(whole_text(), spans, mask)).otherwise(F.col("text").cast("string"))
@@ -101,15 +102,16 @@ def _candidates(texts: DataFrame, key: str, queries: dict[int, Query]) -> DataFr
 def _spans(rule: Column) -> Column:
     spans = match_spans(whole_text(), rule["pattern"], group=rule["group"])
     return F.transform(
-        F.filter(spans, lambda span: span["end"] - span["start"] >= rule["min_length"]),
-        lambda span: F.struct(span["start"], rule["number"], rule["kind"], span["end"]),
-    ).cast("array<struct<start int, number int, kind string, end int>>")
+        F.filter(spans, lambda span: span.end - span.group_start >= rule["min_length"]),
+        lambda span: F.struct(span.start, rule["number"], rule["kind"], span.end, span.group_start),
+    ).cast("array<struct<start int, number int, kind string, end int, value_start int>>")
 
 
 def _masked(text: Column, spans: Column, mask: str) -> Column:
-    """The stretches between the spans, joined by the mask. In UTF-32 they can be cut out without counting."""
-    starts = F.array_append(spans["start"], F.length(text))
-    covered_to = F.array_prepend(running(spans["end"], F.greatest), 0)
+    """The stretches between the values, joined by the mask. In UTF-32 they can be cut out without counting."""
+    values = F.sort_array(F.transform(spans, lambda span: F.struct(span.value_start.alias("a"), span.end.alias("b"))))
+    starts = F.array_append(values["a"], F.length(text))
+    covered_to = F.array_prepend(running(values["b"], F.greatest), 0)
     byte_order = F.lit("\ufeff".encode("utf-32-be"))
 
     def between(wide: Column) -> Column:

@@ -36,14 +36,18 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 def match_spans(
     text: Column, pattern: Column, *, group: Column | int = 0, measure: Callable[[Column], Column] = F.length
 ) -> Column:
-    """``(start, end)`` of ``group`` in each leftmost match, in the units in which ``measure`` sizes a string.
+    """``(start, end, group_start)`` of each leftmost match, in the units in which ``measure`` sizes a string.
 
     The pattern must not match the empty string, and the group must end where the match does.
     """
-    matched = F.regexp_extract_all(text, pattern, 0)
-    steps = F.zip_with(F.split(text, pattern), matched, lambda gap, match: measure(gap) + measure(match))
-    return F.zip_with(
-        running(F.array_compact(steps), lambda a, b: a + b),
-        F.regexp_extract_all(text, pattern, group),
-        lambda end, found: F.struct((end - measure(found)).alias("start"), end.alias("end")),
-    )
+
+    def located(matches: Column) -> Column:
+        steps = F.zip_with(F.split(text, pattern), matches, lambda gap, match: measure(gap) + measure(match))
+        found = F.zip_with(matches, F.regexp_extract_all(text, pattern, group), lambda a, b: F.array(a, b))
+        return F.zip_with(running(F.array_compact(steps), lambda a, b: a + b), found, span)
+
+    def span(end: Column, found: Column) -> Column:
+        start, group_start = (end - measure(found[part]) for part in (0, 1))
+        return F.struct(start.alias("start"), end.alias("end"), group_start.alias("group_start"))
+
+    return let(F.regexp_extract_all(text, pattern, 0), located)

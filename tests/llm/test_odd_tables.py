@@ -86,7 +86,7 @@ def test_the_pipeline_packs_what_its_stages_leave(spark, sample, sample_texts, l
     encode, expected = library_encoder(reports.WORD_TOKENIZER), {}
     for doc_id, words in brute_force.unrepeated_words(texts).items():
         text = " ".join(words)
-        for start, end in sorted({span[1:] for span in brute_force.base_secrets(text)}, reverse=True):
+        for end, start in sorted({span[2:] for span in brute_force.base_secrets(text)}, reverse=True):
             text = f"{text[:start]}[REDACTED]{text[end:]}"
         expected |= {doc_id: [*encode(text), 1]} if words else {}
 

@@ -64,7 +64,7 @@ def test_secrets_are_found_and_masked(spark, limits):
     found = by_id(redact_secrets(documents(spark, texts), mask="█"), "secrets", "text")
     for doc_id, text in texts.items():
         expected = brute_force.base_secrets(text)
-        hidden = {place for _, start, end in expected for place in range(start, end)}
+        hidden = {place for *_, end, start in expected for place in range(start, end)}
         assert list(map(tuple, found[doc_id][0])) == expected
         if text is None:
             assert found[doc_id][1] is None
@@ -101,7 +101,7 @@ def test_every_further_rule_finds_its_kind(spark):
 def test_secret_spans_of_the_sample(spark, sample, sample_texts):
     for row in reports.secret_spans(spark, sample.folder).collect():
         expected = brute_force.base_secrets(sample_texts[row.doc_id])
-        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in expected)
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end, _ in expected)
         counts = (listed.count(kind) for kind in ("assign", "access", "hex"))
         assert tuple(row[1:]) == (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
 
