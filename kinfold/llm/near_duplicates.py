@@ -5,7 +5,7 @@ registers. A pair from a bucket is estimated from the two sketches and, unless t
 verified on the full sets. Buckets are worked off in two rounds, so that a large group of near copies
 does not turn into all its pairs:
 
-1. every member is paired with the bucket's smallest document, which joins most of such a group;
+1. every member is paired with the bucket's most typical one, its *leader*, which joins most of such a group;
 2. only members that are still in different groups are paired with each other, in tiles.
 """
 
@@ -106,7 +106,8 @@ class _Search:
     def components(self) -> DataFrame:
         """``(id, root)`` for every document that reaches a smaller one."""
         firsts = self._save(self.sketches.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
-        members = self._shared_buckets(self._by_id(self.sketches, firsts.select("doc_id"), "semi", unique=True))
+        originals = self._by_id(self.sketches, firsts.select("doc_id"), "semi", unique=True)
+        members = self._with_leaders(self._shared_buckets(originals))
         blocks = self._blocks(members)
         texts = scratch_table(self._by_id(self.texts, blocks.select("doc_id"), "semi", unique=True))
 
@@ -125,14 +126,20 @@ class _Search:
         return joined.withColumn("component", F.coalesce("root", "doc_id")).drop("root")
 
     def _shared_buckets(self, originals: DataFrame) -> DataFrame:
-        """``(bucket, band, doc_id, leader)`` for the buckets with several members."""
+        """``(bucket, band, doc_id, size)`` for the buckets with several members."""
         width = self.resemblance.band_width
         bands = originals.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(REGISTERS // width - 1))))
         bucket = F.xxhash64("band", F.substring("registers", 2 * width * F.col("band") + 1, 2 * width))
         entries = bands.select(bucket.alias("bucket"), "band", "doc_id")
-        ends = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-        shared = compact(ends.filter("leader < last").drop("last"), self.count * (REGISTERS // width))
-        return scratch_table(lookup(entries, shared, "bucket"))
+        shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
+        return scratch_table(lookup(entries, compact(shared, self.count * (REGISTERS // width)), "bucket"))
+
+    def _with_leaders(self, members: DataFrame) -> DataFrame:
+        """Add the member with most company in all its buckets. Among near copies that is close to their original."""
+        company = members.groupBy("doc_id").agg(F.sum("size").alias("company"))
+        leader = F.expr("min(struct(-company, doc_id)).doc_id AS leader")
+        leaders = self._by_id(members, compact(company, self.count)).groupBy("bucket").agg(leader)
+        return scratch_table(lookup(members.drop("size"), compact(leaders, self.count), "bucket"))
 
     def _blocks(self, members: DataFrame) -> DataFrame:
         """The members' sketches with a ``block`` of bounded size that keeps related documents together.
