@@ -37,7 +37,7 @@ SHARD_SKETCHES = 10_000
 # Verification pairs two blocks of related documents, in which a short one counts as LEAST_SHINGLES.
 BLOCK_SHINGLES = 1 << 18
 LEAST_SHINGLES = 1 << 8
-SHARD_SHINGLES = 1 << 21
+SHARD_SHINGLES = 1 << 20
 
 
 @dataclass(frozen=True)

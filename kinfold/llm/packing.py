@@ -33,7 +33,7 @@ SEQUENCES = (
 REMEMBERED_PRE_TOKENS = 1 << 20
 REMEMBERED_BYTES = 32 << 20
 
-_TOKENS_PER_BATCH = 1 << 20
+_TOKENS_PER_BATCH = 1 << 18
 
 
 class Piece(NamedTuple):

@@ -29,7 +29,7 @@ FACTORS = "doc_id bigint, start bigint, length bigint, source_id bigint, source_
 
 # No result depends on these: the text behind one shard of the index and one reference block,
 # the windows in one passage, and the words parsed against one copy of a reference.
-SHARD_TEXT_BYTES = 8 << 20
+SHARD_TEXT_BYTES = 6 << 20
 PASSAGE_WINDOWS = 256
 WORDS_PER_COPY = 100_000
 

@@ -21,10 +21,10 @@ from kinfold.llm.words import mix
 from kinfold.runtime import numbered_groups
 from kinfold.session import limit_arrow_batches
 
-# Work on a chunk takes some twenty times its text in memory.
+# Work on a chunk takes up to forty times its text in memory.
 SMALL_CHUNK_BYTES = 1 << 20
-LARGE_CHUNK_BYTES = 6 << 20
-MAX_FAN_OUT = 8192
+LARGE_CHUNK_BYTES = 3 << 20
+MAX_FAN_OUT = 4096
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -32,6 +32,8 @@ def text_chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Rec
 
     The cuts depend only on the rows and their order, not on how they were batched.
     """
+    # Workers are reused, and what Arrow has kept from an earlier task would add to this one's peak.
+    pa.default_memory_pool().release_unused()
     held, room = [], size
     for batch in batches:
         # Empty texts take room too.
