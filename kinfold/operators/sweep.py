@@ -134,15 +134,15 @@ class Sweep:
         """``(leaf, other_leaf, distance)`` of the farthest pairs among the members that lie far enough out."""
         to_centroids, radius, first = self._measure(self._means), self._by_leaf(radii).T, self._by_leaf(to_beat).T
 
-        def judge(rows: np.ndarray, leaf: np.ndarray) -> dict[str, np.ndarray]:
+        def sort_out(rows: np.ndarray, leaf: np.ndarray) -> dict[str, np.ndarray]:
             reach = to_centroids(rows, leaf)
             is_outer, is_rival = ((reach + other > first[leaf]).any(axis=1) for other in (reach, radius[leaf]))
             return {"is_outer": is_outer, "is_rival": is_rival, "vec": rows}
 
-        judged = map_vectors(self.members, judge, "is_outer boolean, is_rival boolean, vec array<double>", "leaf")
+        marked = map_vectors(self.members, sort_out, "is_outer boolean, is_rival boolean, vec array<double>", "leaf")
         # Points that the coarsest cut separates are never in one cluster.
         trunk = F.expr(int_at(next(iter(self.cuts.clusters.values()), []), "leaf"))
-        rivals = checkpoint(judged.filter("is_rival").withColumn("trunk", trunk))
+        rivals = checkpoint(marked.filter("is_rival").withColumn("trunk", trunk))
         sides = (Side(side, ["id"], TILE_POINTS) for side in (rivals.filter("is_outer"), rivals))
         pairs = reduce_tiles(*sides, ["trunk"], _farthest_by_leaf, "leaf int, other_leaf int, distance double")
         return pairs.groupBy("leaf", "other_leaf").max("distance")
