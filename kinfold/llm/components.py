@@ -1,4 +1,4 @@
-"""Connected components: within a task by NumPy, and across the cluster by rounds of joins."""
+"""Connected components: within a task by NumPy, and across the cluster by repeated joins."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ def join_trees(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nda
 def connected_components(links: DataFrame, nodes: int) -> DataFrame:
     """For links ``(a, b)`` among about so many ``nodes``, the rows ``(id, root)`` of all that reach a smaller one.
 
-    Each round hangs a node's smaller neighbors on the least of them, and moves every node up to its
+    Each pass hangs a node's smaller neighbors on the least of them, and moves every node up to its
     parent's least neighbor: the small and large stars of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). The links never multiply, and hubs are aggregated or salted.
     """

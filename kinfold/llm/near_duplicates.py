@@ -2,7 +2,7 @@
 
 Documents with equal sets are collapsed first. The rest meet in a bucket for each band of their SetSketch
 registers. A pair from a bucket is estimated from the two sketches and, unless that rules it out,
-verified on the full sets. Buckets are worked off in two rounds, so that a large group of near copies
+verified on the full sets. Buckets are worked off in two steps, so that a large group of near copies
 does not turn into all its pairs:
 
 1. every member is paired with the bucket's most typical one, its *leader*, which joins most of such a group;
@@ -112,9 +112,9 @@ class _Search:
         texts = scratch_table(self._by_id(self.texts, blocks.select("doc_id"), "semi", unique=True))
 
         early = self._verify(self._leader_pairs(members, blocks), texts, blocks)
-        first_round = connected_components(early, self.count)
-        late = self._verify(self._open_pairs(self.with_component(members, first_round), blocks), texts, blocks)
-        roots = connected_components(first_round.toDF("a", "b").union(late), self.count)
+        joined = connected_components(early, self.count)
+        late = self._verify(self._open_pairs(self.with_component(members, joined), blocks), texts, blocks)
+        roots = connected_components(joined.toDF("a", "b").union(late), self.count)
 
         of_digest = self.with_component(firsts, roots).select("digest", "component")
         labelled = lookup(self.sketches.select("doc_id", "digest"), of_digest, "digest").filter("component < doc_id")
@@ -164,7 +164,7 @@ class _Search:
         return self._plausible(seats.withColumns({"component": F.col("side"), "band": F.lit(0)}), blocks)
 
     def _open_pairs(self, members: DataFrame, blocks: DataFrame) -> DataFrame:
-        """The pairs of followers in a bucket that the first round has not joined.
+        """The pairs of followers in a bucket that the first step has not joined.
 
         The bucket's largest group gets the blocks from 0 on, which never meet each other, and the strays
         those below 0. The strays of one block meet each other in their tile with block 0.
