@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from kinfold.llm.components import connected_components, join_trees
-from kinfold.llm.tasks import Routing, pack_integers, text_chunks, unpack_integers
+from kinfold.llm.tasks import MAX_FAN_OUT, Routing, pack_integers, text_chunks, unpack_integers
 from kinfold.llm.words import Words
 from tests.llm import brute_force
 from tests.llm.made_up import by_id
@@ -44,7 +44,7 @@ def test_a_key_reaches_one_shard_from_every_sender():
     reached = [{destination(key, sender) for sender in (0, 17, 63, 2**63 + 5)} for key in range(-300, 300)]
     assert {len(shards) for shards in reached} == {1}
     assert set().union(*reached) == set(range(64))
-    assert [Routing.to(shards).hops for shards in (1, 5000, 10**7)] == [1, 1, 2]
+    assert [Routing.to(shards).hops for shards in (1, MAX_FAN_OUT, MAX_FAN_OUT + 1)] == [1, 1, 2]
 
 
 @given(texts, st.integers(1, 5))
