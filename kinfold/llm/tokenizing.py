@@ -16,6 +16,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
@@ -31,7 +32,6 @@ _END_MARKS = ".,;:!?#$%&*"
 # Normalizers of the tokenizers library that treat each word on its own.
 _WORDWISE_NORMALIZERS = (
     {"type": "NFC"},
-    {"type": "NFD"},
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
@@ -45,6 +45,11 @@ _BLANK_DROPPERS = (
         "invert": True,
     },
 )
+_PLAIN_ENDINGS = ([], [("ByteLevel", False)])
+
+# A byte-level vocabulary writes the bytes that are no printable Latin-1 characters as those from U+0100 on.
+_UNPRINTABLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_STAND_INS = {byte: 0x100 + place for place, byte in enumerate(_UNPRINTABLE)}
 
 
 @dataclass(frozen=True)
@@ -79,10 +84,10 @@ class JsonTokenizer:
         normalizers = _steps(self._library.normalizer, "normalizers")
         first, *later = _steps(self._library.pre_tokenizer, "pretokenizers") or [{"type": None}]
         added = self._library.get_added_tokens_decoder().values()
-        plain = all(step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in later) and not any(
+        plain = [(step["type"], step.get("add_prefix_space")) for step in later] in _PLAIN_ENDINGS and not any(
             token.rstrip or token.content.isalpha() or re.search(rf"[\s{_END_MARKS}]", token.content) for token in added
         )
-        self._lowers = {"type": "Lowercase"} in normalizers
+        self._lowers, self._spells_bytes = {"type": "Lowercase"} in normalizers, bool(later)
         self._drops_blanks = plain and first in _BLANK_DROPPERS and all(s in _WORDWISE_NORMALIZERS for s in normalizers)
         self._starts_at_spaces = plain and not normalizers and first["type"] == "ByteLevel" and first["use_regex"]
 
@@ -104,17 +109,20 @@ class JsonTokenizer:
     def encode(self, pre_tokens: pa.Array) -> Iterator[list[int]]:
         """The ids of each pre-token."""
         split_word = self._library.model.tokenize
+        # Normalizing and splitting take most of the time, and do next to nothing to a word of Latin-1 letters.
+        is_word = pc.match_substring_regex(pre_tokens, "^[A-Za-zÀ-ÖØ-öø-ÿ]+$").to_numpy(zero_copy_only=False)
+        is_word = is_word & self._drops_blanks
         for part in slices(len(pre_tokens), _STRINGS_PER_CALL):
-            strings = pre_tokens[part].to_pylist()
-            # Normalizing and splitting take most of the time, and do no more than lower the case of a plain word.
-            is_plain = [self._drops_blanks and string.isascii() and string.isalpha() for string in strings]
-            others = [string for string, plain in zip(strings, is_plain, strict=True) if not plain]
+            others = pre_tokens[part].filter(~is_word[part]).to_pylist()
             encodings = iter(self._library.encode_batch_fast(others, add_special_tokens=False))
-            for string, plain in zip(strings, is_plain, strict=True):
-                if plain:
-                    yield [token.id for token in split_word(string.lower() if self._lowers else string)]
-                else:
-                    yield next(encodings).ids
+            for string, plain in zip(pre_tokens[part].to_pylist(), is_word[part].tolist(), strict=True):
+                yield [token.id for token in split_word(self._prepared(string))] if plain else next(encodings).ids
+
+    def _prepared(self, word: str) -> str:
+        word = word.lower() if self._lowers else word
+        if word.isascii() or not self._spells_bytes:
+            return word
+        return word.encode().decode("latin-1").translate(_STAND_INS)
 
 
 class PieceTokenizer:

@@ -29,7 +29,7 @@ def piece(size, doc_id=0):
 def test_the_tokens_of_a_text_are_those_of_its_pre_tokens(library_encoder, name):
     random = np.random.default_rng(0)
     drawn = ("".join(FRAGMENTS[i] for i in random.integers(len(FRAGMENTS), size=n % 9)) for n in range(20_000))
-    texts = [*(text or "" for text in ODD_TEXTS), *drawn]
+    texts = [*(text or "" for text in ODD_TEXTS), *drawn, *(f"a{chr(c)}B {chr(c)}" for c in range(0x250))]
     tokenizer = TokenizerFile.read(name).load()
     pre_tokens, bounds = tokenizer.pre_tokens(pa.array(texts))
     ids = list(tokenizer.encode(pre_tokens))
