@@ -41,7 +41,7 @@ def lookup(
     - ``sample_from`` has the same keys as the facts but is cheaper to compute.
     """
     on = [on] if isinstance(on, str) else list(on)
-    table, size = _sized(table, rows)
+    table, size = sized(table, rows)
     if size <= BROADCAST_BYTES:
         return facts.join(F.broadcast(table), on, how)
     hot = None if unique else _hot_keys(facts if sample_from is None else sample_from, on)
@@ -60,6 +60,20 @@ def lookup(
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def sized(table: DataFrame, rows: int | None = None) -> tuple[DataFrame, int]:
+    """The table and a bound on its bytes. One that has to be measured is checkpointed on the way."""
+    fixed = 8 * (len(table.columns) + 1)
+    varying = [
+        _varying_bytes(F.col(field.name), field.dataType)
+        for field in table.schema
+        if isinstance(field.dataType, T.StringType | T.BinaryType | T.ArrayType | T.StructType)
+    ]
+    if rows is not None and not varying:
+        return table, rows * fixed
+    table, figures = checkpoint_with(table, size=F.sum(sum(varying, F.lit(fixed).cast("bigint"))))
+    return table, figures["size"] or 0
+
+
 def common_key() -> Column:
     """A key of 0 for all rows with an ``id``. A literal would be folded away and turn a join into a nested loop."""
     return F.col("id").bitwiseAND(0)
@@ -75,20 +89,6 @@ def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame | None:
     return counts.select("_key", F.ceil(F.col("count") / per_salt).cast("int").alias("_salts")).filter("_salts > 1")
 
 
-def _sized(table: DataFrame, rows: int | None) -> tuple[DataFrame, int]:
-    """The table and a bound on its bytes. One that has to be measured is checkpointed on the way."""
-    fixed = 8 * (len(table.columns) + 1)
-    varying = [
-        _varying_bytes(F.col(field.name), field.dataType)
-        for field in table.schema
-        if isinstance(field.dataType, T.StringType | T.BinaryType | T.ArrayType | T.StructType)
-    ]
-    if rows is not None and not varying:
-        return table, rows * fixed
-    table, figures = checkpoint_with(table, size=F.sum(sum(varying, F.lit(fixed).cast("bigint"))))
-    return table, figures["size"] or 0
-
-
 def _varying_bytes(column: Column, data_type: T.DataType) -> Column:
     match data_type:
         case T.StringType() | T.BinaryType():
