@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from kinfold.functions.arrays import run_starts, values
 from kinfold.llm.frames import id_and_text, shard_count, spare_name, text_bytes
+from kinfold.llm.sieve import join_few
 from kinfold.llm.tasks import Routing, by_shard, with_text_columns
 from kinfold.llm.window_index import WindowIndex, earliest
 from kinfold.llm.words import Words, covered, mix, offsets_of, owners, run_fingerprints, string_array
@@ -49,7 +50,7 @@ def remove_repeated_passages(docs: DataFrame, *, min_words: int = 13) -> DataFra
     factors = spare_name()
     found = repeated_factors(docs, min_words=min_words).groupBy("doc_id").agg(F.collect_set(stretch).alias(factors))
     return with_text_columns(
-        lookup(docs, found, "doc_id", "left", unique=True),
+        join_few(docs, found, "doc_id", "left"),
         _cut_out,
         "text string, n_words bigint, n_removed bigint, removed array<struct<start bigint, end bigint>>",
         factors=F.col(factors),
@@ -67,7 +68,7 @@ def repeated_factors(docs: DataFrame, *, min_words: int = 13) -> DataFrame:
     texts = id_and_text(docs).dropna()
     shards = shard_count(docs, text_bytes(docs), SHARD_TEXT_BYTES)
     leads = scratch_table(WindowIndex(min_words, PASSAGE_WINDOWS, Routing.to(shards)).leads(texts))
-    ordered = lookup(texts, _orders(leads, min_words, shards), "doc_id", unique=True)
+    ordered = join_few(texts, _orders(leads, min_words, shards), "doc_id")
     passages = ordered.mapInArrow(lambda batches: map(_cut_passages, batches), _PASSAGES)
     return by_shard(passages, shards).applyInArrow(lambda block: _parse_block(block, min_words), FACTORS)
 
