@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.llm.frames import spare_name, whole_text
+from kinfold.llm.sieve import join_few
 from kinfold.llm.spans import let, match_spans, records, running
 from kinfold.llm.trigrams import ANY_TEXT, Query, postings, query_for
-from kinfold.operators.joins import lookup
 
 SPANS = "array<struct<kind string, start int, end int, value_start int>>"
 
@@ -70,7 +70,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFr
     key, suspected = spare_name(), spare_name()
     keyed = docs.withColumn(key, F.xxhash64("doc_id", whole_text()))
     candidates = _candidates(keyed.select(key, whole_text().alias("text")), key, queries)
-    keyed = lookup(keyed, candidates.toDF(key, suspected), key, "left", unique=True)
+    keyed = join_few(keyed, candidates.toDF(key, suspected), key, "left")
 
     numbered = [asdict(rule) | {"number": n, "is_indexed": n in queries} for n, rule in enumerate(rules)]
     table = records(numbered, "kind string, pattern string, group int, min_length int, number int, is_indexed boolean")
