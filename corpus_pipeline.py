@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinfold.llm.near_duplicates import mark_near_duplicates
+from kinfold.llm.near_duplicates import without_near_duplicates
 from kinfold.llm.packing import pack_documents
 from kinfold.llm.reports import WORD_TOKENIZER, fit_toxicity, read_table
 from kinfold.llm.secrets import redact_secrets
@@ -27,7 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    return mark_near_duplicates(docs).filter("kept").select(*COLUMNS)
+    return without_near_duplicates(docs).select(*COLUMNS)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

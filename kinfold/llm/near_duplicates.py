@@ -26,6 +26,7 @@ from kinfold.functions.arrays import lengths, matches, run_starts, slices, value
 from kinfold.llm.components import connected_components, join_trees
 from kinfold.llm.frames import compact, id_and_text, shard_count, spare_name
 from kinfold.llm.setsketch import REGISTERS, JointLikelihood, band_width, sketch_sets
+from kinfold.llm.sieve import join_few
 from kinfold.llm.tasks import by_shard, with_text_columns
 from kinfold.llm.words import Words, offsets_of, ranges, run_fingerprints, run_sums
 from kinfold.operators.joins import lookup
@@ -77,14 +78,7 @@ def mark_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
     Texts are linked if the Jaccard similarity of their shingle sets, with A-Z in lower case, is at least the
     threshold. A null text, or one without words, has the empty set and is linked with nothing.
     """
-    sketched = with_text_columns(
-        id_and_text(docs).dropna(),
-        lambda texts: _sketch(texts, resemblance),
-        "n_shingles bigint, digest binary, registers binary",
-    )
-    sketches, figures = scratch_table_with(sketched.drop("text"), rows=F.count("*"))
-    search = _Search(id_and_text(docs), sketches.filter("n_shingles > 0"), figures["rows"], resemblance)
-
+    sketches, search = _prepare(docs, resemblance)
     verdict, sizes = spare_name(), sketches.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     verdicts = search.with_component(sizes, search.components())
     packed = verdicts.select("doc_id", F.struct("n_shingles", "component").alias(verdict))
@@ -94,6 +88,23 @@ def mark_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
     return marked.withColumns(columns | {"kept": F.col("doc_id").eqNullSafe(component)}).drop(verdict)
 
 
+def without_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
+    """The rows that ``mark_near_duplicates`` keeps, with no column added. Only the ids to drop travel back to them."""
+    _, search = _prepare(docs, resemblance)
+    return join_few(docs, search.components().selectExpr("id AS doc_id"), "doc_id", "anti")
+
+
+def _prepare(docs: DataFrame, resemblance: Resemblance) -> tuple[DataFrame, _Search]:
+    """The saved sketches of all documents with an id, and the search among them."""
+    sketched = with_text_columns(
+        id_and_text(docs).dropna(),
+        lambda texts: _sketch(texts, resemblance),
+        "n_shingles bigint, digest binary, registers binary",
+    )
+    sketches, figures = scratch_table_with(sketched.drop("text"), rows=F.count("*"))
+    return sketches, _Search(id_and_text(docs), sketches.filter("n_shingles > 0"), figures["rows"], resemblance)
+
+
 @dataclass(frozen=True)
 class _Search:
     """The search among at most ``count`` documents, none of whose ``sketches`` is of the empty set."""
@@ -109,7 +120,7 @@ class _Search:
         originals = self._by_id(self.sketches, firsts.select("doc_id"), "semi", unique=True)
         members = self._with_leaders(self._shared_buckets(originals))
         blocks = self._blocks(members)
-        texts = scratch_table(self._by_id(self.texts, blocks.select("doc_id"), "semi", unique=True))
+        texts = scratch_table(join_few(self.texts, blocks.select("doc_id"), "doc_id", "semi"))
 
         early = self._verify(self._leader_pairs(members, blocks), texts, blocks)
         joined = connected_components(early, self.count)

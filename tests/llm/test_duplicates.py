@@ -1,5 +1,7 @@
 """Near duplicates, repeated passages and similar vectors, against comparing everything with everything."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -7,7 +9,7 @@ import pytest
 
 from kinfold.llm import reports, setsketch, sql
 from kinfold.llm.embedding_duplicates import SpillForest, mark_similar_vectors
-from kinfold.llm.near_duplicates import mark_near_duplicates
+from kinfold.llm.near_duplicates import mark_near_duplicates, without_near_duplicates
 from kinfold.llm.substrings import remove_repeated_passages, repeated_factors
 from tests.compare import assert_sql
 from tests.llm import brute_force
@@ -83,6 +85,16 @@ def test_near_duplicates(spark, limits):
     assert found == {doc_id: (*verdict, verdict[1] == doc_id) for doc_id, verdict in expected.items()}
 
 
+def test_dropping_near_duplicates_keeps_odd_rows(spark, monkeypatch):
+    monkeypatch.setattr("kinfold.operators.joins.BROADCAST_BYTES", 0)
+    text, other = " ".join(prose(0, 60)), " ".join(prose(1, 60))
+    kept = [(1, text), (1, text), (None, text), (4, other), (5, None), (6, None), (7, ""), (8, "")]
+    docs = documents(spark, [*kept, (2, text), (2, text), (3, f"{text} more")])
+    found = without_near_duplicates(docs)
+    assert found.dtypes == docs.dtypes
+    assert Counter((row.doc_id, row.text) for row in found.collect()) == Counter(kept)
+
+
 def test_repeated_passages(spark, limits):
     one, two, shared = prose(0, 60), prose(1, 60), prose(2, 55)
     texts = with_shuffled_ids(
