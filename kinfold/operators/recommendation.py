@@ -1,32 +1,40 @@
 """Each user's best unrated movies under a ``RatingModel``.
 
-Within a cluster, the predictions are a product of two sparse matrices: users by rated movies, and
-rated movies by candidates. It is tiled by user and by candidate, and a tile emits only its best
-candidates for each user.
+Within a cluster, the predictions are a product of two sparse matrices: users by rated movies, the
+*neighbors*, and neighbors by candidates. Users and candidates are dealt into blocks, and two blocks make
+a tile. A rating travels only to the tiles in which its movie has a weight, and a weight only to those in
+which its neighbor is rated. A tile adds up just these products and emits each user's best candidates.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from kinfold.functions.arrays import codes, lengths, matches, slices, table, values
-from kinfold.functions.ranking import best_per_row
+from kinfold.functions.arrays import Columns, codes, lengths, matches, pick, run_starts, table, values
 from kinfold.operators.batches import parcels
-from kinfold.operators.grid import Side, reduce_tiles
+from kinfold.operators.grid import Side, grid_join
 from kinfold.operators.joins import lookup
 from kinfold.operators.ordering import top_per_group
 from kinfold.operators.prediction import RatingModel
 from kinfold.operators.products import both_ways, reduce_products
 from kinfold.runtime import checkpoint
 
-TILE_RATINGS = 20_000
-TILE_WEIGHTS = 400_000
-SCORES_AT_ONCE = 1 << 18
+# No result depends on these. A tile holds at most one weight for each of its ratings and candidates.
+TILE_RATINGS = 8192
+TILE_CANDIDATES = 512
+TILES_PER_SENDER = 256
+PRODUCTS_AT_ONCE = 1 << 17
+
+_TILE_KEY = ("cluster", "user_block", "movie_block")
+_CANDIDATES = pa.schema(
+    dict.fromkeys(("user_id", "movie_id"), pa.int64()) | dict.fromkeys(("prediction", "score", "weight"), pa.float64())
+)
 
 
 def recommend(model: RatingModel, n: int, users: DataFrame | None = None) -> DataFrame:
@@ -34,57 +42,98 @@ def recommend(model: RatingModel, n: int, users: DataFrame | None = None) -> Dat
 
     They are ordered by prediction to nine decimals, then by total weight, then by id.
     """
-    pairs = reduce_products(model.vectors, iter, "a bigint, b bigint, dot double, group_a bigint", ["group"])
-    weights = both_ways(pairs).toDF("movie_id", "neighbor_id", "dot", "cluster")
-    weights = checkpoint(parcels(weights, "neighbor_id", "dot"))
-    cells = model.cells if users is None else lookup(model.cells, users, "user_id", "semi")
-    linked = weights.select("movie_id", "cluster").distinct()
-    history = checkpoint(lookup(cells, linked, "movie_id", rows=model.n_movies))
-    candidates = reduce_tiles(
-        Side(history, ["user_id"], TILE_RATINGS),
-        Side(weights, ["movie_id"], TILE_WEIGHTS, counts_as="size(dot)"),
-        ["cluster"],
-        lambda some_history, some_weights: _best_in_tile(some_history, some_weights, n),
-        "user_id bigint, movie_id bigint, prediction double, score double, weight double",
+    ratings, weights = map(_by_tile, tile_inputs(model, users))
+    candidates = ratings.cogroup(weights).applyInArrow(
+        lambda some_ratings, some_weights: _best_in_tile(some_ratings, some_weights, n), from_arrow_schema(_CANDIDATES)
     )
     best = top_per_group(candidates, ["user_id"], [F.desc("score"), F.desc("weight"), "movie_id"], n)
     return best.select("user_id", "rank", "movie_id", "prediction")
 
 
-def _best_in_tile(history: pa.Table, weights: pa.Table, n: int) -> pa.Table:
-    found = []
-    for users, movies, weight, weighted in _sums(history, weights):
-        prediction = np.divide(weighted, weight, out=np.full(weight.shape, -np.inf), where=weight > 0)
-        score = np.rint(prediction * 1e9)
-        best = np.nonzero(best_per_row(n, score, weight) & (weight > 0))
-        keys = {"user_id": users[best[0]], "movie_id": movies[best[1]]}
-        found.append(table(keys | {"prediction": prediction[best], "score": score[best], "weight": weight[best]}))
-    return pa.concat_tables(found).combine_chunks()
+def tile_inputs(model: RatingModel, users: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The ratings and the packed weights, once for each tile ``(cluster, user_block, movie_block)`` that needs them."""
+    cells = model.cells if users is None else lookup(model.cells, users, "user_id", "semi")
+    ratings = cells.selectExpr("user_id", "movie_id AS neighbor_id", "rating")
+    weights = checkpoint(_weights(model, ratings))
+    # A rating also goes to its own movie's block, where it rules that movie out.
+    blocks = F.explode(F.array("movie_block", _block("neighbor_id"))).alias("movie_block")
+    reach = checkpoint(weights.select("neighbor_id", "cluster", blocks).distinct())
+
+    ratings = lookup(ratings, reach.drop("movie_block").distinct(), "neighbor_id", rows=model.n_movies)
+    ratings = _with_block_count(ratings, "cluster", TILE_RATINGS, model.n_movies)
+    ratings = checkpoint(ratings.withColumn("user_block", _block("user_id")).drop("n_blocks"))
+    demand = checkpoint(ratings.select("neighbor_id", "user_block").distinct())
+
+    def send(rows: Side, destinations: DataFrame, block: str) -> DataFrame:
+        return grid_join(rows, Side(destinations, [block], TILES_PER_SENDER), ["neighbor_id"])
+
+    return (
+        send(Side(ratings, ["user_id"], TILE_RATINGS), reach.drop("cluster"), "movie_block"),
+        send(Side(weights.drop("n_blocks"), ["movie_block"], TILE_RATINGS, "size(dot)"), demand, "user_block"),
+    )
 
 
-def _sums(history: pa.Table, weights: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
-    """A few users at a time, all candidates, and the matrices of their total weights and weighted ratings.
+def _weights(model: RatingModel, ratings: DataFrame) -> DataFrame:
+    """For each neighbor and ``movie_block``, arrays ``movie_id`` and ``dot``. Two unrated movies are not multiplied."""
+    rated = ratings.selectExpr("neighbor_id AS id", "true AS is_rated").distinct()
+    items = model.vectors.items.withColumn("group", F.col("group").cast("bigint"))
+    items = lookup(items, rated, "id", "left", rows=model.n_movies, unique=True)
+    items = checkpoint(_with_block_count(items, "group", TILE_CANDIDATES, model.n_movies))
+    schema = "a bigint, b bigint, dot double, group_a bigint, n_blocks_a bigint"
+    vectors = replace(model.vectors, items=items)
+    pairs = reduce_products(vectors, iter, schema, ["group", "n_blocks"], wanted="is_rated IS NOT NULL")
+    weights = both_ways(pairs).toDF("movie_id", "neighbor_id", "dot", "cluster", "n_blocks")
+    return parcels(weights.withColumn("movie_block", _block("movie_id")), "movie_id", "dot")
 
-    A movie that the user has rated gets the weight 0.
-    """
-    history = history.sort_by("user_id")
-    users, user = codes(values(history, "user_id"))
-    rated, rating = values(history, "movie_id"), values(history, "rating")
-
-    movies, movie = codes(values(weights, "movie_id"))
-    movie, neighbor = np.repeat(movie, lengths(weights, "dot")), values(weights, "neighbor_id")
-    by_neighbor = np.argsort(neighbor)
-    movie, neighbor, dot = movie[by_neighbor], neighbor[by_neighbor], values(weights, "dot")[by_neighbor]
+
+def _with_block_count(rows: DataFrame, cluster: str, per_block: int, n_movies: int) -> DataFrame:
+    counts = rows.groupBy(cluster).agg(F.ceil(F.count("*") / per_block).alias("n_blocks"))
+    return lookup(rows, counts, cluster, rows=n_movies)
+
+
+def _block(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), "n_blocks")
+
+
+def _by_tile(rows: DataFrame) -> GroupedData:
+    # The two sides of a cogroup need column identities of their own.
+    return rows.toDF(*rows.columns).groupBy(*_TILE_KEY)
+
+
+def _best_in_tile(ratings: pa.Table, packed: pa.Table, n: int) -> pa.Table:
+    """The best candidates of a few users at a time, so that only their products are held."""
+    if not ratings.num_rows or not packed.num_rows:
+        return _CANDIDATES.empty_table()
+    ratings = ratings.sort_by([("user_id", "ascending"), ("neighbor_id", "ascending")])
+    (users, user), (movies, movie) = codes(values(ratings, "user_id")), codes(values(packed, "movie_id"))
+    rated, rating = values(ratings, "neighbor_id"), values(ratings, "rating")
+    own_cell = np.where(np.isin(rated, movies), user * len(movies) + np.searchsorted(movies, rated), -1)
+
+    neighbor, dot = np.repeat(values(packed, "neighbor_id"), lengths(packed, "dot")), values(packed, "dot")
+    order = np.lexsort((movie, -dot, neighbor))
+    neighbor, movie, dot = neighbor[order], movie[order], dot[order]
     first, last = (np.searchsorted(neighbor, rated, side) for side in ("left", "right"))
-    is_candidate, own_column = np.isin(rated, movies), np.searchsorted(movies, rated)
-
-    for some in slices(len(users), SCORES_AT_ONCE // len(movies)):
-        part = slice(*np.searchsorted(user, [some.start, some.stop]))
-        row_start = (user[part] - some.start) * len(movies)
-        weight, weighted = np.zeros((2, some.stop - some.start, len(movies)))
-        for i, j in matches(first[part], last[part]):
-            cell, dots = row_start[i] + movie[j], dot[j]
-            np.add.at(weight.ravel(), cell, dots)
-            np.add.at(weighted.ravel(), cell, dots * rating[part][i])
-        weight.ravel()[(row_start + own_column[part])[is_candidate[part]]] = 0
-        yield users[some], movies, weight, weighted
+    # A user's only rating here predicts the same for all its candidates, so the heaviest of them are the best.
+    last = np.where(np.bincount(user)[user] == 1, np.minimum(last, first + n), last)
+
+    found, turn = [], np.cumsum(np.bincount(user, last - first)) // PRODUCTS_AT_ONCE
+    for part in np.split(np.arange(len(user)), np.flatnonzero(np.diff(turn[user])) + 1):
+        i, j = map(np.concatenate, zip(*matches(first[part], last[part]), strict=True))
+        cells, cell = np.unique(user[part][i] * len(movies) + movie[j], return_inverse=True)
+        sums = {
+            "user_id": users[cells // len(movies)],
+            "movie_id": movies[cells % len(movies)],
+            "weight": np.bincount(cell, dot[j]),
+            "weighted": np.bincount(cell, dot[j] * rating[part][i]),
+        }
+        found.append(_best_of_sums(pick(sums, (sums["weight"] > 0) & ~np.isin(cells, own_cell[part])), n))
+    return pa.concat_tables(found).combine_chunks()
+
+
+def _best_of_sums(sums: Columns, n: int) -> pa.Table:
+    """Each user's ``n`` best among sums that come in order of user and movie."""
+    prediction, users = sums["weighted"] / sums["weight"], sums["user_id"]
+    scored = sums | {"prediction": prediction, "score": np.rint(prediction * 1e9)}
+    order = np.lexsort((-scored["weight"], -scored["score"], users))
+    best = pick(scored, order[np.arange(len(users)) - np.searchsorted(users, users) < n])
+    return table(best).select(_CANDIDATES.names).cast(_CANDIDATES)

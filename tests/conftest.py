@@ -29,8 +29,10 @@ TINY_LIMITS = {
     "operators.nearest.CELL_POINTS": 8,
     "operators.nearest.LEADERS_PER_CELL": 4,
     "operators.nearest.TILE_POINTS": 30,
+    "operators.recommendation.PRODUCTS_AT_ONCE": 20,
+    "operators.recommendation.TILE_CANDIDATES": 4,
     "operators.recommendation.TILE_RATINGS": 30,
-    "operators.recommendation.TILE_WEIGHTS": 30,
+    "operators.recommendation.TILES_PER_SENDER": 3,
     "operators.sampling.COPIES_PER_TASK": 7,
     "operators.sampling.DIGITS_PER_STEP": 1,
     "operators.sampling.SORTED_ROWS": 2,
