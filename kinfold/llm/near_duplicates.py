@@ -213,7 +213,7 @@ class _Search:
         needed, figures = scratch_table_with(compact(sized, self.count), shingles=F.sum("n_shingles"))
         shards, resemblance = shard_count(pairs, figures["shingles"], SHARD_SHINGLES), self.resemblance
         orders = needed.groupBy("doc_id", _shard("cell", shards).alias("shard"))
-        sent = lookup(texts, orders.agg(F.flatten(F.collect_list("partners")).alias("partners")), "doc_id", unique=True)
+        sent = join_few(texts, orders.agg(F.flatten(F.collect_list("partners")).alias("partners")), "doc_id")
         return by_shard(sent, shards).applyInArrow(lambda rows: _verify_pairs(rows, resemblance), "a bigint, b bigint")
 
     def _save(self, frame: DataFrame) -> DataFrame:
