@@ -33,7 +33,7 @@ def merge_track_files(spark: SparkSession, data: Data, output: str | None = None
     run = Run(spark, data, output)
     original = run.inputs.read("tracks")
     table, delivered = _open(run, "tracks", "track_files", lambda: _never_delivered(original))
-    _upsert(table, newer_deliveries(table.read(), delivered))
+    _upsert(table, newer_deliveries(table.read(for_keys=delivered), delivered))
     merged = table.read().join(original.selectExpr("track_id", "true AS was_stored"), "track_id", "left")
     action = F.when(F.isnull("file_id"), "kept").when(F.col("was_stored"), "replaced").otherwise("inserted")
     return merged.select("track_id", "set_subset", "track_genre_top", "track_title", action.alias("action"))
@@ -68,7 +68,7 @@ def merge_rating_files(spark: SparkSession, data: Data, output: str | None = Non
     """
     run = Run(spark, data, output)
     table, delivered = _open(run, "ratings", "rating_files", lambda: current_ratings(run.inputs.read("ratings")))
-    changes, n_changes = checkpoint_and_count(rating_changes(table.read(), delivered))
+    changes, n_changes = checkpoint_and_count(rating_changes(table.read(for_keys=delivered), delivered))
     _upsert(table, changes.drop("old_rating"))
     touched = changes.select(*PAIR, F.isnull("old_rating").alias("is_new"))
     merged = lookup(table.read(), touched, PAIR, "left", rows=n_changes, unique=True)

@@ -5,6 +5,9 @@ once Spark has put its ``_SUCCESS`` marker there. It holds the ``full`` table, t
 upsert, or all changes since the last full commit ``folded`` together. Nothing is overwritten or
 deleted, so readers never see half a write and a stopped job cannot lose what was there before. Commits
 older than the last two ``full`` ones are no longer read and may be expired. One writer at a time.
+
+When an upsert folds or rewrites much data, it partitions it by a hash of the first key and appends the
+number of these *buckets* to the folder's name. A reader that needs only some keys skips the other buckets.
 """
 
 from __future__ import annotations
@@ -13,17 +16,23 @@ import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # After this many commits of changes, the next upsert folds them. The whole table is written again only
 # once they have reached this share of its bytes, so that writing stays in proportion to what has changed.
 COMPACT_AFTER = 8
 REWRITE_SHARE = 0.25
+BUCKET_BYTES = 128 << 20
+MAX_BUCKETS = 1 << 14
 
-_COMMIT = re.compile(r"(?P<path>.*/(?P<version>\d+)-(?P<kind>full|folded|changes)-[0-9a-f]+)/_SUCCESS")
+_COMMIT = re.compile(
+    r"(?P<path>.*/(?P<version>\d+)-(?P<kind>full|folded|changes)-[0-9a-f]+(-(?P<buckets>\d+))?)/_SUCCESS"
+)
 
 
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
@@ -37,6 +46,7 @@ class _Commit(NamedTuple):
     version: int
     kind: str
     path: str
+    buckets: int
 
 
 @dataclass(frozen=True)
@@ -56,15 +66,20 @@ class Table:
         """Whether anything has been committed."""
         return self.version >= 0
 
-    def read(self, version: int | None = None, schema: str | None = None) -> DataFrame:
-        """The rows as of ``version``, by default the latest. An empty partitioned table needs its ``schema``."""
+    def read(
+        self, version: int | None = None, schema: str | None = None, *, for_keys: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows as of ``version``, by default the latest. An empty partitioned table needs its ``schema``.
+
+        With ``for_keys``, only the rows of those keys can be relied on; any other may be missing or outdated.
+        """
         base, *later = self._needed(version)
-        rows = self.spark.read.load(base.path, "parquet", schema)
+        rows = self._load([base], for_keys, schema)
         if not later:
             return rows
         if not self.keys:
             raise ValueError(f"{self.path} has been upserted, so reading it takes its keys")
-        changes = self._latest(later)
+        changes = self._latest(later, for_keys)
         untouched = rows.join(changes.select(*self.keys), list(self.keys), "anti").select(*rows.columns)
         return untouched.union(changes.filter("NOT _deleted").select(*rows.columns))
 
@@ -90,17 +105,34 @@ class Table:
             self.replace(rows, version)
             return
         base, *later = self._needed(None)
-        touched = changes.select(*self.keys).hint("merge"), list(self.keys), "anti"
         if len(later) < COMPACT_AFTER:
-            self._write(changes, "changes", version, ())
-        elif sum(map(self._bytes, later)) < REWRITE_SHARE * self._bytes(base):
-            self._write(changes.unionByName(self._latest(later).join(*touched)), "folded", version, ())
+            self._write(changes, "changes", version)
+            return
+        touched = changes.select(*self.keys).hint("merge"), list(self.keys), "anti"
+        size, base_size = sum(map(self._bytes, later)), self._bytes(base)
+        if size < REWRITE_SHARE * base_size:
+            kind, merged = "folded", changes.unionByName(self._latest(later).join(*touched))
         else:
-            self.replace(rows.unionByName(self.read().join(*touched)), version)
-
-    def _latest(self, commits: Sequence[_Commit]) -> DataFrame:
+            kind, merged, size = "full", rows.unionByName(self.read().join(*touched)), size + base_size
+        # A partitioned folder without rows would have no file to tell its schema.
+        buckets = min(size // BUCKET_BYTES, MAX_BUCKETS) if size > BUCKET_BYTES and not rows.isEmpty() else 1
+        self._write(merged, kind, version, buckets=buckets)
+
+    def _load(self, commits: Sequence[_Commit], for_keys: DataFrame | None, schema: str | None = None) -> DataFrame:
+        """The rows of one commit with buckets, or of several without."""
+        rows, buckets = self.spark.read.load([commit.path for commit in commits], "parquet", schema), commits[0].buckets
+        if buckets > 1 and for_keys is not None:
+            needed = for_keys.select(self._bucket(buckets)).distinct().collect()
+            rows = rows.filter(F.col("_bucket").isin([row[0] for row in needed]))
+        return rows.drop("_bucket")
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.keys[0]).cast("string")), F.lit(buckets)).cast("int")
+
+    def _latest(self, commits: Sequence[_Commit], for_keys: DataFrame | None = None) -> DataFrame:
         """Each key's last change in these commits."""
-        changes = self.spark.read.parquet(*(commit.path for commit in commits))
+        parts = (self._load(list(alike), for_keys) for _, alike in groupby(commits, lambda commit: commit.buckets))
+        changes = reduce(DataFrame.unionByName, parts)
         if len(commits) == 1:
             return changes
         latest = F.max_by(F.struct(*changes.columns), "_version").alias("latest")
@@ -113,14 +145,22 @@ class Table:
     def _next(self, version: int | None) -> int:
         return self.version + 1 if version is None else version
 
-    def _write(self, rows: DataFrame, kind: str, version: int, partition_by: Sequence[str]) -> str:
+    def _write(
+        self, rows: DataFrame, kind: str, version: int, partition_by: Sequence[str] = (), buckets: int = 1
+    ) -> str:
         path = f"{self.path}/{version:06d}-{kind}-{uuid.uuid4().hex[:8]}"
+        if buckets > 1:
+            rows = rows.withColumn("_bucket", self._bucket(buckets)).hint("rebalance", "_bucket")
+            path, partition_by = f"{path}-{buckets}", ["_bucket"]
         rows.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None)
         return path
 
     def _commits(self) -> list[_Commit]:
         markers = filter(None, map(_COMMIT.fullmatch, sorted(find_paths(self.spark, f"{self.path}/*/_SUCCESS"))))
-        commits = (_Commit(int(marker["version"]), marker["kind"], marker["path"]) for marker in markers)
+        commits = (
+            _Commit(int(marker["version"]), marker["kind"], marker["path"], int(marker["buckets"] or 1))
+            for marker in markers
+        )
         return sorted({commit.version: commit for commit in commits}.values())
 
     def _needed(self, version: int | None) -> list[_Commit]:

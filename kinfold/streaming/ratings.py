@@ -39,7 +39,7 @@ def stream_movie_means(
     )
 
     def step(events: DataFrame, version: int) -> None:
-        changes = checkpoint(rating_changes(ratings.read(version - 1), events))
+        changes = checkpoint(rating_changes(ratings.read(version - 1, for_keys=events), events))
         amounts = changes.fillna({"old_rating": 0.0}).selectExpr(
             "movie_id", "bigint(rating != 0) - bigint(old_rating != 0) AS n_raters", "rating - old_rating AS rating_sum"
         )

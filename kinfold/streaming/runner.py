@@ -51,5 +51,6 @@ def add_to_totals(totals: Table, amounts: DataFrame, version: int) -> None:
     """Add ``amounts`` to a table of sums with the same columns, rewriting only the keys they touch."""
     sums = [F.sum(name).alias(name) for name in amounts.columns if name not in totals.keys]
     amounts = checkpoint(amounts.groupBy(*totals.keys).agg(*sums))
-    touched = lookup(totals.read(version - 1), amounts.select(*totals.keys), totals.keys, "semi", unique=True)
+    stored = totals.read(version - 1, for_keys=amounts)
+    touched = lookup(stored, amounts.select(*totals.keys), totals.keys, "semi", unique=True)
     totals.upsert(touched.unionByName(amounts).groupBy(*totals.keys).agg(*sums), version)

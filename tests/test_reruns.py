@@ -86,6 +86,14 @@ def test_a_stream_takes_up_files_that_arrive_later(spark, awkward, tmp_path):
     assert_result(means, "stream_movie_means", awkward)
 
 
+def test_a_stream_keeps_its_totals_in_bucketed_tables(spark, awkward, tmp_path, monkeypatch):
+    for name, value in {"BUCKET_BYTES": 100, "MAX_BUCKETS": 3, "COMPACT_AFTER": 1}.items():
+        monkeypatch.setattr(f"kinfold.sources.tables.{name}", value)
+    data, output = in_three_files(awkward, "ratings", tmp_path), tmp_path / "out"
+    assert_result(JOBS["stream_movie_means"](spark, data, output, files_per_batch=1), "stream_movie_means", awkward)
+    assert len(list(output.glob("ratings/*/_bucket=*"))) == 3
+
+
 def test_adaptive_clusters_resume_where_they_stopped(spark, awkward, tmp_path):
     job, data = JOBS["stream_adaptive_clusters"], in_three_files(awkward, "track_features", tmp_path)
     with power_cut("assignments", 2, "after"):

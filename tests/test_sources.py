@@ -141,6 +141,46 @@ def test_upserts_and_deletes(spark, tmp_path, monkeypatch, compact_after, share,
     assert_rows(table.read(), [(2, 22), (3, 30), (4, 44)])
 
 
+@pytest.fixture
+def small_buckets(monkeypatch):
+    monkeypatch.setattr("kinfold.sources.tables.BUCKET_BYTES", 100)
+    monkeypatch.setattr("kinfold.sources.tables.MAX_BUCKETS", 8)
+    monkeypatch.setattr("kinfold.sources.tables.COMPACT_AFTER", 1)
+
+
+@pytest.mark.usefixtures("small_buckets")
+def test_a_reader_of_few_keys_skips_the_other_buckets(spark, tmp_path, monkeypatch):
+    table, amounts = Table(spark, str(tmp_path), ["key"]), {}
+
+    def upsert(keys, amount):
+        amounts.update(dict.fromkeys(keys, amount))
+        table.upsert(stock(spark, *((key, amount) for key in keys)))
+
+    for amount in range(3):
+        upsert(range(amount, 200), amount)
+    monkeypatch.setattr("kinfold.sources.tables.REWRITE_SHARE", 100)
+    upsert(range(50), 3)
+    upsert([7], 4)
+    monkeypatch.setattr("kinfold.sources.tables.COMPACT_AFTER", 8)
+    upsert([8], 5)
+
+    assert [path.name.split("-")[1] for path in sorted(tmp_path.glob("*-8"))] == ["full", "folded"]
+    assert_rows(table.read(), amounts.items())
+    for key in (7, 8, 150):
+        found = dict(table.read(for_keys=stock(spark, (key, 0)).selectExpr("smallint(key) AS key")).collect())
+        assert found[key] == amounts[key]
+        assert len(found) < len(amounts) / 4
+
+
+@pytest.mark.usefixtures("small_buckets")
+def test_a_large_table_can_be_emptied(spark, tmp_path):
+    table, rows = Table(spark, str(tmp_path), ["key"]), stock(spark, (1, 10), (2, 20))
+    table.upsert(rows)
+    table.upsert(rows)
+    table.upsert(rows.limit(0), deletes=rows)
+    assert table.read().isEmpty()
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.replace(stock(spark, (1, 10)))
