@@ -15,7 +15,7 @@ from kinfold.functions.vectors import int_at
 from kinfold.operators.joins import lookup
 from kinfold.operators.ordering import with_position
 from kinfold.operators.ward import MERGE_ORDER
-from kinfold.runtime import checkpoint, checkpoint_and_count, scratch_table
+from kinfold.runtime import checkpoint, checkpoint_and_count, release, scratch_table
 
 # A forest of up to this many links (16 MB of ids) is resolved in a task, a larger one by joins.
 TASK_LINKS = 1_000_000
@@ -41,7 +41,8 @@ def find_roots(links: DataFrame, count: int) -> DataFrame:
         above = links.selectExpr("forest", "id AS parent", "parent AS grandparent")
         jumped = lookup(links, above, ["forest", "parent"], rows=rows)
         moved = "grandparent != parent AS moved"
-        links = scratch_table(jumped.selectExpr("forest", "id", moved, "grandparent AS parent"))
+        previous, links = links, scratch_table(jumped.selectExpr("forest", "id", moved, "grandparent AS parent"))
+        release(previous)
     return links.selectExpr("forest", "id", "parent AS root")
 
 

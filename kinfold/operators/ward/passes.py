@@ -34,7 +34,7 @@ from kinfold.functions.linkage import BlockOutcome, merge_block, rounded
 from kinfold.operators.copies import Copies
 from kinfold.operators.joins import common_key, lookup
 from kinfold.operators.ordering import with_position
-from kinfold.runtime import checkpoint, checkpoint_with, concurrently, scratch_table, scratch_table_with
+from kinfold.runtime import checkpoint, checkpoint_with, concurrently, release, scratch_table, scratch_table_with
 
 log = logging.getLogger(__name__)
 
@@ -59,7 +59,7 @@ class Space(Protocol):
         """The same for block 0 alone, where block 1 holds all other clusters."""
 
     def after(self, outcome: DataFrame, rows: int) -> Space:
-        """The space once the merges in an outcome of at most so many ``rows`` are applied."""
+        """The space once the merges in an outcome of at most so many ``rows`` are applied. This one is used up."""
 
 
 def fits_one_block(count: int) -> bool:
@@ -166,7 +166,9 @@ def _front_pass(
     rest = rest.withColumn("cost", F.when(_is_among(figures["awaited"]), -1.0).otherwise(F.col("cost")))
     survivors = outcome.filter(_SURVIVES).withColumn("cost", F.lit(-1.0))[clusters.columns]
     updates = partial(space.after, outcome, BLOCK_CLUSTERS), partial(scratch_table, rest.union(survivors))
-    return outcome, figures["removed"], *concurrently(clusters.sparkSession, *updates)
+    space, remaining = concurrently(clusters.sparkSession, *updates)
+    release(clusters)
+    return outcome, figures["removed"], space, remaining
 
 
 def _is_among(ids: Iterable[int]) -> Column:

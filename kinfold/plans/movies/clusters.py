@@ -26,7 +26,7 @@ def movie_clusters(spark: SparkSession, data: Data, output: str | None = None, *
     The matrix and the clusters are also saved under ``model/``, which the prediction jobs can load.
     """
     run = Run(spark, data, output)
-    matrix = RatingMatrix.from_events(run.inputs.read("ratings"))
+    matrix = RatingMatrix.from_events(run.inputs.read("ratings", by_key=True))
     labels = ward_cuts(matrix, [height])
     clusters, _ = concurrently(
         spark,
@@ -41,7 +41,7 @@ def movie_cluster_genres(
 ) -> DataFrame:
     """Describe each movie cluster by its ranked genres. A movie counts once for each of its genres."""
     run = Run(spark, data, output)
-    matrix = RatingMatrix.from_events(run.inputs.read("ratings"))
+    matrix = RatingMatrix.from_events(run.inputs.read("ratings", by_key=True))
     clusters = _numbered(ward_cuts(matrix, [height]), matrix).drop("cluster_size")
     genre = F.explode(F.array_remove(F.array_distinct(F.split("genres", r"\|")), "")).alias("genre")
     members = lookup(run.inputs.read("movies"), clusters, "movie_id", rows=matrix.n_movies, unique=True)
@@ -53,7 +53,7 @@ def movie_cluster_extents(
 ) -> DataFrame:
     """Measure the exact radius, diameter and densities of each movie cluster in the z-scored space."""
     run = Run(spark, data, output)
-    matrix = RatingMatrix.from_events(run.inputs.read("ratings"))
+    matrix = RatingMatrix.from_events(run.inputs.read("ratings", by_key=True))
     groups = _numbered(ward_cuts(matrix, [height]), matrix).selectExpr("movie_id AS id", "bigint(cluster) AS group")
     extents = sparse_group_extents(matrix.scaled_vectors.in_groups(groups))
     measures = extents.selectExpr("int(group) AS cluster", "n", "radius", "diameter")

@@ -28,7 +28,7 @@ def rating_bias_baseline(
     On sparse data their sum is a far better fallback than a row mean, which is close to 0.
     """
     run = Run(spark, data, output)
-    biases = fit_biases(RatingMatrix.from_events(run.inputs.read("ratings")), iterations, damping)
+    biases = fit_biases(RatingMatrix.from_events(run.inputs.read("ratings", by_key=True)), iterations, damping)
     movies = biases.movies.selectExpr("'movie' AS kind", "movie_id AS id", "n", "bias")
     both = movies.union(biases.users.selectExpr("'user'", "user_id", "n", "bias"))
     mean = small_frame(spark, [(biases.mean,)], "mean double")

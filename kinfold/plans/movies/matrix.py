@@ -40,7 +40,7 @@ def rating_key_conflicts(spark: SparkSession, data: Data, output: str | None = N
 def rating_matrix_cells(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Write the matrix as its nonzero ``cells``, with ``movie_axis`` and ``user_axis`` numbered from 0 by id."""
     run = Run(spark, data, output)
-    matrix = RatingMatrix.from_events(run.inputs.read("ratings"))
+    matrix = RatingMatrix.from_events(run.inputs.read("ratings", by_key=True))
     rows, columns = concurrently(
         spark,
         lambda: run.publish("movie_axis", with_position(matrix.movies.select("movie_id"), ["movie_id"], "row_index")),
@@ -53,13 +53,13 @@ def rating_matrix_cells(spark: SparkSession, data: Data, output: str | None = No
 def movie_means(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Give each movie's mean over all users (the fallback prediction), its mean over its raters, and its length."""
     run = Run(spark, data, output)
-    return run.result("movie_means", RatingMatrix.from_events(run.inputs.read("ratings")).movie_means())
+    return run.result("movie_means", RatingMatrix.from_events(run.inputs.read("ratings", by_key=True)).movie_means())
 
 
 def standardized_ratings(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Z-score each user's column over all movies. ``z_unrated`` is the score of every cell the user left empty."""
     run = Run(spark, data, output)
-    matrix = RatingMatrix.from_events(run.inputs.read("ratings"))
+    matrix = RatingMatrix.from_events(run.inputs.read("ratings", by_key=True))
     scaled = lookup(matrix.cells, matrix.user_scales(), "user_id", rows=matrix.n_users)
     scores = scaled.selectExpr(*PAIR, "(rating - mean) * factor + 0D AS z", "0D - mean * factor AS z_unrated")
     return run.result("standardized_ratings", scores)

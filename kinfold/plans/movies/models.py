@@ -62,7 +62,7 @@ def genre_model(run: Run, cells: DataFrame) -> RatingModel:
 
 def split(run: Run, test_share: float, seed: int) -> tuple[DataFrame, DataFrame]:
     """The current ratings as training cells and test cells."""
-    cells = hold_out(current_ratings(run.inputs.read("ratings")).drop("rated_at"), PAIR, test_share, seed)
+    cells = hold_out(current_ratings(run.inputs.read("ratings", by_key=True)).drop("rated_at"), PAIR, test_share, seed)
     return cells.filter("NOT is_test").drop("is_test"), cells.filter("is_test").drop("is_test")
 
 

@@ -120,11 +120,11 @@ def recommend_movies(
 
 
 def _fit(run: Run, height: float) -> RatingModel:
-    return ward_model(RatingMatrix.from_events(run.inputs.read("ratings")), height)
+    return ward_model(RatingMatrix.from_events(run.inputs.read("ratings", by_key=True)), height)
 
 
 def _fit_genres(run: Run) -> RatingModel:
-    return genre_model(run, current_cells(run.inputs.read("ratings")))
+    return genre_model(run, current_cells(run.inputs.read("ratings", by_key=True)))
 
 
 def _requests(run: Run) -> DataFrame:

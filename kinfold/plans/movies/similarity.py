@@ -22,7 +22,7 @@ _MOVIE_PAIR = ["movie_a", "movie_b"]
 def similar_movies(spark: SparkSession, data: Data, output: str | None = None, *, n: int = 10) -> DataFrame:
     """List every movie's ``n`` most similar movies by cosine, with the number of users who rated both."""
     run = Run(spark, data, output)
-    vectors = RatingMatrix.from_events(run.inputs.read("ratings")).vectors()
+    vectors = RatingMatrix.from_events(run.inputs.read("ratings", by_key=True)).vectors()
     return run.publish("similar_movies", most_similar(vectors, n).withColumnRenamed("id", "movie_id"))
 
 
@@ -35,7 +35,7 @@ def approx_similar_movies(
     users only if these weigh enough in both. That misses no pair.
     """
     run = Run(spark, data, output)
-    vectors = RatingMatrix.from_events(run.inputs.read("ratings")).vectors()
+    vectors = RatingMatrix.from_events(run.inputs.read("ratings", by_key=True)).vectors()
     return run.result("similar_pairs", similar_pairs(vectors, min_cosine).toDF(*_MOVIE_PAIR, "cosine"))
 
 

@@ -62,7 +62,9 @@ def scratch_table(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFra
     """
     spark, folder = frame.sparkSession, scratch_folder(frame.sparkSession)
     frame.write.parquet(folder, partitionBy=list(partition_by) or None)
-    return spark.read.schema(frame.schema).parquet(folder)
+    saved = spark.read.schema(frame.schema).parquet(folder)
+    saved._scratch_folder = folder
+    return saved
 
 
 def scratch_table_with(frame: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -70,16 +72,29 @@ def scratch_table_with(frame: DataFrame, **figures: Column) -> tuple[DataFrame,
     return _observed(scratch_table, frame, figures)
 
 
-def spread_if_small(scan: DataFrame, key: str) -> DataFrame:
-    """Prepare a file scan for several passes.
+def release(frame: DataFrame) -> None:
+    """Delete the files of a ``scratch_table`` that nothing will read again, such as a loop's previous state.
+
+    Only the very DataFrame that ``scratch_table`` returned counts; with any other, nothing happens.
+    """
+    if folder := vars(frame).pop("_scratch_folder", None):
+        spark = frame.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def spread_if_small(scan: DataFrame, *keys: str, save: bool = True) -> DataFrame:
+    """Prepare a file scan for several passes or, without ``save``, for one grouping by ``keys``.
 
     A scan of a wave or two of tasks, which may well hold all its rows in one of them, is decoded
-    once, spread by ``key`` and checkpointed. A larger one is cheaper to read again than to copy.
+    once, spread by ``keys`` and checkpointed. A larger one is cheaper to read again than to copy,
+    and keeps all cores busy when it aggregates before its shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if scan.select().rdd.getNumPartitions() > 2 * cores:
         return scan
-    return checkpoint(scan.repartition(cores, key))
+    spread = scan.repartition(cores, *keys)
+    return checkpoint(spread) if save else spread
 
 
 def heavy_groups(frame: DataFrame, keys: Sequence[str], count: int) -> GroupedData:

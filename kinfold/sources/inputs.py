@@ -48,10 +48,10 @@ class Inputs:
             return tuple(header_names(self.spark, path, deliveries.FEATURE_HEADER_ROWS)[1:])
         return STANDARD_FEATURES
 
-    def read(self, name: str, *, passes: int = 1) -> DataFrame:
+    def read(self, name: str, *, passes: int = 1, by_key: bool = False) -> DataFrame:
         """A table; ``track_features`` comes packed as ``(track_id, vec)``.
 
-        Name the number of ``passes`` over the result if it is more than one.
+        Name the number of ``passes`` over the result if it is more than one, or say that it will be grouped ``by_key``.
         """
         path = self._locate(name)
         if name in KEYS and self._is_csv(path):
@@ -63,6 +63,8 @@ class Inputs:
         if not path.endswith(".parquet") and stored.exists():
             return stored.read().select(*(SCHEMAS[name].names if name in SCHEMAS else ("track_id", "vec")))
         scan = self._scan(self.spark.read, name, path)
+        if by_key:
+            return spread_if_small(scan, *KEYS[name], save=False)
         return spread_if_small(scan, scan.columns[0]) if passes > 1 else scan
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:

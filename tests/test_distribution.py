@@ -1,6 +1,8 @@
 """The building blocks that keep jobs balanced and recoverable on a cluster."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ from kinfold.operators.joins import lookup
 from kinfold.operators.moments import total_moments
 from kinfold.operators.ordering import top_per_group, with_position
 from kinfold.operators.sampling import draw, hold_out, shuffle_rows
-from kinfold.runtime import scratch_folder, shared_folder
+from kinfold.runtime import release, scratch_folder, scratch_table, shared_folder, spread_if_small
 from kinfold.sources.inputs import Inputs
 from tests import frames
 from tests.compare import assert_rows
@@ -168,6 +170,24 @@ def fake_session(master, folder):
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": folder})
 
 
+def test_only_a_scan_of_few_tasks_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    narrow, wide = (spark.range(0, 100, 1, tasks) for tasks in (1, 2 * cores + 1))
+    assert spread_if_small(narrow, "id", save=False).rdd.getNumPartitions() == cores
+    assert spread_if_small(wide, "id", save=False) is wide
+
+
+def test_only_a_scratch_table_itself_can_be_released(spark, facts):
+    saved = scratch_table(facts)
+    folder = Path(urlparse(saved.inputFiles()[0]).path).parent
+    for other in (facts, saved.select("id"), spark.read.parquet(str(folder))):
+        release(other)
+    assert saved.count() == 3000
+    release(saved)
+    assert not folder.exists()
+    assert folder.parent.exists()
+
+
 def test_scratch_data_goes_to_the_configured_folder():
     assert scratch_folder(fake_session("yarn", "hdfs:///shared/")).startswith("hdfs:///shared/kinfold-")
 
