@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kinfold.llm.frames import compact
 from kinfold.operators.joins import lookup
-from kinfold.runtime import scratch_table_with
+from kinfold.runtime import release, scratch_table_with
 
 
 def join_trees(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -30,10 +30,12 @@ def connected_components(links: DataFrame, nodes: int) -> DataFrame:
     MapReduce and Beyond" (2014). The links never multiply, and hubs are aggregated or salted.
     """
     downward = links.filter("a != b").selectExpr("greatest(a, b) AS id", "least(a, b) AS root", "true AS moved")
+    previous = downward
     while True:
         merged = downward.groupBy("id", "root").agg(F.max("moved").alias("moved"))
-        edges, figures = scratch_table_with(compact(merged, nodes), rows=F.count("*"), moved=F.count_if("moved"))
-        edges, rows = edges.drop("moved"), figures["rows"]
+        saved, figures = scratch_table_with(compact(merged, nodes), rows=F.count("*"), moved=F.count_if("moved"))
+        release(previous)
+        previous, edges, rows = saved, saved.drop("moved"), figures["rows"]
         if not figures["moved"]:
             return edges
         least = edges.groupBy("id").agg(F.min("root").alias("least"))
