@@ -33,8 +33,10 @@ TOXIC_WORDS = 4096
 ORDINARY_WORDS = 8192
 LONGEST_WORD = 64
 # A word enters the toxic dictionary if it is so many times likelier in a toxic document, with so much log-likelihood.
+# Below SURE_EVIDENCE it is only suspected.
 LEAST_ODDS = 12
-LEAST_EVIDENCE = 7
+LEAST_EVIDENCE = 3
+SURE_EVIDENCE = 6
 # The margins, as shares of the two compressed lengths, and the words in which a burst of hits is counted.
 MARGINS = (0.3, 0.5, 0.7)
 BURST_WORDS = 200
@@ -54,10 +56,16 @@ class Dictionaries:
     ordinary: bytes
 
     @classmethod
-    def of_words(cls, toxic: Iterable[str], ordinary: Iterable[str]) -> Dictionaries:
-        """The dictionaries that hold these words. Those listed last are the cheapest to refer to."""
-        contents = (b"".join(_OPEN + word.encode() + _CLOSE for word in (*words, "")) for words in (toxic, ordinary))
-        return cls(*(content + _UNINDEXED for content in contents))
+    def of_words(cls, toxic: Iterable[str], suspected: Iterable[str], ordinary: Iterable[str]) -> Dictionaries:
+        """The dictionaries that hold these words. Those listed last are the cheapest to refer to.
+
+        A suspected word gets no closing fence. It wins by a smaller margin, which the calibration weighs apart.
+        """
+
+        def fenced(words: Iterable[str]) -> bytes:
+            return b"".join(_OPEN + word.encode() + _CLOSE for word in (*words, "")) + _UNINDEXED
+
+        return cls(b"".join(_OPEN + word.encode() for word in suspected) + fenced(toxic), fenced(ordinary))
 
     def margins(self, windows: Sequence[bytes]) -> np.ndarray:
         """How much shorter the toxic dictionary makes each window, from -1 to 1, net of what every window costs."""
@@ -174,13 +182,17 @@ def _train_dictionaries(sample: DataFrame, toxic_share: float) -> list[Dictionar
     )
     is_toxic = (toxic * (1 - toxic_share) > LEAST_ODDS * ordinary * toxic_share) & (evidence >= LEAST_EVIDENCE)
 
-    def best(model: int, chosen: Column, worth: Column, size: int) -> list[str]:
+    def best(model: int, chosen: Column, worth: Column, size: int) -> dict[str, float]:
         words = holders.select("word", F.col("counts")[model].alias("n")).select("word", "n.*").filter(chosen)
-        return [row.word for row in words.orderBy(worth.desc(), "word").select("word").take(size)][::-1]
+        return dict(words.orderBy(worth.desc(), "word").select("word", worth).take(size)[::-1])
 
     def train(model: int) -> Dictionaries:
-        common = best(model, ~is_toxic & (ordinary > 1), ordinary, ORDINARY_WORDS)
-        return Dictionaries.of_words(best(model, is_toxic, evidence, TOXIC_WORDS), common)
+        marked = best(model, is_toxic, evidence, TOXIC_WORDS)
+        return Dictionaries.of_words(
+            toxic=(word for word, worth in marked.items() if worth >= SURE_EVIDENCE),
+            suspected=(word for word, worth in marked.items() if worth < SURE_EVIDENCE),
+            ordinary=best(model, ~is_toxic & (ordinary > 1), ordinary, ORDINARY_WORDS),
+        )
 
     return concurrently(sample.sparkSession, *(partial(train, model) for model in range(FOLDS + 1)))
 

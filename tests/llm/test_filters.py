@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kinfold.llm import reports
 from kinfold.llm.quality import RULES, Rule, apply_quality_rules, order_rules, run_cascade
-from kinfold.llm.toxicity import ToxicityModel
+from kinfold.llm.toxicity import MARGINS, Dictionaries, ToxicityModel
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_TEXTS, by_id, documents, prose
 
@@ -80,6 +80,13 @@ def test_quality_verdicts_of_the_sample(spark, sample, sample_texts):
     assert np.mean(agreements) > 0.98
 
 
+def test_a_suspected_word_wins_by_less_than_a_sure_one():
+    # The insults are made up for the test.
+    dictionaries = Dictionaries.of_words(toxic=["grobnik"], suspected=["snerdle"], ordinary=["weather"])
+    sure, suspected, unknown, ordinary = dictionaries.margins([b"grobnik", b"snerdle", b"harvest", b"weather"])
+    assert sure >= MARGINS[-1] > suspected >= MARGINS[0] > unknown > ordinary
+
+
 @pytest.fixture(scope="module")
 def rude_model(spark):
     """A model of made-up documents, of which every fifth has two made-up insults."""
