@@ -4,25 +4,31 @@ Points are sorted into cells around centers, the leaders, that are fitted on all
 A point *lives* in its nearest cell and *visits* its few nearest; it is compared only with the
 residents of the cells it visits. How many cells to visit is not guessed: the true neighbors of a
 few *probes* are found by one scan, and each level keeps just enough visits to reach most of them.
+
+Every visit shuffles a copy of the vector, and in many dimensions small cells need many visits. So cells
+grow with the table, up to what a task can hold, and the visitors stream past the residents.
 """
 
 from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.functions.arrays import Rows, matrix, table
-from kinfold.functions.distances import closest_rows, nearest_center
+from kinfold.functions.arrays import Rows, in_runs, matrix, slices, table, values
+from kinfold.functions.distances import RowSearch, nearest_center
 from kinfold.operators.copies import collapse_copies
 from kinfold.operators.grid import Side, reduce_tiles
 from kinfold.operators.joins import common_key, lookup
 from kinfold.operators.moments import pooled_means
-from kinfold.operators.ordering import top_per_group
+from kinfold.operators.ordering import top_per_group, with_position
 from kinfold.runtime import checkpoint, checkpoint_and_count, scratch_table
 
 log = logging.getLogger(__name__)
@@ -31,6 +37,10 @@ CELL_POINTS = 256
 LEADERS_PER_CELL = 256
 LEADER_PASSES = 3
 TILE_POINTS = 4096
+# Beyond this many cells of CELL_POINTS, cells grow in size before they grow in number.
+FEW_CELLS = 32
+# A task holds about this many residents at most, 270 MB at 518 features, and twice as many visitors pass through it.
+HELD_POINTS = 65536
 
 _MATCHES = "id bigint, neighbor_id bigint, distance double"
 _BY_DISTANCE = ["distance", "neighbor_id"]
@@ -56,51 +66,110 @@ def nearest_neighbors(points: DataFrame, n: int, recall: float, probes: int, see
 
 
 def _search(points: DataFrame, count: int, n: int, recall: float, probes: int, seed: int) -> DataFrame:
-    levels = math.ceil(math.log(max(count / CELL_POINTS, 2), LEADERS_PER_CELL))
+    cell_points = max(CELL_POINTS, min(count // FEW_CELLS, HELD_POINTS // 3))
+    levels = math.ceil(math.log(max(count / cell_points, 2), LEADERS_PER_CELL))
     visits = points.withColumns({"cell": common_key(), "rank": F.lit(1)})
     truth = _true_neighbors_of_probes(points, n, probes, seed)
     for level in range(1, levels + 1):
-        leaders = _leaders(visits.filter("rank = 1"), seed + level)
+        leaders = _leaders(visits.filter("rank = 1"), cell_points, seed + level)
         width = _visits_needed(visits, leaders, truth, recall ** (level / levels))
         log.info("neighbor search level %d: every point visits %d cells", level, width)
-        chosen = _closest(visits, leaders, width).selectExpr("id", "neighbor_id AS cell", "rank")
-        visits = lookup(points, scratch_table(chosen), "id", rows=count * width)
+        chosen = scratch_table(_closest(visits, leaders, width).selectExpr("id", "neighbor_id AS cell", "rank"))
+        routes = chosen.groupBy("id").agg(F.expr("sort_array(collect_list(struct(rank, cell))).cell AS cells"))
+        stops = lookup(points, routes, "id", unique=True).selectExpr("id", "vec", "posexplode(cells) AS (stop, cell)")
+        visits = stops.selectExpr("id", "vec", "cell", "stop + 1 AS rank")
 
-    found = checkpoint(_closest(visits, visits.filter("rank = 1"), n))
+    found = checkpoint(_closest_residents(visits, chosen, n))
     short, n_short = checkpoint_and_count(found.groupBy("id").count().filter(F.col("count") < min(n, count)))
     if not n_short:
         return found
     # Whoever met too few residents is compared with everybody.
     everybody = points.withColumn("cell", common_key())
-    retried = _closest(lookup(everybody, short, "id", "semi", rows=n_short, unique=True), everybody, n)
-    return lookup(found, short, "id", "anti", rows=n_short).unionByName(retried)
+    lonely = lookup(everybody, short, "id", "semi", rows=n_short, unique=True)
+    met = _meet(everybody, checkpoint(lonely), lambda residents, few: _closest_in_tile(few, residents, n), _MATCHES)
+    return lookup(found, short, "id", "anti", rows=n_short).unionByName(top_per_group(met, ["id"], _BY_DISTANCE, n))
+
+
+def _meet(many: DataFrame, few: DataFrame, reducer: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    """``reduce_tiles`` by ``cell``. If the stored ``few`` fit in one tile, they go to where the ``many`` lie."""
+    many, few = (side.select("cell", "id", "vec") for side in (many, few))
+    if few.count() > TILE_POINTS:
+        return reduce_tiles(*(Side(side, ["id"], TILE_POINTS) for side in (many, few)), ["cell"], reducer, schema)
+    shipped, rows = few.toArrow(), TILE_POINTS
+
+    def reduce_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in in_runs(batches, rows):
+            for cell in np.intersect1d(values(run, "cell"), values(shipped, "cell")):
+                yield from reducer(*(side.filter(values(side, "cell") == cell) for side in (run, shipped))).to_batches()
+
+    return many.mapInArrow(reduce_runs, schema)
+
 
+def _closest(visitors: DataFrame, leaders: DataFrame, n: int) -> DataFrame:
+    """Each visitor's ``n`` closest leaders over all the cells it visits, with their ``rank``."""
+    return top_per_group(_meet(visitors, leaders, partial(_closest_in_tile, n=n), _MATCHES), ["id"], _BY_DISTANCE, n)
 
-def _closest(visitors: DataFrame, residents: DataFrame, n: int) -> DataFrame:
-    """Each visitor's ``n`` closest residents over all the cells it visits, with their ``rank``."""
-    sides = (Side(side.select("cell", "id", "vec"), ["id"], TILE_POINTS) for side in (visitors, residents))
-    best_of_tiles = reduce_tiles(*sides, ["cell"], lambda left, right: _closest_in_tile(left, right, n), _MATCHES)
+
+def _closest_residents(visits: DataFrame, chosen: DataFrame, n: int) -> DataFrame:
+    """Each point's ``n`` closest residents of the cells it visits; ``chosen`` has the visits without their vectors.
+
+    The residents of a crowded cell are split into ``parts`` and its visitors into ``shifts``, one task for each two.
+    """
+    shapes = chosen.groupBy("cell").agg(
+        F.expr(f"ceil(count_if(rank = 1) / {HELD_POINTS}) AS parts"),
+        F.expr(f"ceil(count(*) / {2 * HELD_POINTS}) AS shifts"),
+    )
+    tiles = shapes.filter("parts > 0").withColumn("tile", F.expr("explode(sequence(0, parts * shifts - 1))"))
+    tiles, n_tiles = checkpoint_and_count(with_position(tiles, ["cell", "tile"]))
+    placed = lookup(visits, tiles, "cell", rows=n_tiles, sample_from=chosen).selectExpr(
+        "int(position) AS task",
+        "rank = 1 AND tile % parts = pmod(xxhash64(id), parts) AS lives",
+        "tile DIV parts = pmod(xxhash64(cell, id), shifts) AS asks",
+        *("id", "vec"),
+    )
+    tasks = placed.filter("lives OR asks").repartitionById(max(n_tiles, 1), "task")
+    best_of_tiles = tasks.sortWithinPartitions(F.desc("lives")).mapInArrow(partial(_search_tile, n=n), _MATCHES)
     return top_per_group(best_of_tiles, ["id"], _BY_DISTANCE, n)
 
 
+def _search_tile(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    """The matches of one tile, whose residents come first. Only those are kept in memory."""
+    held, passing = [], []
+    for batch in batches:
+        held.append(batch[: batch["lives"].true_count])
+        if batch["lives"].false_count:
+            passing = chain([batch[batch["lives"].true_count :]], batches)
+            break
+    if not sum(map(len, held)):
+        return
+    held = pa.concat_batches(held)
+    ids, rows, asking = values(held, "id"), matrix(held), np.flatnonzero(values(held, "asks"))
+    search = RowSearch(rows)
+    at_home = ((ids[asking[some]], rows[asking[some]]) for some in slices(len(asking), TILE_POINTS))
+    guests = ((values(run, "id"), matrix(run)) for run in in_runs(passing, TILE_POINTS))
+    for visitors, vectors in chain(at_home, guests):
+        row, column, distance = search.closest(vectors, n)
+        yield from table({"id": visitors[row], "neighbor_id": ids[column], "distance": distance}).to_batches()
+
+
 def _closest_in_tile(visitors: Rows, residents: Rows, n: int) -> pa.Table:
-    row, column, distance = closest_rows(matrix(visitors), matrix(residents), n)
+    row, column, distance = RowSearch(matrix(residents)).closest(matrix(visitors), n)
     return table({"id": visitors["id"].take(row), "neighbor_id": residents["id"].take(column), "distance": distance})
 
 
-def _leaders(residents: DataFrame, seed: int) -> DataFrame:
-    """``(cell, id, vec)``: one center for about every ``CELL_POINTS`` of a cell, by Lloyd's passes over all of them.
+def _leaders(residents: DataFrame, cell_points: int, seed: int) -> DataFrame:
+    """``(cell, id, vec)``: one center for about every ``cell_points`` of a cell, by Lloyd's passes over all of them.
 
     The centers are averages because in many dimensions a single short vector is close to everything.
     """
     residents = residents.select("cell", "id", "vec")
-    drawn = top_per_group(residents, ["cell"], [F.xxhash64(F.lit(seed), "id"), "id"], LEADERS_PER_CELL)
-    sized = lookup(drawn, residents.groupBy("cell").count(), "cell")
-    leaders, count = checkpoint_and_count(sized.filter(f"(rank - 1) * {CELL_POINTS} < count")[residents.columns])
-    cells = leaders.select("cell", "id")
+    names = checkpoint(residents.drop("vec"))
+    drawn = top_per_group(names, ["cell"], [F.xxhash64(F.lit(seed), "id"), "id"], LEADERS_PER_CELL)
+    sized = lookup(drawn, names.groupBy("cell").count(), "cell")
+    cells, count = checkpoint_and_count(sized.filter(f"(rank - 1) * {cell_points} < count").select("cell", "id"))
+    leaders = checkpoint(lookup(residents, cells.select("id"), "id", "semi", rows=count, unique=True))
     for _ in range(LEADER_PASSES):
-        sides = Side(residents, ["id"], TILE_POINTS), Side(leaders, ["id"], LEADERS_PER_CELL)
-        parts = reduce_tiles(*sides, ["cell"], _follower_means, "id bigint, n bigint, vec array<double>")
+        parts = _meet(residents, leaders, _follower_means, "id bigint, n bigint, vec array<double>")
         leaders = checkpoint(lookup(pooled_means(parts, "id"), cells, "id", rows=count, unique=True).drop("n"))
     return leaders
 
