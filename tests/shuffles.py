@@ -1,4 +1,4 @@
-"""Count the bytes that some Spark work shuffles."""
+"""Count the bytes that some Spark work shuffles or stores."""
 
 import uuid
 
@@ -16,3 +16,9 @@ def shuffled_bytes(spark, work):
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
     known = filter(tracker.getStageInfo, stages)
     return result, sum(jvm_context.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in known)
+
+
+def stored_bytes(spark):
+    """The bytes that a single-machine session has written to tables and checkpoints so far."""
+    counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+    return sum(counter.getBytesWritten() for counter in counters)

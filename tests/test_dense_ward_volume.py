@@ -7,7 +7,7 @@ from kinfold.runtime import checkpoint
 from tests import frames
 from tests.brute_force import geometry
 from tests.compare import assert_rows
-from tests.shuffles import shuffled_bytes
+from tests.shuffles import shuffled_bytes, stored_bytes
 
 
 def test_a_full_pass_shuffles_each_vector_once(spark, monkeypatch):
@@ -29,3 +29,16 @@ def test_a_slow_front_among_many_blocks_carries_on(spark, monkeypatch, caplog):
     assert_rows(tree, geometry.ward(geometry.distances(rows), 7.0))
     passes = [record.args[1:] for record in caplog.records if record.msg.startswith("Ward pass")]
     assert sum(kind == "full" and live > 7 * 40 for kind, live in passes) <= 2
+
+
+def test_a_whole_tree_of_many_blocks_copies_the_vectors_a_few_times(spark, monkeypatch):
+    monkeypatch.setattr("kinfold.operators.ward.passes.BLOCK_CLUSTERS", 40)
+    random = np.random.default_rng(2)
+    rows = random.normal(size=(200, 20)) @ random.normal(size=(20, 1000))
+    points = checkpoint(frames.points(spark, rows))
+    before = stored_bytes(spark)
+    tree, shuffled = shuffled_bytes(spark, lambda: ward_tree(points, len(rows)))
+    stored = stored_bytes(spark) - before
+    assert_rows(tree, geometry.ward(geometry.distances(rows)))
+    assert shuffled < 3 * rows.nbytes
+    assert stored < 6 * rows.nbytes
