@@ -1,7 +1,9 @@
 """Ward merging in many blocks does not copy the vectors for every pair of blocks."""
 
 import numpy as np
+import pytest
 
+from kinfold.operators.copies import collapse_copies, collapse_in_place
 from kinfold.operators.ward import ward_tree
 from kinfold.runtime import checkpoint
 from tests import frames
@@ -42,3 +44,28 @@ def test_a_whole_tree_of_many_blocks_copies_the_vectors_a_few_times(spark, monke
     assert_rows(tree, geometry.ward(geometry.distances(rows)))
     assert shuffled < 3 * rows.nbytes
     assert stored < 6 * rows.nbytes
+
+
+def test_vectors_without_copies_are_shuffled_only_into_their_blocks(spark, monkeypatch):
+    monkeypatch.setattr("kinfold.operators.ward.passes.BLOCK_CLUSTERS", 40)
+    random = np.random.default_rng(3)
+    rows = random.normal(size=(70, 20)) @ random.normal(size=(20, 2000))
+    rows[[5, 31]] = rows[12]
+    points = checkpoint(frames.points(spark, rows))
+    before = stored_bytes(spark)
+    tree, shuffled = shuffled_bytes(spark, lambda: ward_tree(points, len(rows)))
+    stored = stored_bytes(spark) - before
+    assert_rows(tree, geometry.ward(geometry.distances(rows)))
+    assert shuffled < 1.5 * rows.nbytes
+    assert stored < 3.2 * rows.nbytes
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_copies_collapse_alike_in_place(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("kinfold.operators.joins.BROADCAST_BYTES", broadcast_bytes)
+    points = frames.points(spark, [[1, 2], [3, 4], [1, 2], [5, 6], [1, 2], [7, 8]])
+    points = checkpoint(points.union(points.filter("id = 3")))
+    found, expected = collapse_in_place(points), collapse_copies(points)
+    assert found.count == expected.count == 4
+    assert sorted(found.originals.collect()) == sorted(expected.originals.collect())
+    assert sorted(found.members.collect()) == sorted(expected.members.collect())
