@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 
 from kinfold.operators.copies import collapse_copies, collapse_in_place
+from kinfold.operators.cuts import cut_at_counts
+from kinfold.operators.sweep import Sweep
 from kinfold.operators.ward import ward_tree
 from kinfold.runtime import checkpoint
 from tests import frames
@@ -60,6 +62,16 @@ def test_vectors_without_copies_are_shuffled_only_into_their_blocks(spark, monke
     assert stored < 3.2 * rows.nbytes
 
 
+def test_the_centroids_of_a_cut_need_no_further_copy_of_the_vectors(spark):
+    rows = np.random.default_rng(4).normal(size=(60, 2000)) + 10 * (np.arange(60) % 2)[:, None]
+    points = checkpoint(frames.points(spark, rows))
+    cuts = cut_at_counts(ward_tree(points, len(rows)), points, len(rows), [2])
+    before = stored_bytes(spark)
+    means = [part.mean for part in Sweep.of(points, len(rows), cuts).leaves]
+    assert stored_bytes(spark) - before < 0.1 * rows.nbytes
+    np.testing.assert_allclose(means, [rows[::2].mean(axis=0), rows[1::2].mean(axis=0)], atol=1e-12)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
 def test_copies_collapse_alike_in_place(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr("kinfold.operators.joins.BROADCAST_BYTES", broadcast_bytes)
