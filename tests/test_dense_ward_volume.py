@@ -67,7 +67,7 @@ def test_the_centroids_of_a_cut_need_no_further_copy_of_the_vectors(spark):
     points = checkpoint(frames.points(spark, rows))
     cuts = cut_at_counts(ward_tree(points, len(rows)), points, len(rows), [2])
     before = stored_bytes(spark)
-    means = [part.mean for part in Sweep.of(points, len(rows), cuts).leaves]
+    means = [part.mean for part in Sweep.of(points, len(rows), cuts, stored=True).leaves]
     assert stored_bytes(spark) - before < 0.1 * rows.nbytes
     np.testing.assert_allclose(means, [rows[::2].mean(axis=0), rows[1::2].mean(axis=0)], atol=1e-12)
 
