@@ -1,12 +1,14 @@
 """Ward merging in many blocks does not copy the vectors for every pair of blocks."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 
 from kinfold.operators.copies import collapse_copies, collapse_in_place
 from kinfold.operators.cuts import cut_at_counts
 from kinfold.operators.sweep import Sweep
-from kinfold.operators.ward import ward_tree
+from kinfold.operators.ward import passes, ward_tree
 from kinfold.runtime import checkpoint
 from tests import frames
 from tests.brute_force import geometry
@@ -81,3 +83,17 @@ def test_copies_collapse_alike_in_place(spark, monkeypatch, broadcast_bytes):
     assert found.count == expected.count == 4
     assert sorted(found.originals.collect()) == sorted(expected.originals.collect())
     assert sorted(found.members.collect()) == sorted(expected.members.collect())
+
+
+def test_a_front_that_keeps_stalling_does_not_copy_the_vectors_each_time(spark, monkeypatch):
+    monkeypatch.setattr("kinfold.operators.ward.passes.BLOCK_CLUSTERS", 12)
+    # A front of four clusters removes at most a third of a block, so all its passes are slow.
+    monkeypatch.setattr("kinfold.operators.ward.front.passes", SimpleNamespace(**vars(passes) | {"BLOCK_CLUSTERS": 4}))
+    monkeypatch.setattr("kinfold.operators.ward.dense.SLOW_FRONT_SHARE", 1 / 3)
+    random = np.random.default_rng(5)
+    rows = random.normal(size=(48, 4000)) * random.uniform(0.9, 1.1, size=(48, 1))
+    points = checkpoint(frames.points(spark, rows))
+    tree, shuffled = shuffled_bytes(spark, lambda: ward_tree(points, len(rows)))
+    assert_rows(tree, geometry.ward(geometry.distances(rows)))
+    # One copy for the first full pass, one for all stalls together, and the last block.
+    assert shuffled < 2.25 * rows.nbytes
